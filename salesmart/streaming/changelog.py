@@ -1,0 +1,50 @@
+"""A keyed table for streams whose increments touch keys all over it."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from salesmart.sources.warehouse import Warehouse
+from salesmart.streaming.job import INCREMENT, per_increment, write_increment
+
+COMPACT_AFTER_INCREMENTS = 24
+
+
+class ChangeLog:
+    """Each increment stores only the rows that it changes or marks ``is_removed``; the newest of a key counts.
+
+    Old increments are merged from time to time, so a key has few versions.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str]):
+        self.table = warehouse.table(per_increment(name, f"{schema}, is_removed boolean"))
+        self.keys = keys
+
+    def current(self) -> DataFrame:
+        """The rows as they stand."""
+        return self._standing(self.table.read())
+
+    def before(self, increment: int, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Some rows as they stood before an increment. If ``narrow`` keeps a version, it must keep the newer ones."""
+        return self._standing(narrow(self.table.read().where(F.col(INCREMENT) < increment)))
+
+    def record(self, changes: DataFrame, increment: int) -> None:
+        """Store an increment's changes."""
+        write_increment(self.table, changes, increment)
+        settled = sorted(number for number in map(int, self.table.partitions()) if number < increment)
+        if len(settled) >= COMPACT_AFTER_INCREMENTS:
+            self._compact(settled)
+
+    def _compact(self, increments: list[int]) -> None:
+        """Merge increments into the last of them. A removal is forgotten only once nothing older is stored."""
+        newest = self._newest(self.table.read(increments))
+        needed = newest.where(~F.col("is_removed") | (F.col(INCREMENT) > increments[0]))
+        self.table.replace(needed.withColumn(INCREMENT, F.lit(increments[-1])), increments, clustered=True)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(INCREMENT)))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _standing(self, versions: DataFrame) -> DataFrame:
+        return self._newest(versions).where(~F.col("is_removed")).drop("is_removed", INCREMENT)
