@@ -10,7 +10,7 @@ from salesmart.operators.lookup import Lookup
 from salesmart.operators.ordering import RunningTotal, with_previous, with_running_totals
 from salesmart.operators.random_walk import visit_shares
 from salesmart.operators.rows import drop_incomplete, value_counts
-from salesmart.scratch import pin
+from salesmart.scratch import pin, pin_large
 
 # A product is in a class if better-selling ones hold less than this percentage of the revenue.
 CLASS_A_PERCENT = 80
@@ -47,7 +47,7 @@ def bought_together(sales: DataFrame, count: int = 5, min_shared: int = 2) -> Da
 
     ``lift`` is how many times more buyers the two share than they would by chance.
     """
-    purchases = pin(drop_incomplete(sales.select("customer_id", "product_id")).distinct())
+    purchases = pin_large(drop_incomplete(sales.select("customer_id", "product_id")).distinct())
     all_buyers = purchases.select("customer_id").distinct().count()
     buyers = pin(value_counts(purchases, "product_id"))
     partners = top_partners(purchases.toDF("basket", "item"), count, min_shared)

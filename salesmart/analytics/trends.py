@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesmart import shop
 from salesmart.analytics.sales import complete_sales, with_run_date
 from salesmart.functions.calendar import Period, every_week, reported_week, run_date_of
-from salesmart.functions.measures import MONEY, money_or_zero, money_sum, or_zero, ratio, sale_measures
+from salesmart.functions.measures import MONEY, money_or_zero, or_zero, ratio, sale_measures
 from salesmart.operators.rows import drop_incomplete, value_counts
 from salesmart.schedule import Schedule
 from salesmart.scratch import inline_table

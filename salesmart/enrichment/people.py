@@ -15,6 +15,7 @@ from salesmart.functions.draws import Dice
 from salesmart.operators.rows import all_present, drop_incomplete
 from salesmart.operators.sampling import Urn, with_weight_ranges
 from salesmart.schemas import NAME_FIELDS
+from salesmart.scratch import pin
 from salesmart.sources.sheets import populated_cities
 
 REGISTRATION_PERIOD = Period(shop.OPENING_DAY, shop.ANALYSIS_END)
@@ -93,6 +94,7 @@ def complete_people(
     registration: Period = REGISTRATION_PERIOD,
 ) -> DataFrame:
     """Fill every field of customer records, each after those it depends on."""
-    filled = fill_addresses(fill_places(people, cities, dice), addresses, dice)
+    # With all the joins in one stage, its generated code is too long for the JVM to compile.
+    filled = pin(fill_addresses(fill_places(people, cities, dice), addresses, dice))
     filled = fill_dates(fill_names(filled, person_names, dice), dice, registration)
     return fill_categories(filled, dice).select(*people.columns)

@@ -15,7 +15,7 @@ from salesmart.operators.lookup import Lookup
 from salesmart.operators.ordering import with_row_number
 from salesmart.operators.rows import drop_incomplete, spread, value_counts
 from salesmart.operators.sampling import repeat_rows
-from salesmart.scratch import pin
+from salesmart.scratch import pin, pin_large
 
 # A product's votes are weighed as if this many more buyers had bought nothing else, which damps rare products.
 PRIOR_BUYERS = 20
@@ -27,7 +27,7 @@ VOTE_SCALE = 1_000_000
 def recommend_products(sales: DataFrame, cutoff: date, count: int = 5, neighbours: int = 15) -> DataFrame:
     """For each buyer before the cutoff, ``count`` products that they had not bought, or all that are left."""
     training = drop_incomplete(sales, "customer_id", "product_id").where(F.col("sale_time") < wall_clock(cutoff))
-    purchases = pin(training.select("customer_id", "product_id").distinct())
+    purchases = pin_large(training.select("customer_id", "product_id").distinct())
     buyers = pin(value_counts(purchases, "product_id"))
     # An item is a product's place in the order of popularity, which also settles ties.
     catalogue = pin(with_row_number(buyers, "item", [-F.col("row_count"), "product_id"]))
@@ -47,7 +47,7 @@ def recommend_products(sales: DataFrame, cutoff: date, count: int = 5, neighbour
         .where(F.col("is_owned").isNull())
     )
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("votes"), "item"))
-    best = pin(candidates.select("customer_id", position.alias("position"), "item").where(F.col("position") <= count))
+    best = pin_large(candidates.select("customer_id", position.alias("position"), "item").where(F.col("position") <= count))
     return Lookup(catalogue.select("item", "product_id"), "item").attach(best).drop("item")
 
 

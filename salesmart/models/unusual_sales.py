@@ -16,7 +16,7 @@ from salesmart.functions.customers import sales_region
 from salesmart.functions.measures import ratio
 from salesmart.operators.lookup import Lookup
 from salesmart.operators.ordering import with_row_number
-from salesmart.scratch import pin, pin_small
+from salesmart.scratch import pin_large, pin_small
 
 # A sale is suspicious if one of its traits is this many times rarer than the commonest value.
 SUSPICIOUS_RARITY = 100
@@ -30,7 +30,7 @@ def score_unusual_sales(sales: DataFrame, customers: DataFrame, goods: DataFrame
     buyers = customers.select(F.col("id").alias("customer_id"), "registered_at", sales_region("region").alias("home"))
     described = Lookup(buyers, "customer_id").attach(price_lookup(goods).attach(complete_sales(sales)))
     traits = _traits()
-    scored = pin(described.select(*sales.columns, *(value.alias(name) for name, value in traits.items())))
+    scored = pin_large(described.select(*sales.columns, *(value.alias(name) for name, value in traits.items())))
 
     # Traits have few values: amounts and ratios are binned by powers of two.
     counts = scored.select(*traits).unpivot([], None, "trait", "value").groupBy("trait", "value").count()

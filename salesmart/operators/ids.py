@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import whole_quotient
-from salesmart.scratch import inline_table, pin
+from salesmart.scratch import inline_table, pin_large
 
 # Four million tasks of 268 million rows each leave room for the weeks from 1970 to 2126.
 TASK_BITS = 22
@@ -32,7 +32,7 @@ def run_scoped_id() -> Column:
 
 def with_serial_ids(rows: DataFrame, after: int) -> DataFrame:
     """Pin the rows and give them the ids from ``after + 1`` on, in no particular order."""
-    placed = pin(rows.withColumns({"_task": F.spark_partition_id(), "_row": row_in_task()}))
+    placed = pin_large(rows.withColumns({"_task": F.spark_partition_id(), "_row": row_in_task()}))
     sizes = dict(sorted(placed.groupBy("_task").count().collect()))
     first_ids = zip(sizes, accumulate(sizes.values(), initial=after + 1), strict=False)
     one_per_task = inline_table(rows.sparkSession, first_ids, "_task int, _first bigint")

@@ -41,11 +41,14 @@ def key_hash_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
 
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that deals the facts of hot keys out to many tasks, each with a copy of their match."""
+    """A shuffle join that deals the facts of hot keys out to many tasks, each with a copy of their match.
+
+    The salt is the number of the task that read the fact, so even identical facts are dealt out.
+    """
     hashes = facts.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = key_hash_among(keys, hashes)
     ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(ways))).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(ways))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
     return facts.withColumn(_SALT, salt).join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)
 

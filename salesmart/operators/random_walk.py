@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import ratio
 from salesmart.operators.lookup import Lookup
-from salesmart.scratch import pin
+from salesmart.scratch import cached, pin
 
 MAX_STEPS = 500
 
@@ -17,18 +17,22 @@ def visit_shares(edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-4
     jumps to any node. Every node gets at least ``(1 - follow) / nodes`` by jumps. Once no score moves
     by more than ``tolerance`` times that floor, each is within a relative ``tolerance`` of its limit.
     """
-    edges = pin(edges)
+    with cached(pin(edges)) as stored_edges:
+        return _iterate(stored_edges, follow, tolerance)
+
+
+def _iterate(edges: DataFrame, follow: float, tolerance: float) -> DataFrame:
     nodes = pin(_weighted_degrees(edges))
     node_count = max(nodes.count(), 1)
     sources = Lookup(nodes.select(F.col("node").alias("source"), "weight_out"), "source")
     scores = nodes.withColumns({"score": F.lit(1 / node_count), "change": F.lit(1.0)})
+    progress = [F.max("change"), F.sum(F.when(F.col("weight_out") > 0, F.col("score"))) * follow]
+    per_weight = [F.col("node").alias("source"), ratio("score", "weight_out").alias("per_weight")]
     for _ in range(MAX_STEPS):
-        on_edges = F.sum(F.when(F.col("weight_out") > 0, F.col("score")))
-        change, followed = scores.agg(F.max("change"), on_edges * follow).first()
+        change, followed = scores.agg(*progress).first()
         if change is None or change <= tolerance * (1 - follow) / node_count:
             return scores.drop("change")
-        per_weight = scores.select(F.col("node").alias("source"), ratio("score", "weight_out").alias("per_weight"))
-        flows = sources.with_rows(per_weight).attach_matching(edges)
+        flows = sources.with_rows(scores.select(per_weight)).attach_matching(edges)
         scores = pin(_step(scores, flows, follow, jump=(1 - followed) / node_count))
     raise RuntimeError(f"the walk did not settle in {MAX_STEPS} steps")
 

@@ -64,8 +64,10 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def orphan_keys(children: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """The values that break a foreign key from ``children`` to ``parents``, each with its ``row_count``."""
-    known = parents.select(F.col(parent_key).alias(key)).distinct()
-    return value_counts(drop_incomplete(children, key), key).join(known, key, "left_anti")
+    known = parents.select(F.col(parent_key).alias(key), F.lit(True).alias("is_known")).distinct()
+    # An anti join would be pushed below the count, and shuffle every row of a hot key to one task.
+    counts = value_counts(drop_incomplete(children, key), key).join(known, key, "left")
+    return counts.where(F.col("is_known").isNull()).drop("is_known")
 
 
 def highest_id(rows: DataFrame, column: str = "id") -> int:

@@ -10,7 +10,7 @@ from salesmart.functions.measures import or_zero, whole_quotient
 from salesmart.operators.lookup import Lookup
 from salesmart.operators.ordering import Order, RunningTotal, first_rows, with_running_totals
 from salesmart.operators.rows import spread
-from salesmart.scratch import pin
+from salesmart.scratch import pin, pin_large
 
 # No task expands a single row into more rows than this at once.
 REPEATS_PER_CHUNK = 100_000
@@ -103,7 +103,7 @@ def quota_sample(rows: DataFrame, key: str, quota: str, draws: int, seed: int) -
         raise ValueError(f"cannot make {draws} draws: the quotas allow from 0 to {capacity}")
     turns = repeat_rows(rows.select(key, quota), F.least(or_zero(quota), F.lit(draws)), "turn").drop(quota)
     wait = F.ceil(-F.log(Dice(seed, (key, "turn")).fraction("wait")) * TICKS_PER_UNIT)
-    arrivals = pin(with_running_totals(turns, [RunningTotal("arrival", wait)], ["turn"], [key]))
+    arrivals = pin_large(with_running_totals(turns, [RunningTotal("arrival", wait)], ["turn"], [key]))
     drawn = first_rows(arrivals, draws, ["arrival", Dice(seed, (key,)).fraction("tie"), key])
     counts = drawn.groupBy(key).agg(F.count("*").alias("draws"))
     return rows.join(counts, key, "left").select(*rows.columns, or_zero("draws").alias("draws"))

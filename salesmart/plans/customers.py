@@ -1,7 +1,7 @@
 """Upkeep of the customer table: deleting with their sales, reloading a period, and merging signups."""
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 from salesmart.enrichment.people import REGISTRATION_PERIOD, complete_people
 from salesmart.functions.calendar import Period, month_start
 from salesmart.functions.draws import Dice
-from salesmart.functions.parsing import folded_or_null
+from salesmart.functions.parsing import folded
 from salesmart.operators.lookup import Lookup
 from salesmart.operators.ordering import with_row_number
-from salesmart.operators.rows import all_present, highest_id, union_all
+from salesmart.operators.rows import highest_id, union_all
+from salesmart.plans.orders import ORDERS
 from salesmart.schemas import CUSTOMER, MAX_LENGTHS, NAME_FIELDS, PERSON_FIELDS, PLACE_FIELDS, SIGNUP
-from salesmart.scratch import pin
+from salesmart.scratch import pin, pin_large
 from salesmart.sources.warehouse import Table, TableSpec, Warehouse
 
 # ``signup_no`` names the signup that an account was made from, where that is known.
 CUSTOMERS = TableSpec("customers", f"{CUSTOMER}, signup_no bigint, cohort date", partition_by="cohort")
-REFUSED_SIGNUPS = TableSpec("refused_signups", f"{SIGNUP}, reason string")
+UNLOADABLE_SIGNUPS = TableSpec("unloadable_signups", f"{SIGNUP}, reason string")
+UNIDENTIFIED_SIGNUPS = TableSpec("unidentified_signups", SIGNUP)
 COMPLETED_SIGNUPS = TableSpec("completed_signups", SIGNUP)
 
-PERSON_KEY = [*(f"{field}_key" for field in NAME_FIELDS), "birthdate"]
-
 
 def store_customers(warehouse: Warehouse, customers: DataFrame) -> Table:
     """Make ``customers`` the warehouse's customer table."""
@@ -44,12 +44,13 @@ def complete_signups(
     return warehouse.store(COMPLETED_SIGNUPS, complete_people(signups, cities, addresses, person_names, dice, registration))
 
 
-def delete_customers(customers: Table, orders: Table, condition: Column, replacements: DataFrame | None = None) -> None:
+def delete_customers(warehouse: Warehouse, condition: Column, replacements: DataFrame | None = None) -> None:
     """Delete the customers who meet a condition with all their sales, and add any ``replacements``.
 
     Sales go first. A stop in between leaves no orphan, and a rerun still finds the customers to finish with.
     Only partitions that lose or gain a row are rewritten.
     """
+    customers, orders = warehouse.table(CUSTOMERS), warehouse.table(ORDERS)
     condition = F.coalesce(condition, F.lit(False))
     leaving = customers.read().where(condition)
     leaving_ids = Lookup(pin(leaving.select(F.col("id").alias("customer_id"))), "customer_id")
@@ -60,11 +61,11 @@ def delete_customers(customers: Table, orders: Table, condition: Column, replace
         customers.replace(union_all(customers.read(cohorts).where(~condition), *arriving), cohorts)
 
 
-def reload_customers(customers: Table, orders: Table, refused: Table, signups: DataFrame, period: Period) -> None:
+def reload_customers(warehouse: Warehouse, signups: DataFrame, period: Period) -> None:
     """Replace the customers registered in a period, and their sales, by the period's signups.
 
     New ids continue from the highest one before deleting, so that none is used twice. Signups that
-    cannot be loaded become the content of ``refused``.
+    cannot be loaded are set aside with the reason.
     """
     too_long = reduce(or_, (F.length(field) > MAX_LENGTHS[field] for field in (*NAME_FIELDS, *PLACE_FIELDS)))
     reason = (
@@ -72,38 +73,32 @@ def reload_customers(customers: Table, orders: Table, refused: Table, signups: D
         .when(~period.holds("registered_at"), "out_of_range")
         .when(too_long, "too_long")
     )
-    refused.overwrite(signups.withColumn("reason", reason).where(reason.isNotNull()))
-    accounts = _new_accounts(customers, signups.where(reason.isNull()))
-    delete_customers(customers, orders, period.holds("registered_at"), pin(accounts))
+    warehouse.store(UNLOADABLE_SIGNUPS, signups.withColumn("reason", reason).where(reason.isNotNull()))
+    accounts = _new_accounts(warehouse.table(CUSTOMERS), signups.where(reason.isNull()))
+    delete_customers(warehouse, period.holds("registered_at"), pin(accounts))
 
 
-def upsert_customers(customers: Table, refused: Table, signups: DataFrame) -> DataFrame:
+def upsert_customers(warehouse: Warehouse, signups: DataFrame) -> DataFrame:
     """Merge each person's last signup into the table, and return the ``id`` and ``action`` of every change.
 
     A person is their three names, whatever the case, and birth date. All their accounts move to the
     signup's place if it has an address; a person without an account gets one. Signups that identify
-    nobody become the content of ``refused``.
+    nobody are set aside.
     """
-    keyed = _with_person_key(signups)
-    refused.overwrite(keyed.where(~all_present(PERSON_KEY)).withColumn("reason", F.lit("no_person")))
-    details = [field for field in signups.columns if field not in PERSON_KEY]
-    latest = pin(
-        keyed.where(all_present(PERSON_KEY))
-        .groupBy(*PERSON_KEY)
-        .agg(F.max_by(F.struct(*details), "signup_no").alias("signup"))
-        .select(*PERSON_KEY, "signup.*")
-    )
-    accounts = _with_person_key(customers.read())
-    matches = pin(Lookup(latest.select(*PERSON_KEY, F.struct(*PLACE_FIELDS).alias("place")), *PERSON_KEY).attach_matching(accounts))
-    updated = matches.where(F.col("place.address").isNotNull())
-    updated = updated.withColumns({field: F.col("place")[field] for field in PLACE_FIELDS}).select(*customers.schema.names)
-    strangers = pin(latest.join(matches.select(*PERSON_KEY).distinct(), PERSON_KEY, "left_anti"))
-    changes = pin(
-        union_all(
-            updated.withColumn("action", F.lit("updated")),
-            _new_accounts(customers, strangers).withColumn("action", F.lit("inserted")),
-        )
+    customers = warehouse.table(CUSTOMERS)
+    warehouse.store(UNIDENTIFIED_SIGNUPS, signups.where(~_identifies_a_person()))
+    latest = pin_large(
+        _by_person(signups)
+        .groupBy("person")
+        .agg(F.max_by(F.struct(*signups.columns), "signup_no").alias("signup"))
+        .select("person", "signup.*")
     )
+    new_places = Lookup(latest.select("person", *PLACE_FIELDS), "person")
+    moved = pin_large(new_places.attach_matching(_by_person(customers.read()).drop(*PLACE_FIELDS)))
+    updated = moved.where(F.col("address").isNotNull()).drop("person")
+    strangers = pin(latest.join(moved.select("person").distinct(), "person", "left_anti"))
+    inserted = pin(_new_accounts(customers, strangers))
+    changes = union_all(updated.withColumn("action", F.lit("updated")), inserted.withColumn("action", F.lit("inserted")))
     customers.upsert(changes, ["id"])
     return changes.select("id", "action")
 
@@ -118,5 +113,11 @@ def _with_cohort(people: DataFrame) -> DataFrame:
     return people.withColumn("cohort", month_start("registered_at"))
 
 
-def _with_person_key(people: DataFrame) -> DataFrame:
-    return people.withColumns({f"{field}_key": folded_or_null(field) for field in NAME_FIELDS})
+def _identifies_a_person() -> Column:
+    names_given = (F.coalesce(F.trim(field), F.lit("")) != "" for field in NAME_FIELDS)
+    return reduce(and_, names_given, F.col("birthdate").isNotNull())
+
+
+def _by_person(records: DataFrame) -> DataFrame:
+    person = F.struct(*(folded(field).alias(field) for field in NAME_FIELDS), "birthdate")
+    return records.where(_identifies_a_person()).withColumn("person", person)

@@ -9,7 +9,7 @@ from salesmart.operators.ids import with_serial_ids
 from salesmart.operators.lookup import Lookup
 from salesmart.operators.rows import deduplicate, highest_id, union_all, value_counts
 from salesmart.schemas import SALE, SALE_FIELDS, STORED_SALE
-from salesmart.scratch import pin
+from salesmart.scratch import pin_large
 from salesmart.sources.warehouse import Table, TableSpec, Warehouse
 
 ORDERS = TableSpec("orders", f"{STORED_SALE}, run_date date", partition_by="run_date")
@@ -27,8 +27,9 @@ def store_deduplicated(warehouse: Warehouse, sales: DataFrame) -> Table:
     return warehouse.store(DEDUPLICATED_ORDERS, deduplicate(sales.select("id", *SALE_FIELDS)))
 
 
-def reload_period(orders: Table, period: Period, sales: DataFrame) -> None:
+def reload_orders(warehouse: Warehouse, sales: DataFrame, period: Period) -> None:
     """Replace the stored sales of a period by those among ``sales``, under new ids. Other weeks are not rewritten."""
+    orders = warehouse.table(ORDERS)
     inside = period.holds("sale_time")
     added = with_run_date(with_serial_ids(sales.where(inside).select(*SALE_FIELDS), highest_id(orders.read())))
     weeks = orders.partitions_of(union_all(orders.read().where(inside), added))
@@ -41,14 +42,15 @@ def not_yet_stored(orders: Table, sales: DataFrame) -> DataFrame:
     return sales.join(stored, list(SALE_FIELDS), "left_anti")
 
 
-def merge_new_sales(orders: Table, quarantine: Table, sales: DataFrame, customers: DataFrame) -> DataFrame:
+def merge_new_sales(warehouse: Warehouse, sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Insert each complete sale that the table lacks once, and return the inserted rows as stored.
 
-    Sales of unknown customers are refused and become the content of ``quarantine``.
+    Sales of unknown customers are refused and set aside, each with the number of its rows.
     """
+    orders = warehouse.table(ORDERS)
     known = Lookup(customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("is_known")), "customer_id")
-    offered = known.attach(pin(value_counts(sales, *SALE_FIELDS)))
-    quarantine.overwrite(offered.where(F.col("is_known").isNull()))
+    offered = known.attach(pin_large(value_counts(sales, *SALE_FIELDS)))
+    warehouse.store(UNKNOWN_CUSTOMER_SALES, offered.where(F.col("is_known").isNull()))
     last_id = highest_id(orders.read())
     new = not_yet_stored(orders, offered.where("is_known").select(*SALE_FIELDS))
     orders.append(with_run_date(with_serial_ids(new, last_id)))

@@ -13,7 +13,7 @@ from salesmart.operators.lookup import Lookup
 from salesmart.operators.ordering import nulls_last, with_row_number
 from salesmart.operators.rows import all_present, drop_incomplete, orphan_keys, repeated_keys, union_all, value_counts
 from salesmart.schemas import SALE_FIELDS, WEEKLY_KEY
-from salesmart.scratch import pin
+from salesmart.scratch import pin, pin_large
 
 INT16_RANGE = (-(2**15), 2**15 - 1)
 
@@ -100,5 +100,5 @@ def sales_over_quota(customers: DataFrame, sales: DataFrame, per_tier: int = sho
     over = caps.join(value_counts(sales, "customer_id"), "customer_id").where(F.col("row_count") > F.col("cap"))
     columns = ["id", "customer_id", "sale_time", "sale_amount"]
     theirs = Lookup(pin(over.drop("row_count")), "customer_id").attach_matching(sales.select(*columns))
-    numbered = with_row_number(pin(theirs), "sale_number", [*nulls_last("sale_time"), "id"], ["customer_id"])
+    numbered = with_row_number(pin_large(theirs), "sale_number", [*nulls_last("sale_time"), "id"], ["customer_id"])
     return numbered.where(F.col("sale_number") > F.col("cap")).select(*columns, "cap", "sale_number")

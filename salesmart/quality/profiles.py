@@ -1,10 +1,14 @@
 """Field-by-field profiles of delivered text, to find out why rows are incomplete."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.calendar import seconds_between, wall_clock
 from salesmart.functions.measures import or_zero
 from salesmart.functions.parsing import DECIMAL, INTEGER, is_empty, parse_time, typed_sale_fields, written_as
+from salesmart.operators.rows import union_all
 from salesmart.schedule import Schedule
 from salesmart.schemas import SALE_FIELDS
 from salesmart.sources.landing import Landing
@@ -23,30 +27,41 @@ SUITABLE_TYPES = {
 
 def field_quality_profile(landing: Landing, schedule: Schedule) -> DataFrame:
     """Per run date and field: empty, valid and malformed values, different valid ones, and the longest text."""
-    cells = [
-        F.struct(
-            F.lit(field).alias("field"),
-            value.cast("string").alias("value"),
-            is_empty(field).alias("is_empty"),
-            F.length(field).alias("length"),
+    typed = typed_sale_fields()
+    # Any one-to-one form serves for counting different values, and whole numbers are the cheapest to make.
+    numbers = {
+        "customer_id": typed["customer_id"],
+        "quantity": typed["quantity"],
+        "sale_amount": typed["sale_amount"] * 100,
+        "sale_time": seconds_between(wall_clock(date.min), typed["sale_time"]),
+    }
+    rows = landing.rows_of(landing.latest(schedule).select("file_id", "run_date"))
+    cells = union_all(
+        *(
+            rows.select(
+                "run_date",
+                F.lit(field).alias("field"),
+                numbers.get(field, F.lit(None)).cast("bigint").alias("number"),
+                (F.lit(None) if field in numbers else typed[field]).cast("string").alias("text"),
+                is_empty(field).alias("is_empty"),
+                F.length(field).alias("length"),
+            )
+            for field in SALE_FIELDS
         )
-        for field, value in typed_sale_fields().items()
-    ]
-    values = (
-        landing.rows_of(landing.latest(schedule).select("file_id", "run_date"))
-        .select("run_date", F.inline(F.array(*cells)))
-        .groupBy("run_date", "field", "value", "is_empty")
-        .agg(F.count("*").alias("rows"), F.max("length").alias("length"))
     )
+    values = cells.groupBy("run_date", "field", "number", "text", "is_empty").agg(
+        F.count("*").alias("rows"), F.max("length").alias("length")
+    )
+    is_valid = F.col("number").isNotNull() | F.col("text").isNotNull()
 
     def rows_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("rows"))))
 
     return values.groupBy("run_date", "field").agg(
         rows_where(F.col("is_empty")).alias("empty_rows"),
-        rows_where(F.col("value").isNotNull()).alias("valid_rows"),
-        rows_where(F.col("value").isNull() & ~F.col("is_empty")).alias("malformed_rows"),
-        F.count("value").alias("distinct_values"),
+        rows_where(is_valid).alias("valid_rows"),
+        rows_where(~is_valid & ~F.col("is_empty")).alias("malformed_rows"),
+        F.count_if(is_valid).alias("distinct_values"),
         or_zero(F.max("length")).alias("max_length"),
     )
 

@@ -28,27 +28,26 @@ def deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_orders_from_files(spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER) -> DataFrame:
     """Replace a period of the stored sales by what the accepted files say. ``kept_id`` marks the other sales."""
-    data = Dataset(spark, data_dir)
-    orders = order_jobs.store_orders(new_warehouse(spark), data.sales)
-    order_jobs.reload_period(orders, period, accepted_sales(data.archive, SHOP_SCHEDULE))
+    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    orders = order_jobs.store_orders(warehouse, data.sales)
+    order_jobs.reload_orders(warehouse, accepted_sales(data.archive, SHOP_SCHEDULE), period)
     return orders.read().select("id", F.when(~period.holds("sale_time"), F.col("id")).alias("kept_id"), *SALE_FIELDS)
 
 
 def merge_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the delivered sales of known customers that the stored table lacks, and return them."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    orders = order_jobs.store_orders(warehouse, data.sales)
-    quarantine = warehouse.table(order_jobs.UNKNOWN_CUSTOMER_SALES)
+    order_jobs.store_orders(warehouse, data.sales)
     delivered = accepted_sales(data.archive, SHOP_SCHEDULE)
-    return order_jobs.merge_new_sales(orders, quarantine, delivered, data.customers).drop("run_date")
+    return order_jobs.merge_new_sales(warehouse, delivered, data.customers).drop("run_date")
 
 
 def cascade_delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the customers who registered as minors with all their sales, and return the remaining sales."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     orders = order_jobs.store_orders(warehouse, data.sales)
-    customers = customer_jobs.store_customers(warehouse, data.customers)
-    customer_jobs.delete_customers(customers, orders, registered_as_minor())
+    customer_jobs.store_customers(warehouse, data.customers)
+    customer_jobs.delete_customers(warehouse, registered_as_minor())
     return orders.read().drop("run_date")
 
 
@@ -57,8 +56,7 @@ def reload_customers(spark: SparkSession, data_dir: str, period: Period = LAST_S
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     orders = order_jobs.store_orders(warehouse, data.sales)
     customers = customer_jobs.store_customers(warehouse, data.customers)
-    refused = warehouse.table(customer_jobs.REFUSED_SIGNUPS)
-    customer_jobs.reload_customers(customers, orders, refused, data.table("signups"), period)
+    customer_jobs.reload_customers(warehouse, data.table("signups"), period)
     counted = with_lifetime_sales(customers.read(), orders.read())
     return counted.select(F.col("customer_id").alias("id"), *PERSON_FIELDS, "signup_no", "orders_count")
 
@@ -67,6 +65,5 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the signups into the customer table, and return it with the ``action`` taken on each customer."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     customers = customer_jobs.store_customers(warehouse, data.customers)
-    refused = warehouse.table(customer_jobs.REFUSED_SIGNUPS)
-    changes = customer_jobs.upsert_customers(customers, refused, data.table("signups"))
+    changes = customer_jobs.upsert_customers(warehouse, data.table("signups"))
     return customers.read().select("id", *PERSON_FIELDS).join(changes, "id", "left").fillna("kept", ["action"])

@@ -43,6 +43,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_large(rows: DataFrame) -> DataFrame:
+    """Like ``pin``, as Parquet: slower to start, but smaller, and readers can skip columns and row groups."""
+    folder = new_folder(rows.sparkSession, "pinned")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Unlike ``pin`` it leaves no files, which suits an endless stream."""

@@ -19,5 +19,11 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Start a session on ``local_cores`` of this machine, or on the cluster that ``spark-submit`` names."""
     builder = SparkSession.builder.appName("salesmart").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.master(f"local[{local_cores}]").config(
+            map={
+                "spark.sql.shuffle.partitions": local_cores,
+                "spark.sql.sources.parallelPartitionDiscovery.parallelism": local_cores,
+                "spark.sql.files.openCostInBytes": "1m",
+            }
+        )
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -9,7 +9,7 @@ WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "maxRecordsPerFile": "2000000",
+    "maxRecordsPerFile": "1000000",
 }
 READ_OPTIONS = {**_DIALECT, "mode": "PERMISSIVE", "multiLine": "true"}
 

@@ -8,15 +8,15 @@ from salesmart.functions.measures import money_or_zero, or_zero, sale_measures
 from salesmart.operators.rows import among
 from salesmart.quality.gate import LOADED, conform, file_status
 from salesmart.schedule import Schedule
-from salesmart.schemas import SALE
-from salesmart.scratch import cached, new_folder, pin_small
+from salesmart.schemas import SALE, SALE_FIELDS
+from salesmart.scratch import new_folder, pin_small
 from salesmart.sources.csv_files import READ_OPTIONS
 from salesmart.sources.landing import DELIVERED_ROW, DELIVERIES_FOLDER, LOG_ENTRY, LOG_FOLDER, Landing, latest_deliveries
 from salesmart.sources.warehouse import TableSpec, Warehouse
 from salesmart.streaming.feeds import MAX_INCREMENT_BYTES, Feed, in_load_order
 from salesmart.streaming.job import INCREMENT, StreamJob, per_increment, write_increment
 
-RECEIVED_ROWS = per_increment("received_rows", f"file_id bigint, {SALE}")
+RECEIVED_EVENTS = per_increment("received_events", f"{LOG_ENTRY}, {SALE}, complete boolean")
 RECEIPTS = per_increment("receipts", f"{LOG_ENTRY}, total_rows bigint, complete_rows bigint")
 INGESTED_SALES = TableSpec("ingested_sales", f"file_name string, {SALE}, run_date date", partition_by="run_date")
 
@@ -39,7 +39,7 @@ class FileIngest(StreamJob):
 
     def __init__(self, warehouse: Warehouse, schedule: Schedule):
         super().__init__(warehouse)
-        self.received = warehouse.table(RECEIVED_ROWS)
+        self.received = warehouse.table(RECEIVED_EVENTS)
         self.receipts = warehouse.table(RECEIPTS)
         self.sales = warehouse.table(INGESTED_SALES)
         self.schedule = schedule
@@ -58,10 +58,11 @@ class FileIngest(StreamJob):
         )
 
     def _store(self, events: DataFrame, increment: int) -> None:
-        with cached(events):
-            write_increment(self.received, events.where("complete"), increment)
-            tallies = [F.count("complete").alias("total_rows"), F.count_if("complete").alias("complete_rows")]
-            write_increment(self.receipts, events.groupBy("file_id").agg(*_log_entry(), *tallies), increment)
+        """An event is a log entry or a row; only rows say whether they are ``complete``."""
+        write_increment(self.received, events, increment)
+        tallies = [F.count("complete").alias("total_rows"), F.count_if("complete").alias("complete_rows")]
+        receipts = self.received.read([increment]).groupBy("file_id").agg(*_log_entry(), *tallies)
+        write_increment(self.receipts, receipts, increment)
         self._replace_names(pin_small(self._verdicts().where(F.col("whole_in") == increment)))
 
     def _verdicts(self) -> DataFrame:
@@ -90,6 +91,8 @@ class FileIngest(StreamJob):
             self.received.read()
             .where(F.col(INCREMENT) >= min(file.begun_in for file in judged))
             .where(among("file_id", (file.file_id for file in judged if file.status == LOADED)))
+            .where("complete")
+            .select("file_id", *SALE_FIELDS)
             .join(F.broadcast(verdicts), "file_id")
         )
         self.sales.replace(others.unionByName(passed.select(*others.columns)), run_dates)
