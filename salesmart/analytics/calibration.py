@@ -43,12 +43,14 @@ def calibrate_weights(customers: DataFrame, cities: DataFrame, sweeps: int = 50)
         scale = factors.max() or 1.0
         previous, factors = previous / scale, factors / scale
 
-    tier_factor = F.element_at(F.map_from_arrays(F.lit(list(shop.CATEGORIES)), F.lit(factors.tolist())), F.col("category"))
-    return places.attach_matching(members).select("customer_id", (_place_factor(previous) * tier_factor).alias("weight"))
+    tier_factors = F.map_from_arrays(F.lit(list(shop.CATEGORIES)), F.lit(factors.tolist()))
+    weight = _place_factor(previous) * tier_factors[F.col("category")]
+    return places.attach_matching(members).select("customer_id", weight.alias("weight"))
 
 
 def _place_factor(tier_factors: np.ndarray) -> Column:
-    return F.col("population") / sum(F.col("per_tier")[tier] * factor for tier, factor in enumerate(tier_factors.tolist()))
+    weighted_customers = sum(F.col("per_tier")[tier] * factor for tier, factor in enumerate(tier_factors.tolist()))
+    return F.col("population") / weighted_customers
 
 
 def _tier_sums(places: DataFrame, place_factor: Column) -> np.ndarray:

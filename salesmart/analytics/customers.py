@@ -14,7 +14,7 @@ from salesmart import shop
 from salesmart.analytics.sales import complete_sales
 from salesmart.functions.calendar import month_start, wall_clock
 from salesmart.functions.customers import has_known_tier, sales_cap, tier_of
-from salesmart.functions.measures import money_or_zero, money_sum, or_zero, ratio
+from salesmart.functions.measures import money_sum, ratio
 from salesmart.operators.quantiles import with_rank_scores
 from salesmart.operators.rows import drop_incomplete
 from salesmart.scratch import inline_table, pin, pin_small
@@ -26,7 +26,7 @@ def with_lifetime_sales(customers: DataFrame, sales: DataFrame) -> DataFrame:
     return (
         customers.withColumnRenamed("id", "customer_id")
         .join(totals, "customer_id", "left")
-        .withColumns({"orders_count": or_zero("orders_count"), "sale_amount": money_or_zero("sale_amount")})
+        .fillna(0, ["orders_count", "sale_amount"])
     )
 
 
@@ -52,7 +52,8 @@ def tiers_by_revenue(
 
 def tier_profile(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """Set each tier's real share of customers, and their numbers of sales, against the declared ones."""
-    declared = inline_table(customers.sparkSession, shop.TIERS, "category int, declared_share double, low int, high int")
+    columns = "category int, declared_share double, low int, high int"
+    declared = inline_table(customers.sparkSession, shop.TIERS, columns)
     orders = F.col("orders_count")
     counts = {
         "customers": F.count("*"),
@@ -67,19 +68,10 @@ def tier_profile(customers: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(*(count.alias(name) for name, count in counts.items()), money_sum().alias("sale_amount"))
     )
     everyone = sum(row.customers for row in observed.collect())
-    return (
-        declared.join(observed, "category", "left")
-        .fillna(0, list(counts))
-        .select(
-            "category",
-            "customers",
-            ratio("customers", F.lit(everyone)).alias("share"),
-            "declared_share",
-            "below_range",
-            "in_range",
-            "above_range",
-            money_or_zero("sale_amount").alias("sale_amount"),
-        )
+    share = ratio("customers", F.lit(everyone)).alias("share")
+    profile = declared.join(observed, "category", "left").fillna(0)
+    return profile.select(
+        "category", "customers", share, "declared_share", "below_range", "in_range", "above_range", "sale_amount"
     )
 
 

@@ -8,7 +8,7 @@ from salesmart.analytics.customers import with_lifetime_sales
 from salesmart.analytics.sales import complete_sales
 from salesmart.functions.calendar import month_start
 from salesmart.functions.customers import full_years, sales_region
-from salesmart.functions.measures import money_or_zero, money_sum, or_zero, ratio, sale_measures
+from salesmart.functions.measures import money_sum, or_zero, ratio, sale_measures
 from salesmart.functions.parsing import folded
 from salesmart.operators.lookup import Lookup
 from salesmart.sources.sheets import populated_cities
@@ -24,7 +24,9 @@ def customer_regions(customers: DataFrame, sales: DataFrame) -> DataFrame:
         F.count("*").alias("orders"), F.count("region").alias("located"), by_region.alias("by_region")
     )
     homes = customers.select(
-        F.col("id").alias("customer_id"), F.col("region").alias("province"), sales_region("region").alias("sales_region")
+        F.col("id").alias("customer_id"),
+        F.col("region").alias("province"),
+        sales_region("region").alias("sales_region"),
     )
     return homes.join(counts, "customer_id", "left").select(
         *homes.columns,
@@ -52,8 +54,8 @@ def city_penetration(cities: DataFrame, customers: DataFrame, sales: DataFrame)
     )
     return (
         listed.join(residents, ["region_key", "city_key"], "left")
-        .fillna(0, ["customers", "buyers"])
-        .select("listing.*", "customers", "buyers", money_or_zero("sale_amount").alias("sale_amount"))
+        .select("listing.*", "customers", "buyers", "sale_amount")
+        .fillna(0)
         .withColumn("customers_per_1000", ratio(F.col("customers") * 1000, "population"))
     )
 

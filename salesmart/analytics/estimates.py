@@ -46,11 +46,10 @@ def amount_quantiles(sales: DataFrame) -> DataFrame:
         .groupBy("run_date", "region")
         .agg(F.count("*").alias("sale_count"), F.kll_sketch_agg_bigint(cents, AMOUNT_SKETCH_ITEMS).alias("sketch"))
     )
-    estimates = {
-        name: (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)") / 100).cast("decimal(18,2)")
-        for name, rank in QUANTILES.items()
-    }
-    return sketches.withColumns(estimates).drop("sketch")
+    for name, rank in QUANTILES.items():
+        estimate = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)") / 100
+        sketches = sketches.withColumn(name, estimate.cast("decimal(18,2)"))
+    return sketches.drop("sketch")
 
 
 def heavy_buyers(sales: DataFrame, error: float = 0.0001) -> DataFrame:

@@ -1,5 +1,7 @@
 """Accounts that belong to one person."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,10 @@ def account_links(customers: DataFrame) -> DataFrame:
     lowest of them, not to each other, which connects the same accounts with one link apiece.
     """
     details = customers.select("id", *(folded_or_null(F.col(name).cast("string")).alias(name) for name in DETAILS))
-    variants = [
-        F.struct(
-            F.lit(left_out).alias("left_out"),
-            *(F.col(name).alias(f"detail_{place}") for place, name in enumerate(DETAILS[:left_out] + DETAILS[left_out + 1 :])),
-        )
-        for left_out in range(len(DETAILS))
-    ]
+    variants = (
+        F.struct(F.lit(variant).alias("variant"), *(F.col(name).alias(f"detail_{n}") for n, name in enumerate(kept)))
+        for variant, kept in enumerate(combinations(DETAILS, len(DETAILS) - 1))
+    )
     keyed = drop_incomplete(details.select("id", F.inline(F.array(*variants))))
     key = keyed.columns[1:]
     shared = keyed.groupBy(*key).agg(F.min("id").alias("lowest_id"), F.count("*").alias("accounts"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesmart import shop
 from salesmart.analytics.sales import complete_sales, with_run_date
 from salesmart.functions.calendar import Period, every_week, reported_week, run_date_of
-from salesmart.functions.measures import MONEY, money_or_zero, or_zero, ratio, sale_measures
+from salesmart.functions.measures import MONEY, or_zero, ratio, sale_measures
 from salesmart.operators.rows import drop_incomplete, value_counts
 from salesmart.schedule import Schedule
 from salesmart.scratch import inline_table
@@ -26,8 +26,8 @@ def weekly_region_series(sales: DataFrame, schedule: Schedule) -> DataFrame:
     return (
         schedule.regional_calendar(sales.sparkSession)
         .join(weekly, ["run_date", "region"], "left")
-        .fillna(0, ["sale_count", "buyers", "quantity"])
-        .select("run_date", "region", "sale_count", "buyers", "quantity", money_or_zero("sale_amount").alias("sale_amount"))
+        .select("run_date", "region", "sale_count", "buyers", "quantity", "sale_amount")
+        .fillna(0)
         .withColumn("aov", ratio("sale_amount", "sale_count"))
         .withColumn("amount_change", (F.col("sale_amount") - F.lag("sale_amount").over(weeks)).cast(MONEY))
         .withColumn("amount_4_weeks", F.sum("sale_amount").over(weeks.rowsBetween(-3, 0)).cast(MONEY))
@@ -65,8 +65,7 @@ def clipped_weeks(customers: DataFrame, sales: DataFrame, period: Period) -> Dat
     return (
         weeks.join(registered.toDF("run_date", "new_customers"), "run_date", "left")
         .join(sold.drop("quantity"), "run_date", "left")
-        .fillna(0, ["new_customers", "sale_count"])
-        .withColumn("sale_amount", money_or_zero("sale_amount"))
+        .fillna(0)
         .withColumn("amount_per_day", ratio("sale_amount", "days"))
     )
 

@@ -82,7 +82,8 @@ def fill_dates(
 
 def fill_categories(people: DataFrame, dice: Dice) -> DataFrame:
     """Fill categories with the tier of a uniform score."""
-    return people.withColumn("category", F.coalesce("category", tier_of(dice.below("category", shop.MAX_TIER_SCORE + 1))))
+    score = dice.below("category", shop.MAX_TIER_SCORE + 1)
+    return people.withColumn("category", F.coalesce("category", tier_of(score)))
 
 
 def complete_people(

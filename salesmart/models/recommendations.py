@@ -47,7 +47,8 @@ def recommend_products(sales: DataFrame, cutoff: date, count: int = 5, neighbour
         .where(F.col("is_owned").isNull())
     )
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("votes"), "item"))
-    best = pin_large(candidates.select("customer_id", position.alias("position"), "item").where(F.col("position") <= count))
+    ranked = candidates.select("customer_id", position.alias("position"), "item")
+    best = pin_large(ranked.where(F.col("position") <= count))
     return Lookup(catalogue.select("item", "product_id"), "item").attach(best).drop("item")
 
 

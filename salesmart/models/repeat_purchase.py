@@ -29,7 +29,8 @@ def predict_repeat_purchase(
         return buyers.select("customer_id", F.lit((bought + 1) / (size + 2)).alias("probability"), "bought")
     examples = in_fixed_layout(training.withColumn("label", F.col("bought").cast("double")), "customer_id", size)
     model = LogisticRegression(regParam=0.001, maxIter=40, tol=1e-5).fit(examples)
-    return model.transform(buyers).select("customer_id", vector_to_array("probability")[1].alias("probability"), "bought")
+    probability = vector_to_array("probability")[1].alias("probability")
+    return model.transform(buyers).select("customer_id", probability, "bought")
 
 
 def _buyers_as_of(customers: DataFrame, sales: DataFrame, day: date, horizon: timedelta) -> DataFrame:

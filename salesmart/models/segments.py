@@ -21,10 +21,11 @@ def segment_customers(sales: DataFrame, as_of: date, segments: int = 5, seed: in
     """
     buyers = pin(recency_frequency_monetary(sales.where(F.col("sale_amount") > 0), as_of))
     logs = {trait: F.log1p(trait) for trait in TRAITS}
-    size, *moments = buyers.agg(F.count("*"), *(F.array(F.avg(log), F.stddev_pop(log)) for log in logs.values())).first()
+    moments = (F.struct(F.avg(log), F.stddev_pop(log)).alias(trait) for trait, log in logs.items())
+    size, scales = buyers.agg(F.count("*"), F.struct(*moments)).first()
     if not size:
         return buyers.withColumn("segment", F.lit(0))
-    scaled = {trait: (logs[trait] - mean) / (spread or 1.0) for trait, (mean, spread) in zip(TRAITS, moments, strict=True)}
+    scaled = {trait: (logs[trait] - mean) / (spread or 1.0) for trait, (mean, spread) in scales.asDict().items()}
     points = with_features(buyers, scaled)
     model = KMeans(k=segments, maxIter=100, tol=0.005, seed=seed).fit(in_fixed_layout(points, "customer_id", size))
     centres = model.clusterCenters()

@@ -36,7 +36,8 @@ def predict_tiers(customers: DataFrame, sales: DataFrame, seed: int = 0) -> Data
     held_out = F.col("customer_id") % HOLDOUT_EVERY == 0
     role = F.when(has_known_tier(), F.when(held_out, "test").otherwise("train")).otherwise("unlabelled")
     people = customers.withColumnRenamed("id", "customer_id").join(history, "customer_id", "left")
-    people = pin(with_features(people, features, missing=-1).select("customer_id", role.alias("role"), "category", "features"))
+    people = with_features(people, features, missing=-1)
+    people = pin(people.select("customer_id", role.alias("role"), "category", "features"))
 
     training = people.where(F.col("role") == "train")
     if size := training.count():

@@ -40,7 +40,8 @@ def score_unusual_sales(sales: DataFrame, customers: DataFrame, goods: DataFrame
         histogram = histograms.where(F.col("trait") == name).drop("trait").toDF(name, f"{name}_surprise")
         scored = scored.join(F.broadcast(histogram), name)
 
-    oddest = F.greatest(*(F.struct(F.col(f"{name}_surprise").alias("surprise"), F.col(name).alias("value")) for name in traits))
+    findings = (F.struct(F.col(f"{name}_surprise").alias("surprise"), F.col(name).alias("value")) for name in traits)
+    oddest = F.greatest(*findings)
     suspicious = oddest["surprise"] >= math.log(SUSPICIOUS_RARITY)
     scored = scored.select(
         *sales.columns,

@@ -31,10 +31,11 @@ def top_partners(memberships: DataFrame, count: int, min_shared: int) -> DataFra
     if not widest:
         return _best(_both_ways(_shared_counts(memberships, large)), "item", count, min_shared)
 
-    bit_schema = f"basket {memberships.schema['basket'].dataType.simpleString()}, bit bigint"
-    bits = inline_table(memberships.sparkSession, [(basket, 1 << place) for place, basket in enumerate(widest)], bit_schema)
-    masks = pin(memberships.join(F.broadcast(bits), "basket").groupBy("item").agg(F.bit_or("bit").alias("mask")))
-    counted = _both_ways(_shared_counts(memberships.where(~F.col("basket").isin(widest)), large))
+    is_wide = F.col("basket").isin(widest)
+    place = (F.array_position(F.lit(widest), F.col("basket")) - 1).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    masks = pin(memberships.where(is_wide).groupBy("item").agg(F.bit_or(bit).alias("mask")))
+    counted = _both_ways(_shared_counts(memberships.where(~is_wide), large))
     mask_of = Lookup(masks, "item")
     counted = mask_of.attach(counted).withColumnsRenamed({"item": "_item", "mask": "_mask", "other": "item"})
     counted = mask_of.attach(counted).select(
@@ -96,7 +97,8 @@ def _shared_counts(memberships: DataFrame, large: DataFrame) -> DataFrame:
 
 
 def _expand(tile_pairs: DataFrame) -> DataFrame:
-    return tile_pairs.select(F.explode("items").alias("item"), "others").select("item", F.explode("others").alias("other"))
+    items = tile_pairs.select(F.explode("items").alias("item"), "others")
+    return items.select("item", F.explode("others").alias("other"))
 
 
 def _both_ways(counts: DataFrame) -> DataFrame:
@@ -110,5 +112,5 @@ def _common_bits(mask: str, other_mask: str) -> Column:
 
 def _best(candidates: DataFrame, owner: str, count: int, min_shared: int) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(owner).orderBy(F.desc("shared"), "other"))
-    ranked = candidates.where(F.col("shared") >= min_shared).select(owner, position.alias("position"), "other", "shared")
-    return ranked.where(F.col("position") <= count)
+    ranked = candidates.where(F.col("shared") >= min_shared).withColumn("position", position)
+    return ranked.where(F.col("position") <= count).select(owner, "position", "other", "shared")

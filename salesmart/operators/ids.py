@@ -36,4 +36,5 @@ def with_serial_ids(rows: DataFrame, after: int) -> DataFrame:
     sizes = dict(sorted(placed.groupBy("_task").count().collect()))
     first_ids = zip(sizes, accumulate(sizes.values(), initial=after + 1), strict=False)
     one_per_task = inline_table(rows.sparkSession, first_ids, "_task int, _first bigint")
-    return placed.join(F.broadcast(one_per_task), "_task").select((F.col("_first") + F.col("_row")).alias("id"), *rows.columns)
+    serial = (F.col("_first") + F.col("_row")).alias("id")
+    return placed.join(F.broadcast(one_per_task), "_task").select(serial, *rows.columns)

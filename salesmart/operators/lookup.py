@@ -35,6 +35,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcasting if they measure small, which spares the other side of a join its shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def key_hash_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     """Whether the ``xxhash64`` of the key columns is one of ``hashes``."""
     return among(f"xxhash64({', '.join(f'`{key}`' for key in keys)})", hashes)

@@ -107,7 +107,8 @@ class _Slices:
         partition = F.xxhash64(*partition_by) if partition_by else F.lit(0)
         keys = rows.select(key.alias("key"), partition.alias("partition"))
         key_type = keys.schema["key"].dataType.simpleString()
-        cut_keys, cut_partitions = _sample_cuts(keys).select(F.to_json("cuts.key", _MICROSECONDS), "cuts.partition").first()
+        sampled = _sample_cuts(keys)
+        cut_keys, cut_partitions = sampled.select(F.to_json("cuts.key", _MICROSECONDS), "cuts.partition").first()
         self._key = key.cast(key_type)
         self._cuts = F.sort_array(F.from_json(F.lit(cut_keys), f"array<{key_type}>", _MICROSECONDS))
         self._cut_count = len(cut_partitions)

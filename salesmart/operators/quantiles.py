@@ -31,5 +31,5 @@ def _level_of(value: Column, steps: list[tuple]) -> Column:
     """The level of the last of the ascending ``(lowest value, level)`` steps that the value reaches."""
     if len(steps) <= 1:
         return F.lit(steps[0][1] if steps else 0)
-    middle = len(steps) // 2
-    return F.when(value < steps[middle][0], _level_of(value, steps[:middle])).otherwise(_level_of(value, steps[middle:]))
+    lower, upper = steps[: len(steps) // 2], steps[len(steps) // 2 :]
+    return F.when(value < upper[0][0], _level_of(value, lower)).otherwise(_level_of(value, upper))

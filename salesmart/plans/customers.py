@@ -40,8 +40,8 @@ def complete_signups(
     registration: Period = REGISTRATION_PERIOD,
 ) -> Table:
     """Store the signups with their gaps filled from the lookup sheets. One seed always fills them the same way."""
-    dice = Dice(seed, ("signup_no",))
-    return warehouse.store(COMPLETED_SIGNUPS, complete_people(signups, cities, addresses, person_names, dice, registration))
+    completed = complete_people(signups, cities, addresses, person_names, Dice(seed, ("signup_no",)), registration)
+    return warehouse.store(COMPLETED_SIGNUPS, completed)
 
 
 def delete_customers(warehouse: Warehouse, condition: Column, replacements: DataFrame | None = None) -> None:
@@ -95,10 +95,10 @@ def upsert_customers(warehouse: Warehouse, signups: DataFrame) -> DataFrame:
     )
     new_places = Lookup(latest.select("person", *PLACE_FIELDS), "person")
     moved = pin_large(new_places.attach_matching(_by_person(customers.read()).drop(*PLACE_FIELDS)))
-    updated = moved.where(F.col("address").isNotNull()).drop("person")
+    updated = moved.where(F.col("address").isNotNull()).drop("person").withColumn("action", F.lit("updated"))
     strangers = pin(latest.join(moved.select("person").distinct(), "person", "left_anti"))
-    inserted = pin(_new_accounts(customers, strangers))
-    changes = union_all(updated.withColumn("action", F.lit("updated")), inserted.withColumn("action", F.lit("inserted")))
+    inserted = pin(_new_accounts(customers, strangers)).withColumn("action", F.lit("inserted"))
+    changes = union_all(updated, inserted)
     customers.upsert(changes, ["id"])
     return changes.select("id", "action")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.analytics.sales import with_run_date
 from salesmart.functions.calendar import Period
 from salesmart.operators.ids import with_serial_ids
-from salesmart.operators.lookup import Lookup
+from salesmart.operators.lookup import Lookup, fits_broadcast
 from salesmart.operators.rows import deduplicate, highest_id, union_all, value_counts
 from salesmart.schemas import SALE, SALE_FIELDS, STORED_SALE
 from salesmart.scratch import pin_large
@@ -37,9 +37,12 @@ def reload_orders(warehouse: Warehouse, sales: DataFrame, period: Period) -> Non
 
 
 def not_yet_stored(orders: Table, sales: DataFrame) -> DataFrame:
-    """The ``sales`` that no stored one equals in all six fields. Only their own weeks are searched."""
-    stored = orders.read(orders.partitions_of(with_run_date(sales))).select(*SALE_FIELDS).distinct()
-    return sales.join(stored, list(SALE_FIELDS), "left_anti")
+    """Of different ``sales``, those that no stored one equals in all six fields. Only their own weeks are searched."""
+    fields = list(SALE_FIELDS)
+    stored = orders.read(orders.partitions_of(with_run_date(sales))).select(fields)
+    if fits_broadcast(sales.select(fields)):
+        stored = stored.join(F.broadcast(sales), fields, "left_semi")
+    return sales.join(stored.distinct(), fields, "left_anti")
 
 
 def merge_new_sales(warehouse: Warehouse, sales: DataFrame, customers: DataFrame) -> DataFrame:

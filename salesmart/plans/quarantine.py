@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import money_or_zero
 from salesmart.functions.parsing import typed_sale_fields
-from salesmart.quality.gate import LOADED, REJECTED, check_files, judge_deliveries, loaded_sales
+from salesmart.quality.gate import LOADED, REJECTED, check_files, loaded_sales, with_verdicts
 from salesmart.schedule import Schedule
 from salesmart.schemas import RAW_SALE, SALE
 from salesmart.sources.landing import Landing
@@ -43,7 +43,7 @@ def repair_rejected_files(recovered_sales: Table, landing: Landing, schedule: Sc
     """Check rejected files again after repair, store the sales of those that now pass, and report on each."""
     rejected = check_files(landing, schedule).where(F.col("status") == REJECTED)
     repaired = Landing(landing.files, landing.rows.withColumns(repaired_fields()))
-    verdicts = judge_deliveries(
+    verdicts = with_verdicts(
         repaired, rejected.select("file_id", "file_name", "run_date", F.col("complete_rows").alias("complete_before"))
     )
     recovered_sales.replace(loaded_sales(repaired, verdicts), schedule.run_dates, clustered=True)

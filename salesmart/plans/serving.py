@@ -6,14 +6,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.measures import money_sum
+from salesmart.functions.measures import sale_measures
 from salesmart.operators.ids import run_scoped_id
 from salesmart.schemas import WEEKLY_AGGREGATE
 from salesmart.sources.warehouse import Table, TableSpec
 
 STAGING = TableSpec("weekly_staging", f"id bigint, {WEEKLY_AGGREGATE}", partition_by="run_date")
 SERVING = TableSpec(
-    "weekly_serving", f"{WEEKLY_AGGREGATE}, load_at timestamp", partition_by="run_date", sort_by=("region", "product_id")
+    "weekly_serving",
+    f"{WEEKLY_AGGREGATE}, load_at timestamp",
+    partition_by="run_date",
+    sort_by=("region", "product_id"),
 )
 
 
@@ -29,8 +32,4 @@ def publish(staging: Table, serving: Table, run_dates: Collection, load_at: date
 
 def published_runs(serving: Table) -> DataFrame:
     """The number of rows, units and revenue that each run date holds in the serving table."""
-    return (
-        serving.read()
-        .groupBy("run_date")
-        .agg(F.count("*").alias("aggregate_rows"), F.sum("quantity").alias("quantity"), money_sum().alias("sale_amount"))
-    )
+    return serving.read().groupBy("run_date").agg(*sale_measures()).withColumnRenamed("sale_count", "aggregate_rows")

@@ -10,7 +10,7 @@ from salesmart.analytics.sales import sales_totals
 from salesmart.functions.calendar import month_start
 from salesmart.functions.measures import merged_sale_measures, sale_measures
 from salesmart.operators.rows import union_all
-from salesmart.quality.gate import LOADED, accepted_sales, conform, judge_deliveries
+from salesmart.quality.gate import LOADED, accepted_sales, conform, with_verdicts
 from salesmart.schedule import Schedule
 from salesmart.schemas import SALE, SALE_FIELDS
 from salesmart.scratch import pin_small
@@ -73,7 +73,7 @@ class RunningTotals:
     def _changes_in(self, months: Sequence[date]) -> DataFrame:
         """What each of the months adds to the totals, with what it takes back as negative rows."""
         lands, leaves = F.col("landed_in").isin(*months), F.col("replaced_in").isin(*months)
-        passed = judge_deliveries(self.landing, self._terms.where(lands | leaves)).where(F.col("status") == LOADED)
+        passed = with_verdicts(self.landing, self._terms.where(lands | leaves)).where(F.col("status") == LOADED)
         added = F.struct(F.col("landed_in").alias("month"), *MEASURES)
         taken_back = F.struct(F.col("replaced_in").alias("month"), *((-F.col(name)).alias(name) for name in MEASURES))
         return (

@@ -8,7 +8,7 @@ from salesmart.functions.calendar import run_date_of, wall_clock_on
 from salesmart.functions.measures import money_sum, ratio
 from salesmart.functions.parsing import typed_sale_fields
 from salesmart.operators.lookup import Lookup
-from salesmart.operators.rows import value_counts
+from salesmart.operators.rows import drop_incomplete, value_counts
 from salesmart.quality.gate import LOADED, check_files, conform, passes, row_tallies
 from salesmart.schedule import Schedule
 from salesmart.schemas import SALE_FIELDS
@@ -68,9 +68,8 @@ def late_rows_report(landing: Landing, schedule: Schedule) -> DataFrame:
 
 def redelivery_diff(landing: Landing) -> DataFrame:
     """For each delivery after a name's first, the rows that it kept, removed and added, by their raw text."""
-    history = Window.partitionBy("file_name").orderBy("landed_at", "file_id")
-    redeliveries = landing.files.select("file_id", "file_name", F.lag("file_id").over(history).alias("previous_file_id"))
-    redeliveries = redeliveries.where(F.col("previous_file_id").isNotNull())
+    previous = F.lag("file_id").over(Window.partitionBy("file_name").orderBy("landed_at", "file_id"))
+    redeliveries = drop_incomplete(landing.files.select("file_id", "file_name", previous.alias("previous_file_id")))
     sides = redeliveries.select(
         F.col("file_id").alias("redelivery"),
         F.posexplode(F.array("previous_file_id", "file_id")).alias("is_new", "file_id"),
@@ -96,7 +95,8 @@ def outage_loss_estimate(landing: Landing, schedule: Schedule, trading: Schedule
 
     It is interpolated between the region's nearest loaded weeks in ``schedule``, or copied from the only one.
     """
-    loaded = F.when(F.col("status") == LOADED, F.struct("run_date", F.col("complete_amount").cast("double").alias("amount")))
+    amount = F.col("complete_amount").cast("double").alias("amount")
+    loaded = F.when(F.col("status") == LOADED, F.struct("run_date", amount))
     weeks = Window.partitionBy("file_region").orderBy("run_date")
     outages = (
         check_files(landing, schedule)

@@ -47,7 +47,7 @@ def file_status(min_percent: int = shop.MIN_COMPLETE_PERCENT) -> Column:
     )
 
 
-def judge_deliveries(landing: Landing, deliveries: DataFrame, min_percent: int = shop.MIN_COMPLETE_PERCENT) -> DataFrame:
+def with_verdicts(landing: Landing, deliveries: DataFrame, min_percent: int = shop.MIN_COMPLETE_PERCENT) -> DataFrame:
     """Add the row tallies, ``complete_amount`` and ``status`` to some deliveries, all judged in one scan."""
     complete_amount = money_sum(F.when(F.col("complete"), F.col("sale_amount"))).alias("complete_amount")
     rows = conform(landing.rows_of(deliveries.select("file_id")))
@@ -60,7 +60,7 @@ def judge_deliveries(landing: Landing, deliveries: DataFrame, min_percent: int =
 
 def check_files(landing: Landing, schedule: Schedule, min_percent: int = shop.MIN_COMPLETE_PERCENT) -> DataFrame:
     """The verdict on the latest delivery of every file that the schedule expects."""
-    return judge_deliveries(landing, landing.latest(schedule), min_percent)
+    return with_verdicts(landing, landing.latest(schedule), min_percent)
 
 
 def loaded_sales(landing: Landing, verdicts: DataFrame) -> DataFrame:

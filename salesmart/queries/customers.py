@@ -87,8 +87,8 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each week's and region's buyers, and estimate distinct buyers from the sketches alone."""
-    sketches = new_warehouse(spark).store(BUYER_SKETCHES, estimates.weekly_buyer_sketches(Dataset(spark, data_dir).sales))
-    return estimates.distinct_buyers(sketches.read())
+    sketches = estimates.weekly_buyer_sketches(Dataset(spark, data_dir).sales)
+    return estimates.distinct_buyers(new_warehouse(spark).store(BUYER_SKETCHES, sketches).read())
 
 
 def approx_heavy_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

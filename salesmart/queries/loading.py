@@ -28,7 +28,8 @@ def weekly_run(spark: SparkSession, data_dir: str, run_date: date = OUTAGES.firs
     """Run one scheduled load, from that week's CSV files to the serving table."""
     archive = Dataset(spark, data_dir).archive
     week = archive.files.join(Schedule((run_date,)).expected_files(spark), "file_name", "left_semi")
-    return weekly_load.run_week(spark, run_date, restored_landing_folder(archive.only(week)), new_folder(spark, "warehouse"))
+    landing_folder = restored_landing_folder(archive.only(week))
+    return weekly_load.run_week(spark, run_date, landing_folder, new_folder(spark, "warehouse"))
 
 
 def backfill_all_weeks(
@@ -55,7 +56,8 @@ def load_sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_redelivered_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file's first delivery, rerun the weeks that got later ones, and compare the two states."""
     archive = Dataset(spark, data_dir).archive
-    firsts = archive.files.groupBy("file_name").agg(F.min_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
+    first_delivery = F.min_by("file_id", F.struct("landed_at", "file_id"))
+    firsts = archive.files.groupBy("file_name").agg(first_delivery.alias("file_id"))
     folder = restored_landing_folder(archive.only(firsts))
     load = WeeklyLoad(folder, new_warehouse(spark))
 

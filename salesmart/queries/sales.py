@@ -51,7 +51,10 @@ def weekly_region_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_against_target(
-    spark: SparkSession, data_dir: str, customer_target: int = shop.CUSTOMER_TARGET, sales_target: int = shop.SALES_TARGET
+    spark: SparkSession,
+    data_dir: str,
+    customer_target: int = shop.CUSTOMER_TARGET,
+    sales_target: int = shop.SALES_TARGET,
 ) -> DataFrame:
     """Run by run, how far the numbers of customers and sales are from their targets."""
     data = Dataset(spark, data_dir)

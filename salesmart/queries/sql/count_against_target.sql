@@ -6,6 +6,7 @@ FROM (
            142900::BIGINT AS target
     FROM run_dates
     UNION ALL
-    SELECT 'sales', run_date, (SELECT count(*) FROM shop_orders WHERE sale_time IS NULL OR sale_time < run_date - 1), 1000000
+    SELECT 'sales', run_date,
+           (SELECT count(*) FROM shop_orders WHERE sale_time IS NULL OR sale_time < run_date - 1), 1000000
     FROM run_dates
 )

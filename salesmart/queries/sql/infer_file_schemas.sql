@@ -7,7 +7,8 @@ WITH cells AS (
            CASE WHEN count(text) = 0 THEN 'empty'
                 WHEN bool_and(regexp_full_match(text, '[+-]?[0-9]+')) THEN 'integer'
                 WHEN bool_and(regexp_full_match(text, '[+-]?[0-9]+(\.[0-9]+)?')) THEN 'decimal'
-                WHEN bool_and(regexp_full_match(text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d') AND text >= '0001')
+                WHEN bool_and(regexp_full_match(text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d'))
+                     AND min(text) >= '0001'
                      AND count(TRY_CAST(text AS TIMESTAMP)) = count(text) THEN 'timestamp'
                 ELSE 'string' END AS inferred_type
     FROM cells

@@ -1,6 +1,7 @@
 WITH purchases AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers
-    FROM (SELECT DISTINCT customer_id, product_id FROM shop_orders WHERE customer_id IS NOT NULL AND product_id IS NOT NULL)
+    FROM (SELECT DISTINCT customer_id, product_id FROM shop_orders)
+    WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
 )
 SELECT a.product_id,
        (row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id))::INTEGER AS position,

@@ -1,12 +1,14 @@
 WITH redeliveries AS (
-    SELECT file_id, file_name, lag(file_id) OVER (PARTITION BY file_name ORDER BY landed_at, file_id) AS previous_file_id
+    SELECT file_id, file_name,
+           lag(file_id) OVER (PARTITION BY file_name ORDER BY landed_at, file_id) AS previous_file_id
     FROM batch_files
     QUALIFY previous_file_id IS NOT NULL
 ), lines AS (
     SELECT file_id, line, row_number() OVER (PARTITION BY file_id, line) AS copy
     FROM (
         SELECT file_id,
-               [coalesce(field, '') FOR field IN [customer_id, product_id, quantity, sale_amount, region, sale_time]] AS line
+               [coalesce(field, '')
+                FOR field IN [customer_id, product_id, quantity, sale_amount, region, sale_time]] AS line
         FROM batch_rows
     )
 ), sized AS (
@@ -17,5 +19,6 @@ WITH redeliveries AS (
            (SELECT count(*) FROM lines WHERE lines.file_id = r.file_id) AS new_rows
     FROM redeliveries AS r
 )
-SELECT * EXCLUDE (old_rows, new_rows), old_rows - unchanged_rows AS removed_rows, new_rows - unchanged_rows AS added_rows
+SELECT * EXCLUDE (old_rows, new_rows),
+       old_rows - unchanged_rows AS removed_rows, new_rows - unchanged_rows AS added_rows
 FROM sized

@@ -14,7 +14,7 @@ from salesmart import schemas
 from salesmart.operators.lookup import Lookup
 from salesmart.operators.rows import among, value_counts
 from salesmart.schedule import Schedule
-from salesmart.scratch import inline_table, pin_small
+from salesmart.scratch import MAX_SMALL_ROWS, inline_table, pin_small
 from salesmart.sources.csv_files import read_csv, write_csv
 from salesmart.sources.folders import Entry, list_folder
 
@@ -57,7 +57,11 @@ class Landing:
 
     def only(self, deliveries: DataFrame) -> "Landing":
         """The part of the landing whose ``file_id`` occurs, once each, in ``deliveries``."""
-        chosen = Lookup(deliveries.select("file_id"), "file_id")
+        ids = deliveries.select("file_id")
+        if len(listed := ids.take(MAX_SMALL_ROWS + 1)) <= MAX_SMALL_ROWS:
+            is_chosen = among("file_id", (row.file_id for row in listed))
+            return Landing(self.files.where(is_chosen), self.rows.where(is_chosen))
+        chosen = Lookup(ids, "file_id")
         return Landing(chosen.attach_matching(self.files), chosen.attach_matching(self.rows))
 
     def deliver_to(self, folder: str) -> None:

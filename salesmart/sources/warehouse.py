@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from salesmart.sources.folders import ensure_folder, list_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+FIRST_LOCATION = "base"
 
 Partition = str | None
 
@@ -65,13 +66,8 @@ class Table:
         self.name = name
         self.folder = folder
         self.schema = StructType.fromDDL(spec.schema)
-        options = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in spec.options.items())
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({spec.schema}) USING {spec.file_format} "
-            + (f"OPTIONS ({options}) " if options else "")
-            + (f"PARTITIONED BY ({spec.partition_by}) " if spec.partition_by else "")
-            + f"LOCATION {_literal(ensure_folder(spark, self._new_folder()))}"
-        )
+        if not spark.catalog.tableExists(name):
+            self._create()
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. Pin what must not see a later change."""
@@ -99,8 +95,7 @@ class Table:
         if self.spec.partition_by:
             self.replace(rows, self.partitions())
         else:
-            folder = self._write(self._arranged(rows, clustered=True))
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
+            self._relocate(self._write(self._arranged(rows, clustered=True)))
 
     def replace(self, rows: DataFrame, partitions: Iterable = (), clustered: bool = False) -> None:
         """Replace each partition that occurs in ``rows``, and empty the rest of the listed ``partitions``.
@@ -111,7 +106,7 @@ class Table:
         written = {_partition_value(entry.name): f"{folder}/{entry.name}" for entry in list_folder(self.spark, folder)}
         stored = self.partitions()
         for value in written.keys() & stored:
-            self.spark.sql(f"ALTER TABLE {self.name} {self._clause(value)} SET LOCATION {_literal(written[value])}")
+            self._relocate(written[value], self._clause(value))
         if added := [f"{self._clause(value)} LOCATION {_literal(written[value])}" for value in written.keys() - stored]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
         self.drop((_as_partitions(partitions) & stored) - written.keys())
@@ -132,16 +127,41 @@ class Table:
     def drop(self, partitions: Iterable) -> None:
         """Take partitions out of the table. One that is not stored is no error."""
         if clauses := [self._clause(value) for value in _as_partitions(partitions)]:
+            # An append creates partitions under the table's own location, and must not find dropped files there.
+            self._relocate(ensure_folder(self.spark, self._new_folder()))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
 
+    def locations(self) -> dict[Partition, str]:
+        """The folder that holds each partition now, for readers that do not use the catalog."""
+        return {value: self._location(self._clause(value)) for value in self.partitions()}
+
     def retired_folders(self) -> list[str]:
-        """The folders of earlier writes in which no current file lies. Ask while nothing is writing."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'")
-        in_use = [details.first().data_type, *self.spark.table(self.name).inputFiles()]
+        """The folders of earlier writes that the table no longer uses. Ask while nothing is writing."""
+        in_use = [self._location(), *(self.locations().values() if self.spec.partition_by else ())]
         used_names = {name for path in in_use for name in path.split("/")}
         entries = list_folder(self.spark, self.folder)
         return [f"{self.folder}/{entry.name}" for entry in entries if entry.name not in used_names]
 
+    def _location(self, clause: str = "") -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {clause}").collect()
+        return next(row.data_type for row in details if row.col_name == "Location")
+
+    def _relocate(self, folder: str, clause: str = "") -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {clause} SET LOCATION {_literal(folder)}")
+
+    def _create(self) -> None:
+        spec = self.spec
+        location = ensure_folder(self.spark, f"{self.folder}/{FIRST_LOCATION}")
+        if len(list_folder(self.spark, self.folder)) > 1 or list_folder(self.spark, location):
+            raise FileExistsError(f"{self.folder} holds data of a table that this session's catalog does not know")
+        options = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in spec.options.items())
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.schema}) USING {spec.file_format} "
+            + (f"OPTIONS ({options}) " if options else "")
+            + (f"PARTITIONED BY ({spec.partition_by}) " if spec.partition_by else "")
+            + f"LOCATION {_literal(location)}"
+        )
+
     def _arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Bring rows to the table's types and layout. Rebalancing splits large partitions over many tasks."""
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))

@@ -1,8 +1,8 @@
 """A keyed table for streams whose increments touch keys all over it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.sources.warehouse import Warehouse
@@ -25,9 +25,15 @@ class ChangeLog:
         """The rows as they stand."""
         return self._standing(self.table.read())
 
-    def before(self, increment: int, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Some rows as they stood before an increment. If ``narrow`` keeps a version, it must keep the newer ones."""
-        return self._standing(narrow(self.table.read().where(F.col(INCREMENT) < increment)))
+    def before(self, increment: int, keys: DataFrame, condition: Column | None = None) -> DataFrame:
+        """The rows that match ``keys``, a table of some key columns, as they stood before an increment.
+
+        A ``condition`` lets the scan skip old files. If it keeps a version, it must keep the newer ones too.
+        """
+        versions = self.table.read().where(F.col(INCREMENT) < increment)
+        if condition is not None:
+            versions = versions.where(condition)
+        return self._standing(versions.join(keys, keys.columns, "left_semi"))
 
     def record(self, changes: DataFrame, increment: int) -> None:
         """Store an increment's changes."""

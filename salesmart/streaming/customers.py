@@ -11,7 +11,7 @@ from salesmart.analytics.sales import complete_sales
 from salesmart.functions.calendar import time_cell
 from salesmart.functions.customers import has_known_tier, sales_cap
 from salesmart.functions.measures import merged_sale_measures, sale_measures
-from salesmart.operators.lookup import Lookup
+from salesmart.operators.lookup import Lookup, broadcast_if_small
 from salesmart.operators.rows import drop_incomplete, union_all
 from salesmart.scratch import cached
 from salesmart.sources.warehouse import Warehouse
@@ -29,7 +29,8 @@ WAITING_SALES = per_increment(
 )
 CONVERSIONS = per_increment(
     "conversions",
-    "order_id bigint, customer_id bigint, registered_at timestamp_ntz, sale_time timestamp_ntz, sale_amount decimal(18,2)",
+    "order_id bigint, customer_id bigint, registered_at timestamp_ntz, "
+    "sale_time timestamp_ntz, sale_amount decimal(18,2)",
 )
 
 
@@ -44,8 +45,8 @@ class QuotaTracker(StreamJob):
     def __init__(self, warehouse: Warehouse, customers: DataFrame, per_tier: int = shop.SALES_PER_TIER):
         super().__init__(warehouse)
         self.statuses = ChangeLog(warehouse, "quota_statuses", QUOTA_STATUS, ["customer_id"])
-        caps = customers.where(has_known_tier()).select(F.col("id").alias("customer_id"), sales_cap(per_tier).alias("cap"))
-        self.caps = caps.where(F.col("cap") > 0)
+        allowed = customers.where(has_known_tier() & (F.col("category") > 0))
+        self.caps = allowed.select(F.col("id").alias("customer_id"), sales_cap(per_tier).alias("cap"))
         self.highest_cap = max(shop.CATEGORIES) * per_tier
 
     def writer(self, sales: DataFrame) -> DataStreamWriter:
@@ -65,13 +66,13 @@ class QuotaTracker(StreamJob):
         arrived = sales.groupBy("customer_id", F.spark_partition_id().alias("task")).agg(
             F.count("*").alias("orders_count"), self._earliest(F.collect_list("sale_time"))
         )
-        buyers = sales.select("customer_id").distinct()
-        stored = self.statuses.before(increment, lambda rows: rows.join(buyers, "customer_id", "left_semi"))
+        buyers = broadcast_if_small(sales.select("customer_id").distinct())
+        stored = self.statuses.before(increment, buyers)
         statuses = (
             union_all(arrived.drop("task"), stored.drop("cap"))
             .groupBy("customer_id")
             .agg(F.sum("orders_count").alias("orders_count"), self._earliest(F.flatten(F.collect_list("earliest"))))
-            .join(self.caps, "customer_id")
+            .join(self.caps.join(buyers, "customer_id", "left_semi"), "customer_id")
         )
         self.statuses.record(statuses.withColumn("is_removed", F.lit(False)), increment)
 
@@ -108,8 +109,11 @@ class SignupConversions(StreamJob):
     def _store(self, events: DataFrame, increment: int) -> None:
         is_sale = F.col("order_id").isNotNull()
         write_increment(self.registrations, events.where(~is_sale), increment)
-        known = Lookup(self.registrations.read().withColumnRenamed(INCREMENT, "known_since"), "customer_id")
-        open_sales = union_all(events.where(is_sale).drop("registered_at"), self.waiting.read([increment - 1]).drop(INCREMENT))
+        still_waiting = self.waiting.read([increment - 1]).drop(INCREMENT)
+        open_sales = union_all(events.where(is_sale).drop("registered_at"), still_waiting)
+        buyers = broadcast_if_small(open_sales.select("customer_id").distinct())
+        known = self.registrations.read().join(buyers, "customer_id", "left_semi")
+        known = Lookup(known.withColumnRenamed(INCREMENT, "known_since"), "customer_id")
         elapsed = F.col("sale_time") - F.col("registered_at")
         converts = (elapsed >= F.lit(timedelta(0))) & (elapsed < F.lit(self.span))
         waits = F.col("known_since").isNull()
@@ -144,9 +148,9 @@ class CustomerVisits(StreamJob):
             F.min("sale_time").alias("visit_start"), F.max("sale_time").alias("visit_end"), *sale_measures()
         )
         with cached(cells.drop("cell")) as arrived:
-            buyers = arrived.select("customer_id").distinct()
+            buyers = broadcast_if_small(arrived.select("customer_id").distinct())
             in_reach = F.col("visit_end") >= arrived.agg(F.min("visit_start") - F.lit(self.gap)).scalar()
-            stored = self.visits.before(increment, lambda rows: rows.where(in_reach).join(buyers, "customer_id", "left_semi"))
+            stored = self.visits.before(increment, buyers, in_reach)
             spans = union_all(arrived.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False)))
             self.visits.record(self._changes(spans), increment)
 

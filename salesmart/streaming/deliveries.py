@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesmart.functions.measures import money_or_zero, or_zero, sale_measures
+from salesmart.functions.measures import or_zero, sale_measures
 from salesmart.operators.rows import among
 from salesmart.quality.gate import LOADED, conform, file_status
 from salesmart.schedule import Schedule
-from salesmart.schemas import SALE, SALE_FIELDS
+from salesmart.schemas import RAW_SALE, SALE, SALE_FIELDS
 from salesmart.scratch import new_folder, pin_small
 from salesmart.sources.csv_files import READ_OPTIONS
-from salesmart.sources.landing import DELIVERED_ROW, DELIVERIES_FOLDER, LOG_ENTRY, LOG_FOLDER, Landing, latest_deliveries
+from salesmart.sources.folders import ensure_folder
+from salesmart.sources.landing import DELIVERIES_FOLDER, LOG_ENTRY, LOG_FOLDER, Landing, latest_deliveries
 from salesmart.sources.warehouse import TableSpec, Warehouse
 from salesmart.streaming.feeds import MAX_INCREMENT_BYTES, Feed, in_load_order
 from salesmart.streaming.job import INCREMENT, StreamJob, per_increment, write_increment
@@ -23,8 +24,14 @@ INGESTED_SALES = TableSpec("ingested_sales", f"file_name string, {SALE}, run_dat
 
 def landing_streams(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """A logged landing folder as two streams: its log entries and the rows of its CSV files."""
-    reader = spark.readStream.schema(DELIVERED_ROW).options(**READ_OPTIONS, maxBytesPerTrigger=MAX_INCREMENT_BYTES)
-    return Feed(spark, f"{folder}/{LOG_FOLDER}", LOG_ENTRY).stream(), reader.csv(f"{folder}/{DELIVERIES_FOLDER}")
+    rows = (
+        spark.readStream.schema(RAW_SALE)
+        .options(**READ_OPTIONS, recursiveFileLookup=True, maxBytesPerTrigger=MAX_INCREMENT_BYTES)
+        .csv(ensure_folder(spark, f"{folder}/{DELIVERIES_FOLDER}"))
+    )
+    # The id is taken from the path because a stream that starts on an empty folder discovers no partition column.
+    file_id = F.substring_index(F.substring_index("_metadata.file_path", "/file_id=", -1), "/", 1).try_cast("bigint")
+    return Feed(spark, f"{folder}/{LOG_FOLDER}", LOG_ENTRY).stream(), rows.withColumn("file_id", file_id)
 
 
 class FileIngest(StreamJob):
@@ -53,8 +60,7 @@ class FileIngest(StreamJob):
             self._verdicts()
             .select("file_name", "run_date", "file_id", "status")
             .join(self.sales.read().groupBy("file_name").agg(*sale_measures()), "file_name", "left")
-            .fillna(0, ["sale_count", "quantity"])
-            .withColumn("sale_amount", money_or_zero("sale_amount"))
+            .fillna(0)
         )
 
     def _store(self, events: DataFrame, increment: int) -> None:

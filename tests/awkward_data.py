@@ -26,6 +26,7 @@ PLACES = [
     ("Рязанская обл", None),
     (None, None),
 ]
+BIRTHDATES = [date(2004, 2, 29), date(2006, 2, 28), date(2006, 3, 1), date(1937, 8, 31), date(1937, 9, 1)]
 MONDAYS = [datetime(2023, 8, 28), datetime(2024, 1, 1), datetime(2024, 2, 26), datetime(2024, 5, 6)]
 ODD_FIELDS = {
     0: ["", None, "+7", " 007 ", "7.0", "9223372036854775807", "9223372036854775808", "7\n", "\t7", "٧", "-3"],
@@ -101,7 +102,7 @@ def _person(rng: random.Random) -> tuple:
         rng.choice(["Ильич", "Лукич", "Фомич", "Кузьмич"]),
     )
     address = rng.choice([None, "", *(f"ул. Тихая, д. {house}" for house in range(30))])
-    birthdate = rng.choice([date(2004, 2, 29), date(2006, 2, 28), date(2006, 3, 1), date(1937, 8, 31), date(1937, 9, 1)])
+    birthdate = rng.choice(BIRTHDATES)
     times = [datetime(2022, 2, 28), datetime(2022, 3, 1), datetime(2024, 2, 29), datetime(1950, 1, 1), *MONDAYS]
     times += [datetime(2024, 6, 3), datetime(2024, 8, 31, 23, 59, 59), datetime(2024, 9, 1)]
     category = rng.choice([-1, 0, 1, 1, 2, 2, 3, 4, 9])
