@@ -14,7 +14,7 @@ from salesmart import shop
 from salesmart.analytics.sales import complete_sales
 from salesmart.functions.calendar import month_start, wall_clock
 from salesmart.functions.customers import has_known_tier, sales_cap, tier_of
-from salesmart.functions.measures import money_sum, ratio
+from salesmart.functions.measures import money_or_zero, money_sum, ratio
 from salesmart.operators.quantiles import with_rank_scores
 from salesmart.operators.rows import drop_incomplete
 from salesmart.scratch import inline_table, pin, pin_small

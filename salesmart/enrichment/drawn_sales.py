@@ -1,0 +1,36 @@
+"""Plausible sales for the stored customers, to rehearse the load on or to fill a demonstration warehouse."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart import shop
+from salesmart.enrichment.prices import list_amount
+from salesmart.functions.calendar import Period
+from salesmart.functions.customers import sales_region
+from salesmart.functions.draws import Dice
+from salesmart.operators.sampling import Urn, quota_sample, repeat_rows
+from salesmart.sources.sheets import list_prices
+
+
+def draw_sales(eligible: DataFrame, goods: DataFrame, period: Period, count: int, seed: int) -> DataFrame:
+    """Exactly ``count`` sales in a period, by the ``customers_under_quota`` and never beyond their caps.
+
+    Product, quantity and time are uniform; the amount follows the price list and the region the province.
+    """
+    buyers = quota_sample(eligible, "customer_id", "remaining", count, seed).select("customer_id", "region", "draws")
+    dice = Dice(seed, ("customer_id", "turn"))
+    shelf = Urn(list_prices(goods), ["product_id"])
+    product = {"product_id": "product_id", "list_price": "list_price"}
+    fewest, most = shop.USUAL_QUANTITY
+    return (
+        shelf.fill(repeat_rows(buyers, F.col("draws"), "turn"), product, dice)
+        .withColumn("quantity", (dice.below("quantity", most - fewest + 1) + fewest).cast("int"))
+        .select(
+            "customer_id",
+            "product_id",
+            "quantity",
+            list_amount().try_cast("decimal(18,2)").alias("sale_amount"),
+            sales_region("region").alias("region"),
+            dice.second("sale_time", period).alias("sale_time"),
+        )
+    )

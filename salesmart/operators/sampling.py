@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.draws import Dice
@@ -49,9 +49,7 @@ class Urn:
         )
         self._cells = Lookup(pin(cells), "_urn", "_cell")
 
-    def fill(
-        self, rows: DataFrame, fields: Mapping[str, str], dice: Dice, group: Sequence[Column] = ()
-    ) -> DataFrame:
+    def fill(self, rows: DataFrame, fields: Mapping[str, str], dice: Dice, group: Sequence[Column] = ()) -> DataFrame:
         """Fill the nulls in ``fields`` of each row from one drawn candidate. Given values never change.
 
         ``fields`` maps a column of the rows, added if absent, to the candidates' column that fills it.
@@ -91,6 +89,11 @@ def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     return spread(chunks, *chunks.columns).select(*rows.columns, F.explode(numbers).alias(name))
 
 
+def total_quota(rows: DataFrame, quota: str) -> int:
+    """The most draws that the rows' quotas allow. A null or negative quota allows none."""
+    return rows.agg(or_zero(F.sum(F.greatest(quota, F.lit(0))))).first()[0]
+
+
 def quota_sample(rows: DataFrame, key: str, quota: str, draws: int, seed: int) -> DataFrame:
     """Add ``draws``: how often each row comes up in that many draws, each uniform over the rows with quota left.
 
@@ -98,12 +101,26 @@ def quota_sample(rows: DataFrame, key: str, quota: str, draws: int, seed: int) -
     waiting times, as long as its quota, and the earliest arrivals of all rows are the draws. Waiting
     times have no memory, so each next arrival is uniform over the rows that still have one.
     """
-    capacity = rows.agg(or_zero(F.sum(F.greatest(quota, F.lit(0))))).first()[0]
+    capacity = total_quota(rows, quota)
     if not 0 <= draws <= capacity:
         raise ValueError(f"cannot make {draws} draws: the quotas allow from 0 to {capacity}")
-    turns = repeat_rows(rows.select(key, quota), F.least(or_zero(quota), F.lit(draws)), "turn").drop(quota)
-    wait = F.ceil(-F.log(Dice(seed, (key, "turn")).fraction("wait")) * TICKS_PER_UNIT)
-    arrivals = pin_large(with_running_totals(turns, [RunningTotal("arrival", wait)], ["turn"], [key]))
-    drawn = first_rows(arrivals, draws, ["arrival", Dice(seed, (key,)).fraction("tie"), key])
+    arrivals = _arrivals(rows.select(key, F.least(or_zero(quota), F.lit(draws)).alias("turns")), key, seed)
+    drawn = first_rows(pin_large(arrivals), draws, ["arrival", Dice(seed, (key,)).fraction("tie"), key])
     counts = drawn.groupBy(key).agg(F.count("*").alias("draws"))
     return rows.join(counts, key, "left").select(*rows.columns, or_zero("draws").alias("draws"))
+
+
+def _arrivals(rows: DataFrame, key: str, seed: int) -> DataFrame:
+    """The ``arrival`` time of each of a row's ``turns``. Only series longer than a chunk need a sliced window."""
+    wait = F.ceil(-F.log(Dice(seed, (key, "turn")).fraction("wait")) * TICKS_PER_UNIT)
+    turns = F.col("turns").cast("bigint")
+    short = (
+        spread(rows.where(turns.between(1, REPEATS_PER_CHUNK)), key)
+        .select(key, F.explode(F.sequence(F.lit(1), turns)).alias("turn"))
+        .select(key, F.sum(wait).over(Window.partitionBy(key).orderBy("turn")).alias("arrival"))
+    )
+    long = rows.where(turns > REPEATS_PER_CHUNK)
+    if long.isEmpty():
+        return short
+    long = with_running_totals(repeat_rows(long, turns, "turn"), [RunningTotal("arrival", wait)], ["turn"], [key])
+    return short.unionByName(long.select(*short.columns))

@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import shop
+from salesmart.analytics.customers import with_lifetime_sales
 from salesmart.functions.calendar import run_date_of, wall_clock
-from salesmart.functions.customers import has_known_tier, registered_as_minor, sales_cap
-from salesmart.functions.measures import money_sum
+from salesmart.functions.customers import has_known_tier, registered_as_minor, sales_cap, sales_region
+from salesmart.functions.measures import money_sum, ratio
 from salesmart.operators.lookup import Lookup
 from salesmart.operators.ordering import nulls_last, with_row_number
-from salesmart.operators.rows import all_present, drop_incomplete, orphan_keys, repeated_keys, union_all, value_counts
+from salesmart.operators.rows import (
+    all_present,
+    deduplicate,
+    drop_incomplete,
+    orphan_keys,
+    repeated_keys,
+    union_all,
+    value_counts,
+)
 from salesmart.schemas import SALE_FIELDS, WEEKLY_KEY
 from salesmart.scratch import pin, pin_large
 
@@ -58,6 +67,25 @@ def reconcile_sales(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def double_loaded_weeks(sales: DataFrame) -> DataFrame:
+    """How much repeated sales inflate each week and region, and where a whole file was appended again.
+
+    A few repeats are normal. If most of a week's different sales have a copy, it was ``loaded_twice``.
+    """
+    surplus = F.col("copies") - 1
+    return (
+        deduplicate(drop_incomplete(sales))
+        .groupBy(run_date_of("sale_time").alias("run_date"), "region")
+        .agg(
+            F.sum("copies").alias("sale_count"),
+            F.sum(surplus).alias("surplus_rows"),
+            money_sum(surplus * F.col("sale_amount")).alias("surplus_amount"),
+            ratio(F.count_if(surplus > 0), F.count("*")).alias("repeated_share"),
+        )
+        .withColumn("loaded_twice", F.col("repeated_share") > 0.5)
+    )
+
+
 def narrow_column_risks(weekly: DataFrame) -> DataFrame:
     """The weekly aggregates that 16-bit quantities or 32-bit float amounts would not hold faithfully."""
     flagged = weekly.select(
@@ -91,6 +119,33 @@ def customer_rule_audit(customers: DataFrame, sales: DataFrame, cities: DataFram
     )
 
 
+def misspelt_provinces(customers: DataFrame, sales: DataFrame, cities: DataFrame) -> DataFrame:
+    """Customers' provinces that the city list lacks, each with the listed one that has the same letters, if any.
+
+    Sales regions are matched exactly, so a slip of case or punctuation moves a customer to the default region.
+    """
+    letters = F.lower(F.regexp_replace("region", r"[^\p{L}]", "")).alias("letters")
+    spellings = cities.select("region", F.lit(True).alias("is_listed")).distinct()
+    listed = cities.groupBy(letters).agg(F.min_by("region", "sheet_row").alias("listed_province"))
+    return (
+        drop_incomplete(with_lifetime_sales(customers, sales), "region")
+        .groupBy("region")
+        .agg(F.count("*").alias("customers"), money_sum().alias("sale_amount"))
+        .join(spellings, "region", "left")
+        .where(F.col("is_listed").isNull())
+        .select("*", letters)
+        .join(listed.where(F.col("letters") != ""), "letters", "left")
+        .select(
+            F.col("region").alias("province"),
+            "listed_province",
+            sales_region("region").alias("sales_region"),
+            F.when(F.col("listed_province").isNotNull(), sales_region("listed_province")).alias("listed_sales_region"),
+            "customers",
+            "sale_amount",
+        )
+    )
+
+
 def sales_over_quota(customers: DataFrame, sales: DataFrame, per_tier: int = shop.SALES_PER_TIER) -> DataFrame:
     """The sales that customers made, in time order, after reaching their tier's cap.
 

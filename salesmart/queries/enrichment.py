@@ -1,12 +1,15 @@
 """Pricing, seeded imputation and sampling."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart import shop
 from salesmart.analytics.customers import customers_under_quota
-from salesmart.enrichment import people, prices
+from salesmart.enrichment import drawn_sales, people, prices
+from salesmart.functions.calendar import reported_period
 from salesmart.functions.draws import Dice
-from salesmart.functions.measures import or_zero
 from salesmart.operators import sampling
 from salesmart.plans import customers as customer_jobs
 from salesmart.queries.workspace import new_warehouse
@@ -16,6 +19,7 @@ from salesmart.sources import sheets
 from salesmart.sources.dataset import Dataset
 
 SEED = 1
+WEEKS_PER_YEAR = 52
 
 
 def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +72,20 @@ def quota_sample(spark: SparkSession, data_dir: str, draws: int | None = None, s
     data = Dataset(spark, data_dir)
     eligible = pin(customers_under_quota(data.customers, data.sales).select("customer_id", "remaining"))
     if draws is None:
-        draws = eligible.agg(or_zero(F.sum("remaining"))).first()[0] // 4
+        draws = sampling.total_quota(eligible, "remaining") // 4
     return sampling.quota_sample(eligible, "customer_id", "remaining", draws, seed)
 
 
+def draw_weekly_sales(
+    spark: SparkSession, data_dir: str, run_date: date = shop.LAST_RUN, seed: int = SEED
+) -> DataFrame:
+    """Draw a week of plausible sales: a 52nd as many as are stored, or as many as the customers' caps still allow."""
+    data = Dataset(spark, data_dir)
+    eligible = pin(customers_under_quota(data.customers, data.sales))
+    count = min(data.sales.count() // WEEKS_PER_YEAR, sampling.total_quota(eligible, "remaining"))
+    return drawn_sales.draw_sales(eligible, data.table("goods"), reported_period(run_date), count, seed)
+
+
 def _customers(data: Dataset, *fields: str) -> DataFrame:
     return data.customers.select(F.col("id").alias("customer_id"), *fields)
 

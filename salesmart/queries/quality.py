@@ -78,6 +78,11 @@ def reconcile_files_with_orders(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.reconcile_sales(accepted_sales(data.archive, SHOP_SCHEDULE), data.sales)
 
 
+def double_loaded_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much repeated sales inflate each week and region, and which were loaded twice."""
+    return audits.double_loaded_weeks(Dataset(spark, data_dir).sales)
+
+
 def serving_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly aggregates that a serving table with narrow number types would corrupt."""
     return audits.narrow_column_risks(weekly_sales(Dataset(spark, data_dir).sales))
@@ -89,6 +94,12 @@ def customer_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.customer_rule_audit(data.customers, data.sales, data.table("cities"))
 
 
+def misspelt_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted spellings of provinces, with the customers and revenue that they put in the wrong sales region."""
+    data = Dataset(spark, data_dir)
+    return audits.misspelt_provinces(data.customers, data.sales, data.table("cities"))
+
+
 def sales_over_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales made beyond the lifetime cap of the customer's tier."""
     data = Dataset(spark, data_dir)

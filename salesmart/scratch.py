@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from salesmart.sources.folders import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_SMALL_ROWS = 100_000
 
@@ -44,9 +46,14 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_large(rows: DataFrame) -> DataFrame:
-    """Like ``pin``, as Parquet: slower to start, but smaller, and readers can skip columns and row groups."""
+    """Like ``pin``, as Parquet: slower to start, but smaller, and readers can skip columns and row groups.
+
+    The folder that this makes is removed when the application ends.
+    """
     folder = new_folder(rows.sparkSession, "pinned")
     rows.write.parquet(folder)
+    file_system, path = locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,21 +15,22 @@ class Entry(NamedTuple):
     modified_at: datetime
 
 
-def _locate(spark: SparkSession, folder: str):
+def locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a folder."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def ensure_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it is missing and return its absolute path."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     return file_system.makeQualified(path).toString()
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """What lies directly in a folder, apart from the marker and hidden files that Spark ignores too."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         raise FileNotFoundError(f"no such folder: {folder}")
     entries = (

@@ -15,7 +15,7 @@ from salesmart.queries.customers import customers_under_quota
 from salesmart.schemas import NAME_FIELDS, PERSON_FIELDS, PLACE_FIELDS
 from salesmart.scratch import inline_table
 from salesmart.sources.dataset import Dataset
-from salesmart.sources.sheets import populated_cities
+from salesmart.sources.sheets import list_prices, populated_cities
 from tests.helpers import assert_counts_near, rows_of, values_of
 
 DICE = Dice(1, ("id",))
@@ -146,3 +146,24 @@ def test_quotas_can_be_used_up_but_not_exceeded(spark, monkeypatch):
     assert rows_of(sampling.quota_sample(rows, "id", "quota", 10, seed=1).where("draws > 0")) == [(2, 1, 1), (3, 9, 9)]
     with pytest.raises(ValueError, match="cannot make 11 draws"):
         sampling.quota_sample(rows, "id", "quota", 11, seed=1)
+
+
+def test_long_series_of_turns_give_the_same_draws_as_short_ones(spark, monkeypatch):
+    rows = spark.range(40).withColumn("quota", F.col("id"))
+    whole = rows_of(sampling.quota_sample(rows, "id", "quota", 500, seed=1))
+    monkeypatch.setattr(sampling, "REPEATS_PER_CHUNK", 7)
+    assert rows_of(sampling.quota_sample(rows, "id", "quota", 500, seed=1)) == whole
+
+
+def test_drawn_sales_keep_caps_prices_regions_and_their_week(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    eligible = {row[0]: row for row in rows_of(customers_under_quota(spark, data_dir))}
+    prices = dict(rows_of(list_prices(data.table("goods"))))
+    drawn = rows_of(enrichment.draw_weekly_sales(spark, data_dir))
+    assert len(drawn) == data.sales.count() // 52
+    assert all(count <= eligible[customer][-1] for customer, count in Counter(row[0] for row in drawn).items())
+    for customer, product, quantity, amount, region, time in drawn:
+        assert 1 <= quantity <= 15
+        assert amount == quantity * prices[product]
+        assert region == shop.PROVINCE_REGIONS.get(eligible[customer][1], "East")
+        assert datetime(2024, 9, 9) <= time < datetime(2024, 9, 16)
