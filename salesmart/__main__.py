@@ -1,4 +1,4 @@
-"""``python -m salesmart``; this file can also be given to ``spark-submit``."""
+"""``python -m salesmart``."""
 
 from salesmart.cli import main
 
