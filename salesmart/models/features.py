@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TRAINING_ROWS_PER_TASK = 100_000
+MIN_ROWS_PER_TASK = 2_000
 
 
 def with_features(rows: DataFrame, features: Mapping[str, Column], missing: float = 0.0) -> DataFrame:
@@ -19,4 +19,6 @@ def with_features(rows: DataFrame, features: Mapping[str, Column], missing: floa
 
 def in_fixed_layout(examples: DataFrame, key: str, row_count: int) -> DataFrame:
     """Arrange examples by their key alone, so that a seeded learner gives one model however they were stored."""
-    return examples.repartition(math.ceil(row_count / TRAINING_ROWS_PER_TASK) + 1, key).sortWithinPartitions(key)
+    most_tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(math.ceil(row_count / MIN_ROWS_PER_TASK), most_tasks)
+    return examples.repartition(tasks, key).sortWithinPartitions(key)

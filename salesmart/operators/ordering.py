@@ -55,8 +55,13 @@ def with_running_totals(
     for total in sorted(totals, key=lambda total: len(total.within)):
         so_far = slices.window(*total.within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         result = result.withColumn(total.name, F.sum(F.coalesce(total.value, F.lit(0))).over(so_far))
+    subgroups = sorted({column for total in totals for column in total.within})
+    sums = (F.sum(total.value).alias(total.name) for total in totals)
+    pieces = slices.cut_rows().groupBy(*partition_by, *subgroups, _SLICE).agg(*sums)
+    pieces = pin(pieces) if subgroups else pieces
     for within in dict.fromkeys(total.within for total in totals):
-        result = _add_earlier_slices(result, slices, [total for total in totals if total.within == within], within)
+        names = [total.name for total in totals if total.within == within]
+        result = _add_earlier_slices(result, pieces, names, partition_by, within)
     return result.select(*rows.columns, *(total.name for total in totals))
 
 
@@ -154,15 +159,17 @@ def _sample_cuts(keys: DataFrame) -> DataFrame:
 
 
 def _add_earlier_slices(
-    result: DataFrame, slices: _Slices, totals: Sequence[RunningTotal], within: Sequence[str]
+    result: DataFrame, pieces: DataFrame, names: Sequence[str], partition_by: Sequence[str], within: Sequence[str]
 ) -> DataFrame:
-    group = _group_key([*slices.partition_by, *within])
+    """Add to the named totals, which start anew in each slice, the sums of the ``pieces`` in earlier slices."""
+    group = _group_key([*partition_by, *within])
     earlier = _slices_in_order().rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        slices.cut_rows()
-        .groupBy(group, _SLICE)
-        .agg(*(F.sum(total.value).alias(total.name) for total in totals))
-        .select(_GROUP, _SLICE, *(F.sum(total.name).over(earlier).alias(f"_carried_{total.name}") for total in totals))
+        pieces.select(group, _SLICE, *names)
+        .repartition(_GROUP)
+        .groupBy(_GROUP, _SLICE)
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .select(_GROUP, _SLICE, *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in names))
     )
     keyed = result.select("*", group)
     # The number of slices bounds what is carried, unless it is kept apart by further columns.
@@ -172,7 +179,7 @@ def _add_earlier_slices(
         joined = keyed.join(F.broadcast(carried), [_GROUP, _SLICE], "left")
     whole = {
         name: (F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0))).cast(result.schema[name].dataType)
-        for name, _, _ in totals
+        for name in names
     }
     return joined.withColumns(whole).select(*result.columns)
 

@@ -20,10 +20,13 @@ EXPORTS = TableSpec(
 )
 
 
-def export_weekly_files(exports: Table, sales: DataFrame) -> None:
-    """Write the dated sales of the shop's regions, without ids, each delivery replacing that of the same name."""
+def export_weekly_files(exports: Table, sales: DataFrame) -> str:
+    """Write the dated sales of the shop's regions, without ids, each delivery replacing that of the same name.
+
+    Returns the folder of the new deliveries, which the weekly load can take as its landing folder.
+    """
     exportable = sales.where(F.col("region").isin(*shop.REGIONS) & F.col("sale_time").isNotNull())
-    exports.replace(exportable.withColumn("file_name", delivery_name("region", run_date_of("sale_time"))))
+    return exports.replace(exportable.withColumn("file_name", delivery_name("region", run_date_of("sale_time"))))
 
 
 def export_summary(exports: Table) -> DataFrame:

@@ -14,13 +14,12 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {**_DIALECT, "mode": "PERMISSIVE", "multiLine": "true"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None, **options: str | bool) -> DataFrame:
     """Read header CSV with a declared schema, or with an inferred one if ``schema`` is None.
 
-    Pass ``multi_line=False`` for large single files: one line is then one row, and many tasks share a file.
+    Pass ``multiLine=False`` for large single files: one line is then one row, and many tasks share a file.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return spark.read.options(**READ_OPTIONS | options).csv(path, schema=schema, inferSchema=schema is None)
 
 
 def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:

@@ -21,11 +21,17 @@ def locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute_path(spark: SparkSession, folder: str) -> str:
+    """A folder's full path, with the scheme of its file system."""
+    file_system, path = locate(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
 def ensure_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it is missing and return its absolute path."""
     file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
-    return file_system.makeQualified(path).toString()
+    return absolute_path(spark, folder)
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:

@@ -1,7 +1,8 @@
 """The landing folder, where regions deliver their weekly CSV files.
 
 It has one of two layouts. A *plain* folder holds files such as ``North_2024_7.csv``, and a redelivery
-overwrites its file. A *logged* folder keeps every delivery: its CSV files go to
+overwrites its file. A large delivery may be a folder of files, under that name or as Spark partitions
+it, ``file_name=North_2024_7.csv``. A *logged* folder keeps every delivery: its CSV files go to
 ``deliveries/file_id=<n>/``, and a row in ``log/`` then announces its name, time and row count.
 """
 
@@ -16,7 +17,7 @@ from salesmart.operators.rows import among, value_counts
 from salesmart.schedule import Schedule
 from salesmart.scratch import MAX_SMALL_ROWS, inline_table, pin_small
 from salesmart.sources.csv_files import read_csv, write_csv
-from salesmart.sources.folders import Entry, list_folder
+from salesmart.sources.folders import Entry, absolute_path, list_folder
 
 DELIVERIES_FOLDER = "deliveries"
 DELIVERED_ROW = f"{schemas.RAW_SALE}, file_id bigint"
@@ -46,13 +47,16 @@ class Landing:
 
     @classmethod
     def _from_plain_folder(cls, spark: SparkSession, folder: str, entries: list[Entry]) -> "Landing":
-        listed = [(entry.name, entry.modified_at) for entry in entries if not entry.is_folder]
-        files = inline_table(spark, listed, "file_name string, landed_at timestamp_ntz")
-        rows = read_csv(spark, folder, schemas.RAW_SALE, multi_line=False)
-        # Scans report percent-encoded names, in which a plus sign stands for itself.
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        listed = [(entry.name, entry.name.removeprefix("file_name="), entry.modified_at) for entry in entries]
+        files = inline_table(spark, listed, "entry string, file_name string, landed_at timestamp_ntz")
+        rows = read_csv(spark, folder, schemas.RAW_SALE, multiLine=False, recursiveFileLookup=True)
+        depth = absolute_path(spark, folder).count("/") + 2
+        encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
+        # Scans report percent-encoded paths, in which a plus sign stands for itself.
+        entry = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return cls(
-            files.select(F.xxhash64("file_name").alias("file_id"), "*"), rows.withColumn("file_id", F.xxhash64(name))
+            files.select(F.xxhash64("entry").alias("file_id"), "file_name", "landed_at"),
+            rows.withColumn("file_id", F.xxhash64(entry)),
         )
 
     def only(self, deliveries: DataFrame) -> "Landing":

@@ -97,10 +97,11 @@ class Table:
         else:
             self._relocate(self._write(self._arranged(rows, clustered=True)))
 
-    def replace(self, rows: DataFrame, partitions: Iterable = (), clustered: bool = False) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable = (), clustered: bool = False) -> str:
         """Replace each partition that occurs in ``rows``, and empty the rest of the listed ``partitions``.
 
         Pass ``clustered`` if each task already holds rows of few partitions, which saves a shuffle.
+        Returns the folder in which the new partitions lie.
         """
         folder = self._write(self._arranged(rows, clustered))
         written = {_partition_value(entry.name): f"{folder}/{entry.name}" for entry in list_folder(self.spark, folder)}
@@ -110,6 +111,7 @@ class Table:
         if added := [f"{self._clause(value)} LOCATION {_literal(written[value])}" for value in written.keys() - stored]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
         self.drop((_as_partitions(partitions) & stored) - written.keys())
+        return folder
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows`` or replace the stored ones with their keys, rewriting only their partitions.

@@ -39,12 +39,14 @@ def test_a_plain_folder_ties_rows_to_files_of_any_name(spark, tmp_path):
     write_delivery(tmp_path, "North_2024_1.csv", "1,007,,,,", "2,too short")
     write_delivery(tmp_path, "North (1)+50%.csv", '3,"a,b",,,,,too long')
     write_delivery(tmp_path, "West_2024_1.csv")
+    write_delivery(tmp_path / "East_2024_1.csv", "part-1.csv", "4,z")
     landing = Landing.from_folder(spark, str(tmp_path))
     assert rows_of(landing.files.join(landing.rows, "file_id", "full"), "product_id", "file_name") == [
         (None, "West_2024_1.csv"),
         ("007", "North_2024_1.csv"),
         ("a,b", "North (1)+50%.csv"),
         ("too short", "North_2024_1.csv"),
+        ("z", "East_2024_1.csv"),
     ]
 
 
