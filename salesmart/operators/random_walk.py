@@ -23,9 +23,10 @@ def visit_shares(edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-4
 
 def _iterate(edges: DataFrame, follow: float, tolerance: float) -> DataFrame:
     nodes = pin(_weighted_degrees(edges))
-    node_count = max(nodes.count(), 1)
+    node_count, total_weight = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.sum("weight_in")).first()
     sources = Lookup(nodes.select(F.col("node").alias("source"), "weight_out"), "source")
-    scores = nodes.withColumns({"score": F.lit(1 / node_count), "change": F.lit(1.0)})
+    first_guess = ratio("weight_in", F.lit(total_weight)) * follow + (1 - follow) / node_count
+    scores = nodes.withColumns({"score": first_guess, "change": F.lit(1.0)})
     progress = [F.max("change"), F.sum(F.when(F.col("weight_out") > 0, F.col("score"))) * follow]
     per_weight = [F.col("node").alias("source"), ratio("score", "weight_out").alias("per_weight")]
     for _ in range(MAX_STEPS):

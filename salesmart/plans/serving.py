@@ -25,9 +25,12 @@ def stage(staging: Table, aggregates: DataFrame, run_dates: Collection = ()) ->
     staging.replace(aggregates.withColumn("id", run_scoped_id()), run_dates)
 
 
-def publish(staging: Table, serving: Table, run_dates: Collection, load_at: datetime | None = None) -> None:
-    """Replace the serving rows of the run dates by the staged ones, stamped with ``load_at`` or the time now."""
-    serving.replace(staging.read(run_dates).withColumn("load_at", F.lit(load_at or datetime.now(UTC))), run_dates)
+def publish(staged: DataFrame, serving: Table, run_dates: Collection, load_at: datetime | None = None) -> None:
+    """Replace the serving rows of some run dates by their ``staged`` rows, stamped with ``load_at`` or the time now.
+
+    The rows may come from the staging table or from a relational database.
+    """
+    serving.replace(staged.withColumn("load_at", F.lit(load_at or datetime.now(UTC))), run_dates)
 
 
 def published_runs(serving: Table) -> DataFrame:

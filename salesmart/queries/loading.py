@@ -92,8 +92,8 @@ def publish_aggregates(spark: SparkSession, data_dir: str, republished: date = O
     warehouse = new_warehouse(spark)
     staging, serving = warehouse.table(STAGING), warehouse.table(SERVING)
     stage(staging, weekly_sales(Dataset(spark, data_dir).sales))
-    publish(staging, serving, staging.partitions(), datetime(2024, 9, 17, 12, 45, tzinfo=UTC))
-    publish(staging, serving, [republished], datetime(2024, 9, 18, 9, 0, tzinfo=UTC))
+    publish(staging.read(), serving, staging.partitions(), datetime(2024, 9, 17, 12, 45, tzinfo=UTC))
+    publish(staging.read([republished]), serving, [republished], datetime(2024, 9, 18, 9, 0, tzinfo=UTC))
     return serving.read()
 
 

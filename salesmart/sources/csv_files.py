@@ -14,7 +14,7 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {**_DIALECT, "mode": "PERMISSIVE", "multiLine": "true"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None, **options: str | bool) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: str | None, **options: str | bool) -> DataFrame:
     """Read header CSV with a declared schema, or with an inferred one if ``schema`` is None.
 
     Pass ``multiLine=False`` for large single files: one line is then one row, and many tasks share a file.

@@ -1,20 +1,11 @@
 """Folder listings on any file system that Spark can read."""
 
 from datetime import UTC, datetime
-from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder. ``modified_at`` is in UTC, without a zone."""
-
-    name: str
-    is_folder: bool
-    modified_at: datetime
-
-
 def locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a folder."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
@@ -34,17 +25,28 @@ def ensure_folder(spark: SparkSession, folder: str) -> str:
     return absolute_path(spark, folder)
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """What lies directly in a folder, apart from the marker and hidden files that Spark ignores too."""
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether anything lies at a path."""
+    file_system, path = locate(spark, folder)
+    return file_system.exists(path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder, apart from the marker and hidden files that Spark ignores too."""
+    return sorted(_statuses(spark, folder))
+
+
+def modification_times(spark: SparkSession, folder: str) -> dict[str, datetime]:
+    """When each of ``list_names`` was last modified, in UTC and without a zone."""
+    return {
+        name: datetime.fromtimestamp(status.getModificationTime() / 1000, UTC).replace(tzinfo=None)
+        for name, status in _statuses(spark, folder).items()
+    }
+
+
+def _statuses(spark: SparkSession, folder: str) -> dict[str, JavaObject]:
     file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         raise FileNotFoundError(f"no such folder: {folder}")
-    entries = (
-        Entry(
-            status.getPath().getName(),
-            status.isDirectory(),
-            datetime.fromtimestamp(status.getModificationTime() / 1000, UTC).replace(tzinfo=None),
-        )
-        for status in file_system.listStatus(path)
-    )
-    return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+    statuses = {status.getPath().getName(): status for status in file_system.listStatus(path)}
+    return {name: status for name, status in statuses.items() if not name.startswith(("_", "."))}

@@ -17,7 +17,7 @@ from salesmart.operators.rows import among, value_counts
 from salesmart.schedule import Schedule
 from salesmart.scratch import MAX_SMALL_ROWS, inline_table, pin_small
 from salesmart.sources.csv_files import read_csv, write_csv
-from salesmart.sources.folders import Entry, absolute_path, list_folder
+from salesmart.sources.folders import absolute_path, exists, list_names, modification_times
 
 DELIVERIES_FOLDER = "deliveries"
 DELIVERED_ROW = f"{schemas.RAW_SALE}, file_id bigint"
@@ -37,27 +37,21 @@ class Landing:
     rows: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Landing":
-        """The CSV deliveries in a landing folder of either layout."""
-        entries = list_folder(spark, folder)
-        if not {DELIVERIES_FOLDER, LOG_FOLDER} <= {entry.name for entry in entries if entry.is_folder}:
-            return cls._from_plain_folder(spark, folder, entries)
-        log = spark.read.schema(schemas.DELIVERY).parquet(f"{folder}/{LOG_FOLDER}")
-        return cls(log, read_csv(spark, f"{folder}/{DELIVERIES_FOLDER}", DELIVERED_ROW))
+    def from_folder(cls, spark: SparkSession, folder: str, schedule: Schedule | None = None) -> "Landing":
+        """The CSV deliveries in a landing folder of either layout.
 
-    @classmethod
-    def _from_plain_folder(cls, spark: SparkSession, folder: str, entries: list[Entry]) -> "Landing":
-        listed = [(entry.name, entry.name.removeprefix("file_name="), entry.modified_at) for entry in entries]
-        files = inline_table(spark, listed, "entry string, file_name string, landed_at timestamp_ntz")
-        rows = read_csv(spark, folder, schemas.RAW_SALE, multiLine=False, recursiveFileLookup=True)
-        depth = absolute_path(spark, folder).count("/") + 2
-        encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
-        # Scans report percent-encoded paths, in which a plus sign stands for itself.
-        entry = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return cls(
-            files.select(F.xxhash64("entry").alias("file_id"), "file_name", "landed_at"),
-            rows.withColumn("file_id", F.xxhash64(entry)),
-        )
+        Given a schedule, those of other run dates may be left out, which saves listing years of files for one week.
+        """
+        files = list_deliveries(spark, folder)
+        if not _is_logged(spark, folder):
+            return cls(files, _plain_rows(spark, folder))
+        root = f"{folder}/{DELIVERIES_FOLDER}"
+        if schedule is None:
+            return cls(files, read_csv(spark, root, DELIVERED_ROW))
+        files = pin_small(files.join(schedule.expected_files(spark), "file_name", "left_semi").select(files.columns))
+        # A delivery without rows has no folder.
+        names = {f"file_id={file.file_id}" for file in files.collect()} & set(list_names(spark, root))
+        return cls(files, read_csv(spark, [f"{root}/{name}" for name in sorted(names)], DELIVERED_ROW, basePath=root))
 
     def only(self, deliveries: DataFrame) -> "Landing":
         """The part of the landing whose ``file_id`` occurs, once each, in ``deliveries``."""
@@ -88,6 +82,15 @@ class Landing:
         return rows if deliveries.columns == ["file_id"] else rows.join(F.broadcast(deliveries), "file_id")
 
 
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries in a landing folder. In a plain one, a file landed when it was last modified."""
+    if _is_logged(spark, folder):
+        return spark.read.schema(schemas.DELIVERY).parquet(f"{folder}/{LOG_FOLDER}")
+    entries = inline_table(spark, modification_times(spark, folder).items(), "entry string, landed_at timestamp_ntz")
+    name = F.regexp_replace("entry", "^file_name=", "")
+    return entries.select(F.xxhash64("entry").alias("file_id"), name.alias("file_name"), "landed_at")
+
+
 def latest_deliveries(files: DataFrame, schedule: Schedule) -> DataFrame:
     """Match ``files`` to the schedule's expected names and keep all columns of each name's latest delivery."""
     others = [column for column in files.columns if column not in ("file_name", "landed_at", "file_id")]
@@ -100,3 +103,16 @@ def latest_deliveries(files: DataFrame, schedule: Schedule) -> DataFrame:
         .select("run_date", "file_region", "file_name", "deliveries", "latest.*")
         .fillna(0, ["deliveries"])
     )
+
+
+def _is_logged(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{LOG_FOLDER}") and exists(spark, f"{folder}/{DELIVERIES_FOLDER}")
+
+
+def _plain_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a plain folder, each with the ``file_id`` of the folder's entry that it lies in."""
+    rows = read_csv(spark, folder, schemas.RAW_SALE, multiLine=False, recursiveFileLookup=True)
+    depth = absolute_path(spark, folder).rstrip("/").count("/") + 2
+    encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
+    # Scans report percent-encoded paths, in which a plus sign stands for itself.
+    return rows.withColumn("file_id", F.xxhash64(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))))

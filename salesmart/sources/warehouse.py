@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.sources.folders import ensure_folder, list_folder
+from salesmart.sources.folders import ensure_folder, list_names
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 FIRST_LOCATION = "base"
@@ -104,13 +104,13 @@ class Table:
         Returns the folder in which the new partitions lie.
         """
         folder = self._write(self._arranged(rows, clustered))
-        written = {_partition_value(entry.name): f"{folder}/{entry.name}" for entry in list_folder(self.spark, folder)}
+        written = {_partition_value(name): f"{folder}/{name}" for name in list_names(self.spark, folder)}
         stored = self.partitions()
         for value in written.keys() & stored:
             self._relocate(written[value], self._clause(value))
         if added := [f"{self._clause(value)} LOCATION {_literal(written[value])}" for value in written.keys() - stored]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
-        self.drop((_as_partitions(partitions) & stored) - written.keys())
+        self._drop_stored((_as_partitions(partitions) & stored) - written.keys())
         return folder
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -128,10 +128,7 @@ class Table:
 
     def drop(self, partitions: Iterable) -> None:
         """Take partitions out of the table. One that is not stored is no error."""
-        if clauses := [self._clause(value) for value in _as_partitions(partitions)]:
-            # An append creates partitions under the table's own location, and must not find dropped files there.
-            self._relocate(ensure_folder(self.spark, self._new_folder()))
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
+        self._drop_stored(_as_partitions(partitions) & self.partitions())
 
     def locations(self) -> dict[Partition, str]:
         """The folder that holds each partition now, for readers that do not use the catalog."""
@@ -141,8 +138,13 @@ class Table:
         """The folders of earlier writes that the table no longer uses. Ask while nothing is writing."""
         in_use = [self._location(), *(self.locations().values() if self.spec.partition_by else ())]
         used_names = {name for path in in_use for name in path.split("/")}
-        entries = list_folder(self.spark, self.folder)
-        return [f"{self.folder}/{entry.name}" for entry in entries if entry.name not in used_names]
+        return [f"{self.folder}/{name}" for name in list_names(self.spark, self.folder) if name not in used_names]
+
+    def _drop_stored(self, partitions: set[Partition]) -> None:
+        if partitions:
+            # An append creates partitions under the table's own location, and must not find dropped files there.
+            self._relocate(ensure_folder(self.spark, self._new_folder()))
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._clause, partitions))}")
 
     def _location(self, clause: str = "") -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {clause}").collect()
@@ -154,7 +156,7 @@ class Table:
     def _create(self) -> None:
         spec = self.spec
         location = ensure_folder(self.spark, f"{self.folder}/{FIRST_LOCATION}")
-        if len(list_folder(self.spark, self.folder)) > 1 or list_folder(self.spark, location):
+        if len(list_names(self.spark, self.folder)) > 1 or list_names(self.spark, location):
             raise FileExistsError(f"{self.folder} holds data of a table that this session's catalog does not know")
         options = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in spec.options.items())
         self.spark.sql(

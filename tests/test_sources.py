@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from salesmart import scratch
+from salesmart.schedule import Schedule
 from salesmart.schemas import SALE_FIELDS
 from salesmart.scratch import inline_table
 from salesmart.sources.csv_files import read_csv
@@ -35,6 +36,14 @@ def test_any_text_survives_a_landing_folder(spark, awkward_dir, tmp_path):
     assert rows_of(landed.rows.fillna(""), *fields) == rows_of(archive.rows.fillna(""), *fields)
 
 
+def test_a_schedule_opens_only_its_own_deliveries(spark, awkward_dir, tmp_path):
+    Dataset(spark, awkward_dir).archive.deliver_to(str(tmp_path))
+    week = Landing.from_folder(spark, str(tmp_path), Schedule((TWO,)))
+    assert values_of(week.files, "file_id") == [1, 2, 3, 4]
+    assert values_of(week.rows.select("file_id").distinct(), "file_id") == [1, 2, 3]
+    assert Landing.from_folder(spark, str(tmp_path), Schedule((ONE,))).rows.isEmpty()
+
+
 def test_a_plain_folder_ties_rows_to_files_of_any_name(spark, tmp_path):
     write_delivery(tmp_path, "North_2024_1.csv", "1,007,,,,", "2,too short")
     write_delivery(tmp_path, "North (1)+50%.csv", '3,"a,b",,,,,too long')
