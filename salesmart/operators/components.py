@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.lookup import Lookup
-from salesmart.scratch import pin
+from salesmart.scratch import pin, pin_large
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     links = pin(links.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(links):
-        links = pin(_small_star(pin(_large_star(links))))
+        # A checkpoint inherits its size estimate, which each self-join squares until planning stalls. Files reset it.
+        links = pin_large(_small_star(pin(_large_star(links))))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
