@@ -32,23 +32,29 @@ def top_partners(memberships: DataFrame, count: int, min_shared: int) -> DataFra
         return _best(_both_ways(_shared_counts(memberships, large)), "item", count, min_shared)
 
     is_wide = F.col("basket").isin(widest)
-    place = (F.array_position(F.lit(widest), F.col("basket")) - 1).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    masks = pin(memberships.where(is_wide).groupBy("item").agg(F.bit_or(bit).alias("mask")))
-    counted = _both_ways(_shared_counts(memberships.where(~is_wide), large))
-    mask_of = Lookup(masks, "item")
-    counted = mask_of.attach(counted).withColumnsRenamed({"item": "_item", "mask": "_mask", "other": "item"})
-    counted = mask_of.attach(counted).select(
-        F.col("_item").alias("item"),
-        F.col("item").alias("other"),
-        (F.col("shared") + or_zero(_common_bits("_mask", "mask"))).alias("shared"),
-    )
+    masks = pin(_masks(memberships.where(is_wide), widest))
+    counted = _with_wide_baskets(_shared_counts(memberships.where(~is_wide), large), masks)
     finalists = union_all(
-        _best(counted, "item", count, min_shared).drop("position"), _partners_by_mask(masks, count, min_shared)
+        _best(_both_ways(counted), "item", count, min_shared).drop("position"),
+        _partners_by_mask(masks, count, min_shared),
     )
     return _best(finalists.groupBy("item", "other").agg(F.max("shared").alias("shared")), "item", count, min_shared)
 
 
+def _masks(memberships: DataFrame, baskets: list) -> DataFrame:
+    """Each item's ``mask``, in which a bit stands for the basket at that place of the list."""
+    place = (F.array_position(F.lit(baskets), F.col("basket")) - 1).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    return memberships.groupBy("item").agg(F.bit_or(bit).alias("mask"))
+
+
+def _with_wide_baskets(counts: DataFrame, masks: DataFrame) -> DataFrame:
+    """Complete the counts of items that meet in other baskets with the wide ones that they share."""
+    masked = Lookup(masks.toDF("other", "other_mask"), "other").attach(Lookup(masks, "item").attach(counts))
+    shared = F.col("shared") + or_zero(_common_bits("mask", "other_mask"))
+    return masked.select("item", "other", shared.alias("shared"))
+
+
 def _partners_by_mask(masks: DataFrame, count: int, min_shared: int) -> DataFrame:
     """Each item's best partners if only wide baskets counted.
 

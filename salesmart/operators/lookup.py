@@ -45,13 +45,17 @@ def key_hash_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return among(f"xxhash64({', '.join(f'`{key}`' for key in keys)})", hashes)
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def hot_key_condition(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for every hot key of the facts, and for at most a few hundred keys in all."""
+    hashes = facts.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    return key_hash_among(keys, hashes)
+
+
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column, how: str) -> DataFrame:
     """A shuffle join that deals the facts of hot keys out to many tasks, each with a copy of their match.
 
     The salt is the number of the task that read the fact, so even identical facts are dealt out.
     """
-    hashes = facts.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash_among(keys, hashes)
     ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(ways))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
@@ -68,15 +72,16 @@ class Lookup:
     def __init__(self, rows: DataFrame, *keys: str):
         self.rows = rows
         self.keys = list(keys)
+        self._hot_keys: dict[DataFrame, Column] = {}
 
     @cached_property
     def is_small(self) -> bool:
         return fits_broadcast(self.rows)
 
     def with_rows(self, rows: DataFrame) -> "Lookup":
-        """A lookup of new values for the same keys, as in an iteration. It is not measured again."""
+        """A lookup of new values for the same keys, as in an iteration. Nothing is measured again."""
         successor = Lookup(rows, *self.keys)
-        successor.is_small = self.is_small
+        successor.is_small, successor._hot_keys = self.is_small, self._hot_keys
         return successor
 
     def attach(self, facts: DataFrame) -> DataFrame:
@@ -94,4 +99,6 @@ class Lookup:
     def _join(self, facts: DataFrame, how: str) -> DataFrame:
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(facts, self.rows, self.keys, how)
+        if facts not in self._hot_keys:
+            self._hot_keys[facts] = hot_key_condition(facts, self.keys)
+        return salted_join(facts, self.rows, self.keys, self._hot_keys[facts], how)
