@@ -2,13 +2,14 @@
 
 import argparse
 import inspect
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import shop
 from salesmart.enrichment.people import REGISTRATION_PERIOD
@@ -20,6 +21,7 @@ from salesmart.quality.gate import accepted_sales
 from salesmart.queries.listing import all_queries
 from salesmart.schedule import Schedule
 from salesmart.session import build_session
+from salesmart.sources.database import Database
 from salesmart.sources.dataset import Dataset
 from salesmart.sources.landing import Landing
 from salesmart.sources.warehouse import Warehouse
@@ -55,26 +57,35 @@ def drop_runs(args: Namespace) -> None:
 
 def import_tables(args: Namespace) -> None:
     """Make the customers and sales of a data folder the warehouse's customer table and order history."""
-    warehouse, data = _warehouse(args), Dataset(_session(args), args.data)
+    warehouse, data = _warehouse(args), _dataset(args)
     customers.store_customers(warehouse, data.customers)
     orders.store_orders(warehouse, data.sales)
 
 
 def reload_orders(args: Namespace) -> None:
     """Replace a period of the order history by what the accepted files say."""
+    orders.reload_orders(_warehouse(args), _delivered_sales(args), _period(args))
+
+
+def merge_sales(args: Namespace) -> None:
+    """Insert the sales of the accepted files that the order history lacks."""
     warehouse = _warehouse(args)
-    sales = accepted_sales(Landing.from_folder(warehouse.spark, args.landing), _schedule(args))
-    orders.reload_orders(warehouse, sales, _period(args))
+    orders.merge_new_sales(warehouse, _delivered_sales(args), warehouse.table(customers.CUSTOMERS).read())
 
 
 def reload_customers(args: Namespace) -> None:
     """Replace the customers registered in a period, and their sales, by the period's signups."""
-    customers.reload_customers(_warehouse(args), Dataset(_session(args), args.data).table("signups"), _period(args))
+    customers.reload_customers(_warehouse(args), _dataset(args).table("signups"), _period(args))
+
+
+def upsert_customers(args: Namespace) -> None:
+    """Merge the signups of a data folder into the customer table."""
+    customers.upsert_customers(_warehouse(args), _dataset(args).table("signups")).groupBy("action").count().show()
 
 
 def complete_signups(args: Namespace) -> None:
     """Store the signups of a data folder with their gaps filled from its lookups."""
-    inputs = map(Dataset(_session(args), args.data).table, ("signups", "cities", "addresses", "person_names"))
+    inputs = map(_dataset(args).table, ("signups", "cities", "addresses", "person_names"))
     customers.complete_signups(_warehouse(args), *inputs, args.seed, Period(*args.registered))
 
 
@@ -109,6 +120,15 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(_session(args), args.target, args.database)
 
 
+def _dataset(args: Namespace) -> Dataset:
+    return Dataset(_session(args), args.data)
+
+
+def _delivered_sales(args: Namespace) -> DataFrame:
+    schedule = _schedule(args)
+    return accepted_sales(Landing.from_folder(_session(args), args.landing, schedule), schedule)
+
+
 def _schedule(args: Namespace) -> Schedule:
     return Schedule.between(args.first, args.last)
 
@@ -119,19 +139,24 @@ def _period(args: Namespace) -> Period:
 
 
 def _load(args: Namespace, schedule: Schedule, **options) -> None:
-    load = WeeklyLoad(args.landing, _warehouse(args), args.min_percent)
+    warehouse = _warehouse(args)
+    properties = json.loads(args.jdbc_properties.read_text(encoding="utf-8")) if args.jdbc_properties else {}
+    database = Database(warehouse.spark, args.jdbc_url, properties) if args.jdbc_url else None
+    load = WeeklyLoad(args.landing, warehouse, args.min_percent, database=database)
     load.run(schedule, **options)
     load.summary(schedule).orderBy("run_date").show(len(schedule.run_dates))
 
 
 def _parser() -> argparse.ArgumentParser:
     day = date.fromisoformat
-    target, landing, data, gate, runs, period = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    target, landing, data, load, runs, period = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     target.add_argument("--target", required=True, help="the warehouse's folder")
     target.add_argument("--database", help="the warehouse's name in the catalog; derived from its folder by default")
     landing.add_argument("--landing", required=True, help="the folder that regions deliver their files to")
     data.add_argument("--data", required=True, help="a folder of Parquet tables")
-    gate.add_argument("--min-percent", type=int, default=shop.MIN_COMPLETE_PERCENT, help="complete rows a file needs")
+    load.add_argument("--min-percent", type=int, default=shop.MIN_COMPLETE_PERCENT, help="complete rows a file needs")
+    load.add_argument("--jdbc-url", help="a relational database in which to stage the aggregates as well")
+    load.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="its user and password, as a JSON object")
     runs.add_argument("--first", type=day, default=shop.FIRST_RUN, help="the first run date")
     runs.add_argument("--last", type=day, default=shop.LAST_RUN, help="the last run date")
     period.add_argument("start", type=day, help="the first day of the period")
@@ -148,8 +173,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command(run_week, landing, target, gate).add_argument("run_date", type=day, help="a Tuesday")
-    options = command(backfill, landing, target, gate, runs)
+    command(run_week, landing, target, load).add_argument("run_date", type=day, help="a Tuesday")
+    options = command(backfill, landing, target, load, runs)
     options.add_argument("--only-pending", action="store_true", help="skip finished dates without new deliveries")
     options.add_argument("--weeks-per-pass", type=int, help="publish after this many dates instead of at the end")
     options = command(ingest, landing, target, runs)
@@ -157,7 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     command(drop_runs, target).add_argument("run_dates", type=day, nargs="+")
     command(import_tables, data, target)
     command(reload_orders, period, landing, target, runs)
+    command(merge_sales, landing, target, runs)
     command(reload_customers, period, data, target)
+    command(upsert_customers, data, target)
     options = command(complete_signups, data, target)
     options.add_argument("--seed", type=int, required=True)
     options.add_argument("--registered", type=day, nargs=2, default=REGISTRATION_PERIOD, metavar=("START", "END"))

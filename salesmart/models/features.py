@@ -7,6 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import shuffle_partitions
+
 MIN_ROWS_PER_TASK = 2_000
 
 
@@ -19,6 +21,5 @@ def with_features(rows: DataFrame, features: Mapping[str, Column], missing: floa
 
 def in_fixed_layout(examples: DataFrame, key: str, row_count: int) -> DataFrame:
     """Arrange examples by their key alone, so that a seeded learner gives one model however they were stored."""
-    most_tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(math.ceil(row_count / MIN_ROWS_PER_TASK), most_tasks)
+    tasks = min(math.ceil(row_count / MIN_ROWS_PER_TASK), shuffle_partitions(examples.sparkSession))
     return examples.repartition(tasks, key).sortWithinPartitions(key)

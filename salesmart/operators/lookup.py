@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from salesmart.operators.rows import among
+from salesmart.session import shuffle_partitions
 
 # A key with at least this share of the facts is spread over several tasks.
 HOT_KEY_SHARE = 0.005
@@ -56,7 +57,7 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], is_hot:
 
     The salt is the number of the task that read the fact, so even identical facts are dealt out.
     """
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = shuffle_partitions(facts.sparkSession)
     salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(ways))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
     return facts.withColumn(_SALT, salt).join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import shuffle_partitions
+
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null, as a condition that scans can push down."""
@@ -39,7 +41,7 @@ def union_all(*tables: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal out rows that are about to multiply. Sized by their bytes alone, they would share too few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
 def value_counts(rows: DataFrame, *columns: Column | str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Seeded draws from tables: weighted choices within groups, and draws limited by quotas."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,10 +38,8 @@ class Urn:
     ):
         weight = F.lit(1) if weight is None else weight
         grouped = candidates.withColumn("_urn", _group([F.col(column) for column in group_by]))
-        cell_width = whole_quotient(F.sum(weight), F.count("*"))
-        totals = pin(grouped.groupBy("_urn").agg(F.sum(weight).alias("_total"), cell_width.alias("_width")))
-        self._totals = Lookup(totals, "_urn")
-        ranges = self._totals.attach(with_weight_ranges(grouped, weight, order_by, group_by))
+        self._with_totals = _totals_of(grouped, weight, is_one_group=not group_by)
+        ranges = self._with_totals(with_weight_ranges(grouped, weight, order_by, group_by))
         cells = ranges.select(
             "_urn",
             F.explode(F.sequence(_cell("range_start"), _cell("range_end"))).alias("_cell"),
@@ -60,7 +58,7 @@ class Urn:
         for field in fields:
             has_gap |= F.col(field).isNull()
         ticketed = (
-            self._totals.attach(rows.withColumn("_urn", F.when(has_gap, _group(group))))
+            self._with_totals(rows.withColumn("_urn", F.when(has_gap, _group(group))))
             .withColumn("_ticket", dice.below(",".join(fields), F.col("_total")) + 1)
             .withColumn("_cell", _cell("_ticket"))
         )
@@ -73,6 +71,16 @@ class Urn:
         )
 
 
+def _totals_of(candidates: DataFrame, weight: Column, is_one_group: bool) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives rows the total weight and cell width of their group: by a join, or as literals."""
+    measures = [F.sum(weight).alias("_total"), whole_quotient(F.sum(weight), F.count("*")).alias("_width")]
+    totals = candidates.groupBy("_urn").agg(*measures)
+    if not is_one_group:
+        return Lookup(pin(totals), "_urn").attach
+    _, total, width = totals.first() or (None, 0, 1)
+    return lambda rows: rows.withColumns({"_total": F.lit(total), "_width": F.lit(width)})
+
+
 def _group(values: Sequence[Column]) -> Column:
     return F.struct(*(value.alias(f"part_{place}") for place, value in enumerate(values or [F.lit(0)])))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas, shop
 from salesmart.analytics.sales import weekly_sales
+from salesmart.functions.calendar import reported_period
 from salesmart.plans import exports, lookups, relational, totals, weekly_load
 from salesmart.plans.serving import SERVING, STAGING, publish, published_runs, stage
 from salesmart.plans.weekly_load import PUBLISH, SALES, LoadStopped, WeeklyLoad
@@ -147,6 +148,6 @@ def database_stage_aggregates(
     """Stage the weekly aggregates in the database at ``url``, or an embedded one, replace one date and scan them."""
     sales = Dataset(spark, data_dir).sales
     staging = relational.DatabaseStaging(Database(spark, url) if url else Database.embedded(spark))
-    staging.append(sales)
-    staging.restage(sales, restaged)
+    staging.append(weekly_sales(sales))
+    staging.replace(weekly_sales(sales.where(reported_period(restaged).holds("sale_time"))), [restaged])
     return staging.scan()

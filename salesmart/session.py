@@ -1,9 +1,12 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,9 +25,25 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
             map={
-                "spark.sql.shuffle.partitions": local_cores,
+                SHUFFLE_PARTITIONS: local_cores,
                 "spark.sql.sources.parallelPartitionDiscovery.parallelism": local_cores,
                 "spark.sql.files.openCostInBytes": "1m",
             }
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session's shuffles start from."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    original = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, original)

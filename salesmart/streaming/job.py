@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from salesmart.session import SHUFFLE_PARTITIONS, setting
 from salesmart.sources.warehouse import Table, TableSpec, Warehouse
 
 INCREMENT = "increment"
@@ -20,6 +21,9 @@ class StreamJob(ABC):
 
     name: str
 
+    # Tasks per shuffle, or None for the session's setting. A state store keeps the number that it started with.
+    partitions: int | None = None
+
     def __init__(self, warehouse: Warehouse):
         self.checkpoint = f"{warehouse.folder}/_checkpoints/{self.name}"
 
@@ -40,7 +44,12 @@ class StreamJob(ABC):
         self._start(streams, availableNow=True).awaitTermination()
 
     def _start(self, streams: tuple[DataFrame, ...], **trigger) -> StreamingQuery:
-        return self.writer(*streams).option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        writer = self.writer(*streams).option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        if self.partitions is None:
+            return writer.start()
+        # A query copies the session's settings as it starts.
+        with setting(streams[0].sparkSession, SHUFFLE_PARTITIONS, str(self.partitions)):
+            return writer.start()
 
 
 def per_increment(name: str, schema: str) -> TableSpec:

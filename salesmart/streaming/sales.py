@@ -104,6 +104,7 @@ class RegionSilences(StreamJob):
     """
 
     name = "region_silences"
+    partitions = len(shop.REGIONS)
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = timedelta(hours=6)):
         super().__init__(warehouse)

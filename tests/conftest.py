@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from salesmart.session import build_session
+from salesmart.session import build_session, setting
 from salesmart.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables, write_tables
-from tests.helpers import setting
 
 
 @pytest.fixture(scope="session")

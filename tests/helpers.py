@@ -58,17 +58,6 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for a while."""
-    original = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, original)
-
-
 @contextmanager
 def stopping_at(spark: SparkSession, *words: str, after: int = 0) -> Iterator[None]:
     """Make the block fail at a SQL statement that has all the words, once ``after`` such statements have run."""

@@ -3,8 +3,12 @@
 import pytest
 
 from salesmart import cli
+from salesmart.plans.customers import CUSTOMERS
 from salesmart.plans.orders import ORDERS
-from tests.helpers import rows_of, write_delivery
+from salesmart.plans.relational import DatabaseStaging
+from salesmart.sources.database import Database
+from tests.awkward_data import write_tables
+from tests.helpers import person, rows_of, sale, write_delivery
 
 SALE = "1,007,2,21.00,North,2023-09-11 00:00:00"
 
@@ -22,6 +26,26 @@ def test_a_week_is_loaded_and_dropped(tmp_path, warehouse, capsys):
     assert "21.00" not in capsys.readouterr().out
 
 
+def test_a_rerun_replaces_its_date_in_the_relational_database(spark, tmp_path, warehouse):
+    database = Database.embedded(spark)
+    places = ["--landing", str(tmp_path / "landing"), "--target", warehouse.folder, "--jdbc-url", database.url]
+    for copies in (1, 3):
+        write_delivery(tmp_path / "landing", "North_2023_38.csv", *[SALE] * copies)
+        cli.main(["run-week", "2023-09-19", *places])
+    assert rows_of(DatabaseStaging(database).scan(), "product_id", "quantity") == [("007", 6)]
+
+
+def test_imported_tables_take_signups_and_then_their_sales(spark, tmp_path, warehouse):
+    tables = {"shop_customers": [person(0)], "shop_orders": [sale(5, customer=0)], "signups": [person(9, "Валя")]}
+    places = ["--data", write_tables(tmp_path, tables), "--target", warehouse.folder]
+    write_delivery(tmp_path / "landing", "North_2023_38.csv", SALE)
+    cli.main(["import-tables", *places])
+    cli.main(["upsert-customers", *places])
+    cli.main(["merge-sales", "--landing", str(tmp_path / "landing"), "--target", warehouse.folder])
+    assert rows_of(warehouse.table(CUSTOMERS).read(), "id", "signup_no") == [(0, None), (1, 9)]
+    assert rows_of(warehouse.table(ORDERS).read(), "id", "customer_id") == [(5, 0), (6, 1)]
+
+
 def test_a_reloaded_period_can_include_its_end(tmp_path, warehouse):
     write_delivery(tmp_path / "landing", "North_2023_38.csv", SALE)
     places = ["--landing", str(tmp_path / "landing"), "--target", warehouse.folder]

@@ -16,7 +16,8 @@ from salesmart.operators.quantiles import with_rank_scores
 from salesmart.operators.rows import filter_values, orphan_keys
 from salesmart.operators.sketches import frequent_keys
 from salesmart.scratch import inline_table
-from tests.helpers import rows_of, setting, values_of
+from salesmart.session import setting
+from tests.helpers import rows_of, values_of
 
 ROWS = 3000
 

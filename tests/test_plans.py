@@ -7,9 +7,10 @@ from salesmart.operators.rows import orphan_keys
 from salesmart.quality.gate import accepted_sales
 from salesmart.queries import customers, enrichment, sales
 from salesmart.schedule import Schedule
+from salesmart.session import setting
 from salesmart.sources.dataset import Dataset
 from salesmart.sources.landing import Landing
-from tests.helpers import physical_plan, setting
+from tests.helpers import physical_plan
 
 
 def test_weekly_sales_is_one_shuffle_of_partial_sums(spark, sample_dir):
@@ -42,6 +43,12 @@ def test_the_price_list_is_broadcast_only_while_it_is_small(spark, sample_dir):
     assert re.search(r"SortMergeJoin \[product_id#\d+, _salt", plan)
 
 
+def test_weighted_draws_need_one_equi_join_and_no_shuffle(spark, sample_dir):
+    plan = physical_plan(enrichment.assign_cities(spark, sample_dir))
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"]
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_a_week_reads_only_its_own_files_parses_them_once_and_needs_no_shuffle(spark, awkward_dir, tmp_path):
     Dataset(spark, awkward_dir).archive.deliver_to(str(tmp_path))
     plan = physical_plan(accepted_sales(Landing.from_folder(spark, str(tmp_path)), Schedule((date(2024, 5, 14),))))
