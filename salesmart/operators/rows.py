@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from salesmart.session import shuffle_partitions
 
+WRITE_SALTS = 8
+
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null, as a condition that scans can push down."""
@@ -44,6 +46,18 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
+def gather_for_writing(rows: DataFrame, *partition_by: str, salted: bool = False) -> DataFrame:
+    """Bring each output partition's rows together, so that it gets few files and none of them huge.
+
+    Adaptive execution splits partitions by their compressed size, which says little about a mass of
+    identical rows. Facts should therefore be ``salted`` as well.
+    """
+    if not salted:
+        return rows.hint("rebalance", *partition_by)
+    salt = F.pmod(F.spark_partition_id(), F.lit(WRITE_SALTS))
+    return rows.withColumn("_salt", salt).hint("rebalance", *partition_by, "_salt").drop("_salt")
+
+
 def value_counts(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """The different values of the columns, each with its ``row_count``."""
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))

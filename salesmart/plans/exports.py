@@ -15,6 +15,7 @@ EXPORTS = TableSpec(
     "weekly_exports",
     f"{SALE}, file_name string",
     partition_by="file_name",
+    holds_facts=True,
     file_format="csv",
     options={**READ_OPTIONS, **WRITE_OPTIONS},
 )

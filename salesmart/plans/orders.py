@@ -12,7 +12,7 @@ from salesmart.schemas import SALE, SALE_FIELDS, STORED_SALE
 from salesmart.scratch import pin_large
 from salesmart.sources.warehouse import Table, TableSpec, Warehouse
 
-ORDERS = TableSpec("orders", f"{STORED_SALE}, run_date date", partition_by="run_date")
+ORDERS = TableSpec("orders", f"{STORED_SALE}, run_date date", partition_by="run_date", holds_facts=True)
 DEDUPLICATED_ORDERS = TableSpec("deduplicated_orders", f"{STORED_SALE}, copies bigint")
 UNKNOWN_CUSTOMER_SALES = TableSpec("unknown_customer_sales", f"{SALE}, row_count bigint")
 

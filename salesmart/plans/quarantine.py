@@ -15,8 +15,9 @@ QUARANTINE = TableSpec(
     "quarantined_rows",
     f"file_name string, {RAW_SALE}, reason string, invalid_fields string, run_date date",
     partition_by="run_date",
+    holds_facts=True,
 )
-RECOVERED_SALES = TableSpec("recovered_sales", f"{SALE}, run_date date", partition_by="run_date")
+RECOVERED_SALES = TableSpec("recovered_sales", f"{SALE}, run_date date", partition_by="run_date", holds_facts=True)
 
 
 def quarantine_rows(quarantine: Table, landing: Landing, schedule: Schedule) -> None:

@@ -1,4 +1,7 @@
-"""Header CSV files, read and written so that commas, quotes, spaces and leading zeros survive."""
+"""Header CSV files, read and written so that commas, quotes, spaces and leading zeros survive.
+
+The one known loss is in Spark's parser: it drops NUL characters from a value that also has a quote or line break.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

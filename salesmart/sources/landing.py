@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators.lookup import Lookup
-from salesmart.operators.rows import among, value_counts
+from salesmart.operators.rows import among, gather_for_writing, value_counts
 from salesmart.schedule import Schedule
 from salesmart.scratch import MAX_SMALL_ROWS, inline_table, pin_small
 from salesmart.sources.csv_files import read_csv, write_csv
@@ -64,7 +64,8 @@ class Landing:
 
     def deliver_to(self, folder: str) -> None:
         """Add these deliveries to a logged landing folder: the files first, then their log entries."""
-        write_csv(self.rows.hint("rebalance", "file_id"), f"{folder}/{DELIVERIES_FOLDER}", "file_id")
+        rows = gather_for_writing(self.rows, "file_id", salted=True)
+        write_csv(rows, f"{folder}/{DELIVERIES_FOLDER}", "file_id")
         log = self.files.join(value_counts(self.rows, "file_id"), "file_id", "left").fillna(0, ["row_count"])
         log.write.mode("append").parquet(f"{folder}/{LOG_FOLDER}")
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart.operators.rows import gather_for_writing
 from salesmart.sources.folders import ensure_folder, list_names
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -26,12 +27,16 @@ Partition = str | None
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns (as DDL), partition column, order within files and file format."""
+    """A table's name, columns (as DDL), partition column, order within files and file format.
+
+    A table that ``holds_facts`` has a row per sale, so that one partition may have a large share of them.
+    """
 
     name: str
     schema: str
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    holds_facts: bool = False
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -167,11 +172,11 @@ class Table:
         )
 
     def _arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
-        """Bring rows to the table's types and layout. Rebalancing splits large partitions over many tasks."""
+        """Bring rows to the table's types and layout."""
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         partition = [self.spec.partition_by] if self.spec.partition_by else []
         if not clustered:
-            rows = rows.hint("rebalance", *partition)
+            rows = gather_for_writing(rows, *partition, salted=self.spec.holds_facts)
         return rows.sortWithinPartitions(*partition, *self.spec.sort_by) if self.spec.sort_by else rows
 
     def _write(self, rows: DataFrame) -> str:

@@ -19,7 +19,9 @@ from salesmart.streaming.job import INCREMENT, StreamJob, per_increment, write_i
 
 RECEIVED_EVENTS = per_increment("received_events", f"{LOG_ENTRY}, {SALE}, complete boolean")
 RECEIPTS = per_increment("receipts", f"{LOG_ENTRY}, total_rows bigint, complete_rows bigint")
-INGESTED_SALES = TableSpec("ingested_sales", f"file_name string, {SALE}, run_date date", partition_by="run_date")
+INGESTED_SALES = TableSpec(
+    "ingested_sales", f"file_name string, {SALE}, run_date date", partition_by="run_date", holds_facts=True
+)
 
 
 def landing_streams(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

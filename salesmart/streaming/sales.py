@@ -24,7 +24,7 @@ LIVE_WEEKLY_SALES = TableSpec(
     partition_by="run_date",
     sort_by=("region", "product_id"),
 )
-UNIQUE_SALES = TableSpec("unique_sales", f"{STORED_SALE}, run_date date", partition_by="run_date")
+UNIQUE_SALES = TableSpec("unique_sales", f"{STORED_SALE}, run_date date", partition_by="run_date", holds_facts=True)
 PRICE_ALERTS = per_increment(
     "price_alerts", "id bigint, product_id string, sale_amount decimal(18,2), list_amount decimal(28,2), alert string"
 )

@@ -13,13 +13,11 @@ from tests.awkward_data import awkward_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The time zone is one with daylight saving, since no result may depend on it."""
-    folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         4,
         {
             "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.session.timeZone": "America/New_York",
             # Checksum files would double the many small files that the tests write.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

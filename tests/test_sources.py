@@ -1,7 +1,7 @@
 """Landing folders, warehouse tables, the relational database and the shared folder."""
 
 from datetime import date
-from pathlib import Path
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +12,7 @@ from salesmart import scratch
 from salesmart.schedule import Schedule
 from salesmart.schemas import SALE_FIELDS
 from salesmart.scratch import inline_table
-from salesmart.sources.csv_files import read_csv
+from salesmart.sources.csv_files import read_csv, write_csv
 from salesmart.sources.database import Database, DatabaseTable
 from salesmart.sources.dataset import Dataset
 from salesmart.sources.landing import Landing
@@ -36,6 +36,25 @@ def test_any_text_survives_a_landing_folder(spark, awkward_dir, tmp_path):
     assert rows_of(landed.rows.fillna(""), *fields) == rows_of(archive.rows.fillna(""), *fields)
 
 
+def through_csv(spark, folder, characters):
+    """Every text of up to three of the characters, with what it reads back as in a row's first and last field."""
+    texts = sorted({"".join(mix) for mix in product(["", *characters], repeat=3)} - {""})
+    schema = "first string, number int, last string"
+    write_csv(inline_table(spark, [(text, number, text) for number, text in enumerate(texts)], schema), str(folder))
+    rows = rows_of(read_csv(spark, str(folder), schema), "number", "first", "last")
+    return [(text, field) for text, (_, *fields) in zip(texts, rows, strict=True) for field in fields]
+
+
+def test_every_short_mix_of_special_characters_survives_csv(spark, tmp_path):
+    assert all(read == written for written, read in through_csv(spark, tmp_path, 'a ,"\\\n\r\t#\ufeff\u2028'))
+
+
+def test_a_nul_character_costs_no_row_and_no_other_character(spark, tmp_path):
+    for written, read in through_csv(spark, tmp_path, 'a,"\n\0'):
+        assert read.replace("\0", "") == written.replace("\0", "")
+        assert read == written or '"' in written or "\n" in written
+
+
 def test_a_schedule_opens_only_its_own_deliveries(spark, awkward_dir, tmp_path):
     Dataset(spark, awkward_dir).archive.deliver_to(str(tmp_path))
     week = Landing.from_folder(spark, str(tmp_path), Schedule((TWO,)))
@@ -136,15 +155,22 @@ def test_a_replaced_date_gets_the_highest_ids_and_is_selected_by_the_database(sp
     assert "*EqualTo(run_date" in physical_plan(reopened.read().where(F.col("run_date") == ONE))
 
 
-def test_scratch_files_go_to_the_shared_folder(spark):
-    assert Path(scratch.new_folder(spark, "any")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+def cluster_session(master, settings):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: settings.get("spark.checkpoint.dir"))
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+def test_scratch_files_go_to_the_shared_folder():
+    cluster = cluster_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch.new_folder(cluster, "any").startswith("hdfs:///shared/any-")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+def test_a_cluster_must_name_its_shared_folder_and_its_database(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+        scratch.shared_folder(cluster_session(master, {}))
+    with pytest.raises(ValueError, match="JDBC address"):
+        Database.embedded(cluster_session(master, {}))
 
 
 def test_a_result_that_is_not_small_is_never_inlined(spark):
