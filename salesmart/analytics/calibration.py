@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from salesmart import shop
 from salesmart.functions.customers import has_known_tier
+from salesmart.functions.measures import ratio
 from salesmart.operators.lookup import Lookup
 from salesmart.scratch import pin
 from salesmart.sources.sheets import populated_cities
 
 PLACE = ("region", "city")
 
-# Takes a factor per tier. Rescales each place to its population and returns the summed weight of each tier.
+# Takes a factor per tier. Rescales each place to its target and returns the summed weight of each tier.
 PlaceStep = Callable[[np.ndarray], np.ndarray]
 
 
@@ -26,31 +27,35 @@ def calibrate_weights(customers: DataFrame, cities: DataFrame, sweeps: int = 50)
     The customers themselves are read once to be counted and once to get their weight.
     """
     members = customers.where(has_known_tier()).select(F.col("id").alias("customer_id"), *PLACE, "category")
-    per_tier = F.array(*(F.count_if(F.col("category") == category) for category in shop.CATEGORIES))
-    populations = populated_cities(cities).groupBy(*PLACE).agg(F.min_by("population", "sheet_row").alias("population"))
-    places = Lookup(pin(members.groupBy(*PLACE).agg(per_tier.alias("per_tier")).join(populations, list(PLACE))), *PLACE)
-
+    places = Lookup(pin(_places(members, cities)), *PLACE)
     counts = _tier_sums(places.rows, F.lit(1.0))
     shares = np.array([tier.share for tier in shop.TIERS]) * (counts > 0)
-    targets = shares / (shares.sum() or 1.0) * counts.sum()
+    tier_targets = counts.sum() * shares / (shares.sum() or 1.0)
     rescale_places = _in_memory(places.rows) if places.is_small else _on_cluster(places.rows)
+
     factors = previous = np.ones(len(shop.TIERS))
     for _ in range(sweeps):
         sums = rescale_places(factors)
-        previous = factors
-        factors = factors * np.divide(targets, sums, out=np.zeros_like(sums), where=sums > 0)
-        # Places are rescaled to their population, not to a share of the customers. Undoing that keeps factors near 1.
-        scale = factors.max() or 1.0
-        previous, factors = previous / scale, factors / scale
+        previous, factors = factors, factors * np.divide(tier_targets, sums, out=np.zeros_like(sums), where=sums > 0)
 
     tier_factors = F.map_from_arrays(F.lit(list(shop.CATEGORIES)), F.lit(factors.tolist()))
     weight = _place_factor(previous) * tier_factors[F.col("category")]
     return places.attach_matching(members).select("customer_id", weight.alias("weight"))
 
 
+def _places(members: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each listed place's customers ``per_tier``, and the ``target`` number that its population calls for."""
+    per_tier = F.array(*(F.count_if(F.col("category") == category) for category in shop.CATEGORIES))
+    counts = members.groupBy(*PLACE).agg(per_tier.alias("per_tier"), F.count("*").alias("customers"))
+    populations = populated_cities(cities).groupBy(*PLACE).agg(F.min_by("population", "sheet_row").alias("population"))
+    places = pin(counts.join(populations, list(PLACE)))
+    customers_per_head = places.agg(ratio(F.sum("customers"), F.sum("population"))).scalar()
+    return places.select(*PLACE, "per_tier", (F.col("population") * customers_per_head).alias("target"))
+
+
 def _place_factor(tier_factors: np.ndarray) -> Column:
     weighted_customers = sum(F.col("per_tier")[tier] * factor for tier, factor in enumerate(tier_factors.tolist()))
-    return F.col("population") / weighted_customers
+    return F.col("target") / weighted_customers
 
 
 def _tier_sums(places: DataFrame, place_factor: Column) -> np.ndarray:
@@ -65,7 +70,7 @@ def _on_cluster(places: DataFrame) -> PlaceStep:
 
 def _in_memory(places: DataFrame) -> PlaceStep:
     """The step without a Spark job per sweep, for a table of places that measured small enough to broadcast."""
-    rows = places.select("population", "per_tier").collect()
-    populations = np.array([row.population for row in rows], dtype=float)
+    rows = places.select("target", "per_tier").collect()
+    targets = np.array([row.target for row in rows], dtype=float)
     counts = np.array([row.per_tier for row in rows], dtype=float).reshape(-1, len(shop.TIERS))
-    return lambda factors: factors * ((populations / (counts @ factors)) @ counts)
+    return lambda factors: factors * ((targets / (counts @ factors)) @ counts)

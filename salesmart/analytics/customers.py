@@ -17,7 +17,7 @@ from salesmart.functions.customers import has_known_tier, sales_cap, tier_of
 from salesmart.functions.measures import money_or_zero, money_sum, ratio
 from salesmart.operators.quantiles import with_rank_scores
 from salesmart.operators.rows import drop_incomplete
-from salesmart.scratch import inline_table, pin, pin_small
+from salesmart.scratch import inline_table, pin_large, pin_small
 
 
 def with_lifetime_sales(customers: DataFrame, sales: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def tiers_by_revenue(
     customers: DataFrame, sales: DataFrame, bounds: Sequence[int] = shop.TIER_SCORE_BOUNDS
 ) -> DataFrame:
     """Score customers from 0 to 100 by the rank of their ``revenue`` and bucket the scores into tiers."""
-    revenue = pin(with_lifetime_sales(customers, sales).select("customer_id", F.col("sale_amount").alias("revenue")))
-    scored = with_rank_scores(revenue, {"score": F.col("revenue")}, levels=shop.MAX_TIER_SCORE + 1)
+    revenue = with_lifetime_sales(customers, sales).select("customer_id", F.col("sale_amount").alias("revenue"))
+    scored = with_rank_scores(pin_large(revenue), {"score": F.col("revenue")}, levels=shop.MAX_TIER_SCORE + 1)
     return scored.withColumn("tier", tier_of(F.col("score"), bounds))
 
 
@@ -95,7 +95,7 @@ def rfm_scores(sales: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
         "f_score": F.col("frequency"),
         "m_score": F.col("monetary"),
     }
-    buyers = pin(recency_frequency_monetary(complete_sales(sales), as_of))
+    buyers = pin_large(recency_frequency_monetary(complete_sales(sales), as_of))
     return with_rank_scores(buyers, merits, levels).withColumns({name: F.col(name) + 1 for name in merits})
 
 

@@ -11,7 +11,7 @@ from salesmart.operators.components import connected_components
 from salesmart.operators.lookup import Lookup
 from salesmart.operators.rows import drop_incomplete
 from salesmart.schemas import NAME_FIELDS
-from salesmart.scratch import pin
+from salesmart.scratch import pin, pin_large
 
 DETAILS = (*NAME_FIELDS, "birthdate", "address")
 
@@ -37,7 +37,7 @@ def account_links(customers: DataFrame) -> DataFrame:
 def identity_clusters(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """Each account's person, found through chains of links of any length, with the person's accounts and sales."""
     roots = connected_components(account_links(customers)).withColumnRenamed("node", "customer_id")
-    accounts = pin(
+    accounts = pin_large(
         with_lifetime_sales(customers, sales)
         .join(roots, "customer_id", "left")
         .select("customer_id", F.coalesce("root", "customer_id").alias("person_id"), "orders_count")

@@ -4,9 +4,9 @@ import argparse
 import inspect
 import json
 import logging
-from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,121 +28,124 @@ from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.deliveries import FileIngest, landing_streams
 
 
-def run_week(args: Namespace) -> None:
+class Arguments(argparse.Namespace):
+    """A command's arguments, and the objects that they describe."""
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        """Tables must outlive the process, so a command with a target uses a metastore; locally, one in the target."""
+        settings = {}
+        if "target" in self:
+            settings["spark.sql.catalogImplementation"] = "hive"
+            if self.local:
+                home = Path(self.target, "_metastore").resolve()
+                settings["spark.hadoop.javax.jdo.option.ConnectionURL"] = f"jdbc:derby:{home}/catalog;create=true"
+                settings["spark.sql.warehouse.dir"] = str(home)
+        return build_session(self.local, settings)
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.target, self.database)
+
+    @cached_property
+    def relational_database(self) -> Database | None:
+        properties = json.loads(self.jdbc_properties.read_text(encoding="utf-8")) if self.jdbc_properties else {}
+        return Database(self.spark, self.jdbc_url, properties) if self.jdbc_url else None
+
+    @cached_property
+    def dataset(self) -> Dataset:
+        return Dataset(self.spark, self.data)
+
+    @cached_property
+    def schedule(self) -> Schedule:
+        return Schedule.between(self.first, self.last)
+
+    @cached_property
+    def period(self) -> Period:
+        period = Period(self.start, self.end)
+        return period.including_end() if self.include_end else period
+
+    @cached_property
+    def delivered_sales(self) -> DataFrame:
+        return accepted_sales(Landing.from_folder(self.spark, self.landing, self.schedule), self.schedule)
+
+
+def run_week(args: Arguments) -> None:
     """Load one run date from the landing folder to the serving table."""
     _load(args, Schedule((args.run_date,)))
 
 
-def backfill(args: Namespace) -> None:
+def backfill(args: Arguments) -> None:
     """Load every run date of a range."""
-    _load(args, _schedule(args), only_pending=args.only_pending, weeks_per_pass=args.weeks_per_pass)
+    _load(args, args.schedule, only_pending=args.only_pending, weeks_per_pass=args.weeks_per_pass)
 
 
-def ingest(args: Namespace) -> None:
+def ingest(args: Arguments) -> None:
     """Load the deliveries of a logged landing folder as a stream."""
-    job = FileIngest(_warehouse(args), _schedule(args))
-    streams = landing_streams(_session(args), args.landing)
+    job = FileIngest(args.warehouse, args.schedule)
+    streams = landing_streams(args.spark, args.landing)
     if args.every:
         job.start(*streams, every=args.every).awaitTermination()
     else:
         job.catch_up(*streams)
 
 
-def drop_runs(args: Namespace) -> None:
+def drop_runs(args: Arguments) -> None:
     """Take run dates out of the serving table."""
-    serving = _warehouse(args).table(SERVING)
+    serving = args.warehouse.table(SERVING)
     serving.drop(args.run_dates)
     published_runs(serving).orderBy("run_date").show(len(serving.partitions()))
 
 
-def import_tables(args: Namespace) -> None:
+def import_tables(args: Arguments) -> None:
     """Make the customers and sales of a data folder the warehouse's customer table and order history."""
-    warehouse, data = _warehouse(args), _dataset(args)
-    customers.store_customers(warehouse, data.customers)
-    orders.store_orders(warehouse, data.sales)
+    customers.store_customers(args.warehouse, args.dataset.customers)
+    orders.store_orders(args.warehouse, args.dataset.sales)
 
 
-def reload_orders(args: Namespace) -> None:
+def reload_orders(args: Arguments) -> None:
     """Replace a period of the order history by what the accepted files say."""
-    orders.reload_orders(_warehouse(args), _delivered_sales(args), _period(args))
+    orders.reload_orders(args.warehouse, args.delivered_sales, args.period)
 
 
-def merge_sales(args: Namespace) -> None:
+def merge_sales(args: Arguments) -> None:
     """Insert the sales of the accepted files that the order history lacks."""
-    warehouse = _warehouse(args)
-    orders.merge_new_sales(warehouse, _delivered_sales(args), warehouse.table(customers.CUSTOMERS).read())
+    orders.merge_new_sales(args.warehouse, args.delivered_sales, args.warehouse.table(customers.CUSTOMERS).read())
 
 
-def reload_customers(args: Namespace) -> None:
+def reload_customers(args: Arguments) -> None:
     """Replace the customers registered in a period, and their sales, by the period's signups."""
-    customers.reload_customers(_warehouse(args), _dataset(args).table("signups"), _period(args))
+    customers.reload_customers(args.warehouse, args.dataset.table("signups"), args.period)
 
 
-def upsert_customers(args: Namespace) -> None:
+def upsert_customers(args: Arguments) -> None:
     """Merge the signups of a data folder into the customer table."""
-    customers.upsert_customers(_warehouse(args), _dataset(args).table("signups")).groupBy("action").count().show()
+    customers.upsert_customers(args.warehouse, args.dataset.table("signups")).groupBy("action").count().show()
 
 
-def complete_signups(args: Namespace) -> None:
+def complete_signups(args: Arguments) -> None:
     """Store the signups of a data folder with their gaps filled from its lookups."""
-    inputs = map(_dataset(args).table, ("signups", "cities", "addresses", "person_names"))
-    customers.complete_signups(_warehouse(args), *inputs, args.seed, Period(*args.registered))
+    inputs = map(args.dataset.table, ("signups", "cities", "addresses", "person_names"))
+    customers.complete_signups(args.warehouse, *inputs, args.seed, Period(*args.registered))
 
 
-def query(args: Namespace) -> None:
+def query(args: Arguments) -> None:
     """Run a query on a data folder, and preview its result or write it as Parquet."""
-    result = all_queries()[args.name](_session(args), args.data)
+    result = all_queries()[args.name](args.spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.orderBy(*result.columns).show(args.rows, truncate=40)
 
 
-def list_queries(_: Namespace) -> None:
+def list_queries(_: Arguments) -> None:
     """Name every query and say what it does."""
     for name, function in all_queries().items():
         print(f"{name:30}{inspect.getdoc(function)}")
 
 
-def _session(args: Namespace) -> SparkSession:
-    """Tables must outlive the process, so a command with a target uses a metastore; locally, one in the target."""
-    settings = {}
-    if "target" in args:
-        settings["spark.sql.catalogImplementation"] = "hive"
-        if args.local:
-            home = Path(args.target, "_metastore").resolve()
-            settings["spark.hadoop.javax.jdo.option.ConnectionURL"] = f"jdbc:derby:{home}/catalog;create=true"
-            settings["spark.sql.warehouse.dir"] = str(home)
-    return build_session(args.local, settings)
-
-
-def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(_session(args), args.target, args.database)
-
-
-def _dataset(args: Namespace) -> Dataset:
-    return Dataset(_session(args), args.data)
-
-
-def _delivered_sales(args: Namespace) -> DataFrame:
-    schedule = _schedule(args)
-    return accepted_sales(Landing.from_folder(_session(args), args.landing, schedule), schedule)
-
-
-def _schedule(args: Namespace) -> Schedule:
-    return Schedule.between(args.first, args.last)
-
-
-def _period(args: Namespace) -> Period:
-    period = Period(args.start, args.end)
-    return period.including_end() if args.include_end else period
-
-
-def _load(args: Namespace, schedule: Schedule, **options) -> None:
-    warehouse = _warehouse(args)
-    properties = json.loads(args.jdbc_properties.read_text(encoding="utf-8")) if args.jdbc_properties else {}
-    database = Database(warehouse.spark, args.jdbc_url, properties) if args.jdbc_url else None
-    load = WeeklyLoad(args.landing, warehouse, args.min_percent, database=database)
+def _load(args: Arguments, schedule: Schedule, **options) -> None:
+    load = WeeklyLoad(args.landing, args.warehouse, args.min_percent, database=args.relational_database)
     load.run(schedule, **options)
     load.summary(schedule).orderBy("run_date").show(len(schedule.run_dates))
 
@@ -167,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable[[Namespace], None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(run: Callable[[Arguments], None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         subparser = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
@@ -198,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments, by default those of the process, name."""
-    args = _parser().parse_args(arguments)
+    args = _parser().parse_args(arguments, Arguments())
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("salesmart").setLevel(logging.INFO)
     args.run(args)

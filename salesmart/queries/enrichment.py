@@ -14,7 +14,7 @@ from salesmart.operators import sampling
 from salesmart.plans import customers as customer_jobs
 from salesmart.queries.workspace import new_warehouse
 from salesmart.schemas import NAME_FIELDS, PLACE_FIELDS
-from salesmart.scratch import pin
+from salesmart.scratch import pin_large
 from salesmart.sources import sheets
 from salesmart.sources.dataset import Dataset
 
@@ -70,7 +70,7 @@ def complete_signups(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
 def quota_sample(spark: SparkSession, data_dir: str, draws: int | None = None, seed: int = SEED) -> DataFrame:
     """Draw among the customers still below their cap, by default until a quarter of their room is used."""
     data = Dataset(spark, data_dir)
-    eligible = pin(customers_under_quota(data.customers, data.sales).select("customer_id", "remaining"))
+    eligible = pin_large(customers_under_quota(data.customers, data.sales).select("customer_id", "remaining"))
     if draws is None:
         draws = sampling.total_quota(eligible, "remaining") // 4
     return sampling.quota_sample(eligible, "customer_id", "remaining", draws, seed)
@@ -81,7 +81,7 @@ def draw_weekly_sales(
 ) -> DataFrame:
     """Draw a week of plausible sales: a 52nd as many as are stored, or as many as the customers' caps still allow."""
     data = Dataset(spark, data_dir)
-    eligible = pin(customers_under_quota(data.customers, data.sales))
+    eligible = pin_large(customers_under_quota(data.customers, data.sales))
     count = min(data.sales.count() // WEEKS_PER_YEAR, sampling.total_quota(eligible, "remaining"))
     return drawn_sales.draw_sales(eligible, data.table("goods"), reported_period(run_date), count, seed)
 

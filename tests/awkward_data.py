@@ -106,7 +106,8 @@ def _person(rng: random.Random) -> tuple:
     times = [datetime(2022, 2, 28), datetime(2022, 3, 1), datetime(2024, 2, 29), datetime(1950, 1, 1), *MONDAYS]
     times += [datetime(2024, 6, 3), datetime(2024, 8, 31, 23, 59, 59), datetime(2024, 9, 1)]
     category = rng.choice([-1, 0, 1, 1, 2, 2, 3, 4, 9])
-    return _with_gaps(rng, (*names, *rng.choice(PLACES), address, birthdate, rng.choice(times), category), 0.06)
+    place = rng.choice([*PLACES, ("рязанская обл.", "Верхов"), ("???", "Нигдев")])
+    return _with_gaps(rng, (*names, *place, address, birthdate, rng.choice(times), category), 0.06)
 
 
 def _deliveries(rng: random.Random) -> Tables:
