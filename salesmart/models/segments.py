@@ -27,7 +27,9 @@ def segment_customers(sales: DataFrame, as_of: date, segments: int = 5, seed: in
         return buyers.withColumn("segment", F.lit(0))
     scaled = {trait: (logs[trait] - mean) / (spread or 1.0) for trait, (mean, spread) in scales.asDict().items()}
     points = with_features(buyers, scaled)
-    model = KMeans(k=segments, maxIter=100, tol=0.005, seed=seed).fit(in_fixed_layout(points, "customer_id", size))
+    # Unlike the block solver, the row solver copes with fewer different points than segments.
+    k_means = KMeans(k=segments, maxIter=100, tol=0.005, seed=seed, solver="row")
+    model = k_means.fit(in_fixed_layout(points, "customer_id", size))
     centres = model.clusterCenters()
     by_spending = sorted(range(len(centres)), key=lambda cluster: centres[cluster][TRAITS.index("monetary")])
     segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1

@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart import shop
+from salesmart import schemas, shop
 from salesmart.models.demand import forecast_demand
 from salesmart.models.repeat_purchase import predict_repeat_purchase
+from salesmart.models.segments import segment_customers
 from salesmart.models.tiers import predict_tiers
 from salesmart.queries import models
+from salesmart.scratch import inline_table
 from salesmart.sources.dataset import Dataset
-from tests.helpers import rows_of, values_of
+from tests.helpers import person, rows_of, sale, sales_table, values_of
 
 
 def test_forecasts_beat_repeating_the_last_week(spark, large_dir):
@@ -86,6 +88,17 @@ def test_segments_are_tight_and_ordered_by_spending(spark, sample_dir):
     assert distances[result.index, result.segment].sum() <= 0.35 * (points.to_numpy() ** 2).sum()
 
 
+@pytest.mark.parametrize(("amounts", "expected"), [(["5"], [0]), (["900", "5", "5"], [1, 0, 0])])
+def test_fewer_different_buyers_than_segments_get_one_each(spark, amounts, expected):
+    sales = sales_table(spark, *(sale(id, customer=id, amount=amount) for id, amount in enumerate(amounts)))
+    assert rows_of(segment_customers(sales, shop.SCORING_DAY), "customer_id", "segment") == list(enumerate(expected))
+
+
+def test_a_single_known_tier_is_predicted_for_everyone(spark):
+    customers = inline_table(spark, [person(1, category=0), person(2, category=None)], schemas.CUSTOMER)
+    assert rows_of(predict_tiers(customers, sales_table(spark))) == [(1, "train", 0), (2, "unlabelled", 0)]
+
+
 def purchases_around(spark, data_dir, cutoff):
     before, after = defaultdict(set), set()
     sales = Dataset(spark, data_dir).sales.select("customer_id", "product_id", "sale_time").dropna()
