@@ -71,22 +71,22 @@ def slices(
             yield batch.slice(start, end - start)
 
 
-def summed(counts: Iterable[pa.Table]) -> Iterator[Columns]:
-    """Add up the last column of a task's tables by their other columns, holding a bounded number of rows."""
+def summed(counts: Iterable[pa.Table], keys: list[str]) -> Iterator[Columns]:
+    """Add up a task's tables by their ``keys``, which come first, holding a bounded number of rows."""
     waiting: list[pa.Table] = []
-    for table in counts:
+    for table in filter(len, counts):
         waiting.append(table)
         if sum(map(len, waiting)) > MAX_PARTIAL_COUNTS:
-            yield _sum_by_keys(waiting)
+            yield _sums(waiting, keys)
             waiting = []
     if waiting:
-        yield _sum_by_keys(waiting)
+        yield _sums(waiting, keys)
 
 
-def _sum_by_keys(tables: list[pa.Table]) -> Columns:
-    *keys, count = tables[0].column_names
-    sums = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([(count, "sum")])
-    return sums.select([*keys, f"{count}_sum"]).columns
+def _sums(tables: list[pa.Table], keys: list[str]) -> Columns:
+    counts = tables[0].column_names[len(keys) :]
+    sums = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in counts])
+    return sums.select([*keys, *(f"{name}_sum" for name in counts)]).columns
 
 
 def _prepare(spark: SparkSession, schema: str | StructType) -> tuple[StructType, pa.Schema]:

@@ -3,6 +3,7 @@
 A text compresses better with the dictionary of the kind that it resembles. It is compressed in short
 passages, since a long text soon becomes its own best dictionary. The difference of the two sizes per
 byte of text is turned into a probability by Platt scaling, on examples that the dictionaries never saw.
+Their mean enters the scaling too, because no dictionary can make a difference to a text that repeats itself.
 """
 
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.batches import Columns, measure
+from salesmart.llm.calibration import calibrate, chance
 from salesmart.llm.documents import labelled_examples, whole_text
 from salesmart.scratch import pin_large
 
@@ -21,24 +23,24 @@ EXAMPLES_PER_LABEL = 4000
 DICTIONARY_BYTES = 32 << 10
 PASSAGE_BYTES = 1024
 LEVEL = 3
-NEWTON_STEPS = 50
+
+_SIZES = "difference double, mean double"
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries, and the line that maps a size difference to the log-odds of good quality."""
+    """The two dictionaries, and the weights that map compressed sizes to the log-odds of good quality."""
 
     bad: bytes
     good: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
+    calibration: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> "CompressionClassifier":
-        """Learn from at most ``per_label`` documents of each ``label`` (1 is good), as ``labelled_examples`` picks them.
+        """Learn from at most ``per_label`` documents of each ``label`` (1 is good), picked by ``labelled_examples``.
 
-        Half of them each give one passage to their dictionary, and the others calibrate. The odds are then
-        corrected to the shares of all labels. Without examples of both kinds, scores follow those shares alone.
+        Half of them each give one passage to their dictionary, and the others calibrate. Without examples
+        of both kinds, scores follow the shares of the labels alone.
         """
         examples = pin_large(labelled_examples(docs, labels, per_label))
         calibrates = F.pmod("draw", F.lit(2)) == 0
@@ -47,32 +49,34 @@ class CompressionClassifier:
         passages = sorted(examples.where(~calibrates).select("draw", "label", passage).collect())
         bad, good = ([bytes(text) for _, label, text in passages if label == kind and text] for kind in (0, 1))
         dictionaries = (_dictionary(bad), _dictionary(good)) if bad and good else (b"", b"")
-        unseen = cls(*dictionaries)._with_differences(examples.where(calibrates).select("label", "text"))
-        outcomes, differences = np.array(sorted(unseen.collect()), float).reshape(-1, 2).T
-        slope, intercept = _platt_scaling(differences, outcomes)
-        all_bad, all_good = labels.agg(*(F.count_if(F.col("label").cast("int") == kind) for kind in (0, 1))).first()
-        correction = np.log((all_good + 1) / (all_bad + 1) * (np.sum(1 - outcomes) + 1) / (np.sum(outcomes) + 1))
-        return cls(*dictionaries, slope, intercept + float(correction))
+        unseen = examples.where(calibrates).select("label", "text")
+        measured = measure(unseen, lambda part: list(_sizes(part["text"], *dictionaries).T), _SIZES)
+        outcomes = np.array(sorted(measured.collect()), float).reshape(-1, 3)
+        return cls(*dictionaries, calibrate(outcomes[:, 1:], outcomes[:, 0], labels))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row of ``docs``, its ``doc_id``, the size ``difference``, and the ``score`` of good quality.
 
-        A null or empty text has difference 0. Repeated rows and null ids are scored like any other.
+        The difference is in percent of the text, and 0 for a null or empty one.
+        Repeated rows and null ids are scored like any other.
         """
-        log_odds = self.slope * F.col("difference") + self.intercept
-        return self._with_differences(docs.select("doc_id", whole_text())).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
-    def _with_differences(self, rows: DataFrame) -> DataFrame:
-        return measure(rows, self._differences, "difference double")
+        def scored(part: pa.RecordBatch) -> Columns:
+            sizes = _sizes(part["text"], self.bad, self.good)
+            return [sizes[:, 0], chance(sizes, self.calibration)]
+
+        return measure(docs.select("doc_id", whole_text()), scored, "difference double, score double")
 
-    def _differences(self, part: pa.RecordBatch) -> Columns:
-        with_bad, with_good = _compressor(self.bad).compress, _compressor(self.good).compress
-        differences = []
-        for text in part["text"].cast(pa.binary()).to_pylist():
-            passages = (text[start : start + PASSAGE_BYTES] for start in range(0, len(text), PASSAGE_BYTES))
-            saved = sum(len(with_bad(passage)) - len(with_good(passage)) for passage in passages)
-            differences.append(saved / max(len(text), 1))
-        return [differences]
+
+def _sizes(texts: pa.Array, bad: bytes, good: bytes) -> np.ndarray:
+    """The difference and the mean of each text's two compressed sizes, in percent of its own, without the framing."""
+    compressors, sizes = (_compressor(bad).compress, _compressor(good).compress), []
+    framing = len(compressors[0](b""))
+    for text in texts.cast(pa.binary()).to_pylist():
+        passages = [text[start : start + PASSAGE_BYTES] for start in range(0, len(text), PASSAGE_BYTES)]
+        compressed = (sum(len(compress(passage)) - framing for passage in passages) for compress in compressors)
+        sizes.append([100 * size / max(len(text), 1) for size in compressed])
+    return np.reshape(sizes, (-1, 2)) @ [[1, 0.5], [-1, 0.5]]
 
 
 def _dictionary(passages: list[bytes]) -> bytes:
@@ -85,20 +89,3 @@ def _dictionary(passages: list[bytes]) -> bytes:
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     data = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=data, write_dict_id=False)
-
-
-def _platt_scaling(values: np.ndarray, outcomes: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic fit. Softened targets keep them finite if the classes do not overlap."""
-    targets = np.where(outcomes == 1, 1 - 1 / (np.sum(outcomes) + 2), 1 / (np.sum(1 - outcomes) + 2))
-    features = np.column_stack([values, np.ones(len(values))])
-    weights = np.zeros(2)
-
-    def loss(candidate: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, features @ candidate) - targets * (features @ candidate))
-
-    for _ in range(NEWTON_STEPS):
-        chances = np.exp(-np.logaddexp(0, -features @ weights))
-        curvature = (features.T * chances * (1 - chances)) @ features + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, features.T @ (targets - chances))
-        weights = min((weights + step / 2**halvings for halvings in range(12)), key=loss)
-    return float(weights[0]), float(weights[1])

@@ -17,6 +17,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ LOOK_ALIKES = {
 }
 SEPARATORS = " .-_*~\u00ad\u200b\u200c\u200d"
 
-LITERAL_SYMBOL_COST = 3.0
+FIRST_SYMBOL_COST = 3.0
+FURTHER_SYMBOL_COST = 0.25
 LOOK_ALIKE_COST = 2.5
 DOUBLED_COST = 5.0
 STRETCHED_COST = 0.5
@@ -66,16 +68,6 @@ class Deobfuscator:
         costs[0] = 0
         return cls(costs)
 
-    def restore(self, docs: DataFrame) -> DataFrame:
-        """For each row of ``docs``, its ``doc_id`` and ``restored`` text, in lower case with single spaces."""
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-
-        def restored(part: pa.RecordBatch) -> Columns:
-            spans = shared.value.decode(part["text"])
-            return [pc.binary_join(lists_by_row(spans.distinct.take(spans.codes), spans.rows, part.num_rows), " ")]
-
-        return measure(docs.select("doc_id", whole_text()), restored, "restored string", slice_bytes=SLICE_BYTES)
-
     def decode(self, texts: pa.Array) -> Words:
         """The restored spans of some texts. A span is mostly one word, and may hold punctuation."""
         points = _code_points(texts).copy()
@@ -127,7 +119,8 @@ class Deobfuscator:
         is_letter = self._symbols.take(points) > 0
         readings = np.full((4, len(points)), _NOTHING, np.int32)
         costs = np.full(readings.shape, np.inf, np.float32)
-        readings[0], costs[0] = points, np.where(is_letter | (points <= _SPACE), 0, LITERAL_SYMBOL_COST)
+        is_symbol = ~is_letter & (points > _SPACE)
+        readings[0], costs[0] = points, is_symbol * np.where(np.roll(is_symbol, 1), FURTHER_SYMBOL_COST, FIRST_SYMBOL_COST)
         inside = (np.roll(points, 1) != _SPAN_END) & (np.roll(points, -1) != _SPAN_END)
         separates = inside & np.isin(points, list(map(ord, SEPARATORS)))
         costs[1, separates] = np.where(_between_singles(is_letter)[separates], SPELT_OUT_COST, SPLIT_WORD_COST)
@@ -170,6 +163,17 @@ class Deobfuscator:
             followed = source[followed]
 
 
+def restore(rows: DataFrame, deobfuscator: Broadcast) -> DataFrame:
+    """Replace ``text`` by its ``restored`` form, in lower case with single spaces. A null text becomes empty."""
+
+    def restored(part: pa.RecordBatch) -> Columns:
+        spans = deobfuscator.value.decode(part["text"])
+        return [pc.binary_join(lists_by_row(spans.distinct.take(spans.codes), spans.rows, part.num_rows), " ")]
+
+    texts = rows.drop("restored").withColumn("text", whole_text())
+    return measure(texts, restored, "restored string", slice_bytes=SLICE_BYTES)
+
+
 def _code_points(texts: pa.Array) -> np.ndarray:
     """All texts in lower case with single spaces between words, each followed by a tab."""
     words = split_words(texts)

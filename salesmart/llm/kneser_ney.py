@@ -4,8 +4,9 @@ The method is from Chen and Goodman, "An Empirical Study of Smoothing Techniques
 vocabulary for any script, and their n-grams repeat so much that each task's counts are small. Spark adds
 up the counts and estimates the model. No group in those steps exceeds the 256 bytes that can extend a gram.
 
-Markup symbols are out of the vocabulary: they are never counted as predictions, so that junk cannot teach
-the model that it is ordinary text, however much of it the corpus holds.
+The model scores the corpus that it is counted on, so junk must not be able to teach it that it is ordinary.
+An n-gram seen only once gives its whole count to the shorter context. Markup symbols are out of the
+vocabulary: they are never counted as predictions, and each has the fixed chance ``MARKUP_CHANCE``.
 
 Frequent n-grams are broadcast as sorted hash arrays of bounded size. Those that do not fit stay in a
 table and are joined, so the counted texts get the same scores whatever the bound is.
@@ -31,6 +32,7 @@ from salesmart.operators.lookup import Lookup
 from salesmart.scratch import pin_large
 
 ORDER = 5
+MARKUP_CHANCE = 1e-8
 MAX_BROADCAST_GRAMS = 2_000_000
 SLICE_BYTES = 2 << 20
 SCORE_COLUMNS = "symbols long, log_chance double, deferred array<struct<gram long, estimate double>>"
@@ -77,11 +79,12 @@ class GramArrays(NamedTuple):
         for language, rows, grams in _grams_by_language(part, self.order):
             distinct, places = factorize(grams)
             chances, is_known = self.chances(language, distinct, self.order)
-            logs = np.log(chances) * (distinct % 256 != _START)
+            is_counted = _IS_COUNTED[distinct % 256]
+            logs = np.log(np.where(is_counted, chances, MARKUP_CHANCE)) * (distinct % 256 != _START)
             starts = offsets_of(symbols[rows] + self.order - 1)[:-1]
             totals[rows] = np.add.reduceat(logs.take(places), starts)
             if not self.is_whole:
-                rare = np.flatnonzero((~is_known & _IS_COUNTED[distinct % 256]).take(places))
+                rare = np.flatnonzero((is_counted & ~is_known).take(places))
                 deferred.append((rows[np.searchsorted(starts, rare, "right") - 1], grams[rare], logs[places[rare]]))
         rows, *fields = map(np.concatenate, zip(*deferred))
         entries = pa.StructArray.from_arrays(fields, ["gram", "estimate"]).take(np.argsort(rows, kind="stable"))
@@ -145,7 +148,7 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
                 table = pa.table({"language": np.full(len(distinct), language), "gram": distinct, "count": counts})
                 yield table.filter(_IS_COUNTED[distinct.to_numpy() % 256])
 
-    return summed(tables())
+    return summed(tables(), keys=["language", "gram"])
 
 
 def _suffix(length: Column) -> Column:
@@ -177,7 +180,8 @@ def _estimate(grams: DataFrame) -> DataFrame:
     formulas = {times: times - (times + 1) * scale * F.try_divide(seen[times + 1], seen[times]) for times in (1, 2, 3)}
     usable = (F.when((value > 0) & (value < times), value).otherwise(times / 2) for times, value in formulas.items())
     discounts = pin_large(grams.groupBy("language", "length").agg(F.array(*usable).alias("discounts")))
-    discount = F.element_at("discounts", F.least("adjusted", F.lit(3)).cast("int"))
+    by_count = F.element_at("discounts", F.least("adjusted", F.lit(3)).cast("int"))
+    discount = F.when(F.col("count") == 1, 1.0).otherwise(by_count)
     context = Window.partitionBy("language", F.shiftright("gram", 8))
     total = F.sum("adjusted").over(context)
     estimates = {"share": (F.col("adjusted") - discount) / total, "backoff": F.sum(discount).over(context) / total}

@@ -1,11 +1,13 @@
 """Toxicity scores of texts, after ``deobfuscation`` has restored their disguised words.
 
-A few words make a text toxic however long it is, so the score is a noisy OR: each cue, a word or the
-stem of one, has its own chance of making a text toxic. The chances are learned from labelled documents
-by expectation maximisation, in which real cues explain away the words that merely keep them company.
+A few words make a text toxic, so the model is a noisy OR: each use of a cue, a word or the stem of one,
+has its own chance of making the text toxic. The chances are learned from labelled documents by
+expectation maximisation, in which real cues explain away the words that merely keep them company.
+A text's summed evidence and its length are then calibrated into a probability.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,74 +16,98 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.arrays import Words, factorize, lists_by_row, offsets_of, places_in, ranges, run_starts, split_words
-from salesmart.llm.batches import Columns, measure
-from salesmart.llm.deobfuscation import SLICE_BYTES, Deobfuscator
+from salesmart.llm.arrays import Words, lists_by_row, offsets_of, places_in, ranges, split_words
+from salesmart.llm.batches import Columns, map_tasks, measure, slices, summed
+from salesmart.llm.calibration import calibrate, chance
+from salesmart.llm.deobfuscation import SLICE_BYTES, Deobfuscator, restore
 from salesmart.llm.documents import labelled_examples, whole_text
 from salesmart.scratch import pin_large
 
 EXAMPLES_PER_LABEL = 4000
 STEM_LENGTHS = (4, 5, 6, 7, 8)
-MAX_CUES = 100_000
-CUES_PER_EXAMPLE = 500
+MAX_CUES = 10_000
+COUNTED_USES = 3
 LEAST_EXAMPLES = 2
-EM_STEPS = 60
+LEAST_ODDS_RATIO = 3
+STANDARD_ERRORS = 2
+PRIOR_USES = 3
+EM_STEPS = 30
+
+
+class _Uses(NamedTuple):
+    """How many ``times`` each text, by its row, uses each cue, by its place in ``cues``."""
+
+    cues: pa.Array
+    rows: np.ndarray
+    codes: np.ndarray
+    times: np.ndarray
+
+    def measures(self, chances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each text's evidence and length, on logarithmic scales."""
+        return np.log1p(np.column_stack([self.evidence(chances, len(lengths)), lengths]))
+
+    def evidence(self, chances: np.ndarray, row_count: int) -> np.ndarray:
+        """The negative log probability that none of a text's cues makes it toxic."""
+        return -np.bincount(self.rows, self.times * np.log1p(-chances[self.codes]), row_count)
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """``chances[i]`` is the chance that ``cues[i]`` makes a text toxic, and ``leak`` that a text without cues is."""
+    """``chances[i]`` is the chance that a use of ``cues[i]`` makes a text toxic."""
 
     deobfuscator: Broadcast
     cues: pa.Array
     chances: np.ndarray
-    leak: float
+    calibration: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> "ToxicityClassifier":
         """Learn spelling from all ``docs``, and cues from at most ``per_label`` of each ``label`` (1 is toxic).
 
-        ``labelled_examples`` picks the examples. ``MAX_CUES`` and ``CUES_PER_EXAMPLE`` bound what is collected
-        of them. Without toxic examples there are no cues, and every text scores the small ``leak``.
+        ``labelled_examples`` picks the examples, and only their uses of at most ``MAX_CUES`` cues are collected.
+        Without examples of both kinds there are no cues, and scores follow the shares of the labels alone.
         """
         shared = docs.sparkSession.sparkContext.broadcast(Deobfuscator.fit(docs))
-
-        def listed(part: pa.RecordBatch) -> Columns:
-            found = _cues_in(shared.value.decode(part["text"]))
-            return [lists_by_row(found.distinct.take(found.codes), found.rows, part.num_rows)]
-
-        texts = labelled_examples(docs, labels, per_label)
-        examples = pin_large(measure(texts, listed, "cues array<string>", slice_bytes=SLICE_BYTES))
-        clean, toxic = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-        uses = examples.select("draw", "label", F.explode("cues").alias("cue"))
-        candidates = pin_large(_candidates(uses, clean, toxic))
-        strongest = F.slice(F.sort_array(F.collect_list(F.struct("evidence", "cue")), asc=False), 1, CUES_PER_EXAMPLE)
-        in_toxic = uses.where(F.col("label") == 1).join(F.broadcast(candidates), "cue")
-        held = in_toxic.groupBy("draw").agg(strongest["cue"].alias("cues")).toArrow().sort_by("draw")["cues"]
-        table = candidates.toArrow().sort_by("cue")
-        cues = table["cue"].combine_chunks()
-        rows, codes = pc.list_parent_indices(held).to_numpy(), places_in(pc.list_flatten(held), cues)
-        chances, leak = _noisy_or(rows, codes, table["examples"].to_numpy(), toxic, clean)
-        return cls(shared, cues.filter(chances > 0), chances[chances > 0], leak)
+        examples = pin_large(restore(labelled_examples(docs, labels, per_label), shared))
+        cues = _candidates(examples)
+
+        def used(part: pa.RecordBatch) -> Columns:
+            uses = _uses(split_words(part["restored"]), cues)
+            lists = (lists_by_row(column, uses.rows, part.num_rows) for column in (uses.codes, uses.times))
+            return [_word_counts(part["restored"]), *lists]
+
+        found = measure(examples, used, "length long, codes array<int>, times array<int>", "restored", SLICE_BYTES)
+        table = found.toArrow().sort_by("draw")
+        codes, times = (pc.list_flatten(table[name]).to_numpy() for name in ("codes", "times"))
+        uses = _Uses(cues, pc.list_parent_indices(table["codes"]).to_numpy(), codes, times)
+        outcomes = table["label"].to_numpy()
+        chances = _noisy_or(uses, outcomes)
+        return cls(shared, cues, chances, calibrate(uses.measures(chances, table["length"].to_numpy()), outcomes, labels))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For each row of ``docs``, its ``doc_id``, its ``score`` from 0 to 1, and the ``cues`` that it holds.
+        """For each row of ``docs``, its ``doc_id``, its ``score`` from 0 to 1, and its ``cues``, strongest first.
 
-        A stem ends in ``*``. A null or empty text scores ``leak``. Repeated rows and null ids are scored like any other.
+        A stem ends in ``*``. A null or empty text has no cues. Repeated rows and null ids are scored like any other.
         """
 
         def scored(part: pa.RecordBatch) -> Columns:
-            found = _cues_in(self.deobfuscator.value.decode(part["text"]), self.cues)
-            harmless = np.bincount(found.rows, np.log1p(-self.chances[found.codes]), part.num_rows)
-            cues = lists_by_row(self.cues.take(found.codes), found.rows, part.num_rows)
-            return [1 - (1 - self.leak) * np.exp(harmless), cues]
+            spans = self.deobfuscator.value.decode(part["text"])
+            uses, words = _uses(spans, self.cues), _word_counts(spans.distinct)
+            measures = uses.measures(self.chances, np.bincount(spans.rows, words[spans.codes], part.num_rows))
+            strongest_first = uses.codes[np.lexsort((-self.chances[uses.codes], uses.rows))]
+            cues = lists_by_row(self.cues.take(strongest_first), uses.rows, part.num_rows)
+            return [chance(measures, self.calibration), cues]
 
         texts = docs.select("doc_id", whole_text())
         return measure(texts, scored, "score double, cues array<string>", slice_bytes=SLICE_BYTES)
 
 
-def _cues_in(spans: Words, known: pa.Array | None = None) -> Words:
-    """The distinct words and stems of each text, or only those that are ``known``."""
+def _word_counts(restored: pa.Array) -> np.ndarray:
+    return pc.count_substring(restored, " ").to_numpy() + (pc.binary_length(restored).to_numpy() > 0)
+
+
+def _uses(spans: Words, known: pa.Array | None = None) -> _Uses:
+    """The words and stems in the spans of each text, or only those that are ``known``."""
     words = split_words(pc.replace_substring_regex(spans.distinct, r"\PL+", " "))
     stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.distinct, 0, n), "*", "") for n in STEM_LENGTHS)
     forms = pa.concat_arrays([words.distinct, *stems])
@@ -90,30 +116,40 @@ def _cues_in(spans: Words, known: pa.Array | None = None) -> Words:
     of_words = np.where(long_enough, places_in(forms, known).reshape(long_enough.shape), -1).T[words.codes]
     counts = np.bincount(words.rows, np.sum(of_words >= 0, axis=1), len(spans.distinct)).astype(np.int64)
     codes = of_words[of_words >= 0][ranges(offsets_of(counts)[spans.codes], counts[spans.codes])]
-    pairs = np.sort(np.repeat(spans.rows, counts[spans.codes]) << 32 | codes)
-    pairs = pairs[run_starts(pairs)]
-    return Words(known, pairs & 0xFFFFFFFF, pairs >> 32)
-
-
-def _candidates(uses: DataFrame, clean: int, toxic: int) -> DataFrame:
-    """The cues that toxic examples hold most clearly more often than their share of all examples explains."""
-    share = (toxic + 1) / (clean + toxic + 2)
-    counts = uses.groupBy("cue").agg(F.count("*").alias("examples"), F.sum("label").alias("toxic"))
-    evidence = (F.col("toxic") - share * F.col("examples")) / F.sqrt("examples")
-    frequent = counts.where(F.col("toxic") >= LEAST_EXAMPLES).select("cue", "examples", evidence.alias("evidence"))
-    return frequent.where(F.col("evidence") > 0).orderBy(F.desc("evidence"), "cue").limit(MAX_CUES)
-
-
-def _noisy_or(rows: np.ndarray, codes: np.ndarray, uses: np.ndarray, toxic: int, clean: int) -> tuple[np.ndarray, float]:
-    """Cue chances and the leak, from the cues (``codes``) of the toxic examples (``rows``) and each cue's ``uses``.
-
-    Every cue gives up the blame for one example, more of it with each step, so that only those remain which
-    explain several. That keeps the rare words of a long text from adding up to a high score.
-    """
-    chances, leak = (np.bincount(codes, minlength=len(uses)) / (uses + 2)) ** 4, 0.01
-    for step in range(EM_STEPS):
-        explained = 1 - (1 - leak) * np.exp(np.bincount(rows, np.log1p(-chances[codes]), toxic))
-        blame = chances * np.bincount(codes, 1 / explained[rows], len(uses))
-        chances = np.maximum(blame - min(1.0, 2 * step / EM_STEPS), 0) / (uses + 1)
-        leak = max(leak * np.sum(1 / explained) / (toxic + clean + 1), 1e-6)
-    return chances, float(leak)
+    pairs, times = np.unique(np.repeat(spans.rows, counts[spans.codes]) << 32 | codes, return_counts=True)
+    return _Uses(known, pairs >> 32, pairs & 0xFFFFFFFF, times)
+
+
+def _candidates(examples: DataFrame) -> pa.Array:
+    """The cues whose share of toxic uses, by the lower end of its Wilson interval, is well above that of all words."""
+
+    def tally(part: pa.RecordBatch) -> pa.Table:
+        uses = _uses(split_words(part["restored"]))
+        is_toxic, times = part["label"].to_numpy()[uses.rows], np.minimum(uses.times, COUNTED_USES)
+        sums = (np.bincount(uses.codes, weights) for weights in (is_toxic, is_toxic * times, times))
+        return pa.table([uses.cues, *sums], names=["cue", "examples", "toxic", "uses"])
+
+    tallies = map_tasks(
+        examples,
+        lambda batches: summed(map(tally, slices(batches, "restored", SLICE_BYTES)), keys=["cue"]),
+        "cue string, examples long, toxic long, uses long",
+    )
+    counts = pin_large(tallies.groupBy("cue").sum().toDF(*tallies.columns))
+    toxic, uses = counts.agg(F.zeroifnull(F.sum("toxic")), F.zeroifnull(F.sum("uses"))).first()
+    least_odds = LEAST_ODDS_RATIO * (toxic + 1) / (uses - toxic + 1)
+    spread = STANDARD_ERRORS * F.sqrt(F.col("toxic") * (1 - F.col("toxic") / F.col("uses")) + STANDARD_ERRORS**2 / 4)
+    share = (F.col("toxic") + STANDARD_ERRORS**2 / 2 - spread) / (F.col("uses") + STANDARD_ERRORS**2)
+    telling = counts.where((F.col("examples") >= LEAST_EXAMPLES) & (share > least_odds / (1 + least_odds)))
+    strongest = telling.orderBy(share.desc(), "cue").limit(MAX_CUES).select("cue")
+    return pa.array(sorted(row.cue for row in strongest.collect()), pa.string())
+
+
+def _noisy_or(uses: _Uses, outcomes: np.ndarray) -> np.ndarray:
+    """Each cue's chance. A toxic example's blame is shared among its cues and a leak that stands for unknown ones."""
+    all_uses = np.bincount(uses.codes, uses.times, len(uses.cues)) + PRIOR_USES
+    chances, leak = (np.bincount(uses.codes, uses.times * outcomes[uses.rows], len(uses.cues)) / all_uses) ** 2, 0.01
+    for _ in range(EM_STEPS):
+        blame = outcomes / (1 - (1 - leak) * np.exp(-uses.evidence(chances, len(outcomes))))
+        chances = chances * np.bincount(uses.codes, uses.times * blame[uses.rows], len(uses.cues)) / all_uses
+        leak = max(leak * blame.sum() / (len(outcomes) + 1), 1e-6)
+    return chances

@@ -77,4 +77,4 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield pa.table({"word": words.distinct.cast(pa.string()), "count": np.bincount(words.codes)})
             yield pa.table({"word": [_END], "count": [part.num_rows]})
 
-    return summed(tables())
+    return summed(tables(), keys=["word"])
