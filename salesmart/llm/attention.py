@@ -33,12 +33,12 @@ class Shape:
 class Windows(NamedTuple):
     """``inputs`` has a row of ``window`` classes per window, ``targets`` one of ``stride``, padded with -1.
 
-    ``opens`` marks the first window of a text, whose context is masked, and ``rows`` says which text it is.
+    ``blanks`` counts its positions before the start of its text, which are masked, and ``rows`` says which text it is.
     """
 
     inputs: np.ndarray
     targets: np.ndarray
-    opens: np.ndarray
+    blanks: np.ndarray
     rows: np.ndarray
 
     def take(self, chosen: np.ndarray | slice) -> "Windows":
@@ -69,7 +69,7 @@ def cut_windows(classes: np.ndarray, offsets: np.ndarray, shape: Shape) -> Windo
     places = ranges(np.zeros_like(counts), counts) * shape.stride - context
     inputs[places[:, None] + np.arange(shape.window) <= 0] = shape.classes
     rows = np.repeat(np.arange(len(lengths)), counts)
-    return Windows(inputs, stream[context + 1 :].reshape(-1, shape.stride), places == -context, rows)
+    return Windows(inputs, stream[context + 1 :].reshape(-1, shape.stride), np.maximum(-places, 0), rows)
 
 
 class Network:
@@ -116,7 +116,8 @@ class Network:
         queries = (current @ weights.query_key).reshape(-1, stride, width)
         attention = _exp(queries @ inputs.transpose(0, 2, 1))
         attention *= np.exp(weights.distance_bias[self.distances]) * (self.distances >= 0)
-        attention[windows.opens, :, :-stride] = 0
+        opening = np.flatnonzero(windows.blanks)
+        attention[opening] *= np.arange(self.shape.window) >= windows.blanks[opening, None, None]
         attention /= _row_sums(attention, self.shape.window)
         mixed = (attention @ inputs).reshape(-1, width)
         hidden = mixed @ weights.value_output
