@@ -109,7 +109,7 @@ class Network:
         return vector
 
     def log_chances(self, vector: np.ndarray, windows: Windows, gradient: np.ndarray | None = None) -> np.ndarray:
-        """The natural log probability of each target, 0 for padding. Fills ``gradient`` with that of their negated sum."""
+        """Each target's natural log probability, 0 for padding. Fills ``gradient`` with that of their negated sum."""
         weights, (stride, width) = self.views(vector), (self.shape.stride, self.shape.width)
         inputs = weights.embedding.take(windows.inputs, axis=0)
         current = inputs[:, -stride:].reshape(-1, width)
@@ -169,7 +169,8 @@ class Network:
                 d_outputs, d_biases = odds @ states[tokens], odds.sum(axis=1)
                 slopes.group_output[:] += d_outputs[: self.groups]
                 slopes.group_bias[:] += d_biases[: self.groups]
-                slopes.class_output[classes], slopes.class_bias[classes] = d_outputs[self.groups :], d_biases[self.groups :]
+                slopes.class_output[classes] = d_outputs[self.groups :]
+                slopes.class_bias[classes] = d_biases[self.groups :]
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return logs.take(back), None if slopes is None else d_states.take(back, axis=0)

@@ -28,7 +28,8 @@ def calibrate(measures: np.ndarray, outcomes: np.ndarray, labels: DataFrame) ->
         curvature = (features.T * chances * (1 - chances)) @ features + np.diag(ridge)
         step = np.linalg.solve(curvature, features.T @ (targets - chances) - ridge * weights)
         weights = min((weights + step / 2**halvings for halvings in range(12)), key=loss)
-    all_negative, all_positive = labels.agg(*(F.count_if(F.col("label").cast("int") == kind) for kind in (0, 1))).first()
+    label = F.col("label").cast("int")
+    all_negative, all_positive = labels.agg(F.count_if(label == 0), F.count_if(label == 1)).first()
     weights[-1] += np.log((all_positive + 1) / (all_negative + 1) * (negative + 1) / (positive + 1))
     return weights
 

@@ -57,7 +57,7 @@ WEAK_RULES = (
 RULES = STRONG_RULES + WEAK_RULES
 
 _BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
-_SPANS = "array<struct<start int, rule int, end int, value_start int, kind string, role string, strong boolean, scope int>>"
+_SPAN = "start int, rule int, end int, value_start int, kind string, role string, strong boolean, scope int"
 
 
 class _Span(NamedTuple):
@@ -101,7 +101,7 @@ def mask_secrets(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> DataF
 
 
 def _scanned(rows: DataFrame) -> DataFrame:
-    return measure(rows, _scan, f"candidates {_SPANS}")
+    return measure(rows, _scan, f"candidates array<struct<{_SPAN}>>")
 
 
 def _scan(part: pa.RecordBatch) -> Columns:

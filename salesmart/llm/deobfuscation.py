@@ -120,12 +120,14 @@ class Deobfuscator:
         readings = np.full((4, len(points)), _NOTHING, np.int32)
         costs = np.full(readings.shape, np.inf, np.float32)
         is_symbol = ~is_letter & (points > _SPACE)
-        readings[0], costs[0] = points, is_symbol * np.where(np.roll(is_symbol, 1), FURTHER_SYMBOL_COST, FIRST_SYMBOL_COST)
+        readings[0] = points
+        costs[0] = is_symbol * np.where(np.roll(is_symbol, 1), FURTHER_SYMBOL_COST, FIRST_SYMBOL_COST)
         inside = (np.roll(points, 1) != _SPAN_END) & (np.roll(points, -1) != _SPAN_END)
         separates = inside & np.isin(points, list(map(ord, SEPARATORS)))
         costs[1, separates] = np.where(_between_singles(is_letter)[separates], SPELT_OUT_COST, SPLIT_WORD_COST)
         repeats = (points == np.roll(points, 1)) & (points != _SPAN_END)
-        costs[1, repeats] = np.where((np.roll(repeats, 1) | np.roll(repeats, -1))[repeats], STRETCHED_COST, DOUBLED_COST)
+        stretches = np.roll(repeats, 1) | np.roll(repeats, -1)
+        costs[1, repeats] = np.where(stretches[repeats], STRETCHED_COST, DOUBLED_COST)
         for character, letters in LOOK_ALIKES.items():
             places = np.flatnonzero(points == ord(character))
             for reading, letter in enumerate(letters, 2):

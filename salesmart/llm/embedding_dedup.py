@@ -43,7 +43,7 @@ SEARCH_SLACK = 0.005
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float, cell_size: int = CELL_SIZE, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
-    """For each row of ``vectors`` (``vec_id``, ``embedding``, ``label``): ``vec_id``, ``n_links``, ``component_id``, ``kept``.
+    """For each row (``vec_id``, ``embedding``, ``label``): its ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors link if their labels and lengths are equal and their cosine is at least ``threshold``. A null label
     links with nothing, nor does a vector that is null, empty or zero or has a null or non-finite component.
@@ -54,8 +54,8 @@ def near_duplicate_vectors(
     """
     keyed = pin_large(_keyed(vectors))
     usable = keyed.where(F.col("key").isNotNull())
-    distinct = usable.groupBy("key", "group", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("id"))
-    distinct = pin_numbered(distinct)
+    of_copies = F.count("*").alias("copies"), F.min("vec_id").alias("id")
+    distinct = pin_numbered(usable.groupBy("key", "group", "embedding").agg(*of_copies))
     found = pin_large(_search(_sharded(distinct, cell_size, shard_size), threshold))
     roots = connected_components(found.select("row", "root")).withColumnRenamed("node", "row")
     partners = found.groupBy("row").agg(F.sum("partners").alias("partners"))
@@ -189,7 +189,8 @@ def _search_shard(task: pa.Table, threshold: float) -> Columns:
     if size:
         points, least = units.astype(np.float32), threshold - SEARCH_SLACK
         graph = _local_graph(task.slice(0, size))
-        for queries, nodes in proximity_graph.range_search(points[:size], graph, points[first_query:], least, own_nodes):
+        found = proximity_graph.range_search(points[:size], graph, points[first_query:], least, own_nodes)
+        for queries, nodes in found:
             linked[queries, nodes] = dot_products(units, queries + first_query, units, nodes) >= threshold
     if own_nodes:
         linked = np.tril(linked | linked.T, -1)

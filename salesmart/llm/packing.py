@@ -60,7 +60,8 @@ def cut_into_pieces(docs: DataFrame, encoder: SubwordEncoder, capacity: int, end
             ends = sizes[rows] - (counts[rows] - 1 - pieces) * capacity
             lengths = np.minimum(ends, capacity)
             closed = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
-            yield [part["doc_id"].take(rows), pieces, ends - lengths, lengths, binary_array(closed, offsets_of(lengths))]
+            contents = binary_array(closed, offsets_of(lengths))
+            yield [part["doc_id"].take(rows), pieces, ends - lengths, lengths, contents]
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"

@@ -63,7 +63,7 @@ def build(points: np.ndarray) -> np.ndarray:
 
 
 def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Keep each node's nearest candidate, drop those ``ALPHA`` times nearer to that one than to the node, and repeat."""
+    """Keep each node's nearest candidate, drop those ``ALPHA`` times nearer to it than to the node, and repeat."""
     rows, columns = np.nonzero(candidates >= 0)
     distances = np.full(candidates.shape, np.inf, points.dtype)
     distances[rows, columns] = 1 - dot_products(points, nodes[rows], points, candidates[rows, columns])
@@ -97,10 +97,11 @@ def greedy_search(points: np.ndarray, graph: np.ndarray, start: int, queries: np
         seen[active[:, None], reached] = True
         further = np.full(reached.shape, np.inf, points.dtype)
         further[is_fresh] = 1 - dot_products(queries, active[np.nonzero(is_fresh)[0]], points, reached[is_fresh])
-        beam, distances, is_new = np.hstack([beam, reached]), np.hstack([distances, further]), np.hstack([is_new, is_fresh])
+        beam, distances, is_new = map(np.hstack, ([beam, reached], [distances, further], [is_new, is_fresh]))
         best = every[:, None], np.argsort(distances, axis=1, kind="stable")[:, :BEAM]
         goes_on = is_new[best].any(axis=1)
-        active, beam, distances, is_new = active[goes_on], *(array[best][goes_on] for array in (beam, distances, is_new))
+        beam, distances, is_new = (array[best][goes_on] for array in (beam, distances, is_new))
+        active = active[goes_on]
     return np.column_stack(path)
 
 
@@ -110,7 +111,7 @@ def range_search(
     """Pairs of a query and a node with a dot product of at least ``least``, each once, in bounded portions.
 
     A greedy search from the medoid leads to the query's neighbourhood, and so does the query's own node if the
-    queries are the points. The range then expands along edges in both directions for as long as it finds nodes in range.
+    queries are the points. The range then expands along edges, in both directions, while it finds nodes in range.
     """
     sources, targets = _edges(graph)
     both_ways = np.unique(np.concatenate([sources * len(points) + targets, targets * len(points) + sources]))

@@ -82,7 +82,8 @@ class ToxicityClassifier:
         uses = _Uses(cues, pc.list_parent_indices(table["codes"]).to_numpy(), codes, times)
         outcomes = table["label"].to_numpy()
         chances = _noisy_or(uses, outcomes)
-        return cls(shared, cues, chances, calibrate(uses.measures(chances, table["length"].to_numpy()), outcomes, labels))
+        measures = uses.measures(chances, table["length"].to_numpy())
+        return cls(shared, cues, chances, calibrate(measures, outcomes, labels))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row of ``docs``, its ``doc_id``, its ``score`` from 0 to 1, and its ``cues``, strongest first.

@@ -88,7 +88,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     null response. Records of one id count once, those without an id stay apart, and other types are left out.
     """
     kind = F.col("record.record_type")
-    nested = records.select(F.struct("*").alias("record")).where(kind.isin("response", "revisit", "request", "metadata"))
+    is_wanted = kind.isin("response", "revisit", "request", "metadata")
+    nested = records.select(F.struct("*").alias("record")).where(is_wanted)
     stored = pin_numbered(nested).withColumn("id", F.coalesce("record.record_id", F.col("row").cast("string")))
     own_names = F.array_append(F.coalesce("record.concurrent_to", F.array()), F.col("id"))
     names = stored.select("id", kind.alias("kind"), F.explode(own_names).alias("name"))
@@ -141,7 +142,7 @@ def _as_records(captures: DataFrame, date: str) -> DataFrame:
 
     def record(part: str) -> Column:
         common = {"WARC-Type": part, "WARC-Record-ID": _record_id(F.col("capture"), part), "WARC-Date": date}
-        fields = common | {"WARC-Target-URI": F.col("target")} | headers[part] | {"Content-Length": F.octet_length(part)}
+        fields = common | {"WARC-Target-URI": F.col("target"), **headers[part], "Content-Length": F.octet_length(part)}
         return F.concat(F.lit(f"WARC/1.1{CRLF}"), _fields(fields), F.lit(CRLF), F.col(part))
 
     return captures.withColumns(blocks).select(F.concat_ws(CRLF * 2, *map(record, blocks)))

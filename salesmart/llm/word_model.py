@@ -42,7 +42,7 @@ class WordCounts:
         self.rare = words.where(~is_frequent)
 
     def settle(self, scored: DataFrame, stored: DataFrame) -> DataFrame:
-        """Finish ``n_known`` and add ``train_tokens`` and ``base_score``, given each ``row``'s stored deferred words."""
+        """Finish ``n_known`` and add ``train_tokens`` and ``base_score``, from each stored row's deferred words."""
         uses = stored.select("row", F.explode("deferred").alias("word"))
         found = Lookup(self.rare, "word").attach_matching(uses)
         rare = found.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))

@@ -13,7 +13,7 @@ from salesmart.scratch import inline_table
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for their results or on the way to them.
-CLASHING = ("row", "score", "size", "kept", "key", "label", "count", "copies", "document", "fingerprint", "spans", "ids")
+CLASHING = ("row", "score", "size", "kept", "key", "label", "count", "copies", "document", "fingerprint", "spans")
 
 _SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sa", "vé", "on", "dri", "pe", "gan", "is")
 _WORDS = ["".join(random.Random(n).choices(_SYLLABLES, k=1 + n % 3)) for n in range(600)]

@@ -52,7 +52,7 @@ def test_weak_parts_are_masked_only_beside_a_complementary_one(spark):
         f"{ACCESS_ID}{' ' * 200}{OPAQUE}": f"[REDACTED]{' ' * 200}[REDACTED]",
         f"{ACCESS_ID}{' ' * 201}{OPAQUE}": f"[REDACTED]{' ' * 201}{OPAQUE}",
     }
-    harmless = [OPAQUE, "user: amy\n\npwd: hunter2", "user=amy at https://example.test", f"https://example.test/{OPAQUE}"]
+    harmless = [OPAQUE, "user: amy\n\npwd: hunter2", "user=amy at https://a.test", f"https://a.test/{OPAQUE}"]
     expected = changed | {text: text for text in harmless}
     docs = table(spark, itertools.starmap(document, enumerate(expected)))
     assert rows_of(mask_secrets(docs), "doc_id", "text") == list(enumerate(expected.values()))
@@ -65,7 +65,8 @@ def test_the_interval_join_equals_a_comparison_of_all_parts(spark, reach):
     for id, text in enumerate(texts):
         parts = sorted(credentials._candidates(text, range(len(credentials.RULES))))
         for part in parts:
-            near = (p for p in parts if p.scope == part.scope and 0 <= max(p.start - part.end, part.start - p.end) <= reach)
+            in_scope = (p for p in parts if p.scope == part.scope)
+            near = (p for p in in_scope if 0 <= max(p.start - part.end, part.start - p.end) <= reach)
             if part.strong or any(p.role != part.role and (p.strong or "secret" in (p.role, part.role)) for p in near):
                 expected.append((id, *part))
     found = find_secrets(table(spark, itertools.starmap(document, enumerate(texts))), reach)

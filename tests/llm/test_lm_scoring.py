@@ -11,7 +11,7 @@ from salesmart.llm.attention import Network, Shape, cut_windows
 from salesmart.llm.lm_scoring import score_documents
 from salesmart.llm.subwords import SubwordEncoder
 from tests.helpers import rows_of
-from tests.llm.corpus import ascii_lower, document, in_order, odd_documents, prose, table, words_of
+from tests.llm.corpus import ascii_lower, document, in_order, odd_documents, table, words_of
 
 SHAPES = [Shape(width=4, window=7, stride=5, classes=12, groups=3), Shape(3, 9, 2, 5, 9), Shape(2, 3, 3, 4, 1)]
 
@@ -34,7 +34,8 @@ def test_each_token_is_scored_once_from_the_tokens_before_it_in_its_window(shape
         for place, target in enumerate(text):
             first = max(0, place // shape.stride * shape.stride - (shape.window - shape.stride))
             seen = weights.embedding[[shape.classes, *text][first : place + 1]]
-            attention = np.exp(log_softmax(seen @ (seen[-1] @ weights.query_key) + weights.distance_bias[: len(seen)][::-1]))
+            biases = weights.distance_bias[: len(seen)][::-1]
+            attention = np.exp(log_softmax(seen @ (seen[-1] @ weights.query_key) + biases))
             hidden, group = seen[-1] + attention @ seen @ weights.value_output, network.group_of[target]
             members = slice(*network.bounds[group : group + 2])
             of_class = log_softmax(weights.class_output[members] @ hidden + weights.class_bias[members])
@@ -50,14 +51,14 @@ def test_gradients_equal_finite_differences(shape):
     windows, gradient = cut_windows(classes, offsets, shape), np.full_like(vector, np.nan)
     network.log_chances(vector, windows, gradient)
     nudges = 1e-6 * np.eye(len(vector))
-    falls = [(network.log_chances(vector - nudge, windows) - network.log_chances(vector + nudge, windows)) for nudge in nudges]
+    falls = [network.log_chances(vector - by, windows) - network.log_chances(vector + by, windows) for by in nudges]
     np.testing.assert_allclose(gradient, np.sum(falls, axis=(1, 2)) / 2e-6, atol=1e-6)
 
 
 @pytest.mark.parametrize(("held_out_from", "max_broadcast"), [(30, 20), (-1, 1000)])
 def test_word_scores_are_exact_whatever_is_broadcast(spark, without_broadcasts, held_out_from, max_broadcast):
     rows = [row for row in [*odd_documents(), document(5, "x" * 5000)] if held_out_from > 0 or row[0] is not None]
-    texts = [(id, id is not None and id >= held_out_from, [*words_of(ascii_lower(text)), None]) for id, text, *_ in rows]
+    texts = [(id, (id or 0) >= held_out_from, [*words_of(ascii_lower(text)), None]) for id, text, *_ in rows]
     counts = Counter(token for _, held_out, tokens in texts if not held_out for token in tokens)
     expected = [
         (id, held_out, len(tokens), sum(token in counts for token in tokens), counts.total(), sum(logs))

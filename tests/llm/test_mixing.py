@@ -41,9 +41,10 @@ def test_sources_come_near_their_targets_in_whole_epochs_first(spark, without_br
 
 
 def test_the_chance_of_a_small_sample_follows_quality_and_not_partitioning(spark):
-    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"), F.lit("a").alias("source"))
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'word' AS text", "'a' AS source")
     recipe, quality = Recipe([1], share=0.05), 1 + 3 * (F.col("doc_id") % 2)
-    taken, again = (rows_of(plan_mix(split, recipe, quality).where("taken > 0")) for split in (docs, docs.repartition(7)))
+    plans = (plan_mix(split, recipe, quality) for split in (docs, docs.repartition(7)))
+    taken, again = (rows_of(plan.where("taken > 0")) for plan in plans)
     assert taken == again and len(taken) == 1000
     assert sum(row[0] % 2 for row in taken) == pytest.approx(795, abs=50)
 

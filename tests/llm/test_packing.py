@@ -102,5 +102,5 @@ def test_the_search_keeps_every_item_and_ends_where_no_exchange_helps(lengths):
     assert all(sum(items) <= 30 for items in bins) and len(bins) >= least >= sum(lengths) / 30
     for one, other in permutations(bins if len(bins) > least else [], 2):
         for gives, takes in ((1, 0), (1, 1), (2, 1), (1, 2)):
-            moves = {sum(given) - sum(taken) for given in combinations(one, gives) for taken in combinations(other, takes)}
+            moves = {sum(out) - sum(back) for out in combinations(one, gives) for back in combinations(other, takes)}
             assert not any(0 < moved <= 30 - sum(other) and sum(other) + moved > sum(one) for moved in moves)

@@ -19,7 +19,8 @@ def counted(text):
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     counts = Counter(windows)
     repeated = len({start + n for start, window in enumerate(windows) if counts[window] > 1 for n in range(8)})
-    measures = len(words), len("".join(words)), sum(map((text or "").count, MARKUP_SYMBOLS)), len(lines) - len(set(lines))
+    symbols = sum(map((text or "").count, MARKUP_SYMBOLS))
+    measures = len(words), len("".join(words)), symbols, len(lines) - len(set(lines))
     return *measures, repeated, len(words) < 20 or 100 * repeated > 30 * len(words)
 
 
@@ -55,7 +56,8 @@ def perplexities(texts, order):
 
 @pytest.mark.parametrize("rules", [Rules(), Rules(order=3, max_broadcast=300)])
 def test_measures_and_perplexities_are_exact_whatever_is_broadcast(spark, rules):
-    rows = [*odd_documents(), document(200, f"{prose(1, 9)} {prose(2, 42)} {prose(1, 9)}", "yy"), document(201, "a " * 9)]
+    at_the_limit = f"{prose(1, 9)} {prose(2, 42)} {prose(1, 9)}"
+    rows = [*odd_documents(), document(200, at_the_limit, "yy"), document(201, "a " * 9)]
     expected = []
     for language in {row[2] for row in rows}:
         ids, texts = zip(*(row[:2] for row in rows if row[2] == language), strict=True)

@@ -52,7 +52,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, without_broadcas
 def test_a_search_finds_exactly_the_nodes_within_the_radius(entries, radius):
     buckets, values = np.array(sorted(entries), np.int64).reshape(-1, 2).T.copy()
     forest = bk_trees.grow(buckets, values)
-    hits = (zip(probes, forest.fingerprints[nodes]) for probes, nodes in bk_trees.search(forest, buckets, values, radius))
+    found = bk_trees.search(forest, buckets, values, radius)
+    hits = (zip(probes, forest.fingerprints[nodes]) for probes, nodes in found)
     assert sorted(hit for portion in hits for hit in portion if values[hit[0]] != hit[1]) == [
         (probe, value)
         for probe, own in enumerate(sorted(entries))

@@ -20,13 +20,15 @@ LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\
 
 def record(kind, id=None, *concurrent_to):
     ids = [f"WARC-Record-ID: {id}"] * bool(id) + [f"warc-concurrent-to:{other}" for other in concurrent_to]
-    return "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", *ids, "Content-Length: 2", "", "\xff\x00", "", ""]).encode("latin-1")
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", *ids, "Content-Length: 2", "", "\xff\x00", "", ""]
+    return "\r\n".join(lines).encode("latin-1")
 
 
 @pytest.mark.parametrize("htmls", [[], [*ODD_TEXTS, LIKE_A_RECORD, *["<p>same</p>"] * 30, *ODD_TEXTS[3:6]]])
-def test_every_page_is_read_back_as_a_response_or_a_revisit_of_the_last_copy(spark, without_broadcasts, tmp_path, htmls):
+def test_every_page_comes_back_as_a_response_or_a_revisit_of_the_last_copy(spark, without_broadcasts, tmp_path, htmls):
     urls = [None, "http://example.test/a b\r\nWARC-Type: x", "https://amy@example.test?q#top"]
-    pages = [(id - 2, urls[id % 3], html) for id, html in enumerate(htmls)] + [(None, None, html) for html in htmls[-1:]]
+    pages = [(id - 2, urls[id % 3], html) for id, html in enumerate(htmls)]
+    pages += [(None, None, html) for html in htmls[-1:]]
     table(spark, pages + pages[-3:], PAGE).write.parquet(str(tmp_path / "pages.parquet"))
     last = {html or "": id for id, _, html in pages if id is not None}
     expected = []
