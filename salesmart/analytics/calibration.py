@@ -1,7 +1,5 @@
 """Customer weights that match both the cities' populations and the declared tier shares."""
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +13,6 @@ from salesmart.sources.sheets import populated_cities
 
 PLACE = ("region", "city")
 
-# Takes a factor per tier. Rescales each place to its target and returns the summed weight of each tier.
-PlaceStep = Callable[[np.ndarray], np.ndarray]
-
 
 def calibrate_weights(customers: DataFrame, cities: DataFrame, sweeps: int = 50) -> DataFrame:
     """A ``weight`` for each customer with a listed place and a known tier; the weights add up to their number.
@@ -31,11 +26,10 @@ def calibrate_weights(customers: DataFrame, cities: DataFrame, sweeps: int = 50)
     counts = _tier_sums(places.rows, F.lit(1.0))
     shares = np.array([tier.share for tier in shop.TIERS]) * (counts > 0)
     tier_targets = counts.sum() * shares / (shares.sum() or 1.0)
-    rescale_places = _in_memory(places.rows) if places.is_small else _on_cluster(places.rows)
 
     factors = previous = np.ones(len(shop.TIERS))
     for _ in range(sweeps):
-        sums = rescale_places(factors)
+        sums = factors * _tier_sums(places.rows, _place_factor(factors))
         previous, factors = factors, factors * np.divide(tier_targets, sums, out=np.zeros_like(sums), where=sums > 0)
 
     tier_factors = F.map_from_arrays(F.lit(list(shop.CATEGORIES)), F.lit(factors.tolist()))
@@ -54,23 +48,12 @@ def _places(members: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def _place_factor(tier_factors: np.ndarray) -> Column:
-    weighted_customers = sum(F.col("per_tier")[tier] * factor for tier, factor in enumerate(tier_factors.tolist()))
-    return F.col("target") / weighted_customers
+    """The factors are one array, not five numbers, so that every sweep reuses the same generated code."""
+    factors = ", ".join(f"{factor!r}D" for factor in tier_factors.tolist())
+    weighted = f"zip_with(per_tier, array({factors}), (customers, factor) -> customers * factor)"
+    return F.expr(f"target / aggregate({weighted}, 0D, (total, part) -> total + part)")
 
 
 def _tier_sums(places: DataFrame, place_factor: Column) -> np.ndarray:
-    sums = places.agg(*(F.sum(F.col("per_tier")[tier] * place_factor) for tier in range(len(shop.TIERS)))).first()
-    return np.array([total or 0.0 for total in sums])
-
-
-def _on_cluster(places: DataFrame) -> PlaceStep:
-    """The step as one aggregate of the places, for any number of them."""
-    return lambda factors: factors * _tier_sums(places, _place_factor(factors))
-
-
-def _in_memory(places: DataFrame) -> PlaceStep:
-    """The step without a Spark job per sweep, for a table of places that measured small enough to broadcast."""
-    rows = places.select("target", "per_tier").collect()
-    targets = np.array([row.target for row in rows], dtype=float)
-    counts = np.array([row.per_tier for row in rows], dtype=float).reshape(-1, len(shop.TIERS))
-    return lambda factors: factors * ((targets / (counts @ factors)) @ counts)
+    sums = (f"coalesce(sum(per_tier[{tier}] * factor), 0)" for tier in range(len(shop.TIERS)))
+    return np.array(places.withColumn("factor", place_factor).selectExpr(*sums).first())

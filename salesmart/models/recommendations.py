@@ -1,7 +1,10 @@
-"""Recommending products from what the buyers of a customer's products also bought.
+"""Recommending the popular products of the taste groups that a customer buys from.
 
-This is the item-based model of Deshpande and Karypis, "Item-Based Top-N Recommendation Algorithms"
-(2004). Every product that was ever sold is eligible: those without votes follow by popularity.
+Groups are learned by label propagation. Each of the best sellers starts one, and every product then joins
+the group that its buyers' other purchases are most unusually often in. No pairs of products are formed.
+
+A product's score for a customer is its popularity times the customer's liking for its group. Within a
+group that is the order of popularity, so a few candidates per group give the exact best of all products.
 """
 
 from datetime import date
@@ -10,50 +13,82 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import wall_clock
-from salesmart.operators.cooccurrence import top_partners
+from salesmart.functions.measures import or_zero, whole_quotient
 from salesmart.operators.lookup import Lookup
-from salesmart.operators.ordering import with_row_number
-from salesmart.operators.rows import drop_incomplete, spread, value_counts
+from salesmart.operators.ordering import RunningTotal, with_running_totals
+from salesmart.operators.rows import drop_incomplete, union_all, value_counts
 from salesmart.operators.sampling import repeat_rows
-from salesmart.scratch import pin, pin_large
+from salesmart.scratch import inline_table, pin_large
+
+# A customer's liking for a group starts as if they had made this many purchases spread like everyone's.
+PRIOR_PURCHASES = 4
 
-# A product's votes are weighed as if this many more buyers had bought nothing else, which damps rare products.
-PRIOR_BUYERS = 20
+# Customers with more products than this have no more say, so that a shared account cannot blur the groups.
+FULL_SAY_PRODUCTS = 8
 
-# Votes are whole numbers, so their sums and the ranking do not depend on the order of adding.
-VOTE_SCALE = 1_000_000
+# Votes are whole numbers, so their sums and the groups do not depend on the order of adding.
+VOTE_SCALE = 1000
 
+NO_GROUP = -1
 
-def recommend_products(sales: DataFrame, cutoff: date, count: int = 5, neighbours: int = 15) -> DataFrame:
+
+def recommend_products(sales: DataFrame, cutoff: date, count: int = 5, groups: int = 32, sweeps: int = 3) -> DataFrame:
     """For each buyer before the cutoff, ``count`` products that they had not bought, or all that are left."""
     training = drop_incomplete(sales, "customer_id", "product_id").where(F.col("sale_time") < wall_clock(cutoff))
     purchases = pin_large(training.select("customer_id", "product_id").distinct())
-    buyers = pin(value_counts(purchases, "product_id"))
-    # An item is a product's place in the order of popularity, which also settles ties.
-    catalogue = pin(with_row_number(buyers, "item", [-F.col("row_count"), "product_id"]))
-    owned = Lookup(catalogue.select("product_id", "item"), "product_id").attach(purchases).drop("product_id")
-
-    ballots = pin(_ballots(owned, catalogue, neighbours))
-    voted = Lookup(ballots, "item").attach_matching(spread(owned, "customer_id", "item"))
-    # Among the most popular items, as many as a customer owns plus ``count``, enough are new to them.
-    enough = F.least(F.col("row_count") + count, F.lit(catalogue.count()))
-    popular = repeat_rows(value_counts(owned, "customer_id"), enough, "item").drop("row_count")
+    buyers = pin_large(value_counts(purchases, "product_id").toDF("product_id", "buyers"))
+    members = taste_groups(purchases, buyers, groups, sweeps)
+    grouped = pin_large(buyers.join(members, "product_id", "left").fillna(NO_GROUP))
+    places = [RunningTotal("place", F.lit(1)), RunningTotal("place_in_group", F.lit(1), ("group",))]
+    catalogue = pin_large(with_running_totals(grouped, places, [-F.col("buyers"), "product_id"]))
+    owned = pin_large(value_counts(Lookup(grouped, "product_id").attach(purchases), "customer_id", "group"))
+
+    # Among the most popular products, as many as a customer owns plus ``count``, enough are new to them.
+    enough = F.col("row_count") + count
+    of_groups = repeat_rows(owned, enough, "place_in_group").withColumnRenamed("row_count", "owned_in_group")
+    overall = repeat_rows(owned.groupBy("customer_id").agg(F.sum("row_count").alias("row_count")), enough, "place")
+    shares = grouped.groupBy("group").agg((F.sum("buyers") / purchases.count()).alias("share"))
+    offers = union_all(
+        Lookup(catalogue, "group", "place_in_group").attach_matching(of_groups),
+        Lookup(catalogue, "place").attach_matching(overall).drop("row_count").withColumn("owned_in_group", F.lit(0)),
+    ).join(F.broadcast(shares), "group")
+    score = F.col("buyers") * (F.col("owned_in_group") / F.col("share") + PRIOR_PURCHASES)
     candidates = (
-        voted.select("customer_id", F.col("other").alias("item"), "vote")
-        .unionByName(popular, allowMissingColumns=True)
-        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "item")
-        .agg(F.sum("vote").alias("votes"), F.max("is_owned").alias("is_owned"))
+        offers.select("customer_id", "product_id", score.alias("score"))
+        .unionByName(purchases.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
         .where(F.col("is_owned").isNull())
     )
-    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("votes"), "item"))
-    ranked = candidates.select("customer_id", position.alias("position"), "item")
-    best = pin_large(ranked.where(F.col("position") <= count))
-    return Lookup(catalogue.select("item", "product_id"), "item").attach(best).drop("item")
+    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    return candidates.select("customer_id", position.alias("position"), "product_id").where(F.col("position") <= count)
 
 
-def _ballots(owned: DataFrame, catalogue: DataFrame, neighbours: int) -> DataFrame:
-    """The ``vote`` that owning an ``item`` casts for each ``other``: the share of its buyers who own that too."""
-    partners = top_partners(owned.select(F.col("customer_id").alias("basket"), "item"), neighbours, min_shared=2)
-    vote = F.floor(F.col("shared") / (F.col("row_count") + PRIOR_BUYERS) * VOTE_SCALE)
-    return partners.join(catalogue, "item").select("item", "other", vote.alias("vote"))
+def taste_groups(purchases: DataFrame, buyers: DataFrame, groups: int, sweeps: int) -> DataFrame:
+    """The ``group`` of each ``product_id`` whose buyers also bought from any."""
+    best_sellers = buyers.orderBy(F.desc("buyers"), "product_id").limit(groups).collect()
+    numbered = enumerate(product.product_id for product in best_sellers)
+    members = inline_table(purchases.sparkSession, numbered, "group int, product_id string")
+    for _ in range(sweeps):
+        votes = pin_large(_votes(Lookup(members, "product_id").attach(purchases)))
+        all_votes = votes.agg(F.sum("votes")).scalar()
+        shares = votes.groupBy("group").sum("votes").select("group", (F.col("sum(votes)") / all_votes).alias("share"))
+        of_product = Window.partitionBy("product_id")
+        expected = F.sum("votes").over(of_product) * F.col("share")
+        excess = (F.col("votes") - expected) / F.sqrt(expected)
+        best = F.max_by("group", F.struct(excess, "group")).alias("group")
+        members = pin_large(votes.join(F.broadcast(shares), "group").groupBy("product_id").agg(best))
+    return members
+
+
+def _votes(purchases: DataFrame) -> DataFrame:
+    """For each product and group, the weighted number of its buyers' other purchases that are in the group."""
+    baskets = value_counts(purchases, "customer_id", "group").groupBy("customer_id").agg(
+        F.collect_list(F.struct(F.col("group").alias("voted"), "row_count")).alias("tally"),
+        F.greatest(F.sum("row_count"), F.lit(FULL_SAY_PRODUCTS)).alias("products"),
+    )
+    ballots = Lookup(pin_large(baskets), "customer_id").attach(purchases).select("*", F.inline("tally"))
+    others = F.col("row_count") - or_zero((F.col("voted") == F.col("group")).cast("int"))
+    votes = F.sum(whole_quotient(others * VOTE_SCALE, F.col("products"))).alias("votes")
+    counted = ballots.where(F.col("voted").isNotNull()).groupBy("product_id", F.col("voted").alias("group")).agg(votes)
+    return counted.where(F.col("votes") > 0)

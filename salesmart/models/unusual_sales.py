@@ -21,6 +21,9 @@ from salesmart.scratch import pin_large, pin_small
 # A sale is suspicious if one of its traits is this many times rarer than the commonest value.
 SUSPICIOUS_RARITY = 100
 
+# Such a sale cannot be right, so it counts as at least that rare.
+UNKNOWN_PRODUCT = "unknown product"
+
 
 def score_unusual_sales(sales: DataFrame, customers: DataFrame, goods: DataFrame) -> DataFrame:
     """Every complete sale with its ``score``, its ``rank`` from the most unusual, and whether it is ``suspicious``.
@@ -29,12 +32,14 @@ def score_unusual_sales(sales: DataFrame, customers: DataFrame, goods: DataFrame
     """
     buyers = customers.select(F.col("id").alias("customer_id"), "registered_at", sales_region("region").alias("home"))
     described = Lookup(buyers, "customer_id").attach(price_lookup(goods).attach(complete_sales(sales)))
-    traits = _traits()
+    listed = Lookup(goods.select("product_id", F.lit(True).alias("is_listed")).distinct(), "product_id")
+    described, traits = listed.attach(described), _traits()
     scored = pin_large(described.select(*sales.columns, *(value.alias(name) for name, value in traits.items())))
 
     # Traits have few values: amounts and ratios are binned by powers of two.
     counts = scored.select(*traits).unpivot([], None, "trait", "value").groupBy("trait", "value").count()
     surprise = F.log(F.max("count").over(Window.partitionBy("trait")) / F.col("count"))
+    surprise = F.greatest(surprise, F.when(F.col("value") == UNKNOWN_PRODUCT, math.log(SUSPICIOUS_RARITY)))
     histograms = pin_small(counts.select("trait", "value", surprise.alias("surprise")))
     for name in traits:
         histogram = histograms.where(F.col("trait") == name).drop("trait").toDF(name, f"{name}_surprise")
@@ -59,7 +64,8 @@ def _traits() -> dict[str, Column]:
         "size": F.when(quantity < 0, "negative quantity")
         .when(quantity == 0, "no units")
         .otherwise(F.concat(F.lit("at least "), F.pow(2, F.floor(F.log2(quantity))).cast("bigint"), F.lit(" units"))),
-        "pricing": F.when(F.col("list_price").isNull(), "no list price")
+        "pricing": F.when(F.col("is_listed").isNull(), UNKNOWN_PRODUCT)
+        .when(F.col("list_price").isNull(), "no list price")
         .when(F.col("sale_amount") == list_amount(), "at list price")
         .when(paid > 0, F.format_string("about %.2g times the list amount", F.pow(2, F.rint(F.log2(paid) * 2) / 2)))
         .otherwise("amount unrelated to the list amount"),

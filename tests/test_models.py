@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas, shop
 from salesmart.models.demand import forecast_demand
+from salesmart.models.recommendations import recommend_products
 from salesmart.models.repeat_purchase import predict_repeat_purchase
 from salesmart.models.segments import segment_customers
 from salesmart.models.tiers import predict_tiers
@@ -135,6 +136,18 @@ def test_every_buyer_gets_five_new_products_or_all_that_are_left(spark, awkward_
         assert list(lists[customer].values()) == [1, 2, 3, 4, 5][: len(sold - basket)]
 
 
+def test_later_sales_change_no_recommendation(spark, sample_dir):
+    sales, cutoff = Dataset(spark, sample_dir).sales, date(2024, 6, 3)
+    blind = sales.where("sale_time < '2024-06-03'").repartition(3)
+    assert rows_of(recommend_products(sales, cutoff)) == rows_of(recommend_products(blind, cutoff))
+
+
+def test_the_first_recommendations_are_those_of_ranking_every_product(spark, awkward_dir):
+    sales, cutoff = Dataset(spark, awkward_dir).sales, date(2024, 6, 3)
+    few, everything = (recommend_products(sales, cutoff, count, groups=3, sweeps=1) for count in (2, 100))
+    assert rows_of(few) == rows_of(everything.where("position <= 2"))
+
+
 def test_absurd_sales_are_suspicious_and_ordinary_ones_are_not(spark, sample_dir):
     result = models.score_unusual_sales(spark, sample_dir).toPandas().sort_values("rank")
     absurd = ~result.quantity.between(0, 1000) | ~result.region.isin(shop.REGIONS)
@@ -142,6 +155,8 @@ def test_absurd_sales_are_suspicious_and_ordinary_ones_are_not(spark, sample_dir
     assert result.score.is_monotonic_decreasing
     assert absurd.any() and result.suspicious[absurd].all()
     assert result["rank"][absurd].max() < 0.05 * len(result)
+    listed = values_of(Dataset(spark, sample_dir).table("goods"), "product_id")
+    assert result.suspicious[~result.product_id.isin(listed)].all()
     assert result.suspicious.mean() < 0.1
     assert (result.reason.notna() == result.suspicious).all()
 
