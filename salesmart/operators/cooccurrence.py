@@ -4,20 +4,26 @@ Counting costs the square of a basket's size, which is harmless for a shopper's
 that of a shared account holding most of the catalogue. So the widest baskets are never expanded.
 Each item carries a bit mask of the wide baskets that hold it, and two items share as many of those
 as their masks share bits. Every other basket is counted in tiles of bounded size, and counts are
-added up before they are shuffled.
+added up before they are shuffled. Masks are searched only for items whose top they could still change.
 """
 
+import math
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import or_zero
 from salesmart.operators.lookup import Lookup
 from salesmart.operators.rows import spread, union_all, value_counts
-from salesmart.scratch import pin
+from salesmart.scratch import pin, pin_large
 
 # Baskets with more items than this are masked or, if the mask has no bit left, cut into tiles.
 TILE_ITEMS = 100
-MASK_BITS = 63
+MASK_BITS = 1024
+WORD_BITS = 64
+MASKS_PER_TILE = 1000
 
 
 def top_partners(memberships: DataFrame, count: int, min_shared: int) -> DataFrame:
@@ -31,50 +37,59 @@ def top_partners(memberships: DataFrame, count: int, min_shared: int) -> DataFra
     if not widest:
         return _best(_both_ways(_shared_counts(memberships, large)), "item", count, min_shared)
 
-    is_wide = F.col("basket").isin(widest)
-    masks = pin(_masks(memberships.where(is_wide), widest))
-    counted = _with_wide_baskets(_shared_counts(memberships.where(~is_wide), large), masks)
-    finalists = union_all(
-        _best(_both_ways(counted), "item", count, min_shared).drop("position"),
-        _partners_by_mask(masks, count, min_shared),
-    )
+    is_wide, words = F.col("basket").isin(widest), math.ceil(len(widest) / WORD_BITS)
+    masks = pin(_masks(memberships.where(is_wide), widest, words))
+    counted = _with_wide_baskets(_shared_counts(memberships.where(~is_wide), large), masks, words)
+    so_far = pin_large(_best(_both_ways(counted), "item", count, min_shared))
+    to_beat = masks.join(so_far.where(F.col("position") == count), "item", "left")
+    undecided = to_beat.where(_common_bits("mask", "mask", words) >= F.coalesce("shared", F.lit(min_shared)))
+    by_mask = _partners_by_mask(pin(undecided.select(masks.columns)), masks, words, count, min_shared)
+    finalists = union_all(so_far.drop("position"), by_mask)
     return _best(finalists.groupBy("item", "other").agg(F.max("shared").alias("shared")), "item", count, min_shared)
 
 
-def _masks(memberships: DataFrame, baskets: list) -> DataFrame:
-    """Each item's ``mask``, in which a bit stands for the basket at that place of the list."""
-    place = (F.array_position(F.lit(baskets), F.col("basket")) - 1).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    return memberships.groupBy("item").agg(F.bit_or(bit).alias("mask"))
+def _masks(memberships: DataFrame, baskets: list, words: int) -> DataFrame:
+    """Each item's ``mask``, an array of words in which a bit stands for the basket at that place of the list."""
+    placed = memberships.withColumn("place", (F.array_position(F.lit(baskets), F.col("basket")) - 1).cast("int"))
+    bit = f"shiftleft(1L, place % {WORD_BITS})"
+    bits = (f"bit_or(if(place div {WORD_BITS} = {word}, {bit}, 0))" for word in range(words))
+    return placed.groupBy("item").agg(F.array(*map(F.expr, bits)).alias("mask"))
 
 
-def _with_wide_baskets(counts: DataFrame, masks: DataFrame) -> DataFrame:
+def _with_wide_baskets(counts: DataFrame, masks: DataFrame, words: int) -> DataFrame:
     """Complete the counts of items that meet in other baskets with the wide ones that they share."""
     masked = Lookup(masks.toDF("other", "other_mask"), "other").attach(Lookup(masks, "item").attach(counts))
-    shared = F.col("shared") + or_zero(_common_bits("mask", "other_mask"))
+    shared = F.col("shared") + or_zero(_common_bits("mask", "other_mask", words))
     return masked.select("item", "other", shared.alias("shared"))
 
 
-def _partners_by_mask(masks: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Each item's best partners if only wide baskets counted.
+def _partners_by_mask(undecided: DataFrame, masks: DataFrame, words: int, count: int, min_shared: int) -> DataFrame:
+    """The best partners of the ``undecided`` items if only wide baskets counted.
 
     A partner that shares no other basket can reach the top only from this list. Items with equal masks
     are interchangeable, so masks are compared rather than items; one spare place is for the item itself.
+    Two masks meet once, however many baskets they share, in tiles whose best are kept before any shuffle.
     """
     place = F.row_number().over(Window.partitionBy("mask").orderBy("item"))
-    leaders = pin(masks.withColumn("place", place).where(F.col("place") <= count + 1))
-    classes = leaders.where(F.col("place") == 1).select(F.col("mask").alias("item"))
-    # Masks with enough common bits have one outside the very widest baskets, which can thus be skipped.
-    set_bits = classes.withColumn("basket", F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1))))
-    set_bits = set_bits.where((F.col("basket") >= min_shared - 1) & (F.bit_get("item", "basket") == 1))
-    meeting = union_all(
-        _both_ways(_shared_counts(set_bits, _large_baskets(set_bits))).drop("shared"),
-        classes.withColumn("other", F.col("item")),
-    ).toDF("mask", "other_mask")
-    offers = Lookup(leaders.select(F.col("mask").alias("other_mask"), F.col("item").alias("other")), "other_mask")
-    candidates = offers.attach(meeting).withColumn("shared", _common_bits("mask", "other_mask"))
+    leaders = masks.where(_common_bits("mask", "mask", words) >= min_shared).withColumn("place", place)
+    leaders = leaders.where(F.col("place") <= count + 1).select("item", "mask").toDF("other", "other_mask")
+    asking, offered = pin(undecided.select("mask").distinct()), pin(leaders)
+    rows, columns = (max(1, math.ceil(side.count() / MASKS_PER_TILE)) for side in (asking, offered))
+    meetings = _tiled(asking, "row", rows, "column", columns).join(
+        _tiled(offered, "column", columns, "row", rows).hint("shuffle_hash"), ["row", "column"]
+    )
+    candidates = meetings.select(F.inline("in_row"), "in_column").select("mask", F.inline("in_column"))
+    candidates = candidates.withColumn("shared", _common_bits("mask", "other_mask", words))
     best = Lookup(pin(_best(candidates, "mask", count + 1, min_shared)), "mask")
-    return best.attach_matching(masks).where(F.col("item") != F.col("other")).select("item", "other", "shared")
+    return best.attach_matching(undecided).where(F.col("item") != F.col("other")).select("item", "other", "shared")
+
+
+def _tiled(side: DataFrame, axis: str, tiles: int, other_axis: str, other_tiles: int) -> DataFrame:
+    """One side's rows in lists, each sent to every tile of the other side."""
+    tile = F.pmod(F.hash(*side.columns), F.lit(tiles)).alias(axis)
+    lists = side.groupBy(tile).agg(F.collect_list(F.struct(*side.columns)).alias(f"in_{axis}"))
+    every_other = F.explode(F.sequence(F.lit(0), F.lit(other_tiles - 1)))
+    return spread(lists.withColumn(other_axis, every_other), "row", "column")
 
 
 def _large_baskets(memberships: DataFrame) -> DataFrame:
@@ -112,8 +127,9 @@ def _both_ways(counts: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(F.struct("item", "other"), mirrored)), "shared")
 
 
-def _common_bits(mask: str, other_mask: str) -> Column:
-    return F.bit_count(F.col(mask).bitwiseAND(F.col(other_mask))).cast("bigint")
+def _common_bits(mask: str, other_mask: str, words: int) -> Column:
+    counts = (F.bit_count(F.col(mask)[word].bitwiseAND(F.col(other_mask)[word])) for word in range(words))
+    return reduce(add, counts).cast("bigint")
 
 
 def _best(candidates: DataFrame, owner: str, count: int, min_shared: int) -> DataFrame:

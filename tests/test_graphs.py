@@ -82,12 +82,14 @@ def test_flow_rank_equals_the_solved_walk(spark, data_dir):
     assert_visit_shares(product_flow_rank(spark, data_dir), moves)
 
 
-@pytest.mark.parametrize(("mask_bits", "min_shared"), [(63, 2), (3, 1), (4, 3)])
-def test_top_partners_are_exact_with_masked_and_tiled_baskets(spark, monkeypatch, mask_bits, min_shared):
+@pytest.mark.parametrize(("mask_bits", "min_shared", "more_wide"), [(63, 2, 0), (3, 1, 0), (4, 3, 0), (130, 2, 140)])
+def test_top_partners_are_exact_with_masked_and_tiled_baskets(spark, monkeypatch, mask_bits, min_shared, more_wide):
     monkeypatch.setattr(cooccurrence, "TILE_ITEMS", 6)
     monkeypatch.setattr(cooccurrence, "MASK_BITS", mask_bits)
+    monkeypatch.setattr(cooccurrence, "MASKS_PER_TILE", 9)
     rng = random.Random(mask_bits)
-    baskets = [rng.sample(range(60), size) for size in [58, 50, 30, 20, 13, 12, 7, 6, *[1, 2, 3] * 10]]
+    sizes = [58, 50, 30, 20, 13, 12, 7, 6, *[1, 2, 3] * 10, *[9] * more_wide]
+    baskets = [rng.sample(range(60), size) for size in sizes]
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     partners = defaultdict(list)
     for (item, other), count in sorted(shared.items(), key=lambda entry: (-entry[1], entry[0])):
