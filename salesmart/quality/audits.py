@@ -29,6 +29,9 @@ INT16_RANGE = (-(2**15), 2**15 - 1)
 # From this amount on, neighbouring 32-bit floats are more than a cent apart.
 FLOAT32_CENT_LIMIT = 2**17
 
+# How many standard deviations, and rows, a count of repeats must lie above the usual one to be no accident.
+CLEAR_DEVIATIONS = 4
+
 
 def key_violations(sales_tables: Mapping[str, DataFrame], customers: DataFrame, goods: DataFrame) -> DataFrame:
     """The values that a database's keys would refuse, in each named table of typed sales and in the price list."""
@@ -70,20 +73,27 @@ def reconcile_sales(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 def double_loaded_weeks(sales: DataFrame) -> DataFrame:
     """How much repeated sales inflate each week and region, and where a whole file was appended again.
 
-    A few repeats are normal. If most of a week's different sales have a copy, it was ``loaded_twice``.
+    A few repeats are normal. One of the shop's regions was ``loaded_twice`` if most of its week's different
+    sales have a copy, and far more of them than the share in ordinary weeks would explain.
     """
     surplus = F.col("copies") - 1
-    return (
+    weeks = pin(
         deduplicate(drop_incomplete(sales))
         .groupBy(run_date_of("sale_time").alias("run_date"), "region")
         .agg(
             F.sum("copies").alias("sale_count"),
             F.sum(surplus).alias("surplus_rows"),
             money_sum(surplus * F.col("sale_amount")).alias("surplus_amount"),
-            ratio(F.count_if(surplus > 0), F.count("*")).alias("repeated_share"),
+            F.count_if(surplus > 0).alias("repeated"),
+            F.count("*").alias("different"),
         )
-        .withColumn("loaded_twice", F.col("repeated_share") > 0.5)
     )
+    share = ratio("repeated", "different")
+    ordinary = weeks.where(share <= 0.5).agg(ratio(F.sum("repeated"), F.sum("different")))
+    expected = F.col("different") * (ordinary.first()[0] or 0.0)
+    is_clear = F.col("repeated") > expected + CLEAR_DEVIATIONS * (F.sqrt(expected) + 1)
+    loaded_twice = F.col("region").isin(*shop.REGIONS) & (share > 0.5) & is_clear
+    return weeks.withColumns({"repeated_share": share, "loaded_twice": loaded_twice}).drop("repeated", "different")
 
 
 def narrow_column_risks(weekly: DataFrame) -> DataFrame:
