@@ -15,17 +15,21 @@ from salesmart import shop
 from salesmart.enrichment.people import REGISTRATION_PERIOD
 from salesmart.functions.calendar import Period
 from salesmart.plans import customers, orders
-from salesmart.plans.serving import SERVING, published_runs
-from salesmart.plans.weekly_load import WeeklyLoad
+from salesmart.plans.exports import export_weekly_files
+from salesmart.plans.relational import DatabaseWarehouse
+from salesmart.plans.repairs import repair_published_runs
+from salesmart.plans.serving import SERVING, STAGING, published_runs
+from salesmart.plans.weekly_load import SALES, WeeklyLoad
 from salesmart.quality.gate import accepted_sales
+from salesmart.quality.published_runs import audit_published_runs
 from salesmart.queries.listing import all_queries
 from salesmart.schedule import Schedule
 from salesmart.session import build_session
-from salesmart.sources.database import Database
+from salesmart.sources.database import CONNECTIONS, Database
 from salesmart.sources.dataset import Dataset
 from salesmart.sources.landing import Landing
-from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.deliveries import FileIngest, landing_streams
+from salesmart.sources.warehouse import Table, Warehouse
+from salesmart.streaming.deliveries import FileIngest
 
 
 class Arguments(argparse.Namespace):
@@ -48,9 +52,15 @@ class Arguments(argparse.Namespace):
         return Warehouse(self.spark, self.target, self.database)
 
     @cached_property
-    def relational_database(self) -> Database | None:
+    def load_tables(self) -> list[Table]:
+        return [self.warehouse.table(spec) for spec in (SALES, STAGING, SERVING)]
+
+    @cached_property
+    def mirror(self) -> DatabaseWarehouse | None:
         properties = json.loads(self.jdbc_properties.read_text(encoding="utf-8")) if self.jdbc_properties else {}
-        return Database(self.spark, self.jdbc_url, properties) if self.jdbc_url else None
+        addresses = (self.jdbc_url, self.serving_jdbc_url or self.jdbc_url)
+        databases = (Database(self.spark, url, properties, self.jdbc_connections) for url in addresses)
+        return DatabaseWarehouse(*databases) if self.jdbc_url else None
 
     @cached_property
     def dataset(self) -> Dataset:
@@ -82,12 +92,32 @@ def backfill(args: Arguments) -> None:
 
 def ingest(args: Arguments) -> None:
     """Load the deliveries of a logged landing folder as a stream."""
-    job = FileIngest(args.warehouse, args.schedule)
-    streams = landing_streams(args.spark, args.landing)
+    job = FileIngest(args.warehouse, args.schedule, args.landing)
     if args.every:
-        job.start(*streams, every=args.every).awaitTermination()
+        job.start(job.deliveries(), every=args.every).awaitTermination()
     else:
-        job.catch_up(*streams)
+        job.catch_up(job.deliveries())
+
+
+def audit_runs(args: Arguments) -> None:
+    """Show the run dates on which sales, staging and serving disagree, and fail if there are any."""
+    faulty = audit_published_runs(*(table.read() for table in args.load_tables)).where("NOT agrees").collect()
+    for run in sorted(faulty):
+        print(f"{run.run_date}: {run.staging_mismatches} staging and {run.serving_mismatches} serving mismatches")
+    if faulty:
+        raise SystemExit(1)
+
+
+def repair_runs(args: Arguments) -> None:
+    """Stage and publish again the run dates on which sales, staging and serving disagree."""
+    done = repair_published_runs(*args.load_tables)
+    for day in done.republished:
+        print(f"{day}: {'restaged' if day in done.restaged else 'republished'}")
+
+
+def export(args: Arguments) -> None:
+    """Write the order history as one CSV delivery per region and week, in place of earlier ones."""
+    export_weekly_files(args.warehouse.table(orders.ORDERS).read(), args.output)
 
 
 def drop_runs(args: Arguments) -> None:
@@ -145,7 +175,7 @@ def list_queries(_: Arguments) -> None:
 
 
 def _load(args: Arguments, schedule: Schedule, **options) -> None:
-    load = WeeklyLoad(args.landing, args.warehouse, args.min_percent, database=args.relational_database)
+    load = WeeklyLoad(args.landing, args.warehouse, args.min_percent, mirror=args.mirror)
     load.run(schedule, **options)
     load.summary(schedule).orderBy("run_date").show(len(schedule.run_dates))
 
@@ -158,8 +188,10 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--landing", required=True, help="the folder that regions deliver their files to")
     data.add_argument("--data", required=True, help="a folder of Parquet tables")
     load.add_argument("--min-percent", type=int, default=shop.MIN_COMPLETE_PERCENT, help="complete rows a file needs")
-    load.add_argument("--jdbc-url", help="a relational database in which to stage the aggregates as well")
-    load.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="its user and password, as a JSON object")
+    load.add_argument("--jdbc-url", help="a relational database that gets the sales and aggregates as well")
+    load.add_argument("--serving-jdbc-url", help="another one for the serving table")
+    load.add_argument("--jdbc-connections", type=int, default=CONNECTIONS, help="parallel connections to each")
+    load.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="their user and password, as a JSON object")
     runs.add_argument("--first", type=day, default=shop.FIRST_RUN, help="the first run date")
     runs.add_argument("--last", type=day, default=shop.LAST_RUN, help="the last run date")
     period.add_argument("start", type=day, help="the first day of the period")
@@ -183,6 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     options = command(ingest, landing, target, runs)
     options.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files this often")
     command(drop_runs, target).add_argument("run_dates", type=day, nargs="+")
+    command(audit_runs, target)
+    command(repair_runs, target)
+    command(export, target).add_argument("--output", required=True, help="the export folder")
     command(import_tables, data, target)
     command(reload_orders, period, landing, target, runs)
     command(merge_sales, landing, target, runs)

@@ -1,5 +1,7 @@
 """Sales set against the price list."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ def list_amount() -> Column:
     return (F.col("quantity") * F.col("list_price")).cast(MONEY)
 
 
-def price_sales(sales: DataFrame, prices: Lookup) -> DataFrame:
+def price_sales(sales: DataFrame, prices: Lookup, carried: Sequence[str] = ()) -> DataFrame:
     """Every sale with its ``list_price``, ``list_amount`` and the recorded amount's ``difference`` from that."""
-    columns = ["id", "product_id", "quantity", "sale_amount"]
+    columns = ["id", "product_id", "quantity", "sale_amount", *carried]
     return (
         prices.attach(sales.select(*columns))
         .select(*columns, "list_price", list_amount().alias("list_amount"))
@@ -28,7 +30,9 @@ def price_sales(sales: DataFrame, prices: Lookup) -> DataFrame:
     )
 
 
-def price_alerts(sales: DataFrame, prices: Lookup, tolerance_percent: int = 10) -> DataFrame:
+def price_alerts(
+    sales: DataFrame, prices: Lookup, tolerance_percent: int = 10, carried: Sequence[str] = ()
+) -> DataFrame:
     """The sales that have no list price, or lie below or above their list amount by more than the tolerance."""
     allowed = F.abs("list_amount") * tolerance_percent
     alert = (
@@ -36,5 +40,5 @@ def price_alerts(sales: DataFrame, prices: Lookup, tolerance_percent: int = 10)
         .when(F.col("difference") * 100 < -allowed, "below")
         .when(F.col("difference") * 100 > allowed, "above")
     )
-    alerts = price_sales(sales, prices).select("id", "product_id", "sale_amount", "list_amount", alert.alias("alert"))
-    return alerts.where(F.col("alert").isNotNull())
+    alerts = price_sales(sales, prices, carried).withColumn("alert", alert).where(F.col("alert").isNotNull())
+    return alerts.select("id", "product_id", "sale_amount", "list_amount", "alert", *carried)

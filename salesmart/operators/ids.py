@@ -5,12 +5,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.measures import whole_quotient
 from salesmart.scratch import inline_table, pin_large
 
-# Four million tasks of 268 million rows each leave room for the weeks from 1970 to 2126.
-TASK_BITS = 22
-ROW_BITS = 28
+# Each day from 1970 to 2328 has a block of this many bits for its rows.
+BLOCK_BITS = 46
 
 
 def row_in_task() -> Column:
@@ -18,16 +16,17 @@ def row_in_task() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
-def run_scoped_id() -> Column:
+def run_scoped_id(tasks: int) -> Column:
     """A unique id from a block that belongs to the row's ``run_date``, for rows written a whole date at a time.
 
     Later dates have higher blocks, so ids stay unique and in date order however often and in whatever
-    order dates are loaded, without a look at what is stored.
+    order dates are loaded, without a look at what is stored. The rows' at most ``tasks`` tasks take the
+    numbers of a block in turn, so a few large tasks fit just as well as many small ones.
     """
-    week = whole_quotient(F.unix_date("run_date"), F.lit(7))
-    block = F.shiftleft(F.shiftleft(week, TASK_BITS) + F.spark_partition_id(), ROW_BITS)
-    too_many = F.raise_error("a task has too many rows to number; use smaller input splits")
-    return F.when(row_in_task() < 2**ROW_BITS, block + row_in_task() + 1).otherwise(too_many)
+    place = row_in_task() * tasks + F.spark_partition_id() + 1
+    fits = (place < 2**BLOCK_BITS) & (F.spark_partition_id() < tasks)
+    block = F.unix_date("run_date").cast("bigint") * 2**BLOCK_BITS
+    return F.when(fits, block + place).otherwise(F.raise_error("the rows do not fit their run date's block of ids"))
 
 
 def with_serial_ids(rows: DataFrame, after: int) -> DataFrame:

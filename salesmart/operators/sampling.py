@@ -1,8 +1,9 @@
 """Seeded draws from tables: weighted choices within groups, and draws limited by quotas."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.draws import Dice
@@ -20,13 +21,17 @@ TICKS_PER_UNIT = 2**28
 
 
 def with_weight_ranges(rows: DataFrame, weight: Column, order_by: Order, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Give each row ``weight`` consecutive integers, ``range_start`` to ``range_end``, from 1 in each partition."""
-    ranged = with_running_totals(rows, [RunningTotal("range_end", weight)], order_by, partition_by)
+    """Give each row ``weight`` consecutive integers, ``range_start`` to ``range_end``, from 1 in each partition.
+
+    This is a plain window, meant for lookup sheets. Facts need ``with_running_totals``.
+    """
+    so_far = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = rows.withColumn("range_end", F.sum(weight).over(so_far))
     return ranged.select(*rows.columns, (F.col("range_end") - weight + 1).alias("range_start"), "range_end")
 
 
 class Urn:
-    """Candidates that rows draw from, with replacement, in proportion to a positive integer ``weight``.
+    """A sheet of candidates that rows draw from, with replacement, in proportion to a positive integer ``weight``.
 
     A draw is a ticket between 1 and the total weight of the row's group, and the candidate whose range
     holds the ticket wins. To find it by an equi-join, the tickets are cut into as many cells as the group
@@ -109,15 +114,30 @@ def quota_sample(rows: DataFrame, key: str, quota: str, draws: int, seed: int) -
     waiting times, as long as its quota, and the earliest arrivals of all rows are the draws. Waiting
     times have no memory, so each next arrival is uniform over the rows that still have one.
     """
-    capacity = total_quota(rows, quota)
+    by_size = rows.where(F.col(quota) > 0).groupBy(F.floor(4 * F.log2(quota)))
+    classes = by_size.agg(F.min(quota), F.sum(quota), F.count("*")).toDF("size", "least", "total", "rows").collect()
+    capacity = sum(quotas.total for quotas in classes)
     if not 0 <= draws <= capacity:
         raise ValueError(f"cannot make {draws} draws: the quotas allow from 0 to {capacity}")
     arrivals = _arrivals(rows.select(key, F.least(or_zero(quota), F.lit(draws)).alias("turns")), key, seed)
-    drawn = first_rows(pin_large(arrivals), draws, ["arrival", Dice(seed, (key,)).fraction("tie"), key])
+    early = pin_large(arrivals.where(F.col("arrival") <= _horizon(classes, draws) * TICKS_PER_UNIT))
+    enough = early if early.count() >= draws else pin_large(arrivals)
+    drawn = first_rows(enough, draws, ["arrival", Dice(seed, (key,)).fraction("tie"), key])
     counts = drawn.groupBy(key).agg(F.count("*").alias("draws"))
     return rows.join(counts, key, "left").select(*rows.columns, or_zero("draws").alias("draws"))
 
 
+def _horizon(classes: Sequence[Row], draws: int) -> float:
+    """A time by which the draws have all but surely arrived, so that later arrivals need not be stored.
+
+    By time t, a row with quota q is expected to have arrived at least q * (1 - exp(-t / q)) times.
+    """
+    wanted = draws + 6 * math.sqrt(draws) + 6
+    times = (1.05**step for step in range(-600, 600))
+    enough = (t for t in times if sum(-c.rows * c.least * math.expm1(-t / c.least) for c in classes) >= wanted)
+    return next(enough, math.inf)
+
+
 def _arrivals(rows: DataFrame, key: str, seed: int) -> DataFrame:
     """The ``arrival`` time of each of a row's ``turns``. Only series longer than a chunk need a sliced window."""
     wait = F.ceil(-F.log(Dice(seed, (key, "turn")).fraction("wait")) * TICKS_PER_UNIT)

@@ -1,40 +1,48 @@
 """Stored sales as CSV deliveries, one per region and week."""
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import shop
 from salesmart.functions.calendar import delivery_name, run_date_of
 from salesmart.functions.measures import money_or_zero, money_sum, or_zero
-from salesmart.schemas import SALE
-from salesmart.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
-from salesmart.sources.warehouse import Table, TableSpec
+from salesmart.operators.rows import gather_for_writing
+from salesmart.schemas import SALE, SALE_FIELDS
+from salesmart.sources.csv_files import read_csv, write_csv
+from salesmart.sources.folders import ensure_folder, list_names, move
 
-# Each delivery is a folder of header CSV files, so that many tasks can write a large one.
-EXPORTS = TableSpec(
-    "weekly_exports",
-    f"{SALE}, file_name string",
-    partition_by="file_name",
-    holds_facts=True,
-    file_format="csv",
-    options={**READ_OPTIONS, **WRITE_OPTIONS},
-)
+HISTORY_SUFFIX = ".history"
 
 
-def export_weekly_files(exports: Table, sales: DataFrame) -> str:
-    """Write the dated sales of the shop's regions, without ids, each delivery replacing that of the same name.
+def export_weekly_files(sales: DataFrame, folder: str) -> None:
+    """Write the dated sales of the shop's regions, without ids, as ``<folder>/North_2024_7.csv`` and so on.
 
-    Returns the folder of the new deliveries, which the weekly load can take as its landing folder.
+    Each delivery is a folder of header CSV files, so that many tasks can write a large one. It takes the place of
+    an earlier one of its name, which is kept in ``<folder>.history``. The result is a plain landing folder.
+    After a stop, export again.
     """
+    spark = sales.sparkSession
+    folder = ensure_folder(spark, folder)
+    work = f"{folder}{HISTORY_SUFFIX}/export-{uuid.uuid4().hex}"
     exportable = sales.where(F.col("region").isin(*shop.REGIONS) & F.col("sale_time").isNotNull())
-    return exports.replace(exportable.withColumn("file_name", delivery_name("region", run_date_of("sale_time"))))
-
-
-def export_summary(exports: Table) -> DataFrame:
-    """Control totals for each delivery, from reading its files back."""
+    named = exportable.select(*SALE_FIELDS, delivery_name("region", run_date_of("sale_time")).alias("file_name"))
+    write_csv(gather_for_writing(named, "file_name", salted=True), work, "file_name")
+    earlier = set(list_names(spark, folder))
+    for written in list_names(spark, work):
+        name = written.removeprefix("file_name=")
+        if name in earlier:
+            move(spark, f"{folder}/{name}", f"{work}/{name}")
+        move(spark, f"{work}/{written}", f"{folder}/{name}")
+
+
+def export_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals for each delivery in an export folder, from reading its files back."""
+    name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
     return (
-        exports.read()
-        .groupBy("file_name")
+        read_csv(spark, folder, SALE, recursiveFileLookup=True)
+        .groupBy(name.alias("file_name"))
         .agg(
             run_date_of(F.min("sale_time")).alias("run_date"),
             F.count("*").alias("row_count"),

@@ -43,7 +43,7 @@ def repaired_fields() -> dict[str, Column]:
 def repair_rejected_files(recovered_sales: Table, landing: Landing, schedule: Schedule) -> DataFrame:
     """Check rejected files again after repair, store the sales of those that now pass, and report on each."""
     rejected = check_files(landing, schedule).where(F.col("status") == REJECTED)
-    repaired = Landing(landing.files, landing.rows.withColumns(repaired_fields()))
+    repaired = Landing(landing.files, landing.rows.withColumns(repaired_fields()), landing.absent)
     verdicts = with_verdicts(
         repaired, rejected.select("file_id", "file_name", "run_date", F.col("complete_rows").alias("complete_before"))
     )

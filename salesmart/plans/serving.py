@@ -3,12 +3,13 @@
 from collections.abc import Collection
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import sale_measures
 from salesmart.operators.ids import run_scoped_id
 from salesmart.schemas import WEEKLY_AGGREGATE
+from salesmart.session import shuffle_partitions
 from salesmart.sources.warehouse import Table, TableSpec
 
 STAGING = TableSpec("weekly_staging", f"id bigint, {WEEKLY_AGGREGATE}", partition_by="run_date")
@@ -22,15 +23,16 @@ SERVING = TableSpec(
 
 def stage(staging: Table, aggregates: DataFrame, run_dates: Collection = ()) -> None:
     """Replace the aggregates' run dates in the staging table, and clear those of ``run_dates`` without any."""
-    staging.replace(aggregates.withColumn("id", run_scoped_id()), run_dates)
+    tasks = shuffle_partitions(aggregates.sparkSession)
+    staging.replace(aggregates.coalesce(tasks).withColumn("id", run_scoped_id(tasks)), run_dates)
 
 
-def publish(staged: DataFrame, serving: Table, run_dates: Collection, load_at: datetime | None = None) -> None:
+def publish(staged: DataFrame, serving: Table, run_dates: Collection, load_at: datetime | Column | None = None) -> None:
     """Replace the serving rows of some run dates by their ``staged`` rows, stamped with ``load_at`` or the time now.
 
     The rows may come from the staging table or from a relational database.
     """
-    serving.replace(staged.withColumn("load_at", F.lit(load_at or datetime.now(UTC))), run_dates)
+    serving.replace(staged.withColumn("load_at", F.lit(datetime.now(UTC) if load_at is None else load_at)), run_dates)
 
 
 def published_runs(serving: Table) -> DataFrame:

@@ -4,6 +4,8 @@ A row is *complete* if all six fields are valid. A file with too few complete ro
 whole, since something is then wrong with the export that made it. Other files are not affected.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,17 @@ from salesmart.functions.parsing import typed_sale_fields
 from salesmart.operators.rows import all_present
 from salesmart.schedule import Schedule
 from salesmart.schemas import SALE_FIELDS
-from salesmart.scratch import pin_small
-from salesmart.sources.landing import Landing
+from salesmart.scratch import pin_large, pin_small
+from salesmart.sources.landing import Landing, rows_of
+
+LOADED, REJECTED, EMPTY, MISSING, BAD_HEADER = "loaded", "rejected", "empty", "missing", "bad_header"
+
 
-LOADED, REJECTED, EMPTY, MISSING = "loaded", "rejected", "empty", "missing"
+class CheckedFiles(NamedTuple):
+    """The verdict on each expected file, and the typed sales of those that passed with their file's name and date."""
+
+    verdicts: DataFrame
+    sales: DataFrame
 
 
 def conform(rows: DataFrame) -> DataFrame:
@@ -38,9 +47,10 @@ def row_tallies() -> list[Column]:
 
 
 def file_status(min_percent: int = shop.MIN_COMPLETE_PERCENT) -> Column:
-    """The verdict on a delivery, from its ``file_id`` and row tallies."""
+    """The verdict on a delivery, from its ``file_id``, ``absent_columns`` and row tallies."""
     return (
         F.when(F.col("file_id").isNull(), MISSING)
+        .when(F.col("absent_columns").isNotNull(), BAD_HEADER)
         .when(F.col("total_rows") == 0, EMPTY)
         .when(passes(F.col("complete_rows"), F.col("total_rows"), min_percent), LOADED)
         .otherwise(REJECTED)
@@ -48,14 +58,8 @@ def file_status(min_percent: int = shop.MIN_COMPLETE_PERCENT) -> Column:
 
 
 def with_verdicts(landing: Landing, deliveries: DataFrame, min_percent: int = shop.MIN_COMPLETE_PERCENT) -> DataFrame:
-    """Add the row tallies, ``complete_amount`` and ``status`` to some deliveries, all judged in one scan."""
-    complete_amount = money_sum(F.when(F.col("complete"), F.col("sale_amount"))).alias("complete_amount")
-    rows = conform(landing.rows_of(deliveries.select("file_id")))
-    return pin_small(
-        deliveries.join(rows.groupBy("file_id").agg(*row_tallies(), complete_amount), "file_id", "left")
-        .fillna(0, ["total_rows", "complete_rows"])
-        .withColumn("status", file_status(min_percent))
-    )
+    """Add row tallies, ``complete_amount``, ``absent_columns`` and ``status`` to some deliveries, in one scan."""
+    return _judged(landing, deliveries, conform(landing.rows_of(deliveries.select("file_id"))), min_percent)
 
 
 def check_files(landing: Landing, schedule: Schedule, min_percent: int = shop.MIN_COMPLETE_PERCENT) -> DataFrame:
@@ -63,12 +67,35 @@ def check_files(landing: Landing, schedule: Schedule, min_percent: int = shop.MI
     return with_verdicts(landing, landing.latest(schedule), min_percent)
 
 
-def loaded_sales(landing: Landing, verdicts: DataFrame) -> DataFrame:
-    """The complete rows of the deliveries that passed, typed, with their file's ``run_date``."""
-    passed = verdicts.where(F.col("status") == LOADED).select("file_id", "run_date")
-    return conform(landing.rows_of(passed)).where("complete").select(*SALE_FIELDS, "run_date")
+def check_and_type(landing: Landing, schedule: Schedule, min_percent: int = shop.MIN_COMPLETE_PERCENT) -> CheckedFiles:
+    """Parse each of the schedule's files once, into Parquet, from which both the verdicts and the sales come.
+
+    Parquet can be split, so even a file that one task had to parse is shared among tasks from here on.
+    """
+    deliveries = landing.latest(schedule)
+    typed = pin_large(conform(landing.rows_of(deliveries.select("file_id"))))
+    verdicts = _judged(landing, deliveries, typed, min_percent)
+    passed = verdicts.where(F.col("status") == LOADED).select("file_id", "file_name", "run_date")
+    sales = rows_of(typed.where("complete"), passed)
+    return CheckedFiles(verdicts, sales.select(*SALE_FIELDS, "run_date", "file_name"))
+
+
+def loaded_sales(landing: Landing, verdicts: DataFrame, *columns: str) -> DataFrame:
+    """The complete rows of the deliveries that passed, typed, with their file's ``run_date`` and other ``columns``."""
+    passed = verdicts.where(F.col("status") == LOADED).select("file_id", "run_date", *columns)
+    return conform(landing.rows_of(passed)).where("complete").select(*SALE_FIELDS, "run_date", *columns)
 
 
 def accepted_sales(landing: Landing, schedule: Schedule, min_percent: int = shop.MIN_COMPLETE_PERCENT) -> DataFrame:
     """Check the schedule's files and return the sales of those that pass."""
-    return loaded_sales(landing, check_files(landing, schedule, min_percent))
+    return check_and_type(landing, schedule, min_percent).sales.drop("file_name")
+
+
+def _judged(landing: Landing, deliveries: DataFrame, typed: DataFrame, min_percent: int) -> DataFrame:
+    complete_amount = money_sum(F.when(F.col("complete"), F.col("sale_amount"))).alias("complete_amount")
+    return pin_small(
+        deliveries.join(typed.groupBy("file_id").agg(*row_tallies(), complete_amount), "file_id", "left")
+        .fillna(0, ["total_rows", "complete_rows"])
+        .withColumn("absent_columns", landing.absent_columns())
+        .withColumn("status", file_status(min_percent))
+    )

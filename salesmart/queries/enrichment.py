@@ -1,14 +1,10 @@
 """Pricing, seeded imputation and sampling."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart import shop
 from salesmart.analytics.customers import customers_under_quota
-from salesmart.enrichment import drawn_sales, people, prices
-from salesmart.functions.calendar import reported_period
+from salesmart.enrichment import people, prices, privacy
 from salesmart.functions.draws import Dice
 from salesmart.operators import sampling
 from salesmart.plans import customers as customer_jobs
@@ -19,7 +15,6 @@ from salesmart.sources import sheets
 from salesmart.sources.dataset import Dataset
 
 SEED = 1
-WEEKS_PER_YEAR = 52
 
 
 def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +71,9 @@ def quota_sample(spark: SparkSession, data_dir: str, draws: int | None = None, s
     return sampling.quota_sample(eligible, "customer_id", "remaining", draws, seed)
 
 
-def draw_weekly_sales(
-    spark: SparkSession, data_dir: str, run_date: date = shop.LAST_RUN, seed: int = SEED
-) -> DataFrame:
-    """Draw a week of plausible sales: a 52nd as many as are stored, or as many as the customers' caps still allow."""
-    data = Dataset(spark, data_dir)
-    eligible = pin_large(customers_under_quota(data.customers, data.sales))
-    count = min(data.sales.count() // WEEKS_PER_YEAR, sampling.total_quota(eligible, "remaining"))
-    return drawn_sales.draw_sales(eligible, data.table("goods"), reported_period(run_date), count, seed)
+def shuffle_customer_names(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Customers with each of their three names shuffled among all, which keeps how common every name is."""
+    return privacy.shuffle_columns(Dataset(spark, data_dir).customers, "id", NAME_FIELDS, seed)
 
 
 def _customers(data: Dataset, *fields: str) -> DataFrame:

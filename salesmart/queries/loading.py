@@ -1,6 +1,7 @@
 """From delivered files to the serving table."""
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +9,18 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas, shop
 from salesmart.analytics.sales import weekly_sales
-from salesmart.functions.calendar import reported_period
-from salesmart.plans import exports, lookups, relational, totals, weekly_load
+from salesmart.functions.calendar import reported_period, wall_clock
+from salesmart.operators.rows import value_counts
+from salesmart.plans import exports, lookups, relational, repairs, totals, weekly_load
 from salesmart.plans.serving import SERVING, STAGING, publish, published_runs, stage
-from salesmart.plans.weekly_load import PUBLISH, SALES, LoadStopped, WeeklyLoad
-from salesmart.quality.gate import check_files, conform
+from salesmart.plans.steps import PUBLISH, LoadStopped
+from salesmart.plans.weekly_load import SALES, WeeklyLoad
+from salesmart.quality.gate import conform
 from salesmart.queries.workspace import new_warehouse, restored_landing_folder
 from salesmart.schedule import SHOP_SCHEDULE, Schedule
 from salesmart.scratch import new_folder, pin_small
 from salesmart.sources.csv_files import write_csv
-from salesmart.sources.database import Database
+from salesmart.sources.database import CONNECTIONS, Database
 from salesmart.sources.dataset import Dataset
 from salesmart.sources.landing import Landing
 
@@ -48,10 +51,10 @@ def conform_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the complete rows of all accepted files into the sales table."""
-    landing = Landing.from_folder(spark, restored_landing_folder(Dataset(spark, data_dir).archive))
+    landing_folder = restored_landing_folder(Dataset(spark, data_dir).archive)
     sales = new_warehouse(spark).table(SALES)
-    weekly_load.store_sales(sales, landing, check_files(landing, SHOP_SCHEDULE), SHOP_SCHEDULE)
-    return sales.read()
+    weekly_load.store_sales(sales, weekly_load.check_landing(spark, landing_folder, SHOP_SCHEDULE), SHOP_SCHEDULE)
+    return sales.read().drop("file_name")
 
 
 def rerun_redelivered_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +111,21 @@ def drop_runs(
     return published_runs(serving)
 
 
+def repair_published_runs(
+    spark: SparkSession, data_dir: str, load_at: datetime = datetime(2024, 9, 24, 12, 45)
+) -> DataFrame:
+    """Rebuild the run dates on which an exported warehouse's tables disagree, and return its serving rows."""
+    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    sales = warehouse.store(replace(SALES, schema=schemas.DATASET["warehouse_sales"]), data.table("warehouse_sales"))
+    staging = warehouse.store(STAGING, data.table("warehouse_staging"))
+    zoneless = replace(SERVING, schema=f"{schemas.WEEKLY_AGGREGATE}, load_at timestamp_ntz")
+    serving = warehouse.store(zoneless, data.table("warehouse_serving"))
+    done = repairs.repair_published_runs(sales, staging, serving, wall_clock(load_at))
+    day = F.col("run_date")
+    action = F.when(day.isin(done.restaged), "restaged").when(day.isin(done.republished), "republished")
+    return serving.read().withColumn("action", action.otherwise("kept"))
+
+
 def publish_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the year's delivered sales and publish their totals by region and by product."""
     landing = Landing.from_folder(spark, restored_landing_folder(Dataset(spark, data_dir).archive))
@@ -123,9 +141,9 @@ def refresh_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_weekly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored sales as one CSV delivery per region and week, and read back control totals."""
-    table = new_warehouse(spark).table(exports.EXPORTS)
-    exports.export_weekly_files(table, Dataset(spark, data_dir).sales)
-    return exports.export_summary(table)
+    folder = new_folder(spark, "export")
+    exports.export_weekly_files(Dataset(spark, data_dir).sales, folder)
+    return exports.export_summary(spark, folder)
 
 
 def load_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,18 +154,56 @@ def load_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.load_lookups(new_warehouse(spark), folder)
 
 
-def database_append_sales(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def database_append_sales(
+    spark: SparkSession, data_dir: str, url: str | None = None, connections: int = CONNECTIONS
+) -> DataFrame:
     """Append the clean sales to the database at ``url``, or an embedded one, and read them back with their ids."""
-    database = Database(spark, url) if url else Database.embedded(spark)
-    return relational.append_sales(database, Dataset(spark, data_dir).sales).read()
+    return relational.append_sales(_database(spark, url, connections), Dataset(spark, data_dir).sales).read()
+
+
+def database_append_customers(
+    spark: SparkSession, data_dir: str, url: str | None = None, connections: int = CONNECTIONS
+) -> DataFrame:
+    """Append the customers and then the signups to the database at ``url``, or an embedded one, and read them back."""
+    data, database = Dataset(spark, data_dir), _database(spark, url, connections)
+    overlong = new_warehouse(spark).table(relational.OVERLONG_CUSTOMERS)
+    relational.append_customers(database, data.customers, "existing customers", overlong)
+    return relational.append_customers(database, data.table("signups"), "signups", overlong).read()
 
 
 def database_stage_aggregates(
-    spark: SparkSession, data_dir: str, url: str | None = None, restaged: date = OUTAGES.first
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    restaged: date = OUTAGES.first,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Stage the weekly aggregates in the database at ``url``, or an embedded one, replace one date and scan them."""
     sales = Dataset(spark, data_dir).sales
-    staging = relational.DatabaseStaging(Database(spark, url) if url else Database.embedded(spark))
+    staging = relational.DatabaseStaging(_database(spark, url, connections))
     staging.append(weekly_sales(sales))
     staging.replace(weekly_sales(sales.where(reported_period(restaged).holds("sale_time"))), [restaged])
     return staging.scan()
+
+
+def database_weekly_load(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = shop.FIRST_RUN,
+    last: date = shop.LAST_RUN,
+    url: str | None = None,
+    serving_url: str | None = None,
+    rerun: date = OUTAGES.first,
+    connections: int = CONNECTIONS,
+) -> DataFrame:
+    """Take every week from CSV files through relational tables, rerun one, and return what is served."""
+    landing_folder = restored_landing_folder(Dataset(spark, data_dir).archive)
+    target = relational.DatabaseWarehouse(*(_database(spark, address, connections) for address in (url, serving_url)))
+    weekly_load.load_into_database(first, last, landing_folder, target)
+    weekly_load.load_into_database(rerun, rerun, landing_folder, target)
+    stored = value_counts(target.sales.read(), *schemas.WEEKLY_KEY).withColumnRenamed("row_count", "stored_sales")
+    return target.published().join(stored, list(schemas.WEEKLY_KEY), "left").fillna(0, ["stored_sales"])
+
+
+def _database(spark: SparkSession, url: str | None, connections: int) -> Database:
+    return Database(spark, url, connections=connections) if url else Database.embedded(spark, connections)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.analytics.sales import weekly_sales
 from salesmart.functions.parsing import typed_sale_fields
 from salesmart.plans import quarantine
-from salesmart.quality import audits, file_reports, profiles
+from salesmart.quality import audits, file_reports, profiles, published_runs
 from salesmart.quality.gate import accepted_sales
 from salesmart.queries.workspace import new_warehouse
 from salesmart.schedule import SHOP_SCHEDULE, Schedule
@@ -83,6 +83,12 @@ def double_loaded_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.double_loaded_weeks(Dataset(spark, data_dir).sales)
 
 
+def audit_published_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an exported warehouse's sales, staging and serving tables agree on each run date."""
+    tables = map(Dataset(spark, data_dir).table, ("warehouse_sales", "warehouse_staging", "warehouse_serving"))
+    return published_runs.audit_published_runs(*tables, SHOP_SCHEDULE)
+
+
 def serving_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly aggregates that a serving table with narrow number types would corrupt."""
     return audits.narrow_column_risks(weekly_sales(Dataset(spark, data_dir).sales))

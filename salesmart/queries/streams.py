@@ -8,14 +8,14 @@ from salesmart.queries.workspace import new_warehouse
 from salesmart.schedule import SHOP_SCHEDULE
 from salesmart.sources.dataset import Dataset
 from salesmart.streaming.customers import CustomerVisits, QuotaTracker, SignupConversions
-from salesmart.streaming.deliveries import FileIngest, replay_deliveries
+from salesmart.streaming.deliveries import replay_deliveries
 from salesmart.streaming.feeds import replay
 from salesmart.streaming.sales import PriceAlerts, RegionSilences, UniqueSales, WeeklySales
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load regional files as they land, checking each and replacing redelivered ones."""
-    return replay_deliveries(FileIngest(new_warehouse(spark), SHOP_SCHEDULE), Dataset(spark, data_dir).archive)
+    return replay_deliveries(new_warehouse(spark), SHOP_SCHEDULE, Dataset(spark, data_dir).archive)
 
 
 def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,9 @@ SHEETS = {
     "person_names": "sheet_row bigint, kind string, spelling string, gender string",
 }
 
-# The Parquet tables of a data folder.
+_EXPORTED_AGGREGATE = WEEKLY_AGGREGATE.replace("decimal(28,2)", "decimal(18,2)")
+
+# The Parquet tables of a data folder. The last three are exports of another warehouse.
 DATASET = {
     "batch_files": DELIVERY,
     "batch_rows": f"file_id bigint, {RAW_SALE}",
@@ -54,4 +56,10 @@ DATASET = {
     "shop_customers": CUSTOMER,
     "signups": SIGNUP,
     **SHEETS,
+    "warehouse_sales": (
+        "id bigint, run_date date, region string, product_id string, quantity int, "
+        "sale_amount decimal(18,2), sale_time timestamp_ntz"
+    ),
+    "warehouse_staging": f"id bigint, {_EXPORTED_AGGREGATE}",
+    "warehouse_serving": f"row_no bigint, {_EXPORTED_AGGREGATE}, load_at timestamp_ntz",
 }

@@ -3,8 +3,18 @@
 The one known loss is in Spark's parser: it drops NUL characters from a value that also has a quote or line break.
 """
 
+import csv
+import io
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.sources.folders import first_bytes
+
+HEADER_BYTES = 4096
+
+Header = tuple[str, ...]
+
 _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 # A file that may hold line breaks in quoted fields cannot be split, so its size is limited instead.
@@ -25,6 +35,37 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: str | None, **o
     return spark.read.options(**READ_OPTIONS | options).csv(path, schema=schema, inferSchema=schema is None)
 
 
+def read_headers(spark: SparkSession, paths: Sequence[str]) -> list[Header]:
+    """The header of each file or folder of files, as it is written; empty if there is no content at all."""
+    texts = (start.decode(errors="replace") for start in first_bytes(spark, paths, HEADER_BYTES))
+    return [tuple(next(filter(None, csv.reader(io.StringIO(text, newline=""))), ())) for text in texts]
+
+
+def absent_columns(header: Header, wanted: Sequence[str]) -> list[str]:
+    """The wanted columns that a header does not name exactly once."""
+    return [name for name in wanted if _names(header).count(name) != 1]
+
+
+def read_columns(
+    spark: SparkSession, paths: list[str], header: Header, wanted: Sequence[str], **options: str | bool
+) -> DataFrame:
+    """Read files with one header as text, giving the wanted columns their names wherever they stand.
+
+    Spark checks every file's own header against it, and fails rather than misplace a column of some folder's
+    later file. That is not possible if the header repeats a name or pads it.
+    """
+    names = _names(header)
+    is_checked = list(header) == names and len({name.lower() for name in names if name.isidentifier()}) == len(names)
+    columns = (name if is_checked or name in wanted else f"_unused_{place}" for place, name in enumerate(names))
+    schema = ", ".join(f"`{column}` string" for column in columns)
+    return read_csv(spark, paths, schema, enforceSchema=not is_checked, **options)
+
+
 def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Add ``rows`` to a folder as header CSV files."""
     rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).mode("append").csv(folder)
+
+
+def _names(header: Header) -> list[str]:
+    """Names without the spaces, byte order mark and quotes after it that spreadsheets leave."""
+    return [name.strip('\ufeff "') for name in header]

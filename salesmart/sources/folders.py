@@ -1,5 +1,7 @@
-"""Folder listings on any file system that Spark can read."""
+"""Listing, peeking into and arranging folders on any file system that Spark can read."""
 
+from collections.abc import Sequence
+from contextlib import closing
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -8,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a folder."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -25,10 +27,33 @@ def ensure_folder(spark: SparkSession, folder: str) -> str:
     return absolute_path(spark, folder)
 
 
-def exists(spark: SparkSession, folder: str) -> bool:
-    """Whether anything lies at a path."""
-    file_system, path = locate(spark, folder)
-    return file_system.exists(path)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing may lie yet."""
+    file_system, target_path = locate(spark, target)
+    if file_system.exists(target_path) or not file_system.rename(locate(spark, source)[1], target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def first_bytes(spark: SparkSession, paths: Sequence[str], size: int) -> list[bytes]:
+    """The start of each file, decompressed. For a folder it is that of its first file with any content."""
+    if not paths:
+        return []
+    file_system, hadoop = locate(spark, paths[0])[0], spark._jvm.org.apache.hadoop
+    codecs, as_path = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()), hadoop.fs.Path
+
+    def start_of(path: JavaObject) -> bytes:
+        for status in file_system.listStatus(path):
+            entry = status.getPath()
+            if not _is_hidden(entry.getName()) and (start := start_of(entry) if status.isDirectory() else read(entry)):
+                return start
+        return b""
+
+    def read(file: JavaObject) -> bytes:
+        codec, stream = codecs.getCodec(file), file_system.open(file)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return bytes(content.readNBytes(size))
+
+    return [start_of(as_path(path)) for path in paths]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -49,4 +74,8 @@ def _statuses(spark: SparkSession, folder: str) -> dict[str, JavaObject]:
     if not file_system.exists(path):
         raise FileNotFoundError(f"no such folder: {folder}")
     statuses = {status.getPath().getName(): status for status in file_system.listStatus(path)}
-    return {name: status for name, status in statuses.items() if not name.startswith(("_", "."))}
+    return {name: status for name, status in statuses.items() if not _is_hidden(name)}
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))

@@ -1,91 +1,157 @@
-"""The landing folder, where regions deliver their weekly CSV files.
+"""The landing folder, where regions deliver their weekly CSV files. Its readers never write to it.
 
 It has one of two layouts. A *plain* folder holds files such as ``North_2024_7.csv``, and a redelivery
 overwrites its file. A large delivery may be a folder of files, under that name or as Spark partitions
 it, ``file_name=North_2024_7.csv``. A *logged* folder keeps every delivery: its CSV files go to
-``deliveries/file_id=<n>/``, and a row in ``log/`` then announces its name, time and row count.
+``deliveries/file_id=<n>/``, and a row in ``log/`` then commits it under a name and a time.
+
+Both hold the same CSV dialect, and each delivery's columns are bound by the names in its own header.
 """
 
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators.lookup import Lookup
-from salesmart.operators.rows import among, gather_for_writing, value_counts
+from salesmart.operators.rows import among, gather_for_writing, union_all
 from salesmart.schedule import Schedule
+from salesmart.schemas import SALE_FIELDS
 from salesmart.scratch import MAX_SMALL_ROWS, inline_table, pin_small
-from salesmart.sources.csv_files import read_csv, write_csv
-from salesmart.sources.folders import absolute_path, exists, list_names, modification_times
+from salesmart.sources.csv_files import absent_columns, read_columns, read_headers, write_csv
+from salesmart.sources.folders import absolute_path, ensure_folder, list_names, modification_times
 
 DELIVERIES_FOLDER = "deliveries"
 DELIVERED_ROW = f"{schemas.RAW_SALE}, file_id bigint"
 LOG_FOLDER = "log"
+
+# A sender may announce the number of rows, which the ingest stream then checks.
 LOG_ENTRY = f"{schemas.DELIVERY}, row_count bigint"
 
 
+class Layout(Enum):
+    """How a landing folder is arranged."""
+
+    PLAIN = "plain"
+    LOGGED = "logged"
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> "Layout":
+        """A folder's layout. One with signs of both is refused, since either reading would miss deliveries."""
+        names, logged = set(list_names(spark, folder)), {LOG_FOLDER, DELIVERIES_FOLDER}
+        if names == logged:
+            return cls.LOGGED
+        if names & logged:
+            raise ValueError(f"{folder} mixes layouts: it must hold either deliveries or just {sorted(logged)}")
+        return cls.PLAIN
+
+
 @dataclass(frozen=True)
 class Landing:
     """Deliveries and their content, wherever they are kept.
 
     ``files`` has a ``file_id``, ``file_name`` and ``landed_at`` per delivery. ``rows`` has a ``file_id``
     and the six fields as text. Deliveries of one name follow each other by ``landed_at``, then ``file_id``.
+    ``absent`` names the columns that a delivery's header lacks, by ``file_id``; such a delivery has no rows.
     """
 
     files: DataFrame
     rows: DataFrame
+    absent: Mapping[int, list[str]] = field(default_factory=dict)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, schedule: Schedule | None = None) -> "Landing":
-        """The CSV deliveries in a landing folder of either layout.
+        """The CSV deliveries in a landing folder of either layout, or only those that a schedule expects.
 
-        Given a schedule, those of other run dates may be left out, which saves listing years of files for one week.
+        Without a schedule, ``rows`` also has those of logged deliveries that no entry has committed yet.
         """
         files = list_deliveries(spark, folder)
-        if not _is_logged(spark, folder):
-            return cls(files, _plain_rows(spark, folder))
-        root = f"{folder}/{DELIVERIES_FOLDER}"
-        if schedule is None:
-            return cls(files, read_csv(spark, root, DELIVERED_ROW))
-        files = pin_small(files.join(schedule.expected_files(spark), "file_name", "left_semi").select(files.columns))
-        # A delivery without rows has no folder.
-        names = {f"file_id={file.file_id}" for file in files.collect()} & set(list_names(spark, root))
-        return cls(files, read_csv(spark, [f"{root}/{name}" for name in sorted(names)], DELIVERED_ROW, basePath=root))
+        if schedule:
+            expected = files.join(schedule.expected_files(spark), "file_name", "left_semi").select(files.columns)
+            return cls.of_deliveries(folder, pin_small(expected))
+        return cls._read(folder, files, _paths(spark, folder))
+
+    @classmethod
+    def of_deliveries(cls, folder: str, files: DataFrame) -> "Landing":
+        """Some deliveries of a folder, given as a ``pin_small`` result. No other file is opened."""
+        paths = _paths(files.sparkSession, folder)
+        # A logged delivery without rows has no folder.
+        present = paths.keys() & {file.file_id for file in files.collect()}
+        return cls._read(folder, files, {file_id: paths[file_id] for file_id in present})
+
+    @classmethod
+    def _read(cls, folder: str, files: DataFrame, paths: Mapping[int, str]) -> "Landing":
+        """Deliveries with equal headers share one scan."""
+        spark = files.sparkSession
+        is_logged = Layout.of(spark, folder) is Layout.LOGGED
+        absent, by_header = {}, defaultdict(list)
+        for file_id, header in zip(paths, read_headers(spark, list(paths.values())), strict=True):
+            if header and (lacking := absent_columns(header, SALE_FIELDS)):
+                absent[file_id] = lacking
+            elif header:
+                by_header[header].append(paths[file_id])
+        options = {"basePath": f"{folder}/{DELIVERIES_FOLDER}"} if is_logged else {"recursiveFileLookup": True}
+        owner = F.col("file_id").cast("bigint") if is_logged else _entry_id(spark, folder)
+        scans = (read_columns(spark, alike, header, SALE_FIELDS, **options) for header, alike in by_header.items())
+        rows = [scan.select(*SALE_FIELDS, owner.alias("file_id")) for scan in scans]
+        return cls(files, union_all(*rows) if rows else inline_table(spark, [], DELIVERED_ROW), absent)
 
     def only(self, deliveries: DataFrame) -> "Landing":
         """The part of the landing whose ``file_id`` occurs, once each, in ``deliveries``."""
         ids = deliveries.select("file_id")
         if len(listed := ids.take(MAX_SMALL_ROWS + 1)) <= MAX_SMALL_ROWS:
             is_chosen = among("file_id", (row.file_id for row in listed))
-            return Landing(self.files.where(is_chosen), self.rows.where(is_chosen))
+            return replace(self, files=self.files.where(is_chosen), rows=self.rows.where(is_chosen))
         chosen = Lookup(ids, "file_id")
-        return Landing(chosen.attach_matching(self.files), chosen.attach_matching(self.rows))
+        return replace(self, files=chosen.attach_matching(self.files), rows=chosen.attach_matching(self.rows))
 
     def deliver_to(self, folder: str) -> None:
         """Add these deliveries to a logged landing folder: the files first, then their log entries."""
+        create_logged_folder(self.files.sparkSession, folder)
         rows = gather_for_writing(self.rows, "file_id", salted=True)
         write_csv(rows, f"{folder}/{DELIVERIES_FOLDER}", "file_id")
-        log = self.files.join(value_counts(self.rows, "file_id"), "file_id", "left").fillna(0, ["row_count"])
-        log.write.mode("append").parquet(f"{folder}/{LOG_FOLDER}")
+        self.files.write.mode("append").parquet(f"{folder}/{LOG_FOLDER}")
 
     def latest(self, schedule: Schedule) -> DataFrame:
         """One row per expected file, with its number of ``deliveries`` and the latest one, if any."""
         return pin_small(latest_deliveries(self.files, schedule))
 
     def rows_of(self, deliveries: DataFrame) -> DataFrame:
-        """The rows of some deliveries, each with its delivery's columns. Other files are not read.
+        """The rows of some deliveries, as ``rows_of`` selects them. Other files are not read."""
+        return rows_of(self.rows, deliveries)
 
-        The deliveries are a selection from a ``pin_small`` result, such as that of ``latest``.
-        """
-        ids = {row.file_id for row in deliveries.select("file_id").collect()} - {None}
-        rows = self.rows.where(among("file_id", ids))
-        return rows if deliveries.columns == ["file_id"] else rows.join(F.broadcast(deliveries), "file_id")
+    def absent_columns(self) -> Column:
+        """The columns that the header of a row's ``file_id`` lacks, separated by commas, or null."""
+        ids, names = F.lit(list(self.absent)), F.lit([",".join(columns) for columns in self.absent.values()])
+        by_id = F.map_from_arrays(ids.cast("array<bigint>"), names.cast("array<string>"))
+        return F.try_element_at(by_id, F.col("file_id"))
+
+
+def rows_of(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows with the ``file_id`` of some deliveries, each with its delivery's columns.
+
+    The deliveries are a selection from a ``pin_small`` result, such as that of ``Landing.latest``.
+    """
+    ids = {row.file_id for row in deliveries.select("file_id").collect()} - {None}
+    rows = rows.where(among("file_id", ids))
+    return rows if deliveries.columns == ["file_id"] else rows.join(F.broadcast(deliveries), "file_id")
+
+
+def create_logged_folder(spark: SparkSession, folder: str) -> None:
+    """Set a folder up for logged deliveries, as their sender does. One that holds plain deliveries is refused."""
+    if set(list_names(spark, ensure_folder(spark, folder))) - {LOG_FOLDER, DELIVERIES_FOLDER}:
+        raise ValueError(f"{folder} is a plain landing folder")
+    for name in (DELIVERIES_FOLDER, LOG_FOLDER):
+        ensure_folder(spark, f"{folder}/{name}")
 
 
 def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries in a landing folder. In a plain one, a file landed when it was last modified."""
-    if _is_logged(spark, folder):
+    if Layout.of(spark, folder) is Layout.LOGGED:
         return spark.read.schema(schemas.DELIVERY).parquet(f"{folder}/{LOG_FOLDER}")
     entries = inline_table(spark, modification_times(spark, folder).items(), "entry string, landed_at timestamp_ntz")
     name = F.regexp_replace("entry", "^file_name=", "")
@@ -106,14 +172,18 @@ def latest_deliveries(files: DataFrame, schedule: Schedule) -> DataFrame:
     )
 
 
-def _is_logged(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, f"{folder}/{LOG_FOLDER}") and exists(spark, f"{folder}/{DELIVERIES_FOLDER}")
+def _paths(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The file or folder of each ``file_id``."""
+    if Layout.of(spark, folder) is Layout.LOGGED:
+        root = f"{folder}/{DELIVERIES_FOLDER}"
+        return {int(name.removeprefix("file_id=")): f"{root}/{name}" for name in list_names(spark, root)}
+    entries = inline_table(spark, [(name,) for name in list_names(spark, folder)], "entry string")
+    return {file_id: f"{folder}/{name}" for file_id, name in entries.select(F.xxhash64("entry"), "entry").collect()}
 
 
-def _plain_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of a plain folder, each with the ``file_id`` of the folder's entry that it lies in."""
-    rows = read_csv(spark, folder, schemas.RAW_SALE, multiLine=False, recursiveFileLookup=True)
+def _entry_id(spark: SparkSession, folder: str) -> Column:
+    """The ``file_id`` of the entry of a plain folder that a scanned row lies in."""
     depth = absolute_path(spark, folder).rstrip("/").count("/") + 2
     encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
     # Scans report percent-encoded paths, in which a plus sign stands for itself.
-    return rows.withColumn("file_id", F.xxhash64(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))))
+    return F.xxhash64(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))

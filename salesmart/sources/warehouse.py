@@ -8,8 +8,8 @@ files, and a stop at any moment leaves every partition either old or new. No fil
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ Partition = str | None
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns (as DDL), partition column, order within files and file format.
+    """A Parquet table's name, columns (as DDL), partition column and order within files.
 
     A table that ``holds_facts`` has a row per sale, so that one partition may have a large share of them.
     """
@@ -37,8 +37,6 @@ class TableSpec:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     holds_facts: bool = False
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -102,11 +100,10 @@ class Table:
         else:
             self._relocate(self._write(self._arranged(rows, clustered=True)))
 
-    def replace(self, rows: DataFrame, partitions: Iterable = (), clustered: bool = False) -> str:
+    def replace(self, rows: DataFrame, partitions: Iterable = (), clustered: bool = False) -> None:
         """Replace each partition that occurs in ``rows``, and empty the rest of the listed ``partitions``.
 
         Pass ``clustered`` if each task already holds rows of few partitions, which saves a shuffle.
-        Returns the folder in which the new partitions lie.
         """
         folder = self._write(self._arranged(rows, clustered))
         written = {_partition_value(name): f"{folder}/{name}" for name in list_names(self.spark, folder)}
@@ -116,12 +113,11 @@ class Table:
         if added := [f"{self._clause(value)} LOCATION {_literal(written[value])}" for value in written.keys() - stored]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
         self._drop_stored((_as_partitions(partitions) & stored) - written.keys())
-        return folder
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows`` or replace the stored ones with their keys, rewriting only their partitions.
 
-        Keys must be unique and never move between partitions. The rows are read three times.
+        Keys must never move between partitions. The rows are read three times.
         """
         untouched = self.read(self.partitions_of(rows)).join(rows.select(*keys), list(keys), "left_anti")
         self.replace(untouched.unionByName(rows.select(*self.schema.names)))
@@ -140,10 +136,18 @@ class Table:
         return {value: self._location(self._clause(value)) for value in self.partitions()}
 
     def retired_folders(self) -> list[str]:
-        """The folders of earlier writes that the table no longer uses. Ask while nothing is writing."""
-        in_use = [self._location(), *(self.locations().values() if self.spec.partition_by else ())]
-        used_names = {name for path in in_use for name in path.split("/")}
-        return [f"{self.folder}/{name}" for name in list_names(self.spark, self.folder) if name not in used_names]
+        """Folders that hold every replaced or dropped file and no live one. Ask while nothing is writing."""
+        own = self._location().rsplit("/", 1)[-1]
+        locations = self.locations() if self.spec.partition_by else {}
+        live = {(location.split("/")[-2], value) for value, location in locations.items()}
+        in_use, retired = {own, *(write for write, _ in live)}, []
+        for write in list_names(self.spark, self.folder):
+            if write not in in_use:
+                retired.append(write)
+            elif self.spec.partition_by:
+                names = list_names(self.spark, f"{self.folder}/{write}")
+                retired += [f"{write}/{name}" for name in names if (write, _partition_value(name)) not in live]
+        return [f"{self.folder}/{path}" for path in retired]
 
     def _drop_stored(self, partitions: set[Partition]) -> None:
         if partitions:
@@ -163,10 +167,8 @@ class Table:
         location = ensure_folder(self.spark, f"{self.folder}/{FIRST_LOCATION}")
         if len(list_names(self.spark, self.folder)) > 1 or list_names(self.spark, location):
             raise FileExistsError(f"{self.folder} holds data of a table that this session's catalog does not know")
-        options = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in spec.options.items())
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.schema}) USING {spec.file_format} "
-            + (f"OPTIONS ({options}) " if options else "")
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.schema}) USING parquet "
             + (f"PARTITIONED BY ({spec.partition_by}) " if spec.partition_by else "")
             + f"LOCATION {_literal(location)}"
         )
@@ -181,7 +183,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._new_folder()
-        rows.write.options(**self.spec.options).save(folder, self.spec.file_format, partitionBy=self.spec.partition_by)
+        rows.write.parquet(folder, partitionBy=self.spec.partition_by)
         return folder
 
     def _new_folder(self) -> str:

@@ -7,30 +7,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart import shop
-from salesmart.analytics.sales import complete_sales
-from salesmart.functions.calendar import time_cell
+from salesmart.analytics.sales import complete_sales, with_run_date
+from salesmart.functions.calendar import every_week, run_date_of, time_cell
 from salesmart.functions.customers import has_known_tier, sales_cap
 from salesmart.functions.measures import merged_sale_measures, sale_measures
 from salesmart.operators.lookup import Lookup, broadcast_if_small
 from salesmart.operators.rows import drop_incomplete, union_all
 from salesmart.scratch import cached
-from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.changelog import ChangeLog
-from salesmart.streaming.job import INCREMENT, StreamJob, per_increment, write_increment
+from salesmart.sources.warehouse import TableSpec, Warehouse
+from salesmart.streaming.job import StreamJob
+from salesmart.streaming.keyed_table import KeyedTable, customer_bucket
 
-QUOTA_STATUS = "customer_id bigint, cap bigint, orders_count bigint, earliest array<timestamp_ntz>"
-VISIT = (
-    "customer_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, "
-    "sale_count bigint, quantity bigint, sale_amount decimal(28,2)"
-)
-REGISTRATIONS = per_increment("registrations", "customer_id bigint, registered_at timestamp_ntz")
-WAITING_SALES = per_increment(
-    "waiting_sales", "order_id bigint, customer_id bigint, sale_time timestamp_ntz, sale_amount decimal(18,2)"
-)
-CONVERSIONS = per_increment(
+
+def _per_bucket(name: str, schema: str) -> TableSpec:
+    return TableSpec(name, f"customer_id bigint, {schema}, bucket int", partition_by="bucket", sort_by=("customer_id",))
+
+
+CUSTOMER_CAPS = _per_bucket("customer_caps", "cap bigint")
+QUOTA_STATUSES = _per_bucket("quota_statuses", "cap bigint, orders_count bigint, earliest array<timestamp_ntz>")
+REGISTRATIONS = _per_bucket("registrations", "registered_at timestamp_ntz")
+WAITING_SALES = _per_bucket("waiting_sales", "order_id bigint, sale_time timestamp_ntz, sale_amount decimal(18,2)")
+CONVERSIONS = TableSpec(
     "conversions",
     "order_id bigint, customer_id bigint, registered_at timestamp_ntz, "
-    "sale_time timestamp_ntz, sale_amount decimal(18,2)",
+    "sale_time timestamp_ntz, sale_amount decimal(18,2), run_date date",
+    partition_by="run_date",
+)
+VISITS = TableSpec(
+    "customer_visits",
+    "customer_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, "
+    "sale_count bigint, quantity bigint, sale_amount decimal(28,2), run_date date",
+    partition_by="run_date",
+    sort_by=("customer_id",),
 )
 
 
@@ -38,22 +46,24 @@ class QuotaTracker(StreamJob):
     """Counts each customer's sales against their tier's cap and tells when the cap was reached.
 
     A late sale can move that moment earlier, so the earliest sale times are kept, but no more than the cap.
+    ``customers`` are read once, as the job is made. An increment then reads only its buyers' buckets.
     """
 
     name = "quota_tracker"
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame, per_tier: int = shop.SALES_PER_TIER):
         super().__init__(warehouse)
-        self.statuses = ChangeLog(warehouse, "quota_statuses", QUOTA_STATUS, ["customer_id"])
+        self.statuses = KeyedTable(warehouse, QUOTA_STATUSES, ["customer_id"])
         allowed = customers.where(has_known_tier() & (F.col("category") > 0))
-        self.caps = allowed.select(F.col("id").alias("customer_id"), sales_cap(per_tier).alias("cap"))
+        caps = allowed.select(F.col("id").alias("customer_id"), sales_cap(per_tier).alias("cap"))
+        self.caps = warehouse.store(CUSTOMER_CAPS, caps.select("*", customer_bucket()))
         self.highest_cap = max(shop.CATEGORIES) * per_tier
 
     def writer(self, sales: DataFrame) -> DataStreamWriter:
         return drop_incomplete(sales.select("customer_id", "sale_time")).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return self.statuses.current().select(
+        return self.statuses.table.read().select(
             "customer_id",
             "cap",
             "orders_count",
@@ -62,19 +72,23 @@ class QuotaTracker(StreamJob):
         )
 
     def _store(self, sales: DataFrame, increment: int) -> None:
+        self.statuses.update(increment, lambda: self._changes(sales))
+
+    def _changes(self, sales: DataFrame) -> DataFrame:
         # Grouping by the reading task as well keeps a very busy customer's times out of any one list.
         arrived = sales.groupBy("customer_id", F.spark_partition_id().alias("task")).agg(
             F.count("*").alias("orders_count"), self._earliest(F.collect_list("sale_time"))
         )
         buyers = broadcast_if_small(sales.select("customer_id").distinct())
-        stored = self.statuses.before(increment, buyers)
-        statuses = (
-            union_all(arrived.drop("task"), stored.drop("cap"))
+        buckets = self.caps.partitions_of(sales.select(customer_bucket()))
+        stored = self.statuses.table.read(buckets).join(buyers, "customer_id", "left_semi")
+        return (
+            union_all(arrived.drop("task"), stored.drop("cap", "bucket"))
             .groupBy("customer_id")
             .agg(F.sum("orders_count").alias("orders_count"), self._earliest(F.flatten(F.collect_list("earliest"))))
-            .join(self.caps.join(buyers, "customer_id", "left_semi"), "customer_id")
+            .join(self.caps.read(buckets).join(buyers, "customer_id", "left_semi"), "customer_id")
+            .withColumn("is_removed", F.lit(False))
         )
-        self.statuses.record(statuses.withColumn("is_removed", F.lit(False)), increment)
 
     def _earliest(self, times: Column) -> Column:
         return F.slice(F.sort_array(times), 1, self.highest_cap).alias("earliest")
@@ -84,7 +98,7 @@ class SignupConversions(StreamJob):
     """Matches the streams of customers and sales to find purchases made within ``span`` of registering.
 
     A join of the two streams would keep every sale in its state for ever. Here a sale is kept only
-    while its customer has not arrived.
+    while its customer has not arrived, and an increment reads only the buckets of its own customers.
     """
 
     name = "signup_conversions"
@@ -104,23 +118,22 @@ class SignupConversions(StreamJob):
         return purchases.unionByName(registrations, allowMissingColumns=True).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return self.conversions.read().drop(INCREMENT)
-
-    def _store(self, events: DataFrame, increment: int) -> None:
-        is_sale = F.col("order_id").isNotNull()
-        write_increment(self.registrations, events.where(~is_sale), increment)
-        still_waiting = self.waiting.read([increment - 1]).drop(INCREMENT)
-        open_sales = union_all(events.where(is_sale).drop("registered_at"), still_waiting)
-        buyers = broadcast_if_small(open_sales.select("customer_id").distinct())
-        known = self.registrations.read().join(buyers, "customer_id", "left_semi")
-        known = Lookup(known.withColumnRenamed(INCREMENT, "known_since"), "customer_id")
+        return self.conversions.read().drop("run_date")
+
+    def _store(self, events: DataFrame, _: int) -> None:
+        """Every write replaces rows by their key, and sales stop waiting last, so the increment can be repeated."""
+        events, is_sale = events.select("*", customer_bucket()), F.col("order_id").isNotNull()
+        self.registrations.upsert(events.where(~is_sale & F.col("customer_id").isNotNull()), ["customer_id"])
+        buckets = self.waiting.partitions_of(events)
+        arrived = events.where(is_sale).drop("registered_at")
+        open_sales = union_all(arrived, self.waiting.read(buckets).join(arrived, "order_id", "left_anti"))
+        registered = self.registrations.read(buckets).withColumnRenamed("bucket", "found_in")
         elapsed = F.col("sale_time") - F.col("registered_at")
         converts = (elapsed >= F.lit(timedelta(0))) & (elapsed < F.lit(self.span))
-        waits = F.col("known_since").isNull()
-        with cached(known.attach(open_sales).where(converts | waits)) as sales:
-            write_increment(self.conversions, sales.where(~waits), increment)
-            write_increment(self.waiting, sales.where(waits), increment)
-        self.waiting.drop([increment - 2])
+        waits = F.col("found_in").isNull()
+        with cached(Lookup(registered, "customer_id").attach(open_sales).where(converts | waits)) as sales:
+            self.conversions.upsert(with_run_date(sales.where(~waits)), ["order_id"])
+            self.waiting.replace(sales.where(waits), buckets)
 
 
 class CustomerVisits(StreamJob):
@@ -128,31 +141,34 @@ class CustomerVisits(StreamJob):
 
     Sales in one time cell as wide as the gap always share a visit and are merged before the shuffle.
     A customer's window thus holds at most a few rows per cell of the calendar, however much they buy.
+    A visit is stored in each week that it overlaps, so an increment needs only the weeks around its sales.
     """
 
     name = "customer_visits"
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)):
         super().__init__(warehouse)
-        self.visits = ChangeLog(warehouse, "customer_visits", VISIT, ["customer_id", "visit_start"])
+        self.visits = KeyedTable(warehouse, VISITS, ["customer_id", "visit_start"])
         self.gap = gap
 
     def writer(self, sales: DataFrame) -> DataStreamWriter:
         return complete_sales(sales).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return self.visits.current()
+        return self.visits.table.read().where(F.col("run_date") == run_date_of("visit_start")).drop("run_date")
 
     def _store(self, sales: DataFrame, increment: int) -> None:
         cells = sales.groupBy("customer_id", time_cell("sale_time", self.gap).alias("cell")).agg(
             F.min("sale_time").alias("visit_start"), F.max("sale_time").alias("visit_end"), *sale_measures()
         )
         with cached(cells.drop("cell")) as arrived:
-            buyers = broadcast_if_small(arrived.select("customer_id").distinct())
-            in_reach = F.col("visit_end") >= arrived.agg(F.min("visit_start") - F.lit(self.gap)).scalar()
-            stored = self.visits.before(increment, buyers, in_reach)
-            spans = union_all(arrived.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False)))
-            self.visits.record(self._changes(spans), increment)
+            self.visits.update(increment, lambda: self._changes(self._with_stored_visits(arrived)))
+
+    def _with_stored_visits(self, arrived: DataFrame) -> DataFrame:
+        buyers = broadcast_if_small(arrived.select("customer_id").distinct())
+        in_reach = arrived.select(_weeks(F.col("visit_start") - F.lit(self.gap), F.col("visit_end") + F.lit(self.gap)))
+        stored = self.visits.near(in_reach).join(buyers, "customer_id", "left_semi").drop("run_date").distinct()
+        return union_all(arrived.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False)))
 
     def _changes(self, spans: DataFrame) -> DataFrame:
         """Merge spans into visits. Return those with a new span, and removals of the stored ones they absorb."""
@@ -172,4 +188,9 @@ class CustomerVisits(StreamJob):
             .where("has_changed")
             .withColumn("visit_start", F.explode(F.array_union(F.array("opened_at"), "absorbed")))
             .withColumn("is_removed", F.col("visit_start") != F.col("opened_at"))
+            .select("*", _weeks(F.col("visit_start"), F.col("visit_end")))
         )
+
+
+def _weeks(start: Column, end: Column) -> Column:
+    return F.explode(every_week(run_date_of(start), run_date_of(end))).alias("run_date")

@@ -1,120 +1,99 @@
 """Loading regional files as they land, instead of once a week."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesmart.functions.measures import or_zero, sale_measures
-from salesmart.operators.rows import among
-from salesmart.quality.gate import LOADED, conform, file_status
+from salesmart.functions.measures import sale_measures
+from salesmart.quality.gate import loaded_sales, with_verdicts
 from salesmart.schedule import Schedule
-from salesmart.schemas import RAW_SALE, SALE, SALE_FIELDS
+from salesmart.schemas import SALE
 from salesmart.scratch import new_folder, pin_small
-from salesmart.sources.csv_files import READ_OPTIONS
-from salesmart.sources.folders import ensure_folder
-from salesmart.sources.landing import DELIVERIES_FOLDER, LOG_ENTRY, LOG_FOLDER, Landing, latest_deliveries
+from salesmart.sources.landing import LOG_ENTRY, LOG_FOLDER, Landing, Layout, latest_deliveries
 from salesmart.sources.warehouse import TableSpec, Warehouse
-from salesmart.streaming.feeds import MAX_INCREMENT_BYTES, Feed, in_load_order
-from salesmart.streaming.job import INCREMENT, StreamJob, per_increment, write_increment
+from salesmart.streaming.feeds import in_load_order
+from salesmart.streaming.job import StreamJob
 
-RECEIVED_EVENTS = per_increment("received_events", f"{LOG_ENTRY}, {SALE}, complete boolean")
-RECEIPTS = per_increment("receipts", f"{LOG_ENTRY}, total_rows bigint, complete_rows bigint")
-INGESTED_SALES = TableSpec(
-    "ingested_sales", f"file_name string, {SALE}, run_date date", partition_by="run_date", holds_facts=True
-)
+logger = logging.getLogger(__name__)
 
+SUPERSEDED, UNEXPECTED = "superseded", "unexpected"
+LOG_FILES_PER_INCREMENT = 1000
 
-def landing_streams(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """A logged landing folder as two streams: its log entries and the rows of its CSV files."""
-    rows = (
-        spark.readStream.schema(RAW_SALE)
-        .options(**READ_OPTIONS, recursiveFileLookup=True, maxBytesPerTrigger=MAX_INCREMENT_BYTES)
-        .csv(ensure_folder(spark, f"{folder}/{DELIVERIES_FOLDER}"))
-    )
-    # The id is taken from the path because a stream that starts on an empty folder discovers no partition column.
-    file_id = F.substring_index(F.substring_index("_metadata.file_path", "/file_id=", -1), "/", 1).try_cast("bigint")
-    return Feed(spark, f"{folder}/{LOG_FOLDER}", LOG_ENTRY).stream(), rows.withColumn("file_id", file_id)
+RECEIPTS = TableSpec(
+    "receipts",
+    f"{LOG_ENTRY}, status string, total_rows bigint, absent_columns string, run_date date",
+    partition_by="run_date",
+)
+INGESTED_SALES = TableSpec(
+    "ingested_sales", f"{SALE}, run_date date, file_name string", partition_by="file_name", holds_facts=True
+)
 
 
 class FileIngest(StreamJob):
-    """Keeps the sales of each expected name's latest delivery, if it passes the completeness check.
+    """Keeps the sales of each expected name's latest delivery in a logged folder, if it passes the completeness check.
 
-    A delivery's files may be spread over increments, and deliveries may arrive in any order. So rows
-    are first set aside and tallied, and a delivery is judged once all the rows that its log entry
-    announces are in.
+    A log entry commits its delivery, so the stream follows the log and an increment reads whole deliveries. Their
+    sales replace only the partitions of their names. Every announced delivery gets a status in ``receipts``, with
+    the ``total_rows`` found beside the ``row_count`` announced, and a difference between the two is logged.
     """
 
     name = "file_ingest"
 
-    def __init__(self, warehouse: Warehouse, schedule: Schedule):
+    def __init__(self, warehouse: Warehouse, schedule: Schedule, landing_folder: str):
         super().__init__(warehouse)
-        self.received = warehouse.table(RECEIVED_EVENTS)
+        self.spark = warehouse.spark
         self.receipts = warehouse.table(RECEIPTS)
         self.sales = warehouse.table(INGESTED_SALES)
         self.schedule = schedule
+        self.landing_folder = landing_folder
 
-    def writer(self, log: DataFrame, rows: DataFrame) -> DataStreamWriter:
-        return conform(rows).unionByName(log, allowMissingColumns=True).writeStream.foreachBatch(self._store)
+    def deliveries(self) -> DataFrame:
+        """The stream of committed deliveries. A plain folder is refused: nothing there says when a file is whole."""
+        if Layout.of(self.spark, self.landing_folder) is not Layout.LOGGED:
+            raise ValueError(f"{self.landing_folder} is not a logged landing folder; load its pending weeks instead")
+        reader = self.spark.readStream.schema(LOG_ENTRY).option("maxFilesPerTrigger", LOG_FILES_PER_INCREMENT)
+        return reader.parquet(f"{self.landing_folder}/{LOG_FOLDER}")
+
+    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
+        return deliveries.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         """Each delivered name's latest delivery, its status, and totals of the sales stored for the name."""
         return (
-            self._verdicts()
+            self.receipts.read()
+            .where(~F.col("status").isin(SUPERSEDED, UNEXPECTED))
             .select("file_name", "run_date", "file_id", "status")
             .join(self.sales.read().groupBy("file_name").agg(*sale_measures()), "file_name", "left")
             .fillna(0)
         )
 
-    def _store(self, events: DataFrame, increment: int) -> None:
-        """An event is a log entry or a row; only rows say whether they are ``complete``."""
-        write_increment(self.received, events, increment)
-        tallies = [F.count("complete").alias("total_rows"), F.count_if("complete").alias("complete_rows")]
-        receipts = self.received.read([increment]).groupBy("file_id").agg(*_log_entry(), *tallies)
-        write_increment(self.receipts, receipts, increment)
-        self._replace_names(pin_small(self._verdicts().where(F.col("whole_in") == increment)))
-
-    def _verdicts(self) -> DataFrame:
-        """The status of each expected name's latest delivery among those that have arrived whole."""
-        deliveries = (
-            self.receipts.read()
-            .groupBy("file_id")
-            .agg(
-                *_log_entry(),
-                *(or_zero(F.sum(tally)).alias(tally) for tally in ("total_rows", "complete_rows")),
-                F.min(INCREMENT).alias("begun_in"),
-                F.max(INCREMENT).alias("whole_in"),
-            )
-            .where(F.col("total_rows") == F.col("row_count"))
-        )
-        latest = latest_deliveries(deliveries, self.schedule)
-        return latest.where(F.col("deliveries") > 0).withColumn("status", file_status())
-
-    def _replace_names(self, verdicts: DataFrame) -> None:
-        judged = verdicts.collect()
-        if not judged:
-            return
-        run_dates = {file.run_date for file in judged}
-        others = self.sales.read(run_dates).join(F.broadcast(verdicts), "file_name", "left_anti")
-        passed = (
-            self.received.read()
-            .where(F.col(INCREMENT) >= min(file.begun_in for file in judged))
-            .where(among("file_id", (file.file_id for file in judged if file.status == LOADED)))
-            .where("complete")
-            .select("file_id", *SALE_FIELDS)
-            .join(F.broadcast(verdicts), "file_id")
-        )
-        self.sales.replace(others.unionByName(passed.select(*others.columns)), run_dates)
-
-
-def _log_entry() -> list[Column]:
-    return [F.max(column).alias(column) for column in ("file_name", "landed_at", "row_count")]
-
-
-def replay_deliveries(job: FileIngest, archive: Landing, increments: int = 3) -> DataFrame:
-    """Land archived deliveries as CSV in several lots, resuming the job after each, and return its result."""
-    spark = archive.files.sparkSession
-    folder = new_folder(spark, "landing")
+    def _store(self, entries: DataFrame, _: int) -> None:
+        """Sales are replaced before receipts are written, and both steps can be repeated."""
+        expected = self.schedule.expected_files(self.spark).select("file_name", "run_date")
+        new = pin_small(entries.dropDuplicates(["file_id"]).join(expected, "file_name", "left"))
+        run_dates = {file.run_date for file in new.collect()}
+        earlier = self.receipts.read(run_dates).join(new, "file_id", "left_anti")
+        receipts = pin_small(new.unionByName(earlier, allowMissingColumns=True))
+        latest = latest_deliveries(receipts.select("file_id", "file_name", "landed_at"), self.schedule)
+        arrived = pin_small(new.join(latest, "file_id", "left_semi"))
+        landing = Landing.of_deliveries(self.landing_folder, arrived)
+        verdicts = with_verdicts(landing, arrived)
+        names = [file.file_name for file in verdicts.collect()]
+        self.sales.replace(loaded_sales(landing, verdicts, "file_name"), names, clustered=True)
+        for file in verdicts.where(F.col("row_count") != F.col("total_rows")).collect():
+            logger.warning("%s has %d rows, but %d were announced", file.file_name, file.total_rows, file.row_count)
+        is_superseded = F.col("status").isNull() | F.col("file_name").isin(names)
+        status = F.coalesce(F.when(F.col("run_date").isNull(), UNEXPECTED).when(is_superseded, SUPERSEDED), "status")
+        others = receipts.join(verdicts, "file_id", "left_anti").withColumn("status", status)
+        self.receipts.replace(others.unionByName(verdicts.select(others.columns)))
+
+
+def replay_deliveries(warehouse: Warehouse, schedule: Schedule, archive: Landing, increments: int = 3) -> DataFrame:
+    """Land archived deliveries as CSV in several lots, resuming the ingest after each, and return its result."""
+    job = FileIngest(warehouse, schedule, new_folder(warehouse.spark, "landing"))
     for files in in_load_order(archive.files, increments):
-        archive.only(files).deliver_to(folder)
-        job.catch_up(*landing_streams(spark, folder))
+        archive.only(files).deliver_to(job.landing_folder)
+        job.catch_up(job.deliveries())
     return job.result()

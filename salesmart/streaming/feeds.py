@@ -43,7 +43,6 @@ def in_load_order(rows: DataFrame, increments: int) -> list[DataFrame]:
 def replay(job: StreamJob, *tables: DataFrame, increments: int = 3) -> DataFrame:
     """Stream stored tables through a job, which stops and resumes between increments, and return its result."""
     spark = tables[0].sparkSession
-    job.partitions = job.partitions or spark.sparkContext.defaultParallelism
     feeds = [Feed(spark, new_folder(spark, "feed"), table.schema) for table in tables]
     for parts in zip(*(in_load_order(table, increments) for table in tables), strict=True):
         for feed, part in zip(feeds, parts, strict=True):

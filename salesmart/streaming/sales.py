@@ -7,32 +7,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart import shop
-from salesmart.analytics.sales import aggregate_booked_sales, complete_sales, with_run_date
+from salesmart.analytics.sales import complete_sales, with_run_date
 from salesmart.enrichment.prices import price_alerts, price_lookup
 from salesmart.functions.calendar import time_cell
+from salesmart.functions.measures import merged_sale_measures, ratio, sale_measures
 from salesmart.operators.rows import deduplicate
 from salesmart.plans.orders import not_yet_stored
 from salesmart.schemas import STORED_SALE, WEEKLY_KEY
 from salesmart.scratch import cached
 from salesmart.sources.warehouse import TableSpec, Warehouse
-from salesmart.streaming.job import INCREMENT, StreamJob, per_increment, write_increment
+from salesmart.streaming.job import INCREMENT, StreamJob
 
 LIVE_WEEKLY_SALES = TableSpec(
     "live_weekly_sales",
     "run_date date, region string, product_id string, sale_count bigint, quantity bigint, "
-    "sale_amount decimal(28,2), aov double",
+    f"sale_amount decimal(28,2), aov double, {INCREMENT} bigint",
     partition_by="run_date",
     sort_by=("region", "product_id"),
 )
 UNIQUE_SALES = TableSpec("unique_sales", f"{STORED_SALE}, run_date date", partition_by="run_date", holds_facts=True)
-PRICE_ALERTS = per_increment(
-    "price_alerts", "id bigint, product_id string, sale_amount decimal(18,2), list_amount decimal(28,2), alert string"
+PRICE_ALERTS = TableSpec(
+    "price_alerts",
+    "id bigint, product_id string, sale_amount decimal(18,2), list_amount decimal(28,2), alert string, run_date date",
+    partition_by="run_date",
 )
 REGION_SILENCES = TableSpec("region_silences", "region string, silent_from timestamp_ntz, silent_until timestamp_ntz")
 
 
 class WeeklySales(StreamJob):
-    """Keeps the weekly aggregates current. An increment rewrites only the weeks that it has sales for."""
+    """Keeps the weekly aggregates current. An increment adds its totals to the weeks that it has sales for.
+
+    The table is the only state. A week names the last increment that it includes, so none is added twice.
+    """
 
     name = "weekly_sales"
 
@@ -41,15 +47,19 @@ class WeeklySales(StreamJob):
         self.aggregates = warehouse.table(LIVE_WEEKLY_SALES)
 
     def writer(self, sales: DataFrame) -> DataStreamWriter:
-        totals = aggregate_booked_sales(with_run_date(complete_sales(sales)))
-        return totals.writeStream.outputMode("update").foreachBatch(self._store)
+        return with_run_date(complete_sales(sales)).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return self.aggregates.read()
+        return self.aggregates.read().drop(INCREMENT)
 
-    def _store(self, changed_totals: DataFrame, _: int) -> None:
-        with cached(changed_totals):
-            self.aggregates.upsert(changed_totals, WEEKLY_KEY)
+    def _store(self, sales: DataFrame, increment: int) -> None:
+        weeks = self.aggregates.partitions_of(sales)
+        done = self.aggregates.partitions_of(self.aggregates.read(weeks).where(F.col(INCREMENT) == increment))
+        added = sales.where(~F.col("run_date").cast("string").isin(*done)).groupBy(*WEEKLY_KEY).agg(*sale_measures())
+        stored = self.aggregates.read(weeks - done).select(added.columns)
+        totals = stored.union(added).groupBy(*WEEKLY_KEY).agg(*merged_sale_measures())
+        derived = {"aov": ratio("sale_amount", "sale_count"), INCREMENT: F.lit(increment)}
+        self.aggregates.replace(totals.withColumns(derived))
 
 
 class UniqueSales(StreamJob):
@@ -90,10 +100,11 @@ class PriceAlerts(StreamJob):
         return complete_sales(sales).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop(INCREMENT)
+        return self.alerts.read().drop("run_date")
 
-    def _store(self, sales: DataFrame, increment: int) -> None:
-        write_increment(self.alerts, price_alerts(sales, self.prices, self.tolerance_percent), increment)
+    def _store(self, sales: DataFrame, _: int) -> None:
+        with cached(price_alerts(with_run_date(sales), self.prices, self.tolerance_percent, ["run_date"])) as alerts:
+            self.alerts.upsert(alerts, ["id"])
 
 
 class RegionSilences(StreamJob):

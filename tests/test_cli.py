@@ -1,11 +1,16 @@
-"""The command line, on the tests' session."""
+"""The command line, on the tests' session and in processes of its own."""
+
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
 from salesmart import cli
 from salesmart.plans.customers import CUSTOMERS
 from salesmart.plans.orders import ORDERS
-from salesmart.plans.relational import DatabaseStaging
+from salesmart.plans.relational import DatabaseWarehouse
 from salesmart.sources.database import Database
 from tests.awkward_data import write_tables
 from tests.helpers import person, rows_of, sale, write_delivery
@@ -18,12 +23,17 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
 
 
-def test_a_week_is_loaded_and_dropped(tmp_path, warehouse, capsys):
+def test_a_week_is_loaded_dropped_and_repaired(tmp_path, warehouse, capsys):
     write_delivery(tmp_path / "landing", "North_2023_38.csv", SALE)
     cli.main(["run-week", "2023-09-19", "--landing", str(tmp_path / "landing"), "--target", warehouse.folder])
     assert "21.00" in capsys.readouterr().out
     cli.main(["drop-runs", "2023-09-19", "--target", warehouse.folder])
     assert "21.00" not in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        cli.main(["audit-runs", "--target", warehouse.folder])
+    cli.main(["repair-runs", "--target", warehouse.folder])
+    assert "2023-09-19: republished" in capsys.readouterr().out
+    cli.main(["audit-runs", "--target", warehouse.folder])
 
 
 def test_a_rerun_replaces_its_date_in_the_relational_database(spark, tmp_path, warehouse):
@@ -32,7 +42,25 @@ def test_a_rerun_replaces_its_date_in_the_relational_database(spark, tmp_path, w
     for copies in (1, 3):
         write_delivery(tmp_path / "landing", "North_2023_38.csv", *[SALE] * copies)
         cli.main(["run-week", "2023-09-19", *places])
-    assert rows_of(DatabaseStaging(database).scan(), "product_id", "quantity") == [("007", 6)]
+    mirror = DatabaseWarehouse(database)
+    assert rows_of(mirror.sales.read(), "product_id", "quantity") == [("007", 2)] * 3
+    for aggregates in (mirror.staging.scan(), mirror.published()):
+        assert rows_of(aggregates, "product_id", "quantity") == [("007", 6)]
+
+
+def test_a_second_process_reopens_the_warehouse_and_replaces_only_its_week(tmp_path):
+    def run(*arguments):
+        places = ["--landing", str(tmp_path / "landing"), "--target", str(tmp_path / "warehouse")]
+        command = [sys.executable, "-m", "salesmart", "--local", "2", *arguments, *places]
+        environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1])}
+        return subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, check=True).stdout
+
+    weeks = ["backfill", "--first", "2023-09-12", "--last", "2023-09-19", "--only-pending"]
+    for week in (37, 38):
+        write_delivery(tmp_path / "landing", f"North_2023_{week}.csv", SALE)
+    run(*weeks)
+    write_delivery(tmp_path / "landing", "North_2023_38.csv", SALE, SALE)
+    assert "|2023-09-12|1|1|1|21.00|\n|2023-09-19|2|2|1|42.00|" in run(*weeks).replace(" ", "")
 
 
 def test_imported_tables_take_signups_and_then_their_sales(spark, tmp_path, warehouse):
@@ -44,6 +72,8 @@ def test_imported_tables_take_signups_and_then_their_sales(spark, tmp_path, ware
     cli.main(["merge-sales", "--landing", str(tmp_path / "landing"), "--target", warehouse.folder])
     assert rows_of(warehouse.table(CUSTOMERS).read(), "id", "signup_no") == [(0, None), (1, 9)]
     assert rows_of(warehouse.table(ORDERS).read(), "id", "customer_id") == [(5, 0), (6, 1)]
+    cli.main(["export", "--target", warehouse.folder, "--output", str(tmp_path / "out")])
+    assert sorted(os.listdir(tmp_path / "out")) == ["North_2023_37.csv", "North_2023_38.csv"]
 
 
 def test_a_reloaded_period_can_include_its_end(tmp_path, warehouse):

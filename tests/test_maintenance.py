@@ -75,12 +75,13 @@ def test_merging_signups_again_changes_no_stored_value(spark, warehouse):
     assert values_of(warehouse.table(customers.UNIDENTIFIED_SIGNUPS).read(), "signup_no") == [4]
 
 
-def test_an_export_replaces_only_deliveries_of_the_same_name(spark, warehouse):
-    table = warehouse.table(exports.EXPORTS)
-    exports.export_weekly_files(table, sales_table(spark, sale(1), sale(2), sale(3, region="West", quantity=None)))
-    exports.export_weekly_files(table, sales_table(spark, sale(4, product="0,8"), sale(5, region="north")))
-    assert table.partitions() == {"North_2023_37.csv", "West_2023_37.csv"}
-    assert values_of(spark.read.text(list(table.locations().values())), "value") == [
+def test_an_export_replaces_only_deliveries_of_the_same_name(spark, tmp_path):
+    folder = tmp_path / "out"
+    earlier = sales_table(spark, sale(1), sale(2), sale(3, region="West", quantity=None))
+    exports.export_weekly_files(earlier, str(folder))
+    exports.export_weekly_files(sales_table(spark, sale(4, product="0,8"), sale(5, region="north")), str(folder))
+    assert {entry.name for entry in folder.iterdir()} == {"North_2023_37.csv", "West_2023_37.csv"}
+    assert sorted(line for file in folder.glob("*/*") for line in file.read_text().splitlines()) == [
         '1,"0,8",1,10.00,North,2023-09-04 10:00:00',
         "1,007,,10.00,West,2023-09-04 10:00:00",
         *[",".join(schemas.SALE_FIELDS)] * 2,

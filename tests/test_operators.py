@@ -107,13 +107,18 @@ def test_serial_ids_continue_without_gaps(skewed):
 
 def test_later_run_dates_have_higher_ids_in_separate_loads(skewed):
     earlier, later = (
-        values_of(skewed.withColumn("run_date", F.lit(day)).withColumn("id", run_scoped_id()), "id")
+        values_of(skewed.coalesce(3).withColumn("run_date", F.lit(day)).withColumn("id", run_scoped_id(3)), "id")
         for day in (date(2024, 5, 14), date(2024, 5, 21))
     )
     assert len(set(earlier)) == ROWS
     assert 0 < earlier[0] <= earlier[-1] < later[0]
 
 
+def test_one_task_can_number_hundreds_of_millions_of_rows(spark):
+    rows = spark.range(2**28 + 2, numPartitions=1).withColumn("run_date", F.lit(date(2024, 5, 14)))
+    assert rows.select(run_scoped_id(1).alias("id")).agg(F.max("id") - F.min("id")).first()[0] == 2**28 + 1
+
+
 def test_null_is_in_no_list_and_breaks_no_key(spark):
     rows = inline_table(spark, [("a",), ("b",), ("b",), (None,)], "key string")
     assert values_of(filter_values(rows, "key", keep=["a"]), "key") == ["a"]

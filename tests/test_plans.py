@@ -4,7 +4,7 @@ import re
 from datetime import date
 
 from salesmart.operators.rows import orphan_keys
-from salesmart.quality.gate import accepted_sales
+from salesmart.quality.gate import check_files, loaded_sales
 from salesmart.queries import customers, enrichment, sales
 from salesmart.schedule import Schedule
 from salesmart.session import setting
@@ -51,7 +51,8 @@ def test_weighted_draws_need_one_equi_join_and_no_shuffle(spark, sample_dir):
 
 def test_a_week_reads_only_its_own_files_parses_them_once_and_needs_no_shuffle(spark, awkward_dir, tmp_path):
     Dataset(spark, awkward_dir).archive.deliver_to(str(tmp_path))
-    plan = physical_plan(accepted_sales(Landing.from_folder(spark, str(tmp_path)), Schedule((date(2024, 5, 14),))))
+    landing = Landing.from_folder(spark, str(tmp_path))
+    plan = physical_plan(loaded_sales(landing, check_files(landing, Schedule((date(2024, 5, 14),)))))
     assert re.search(r"PartitionFilters: \[file_id#\d+L IN \(8,11\)", plan)
     assert plan.count("RLIKE(sale_time") == 1
     assert "Exchange hashpartitioning" not in plan

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart import shop
 from salesmart.enrichment import people
+from salesmart.enrichment.privacy import shuffle_columns
 from salesmart.functions.draws import Dice
 from salesmart.operators import sampling
 from salesmart.queries import enrichment
@@ -15,7 +16,7 @@ from salesmart.queries.customers import customers_under_quota
 from salesmart.schemas import NAME_FIELDS, PERSON_FIELDS, PLACE_FIELDS
 from salesmart.scratch import inline_table
 from salesmart.sources.dataset import Dataset
-from salesmart.sources.sheets import list_prices, populated_cities
+from salesmart.sources.sheets import populated_cities
 from tests.helpers import assert_counts_near, rows_of, values_of
 
 DICE = Dice(1, ("id",))
@@ -155,15 +156,13 @@ def test_long_series_of_turns_give_the_same_draws_as_short_ones(spark, monkeypat
     assert rows_of(sampling.quota_sample(rows, "id", "quota", 500, seed=1)) == whole
 
 
-def test_drawn_sales_keep_caps_prices_regions_and_their_week(spark, data_dir):
-    data = Dataset(spark, data_dir)
-    eligible = {row[0]: row for row in rows_of(customers_under_quota(spark, data_dir))}
-    prices = dict(rows_of(list_prices(data.table("goods"))))
-    drawn = rows_of(enrichment.draw_weekly_sales(spark, data_dir))
-    assert len(drawn) == data.sales.count() // 52
-    assert all(count <= eligible[customer][-1] for customer, count in Counter(row[0] for row in drawn).items())
-    for customer, product, quantity, amount, region, time in drawn:
-        assert 1 <= quantity <= 15
-        assert amount == quantity * prices[product]
-        assert region == shop.PROVINCE_REGIONS.get(eligible[customer][1], "East")
-        assert datetime(2024, 9, 9) <= time < datetime(2024, 9, 16)
+def test_shuffled_names_keep_their_counts_and_nulls_and_part_from_their_owners(spark, data_dir):
+    customers = Dataset(spark, data_dir).customers
+    before, after = rows_of(customers, "id", *NAME_FIELDS), rows_of(enrichment.shuffle_customer_names(spark, data_dir))
+    for old, new in list(zip(zip(*before), zip(*after), strict=True))[1:]:
+        assert Counter(old) == Counter(new) and [name is None for name in old] == [name is None for name in new]
+        counts = Counter(name for name in old if name is not None)
+        kept = sum(one == other for one, other in zip(old, new, strict=True) if one is not None)
+        assert_counts_near(Counter(kept=kept), {"kept": sum(count**2 for count in counts.values()) / counts.total()})
+    assert rows_of(shuffle_columns(customers.repartition(5), "id", NAME_FIELDS, enrichment.SEED)) == after
+    assert rows_of(shuffle_columns(customers, "id", NAME_FIELDS, seed=2)) != after

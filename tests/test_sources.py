@@ -1,11 +1,11 @@
-"""Landing folders, warehouse tables, the relational database and the shared folder."""
+"""Landing folders, warehouse tables and the shared folder."""
 
 from datetime import date
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from salesmart import scratch
@@ -13,11 +13,11 @@ from salesmart.schedule import Schedule
 from salesmart.schemas import SALE_FIELDS
 from salesmart.scratch import inline_table
 from salesmart.sources.csv_files import read_csv, write_csv
-from salesmart.sources.database import Database, DatabaseTable
+from salesmart.sources.database import Database
 from salesmart.sources.dataset import Dataset
 from salesmart.sources.landing import Landing
 from salesmart.sources.warehouse import TableSpec, Warehouse
-from tests.helpers import physical_plan, rows_of, stopping_at, values_of, write_delivery
+from tests.helpers import rows_of, stopping_at, values_of, write_delivery
 
 ONE, TWO, THREE = date(2024, 1, 2), date(2024, 1, 9), date(2024, 1, 16)
 NOTES = TableSpec("notes", "run_date date, note string", partition_by="run_date", sort_by=("note",))
@@ -114,12 +114,20 @@ def test_files_are_sorted_as_declared(spark, warehouse):
     assert [row.note for row in table.read().collect()] == list("abcde")
 
 
-def test_replaced_files_are_listed_as_retired_but_kept(spark, warehouse):
-    table = warehouse.store(NOTES, notes(spark, (ONE, "a"), (TWO, "b")))
-    table.replace(notes(spark, (ONE, "c")))
-    assert table.retired_folders() == []
-    table.drop([TWO])
-    assert values_of(spark.read.parquet(*table.retired_folders(), recursiveFileLookup=True), "note") == ["a", "b"]
+def test_every_dead_file_is_listed_as_retired_and_no_live_one(spark, warehouse):
+    def retired():
+        folders = (Path(folder.removeprefix("file:")) for folder in table.retired_folders())
+        files = [str(file) for folder in folders for file in folder.rglob("*.parquet")]
+        return values_of(spark.read.parquet(*files), "note") if files else []
+
+    table = warehouse.store(NOTES, notes(spark, (ONE, "a"), (TWO, "b"), (None, "c")))
+    table.append(notes(spark, (THREE, "d")))
+    assert retired() == []
+    table.replace(notes(spark, (ONE, "e"), (THREE, "f")))
+    assert retired() == ["a", "d"]
+    table.drop([TWO, THREE])
+    assert retired() == ["a", "b", "d", "f"]
+    assert values_of(table.read(), "note") == ["c", "e"]
 
 
 def test_tables_of_another_catalog_are_not_mistaken_for_empty(spark, warehouse):
@@ -128,33 +136,6 @@ def test_tables_of_another_catalog_are_not_mistaken_for_empty(spark, warehouse):
         Warehouse(spark, warehouse.folder, database="another").table(NOTES)
 
 
-@pytest.fixture
-def database_notes(spark):
-    return Database.embedded(spark).table("notes", {"run_date": "DATE", "note": "VARCHAR(3)"})
-
-
-def test_a_database_error_fails_the_job_and_changes_nothing(spark, database_notes):
-    database_notes.append(notes(spark, (ONE, "a")))
-    with pytest.raises(Py4JJavaError, match="truncation"):
-        database_notes.replace_runs(notes(spark, (ONE, "b"), (ONE, "too long")), [ONE])
-    assert rows_of(database_notes.read()) == [(1, ONE, "a")]
-
-
-def test_tasks_that_run_twice_do_not_double_database_rows(spark, database_notes, monkeypatch):
-    send = DatabaseTable._send
-    monkeypatch.setattr(DatabaseTable, "_send", lambda *arguments: [send(*arguments) for _ in range(2)])
-    database_notes.append(notes(spark, *((ONE, note) for note in "aaaaaabc")))
-    assert values_of(database_notes.read(), "note") == list("aaaaaabc")
-
-
-def test_a_replaced_date_gets_the_highest_ids_and_is_selected_by_the_database(spark, database_notes):
-    database_notes.append(notes(spark, (ONE, "a"), (TWO, "b")))
-    reopened = database_notes.database.table("notes", database_notes.columns)
-    reopened.replace_runs(notes(spark, (ONE, "c")), [ONE])
-    assert [row[1:] for row in rows_of(reopened.read())] == [(TWO, "b"), (ONE, "c")]
-    assert "*EqualTo(run_date" in physical_plan(reopened.read().where(F.col("run_date") == ONE))
-
-
 def cluster_session(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: settings.get("spark.checkpoint.dir"))
     return SimpleNamespace(conf=settings, sparkContext=context)

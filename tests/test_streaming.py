@@ -1,21 +1,25 @@
 """Streaming jobs give the batch answer whatever the order of arrival, also when increments are repeated."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from salesmart import schemas
+from salesmart.analytics.sales import with_run_date
 from salesmart.schedule import SHOP_SCHEDULE
-from salesmart.scratch import inline_table
 from salesmart.sources.csv_files import write_csv
 from salesmart.sources.dataset import Dataset
-from salesmart.sources.landing import DELIVERIES_FOLDER, LOG_FOLDER
-from salesmart.streaming import changelog
+from salesmart.sources.landing import DELIVERIES_FOLDER, LOG_FOLDER, create_logged_folder
 from salesmart.streaming.customers import CustomerVisits, QuotaTracker, SignupConversions
-from salesmart.streaming.deliveries import FileIngest, landing_streams
+from salesmart.streaming.deliveries import FileIngest
 from salesmart.streaming.feeds import Feed
+from salesmart.streaming.keyed_table import IDS_PER_BUCKET
 from salesmart.streaming.sales import PriceAlerts, RegionSilences, UniqueSales, WeeklySales
+from tests.awkward_data import write_tables
 from tests.comparing import assert_matches_sql
-from tests.helpers import rows_of, sale, sales_table
+from tests.helpers import person, rows_of, sale, sales_table, stopping_at, values_of
 
 JOBS = {
     "stream_weekly_sales": lambda warehouse, _: WeeklySales(warehouse),
@@ -59,36 +63,67 @@ def test_scrambled_arrival_and_a_repeated_increment_change_nothing(spark, awkwar
 
 def test_older_deliveries_that_arrive_last_do_not_replace_newer_ones(spark, awkward_dir, warehouse, tmp_path):
     archive, folder = Dataset(spark, awkward_dir).archive, str(tmp_path / "landing")
+    stopped, job = (FileIngest(warehouse, SHOP_SCHEDULE, folder) for _ in range(2))
     is_superseded = F.col("file_id").isin(6, 7, 10)
     archive.only(archive.files.where(~is_superseded)).deliver_to(folder)
-    stop_before_commit(FileIngest(warehouse, SHOP_SCHEDULE), *landing_streams(spark, folder))
+    stop_before_commit(stopped, stopped.deliveries())
     archive.only(archive.files.where(is_superseded)).deliver_to(folder)
-    job = FileIngest(warehouse, SHOP_SCHEDULE)
-    job.catch_up(*landing_streams(spark, folder))
+    job.catch_up(job.deliveries())
     assert_matches_sql(job.result(), "stream_file_ingest", awkward_dir)
+    statuses = dict(rows_of(job.receipts.read(), "file_id", "status"))
+    assert list(statuses) == values_of(archive.files, "file_id")
+    assert [statuses[id] for id in (6, 7, 10, 12)] == [*["superseded"] * 3, "unexpected"]
+
+
+def test_a_delivery_waits_for_its_entry_and_a_wrong_count_is_reported(spark, awkward_dir, warehouse, tmp_path, caplog):
+    archive, job = Dataset(spark, awkward_dir).archive, FileIngest(warehouse, SHOP_SCHEDULE, str(tmp_path / "landing"))
+    create_logged_folder(spark, job.landing_folder)
+    for _ in range(2):
+        write_csv(archive.rows.where("file_id = 7"), f"{job.landing_folder}/{DELIVERIES_FOLDER}", "file_id")
+        job.catch_up(job.deliveries())
+        assert job.result().isEmpty()
+    entry = archive.files.where("file_id = 7").withColumn("row_count", F.lit(59).cast("long"))
+    entry.write.mode("append").parquet(f"{job.landing_folder}/{LOG_FOLDER}")
+    job.catch_up(job.deliveries())
+    assert rows_of(job.result(), "status", "sale_count") == [("loaded", 60)]
+    assert "North_2023_36.csv has 60 rows, but 59 were announced" in caplog.messages
+
+
+def test_a_running_ingest_picks_up_deliveries_and_rewrites_only_their_names(spark, awkward_dir, warehouse, tmp_path):
+    archive, job = Dataset(spark, awkward_dir).archive, FileIngest(warehouse, SHOP_SCHEDULE, str(tmp_path / "landing"))
+    create_logged_folder(spark, job.landing_folder)
+    query = job.start(job.deliveries(), every="100 milliseconds")
+    try:
+        for file_id in (8, 11):
+            archive.only(archive.files.where(F.col("file_id") == file_id)).deliver_to(job.landing_folder)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "status", "sale_count") == [("loaded", 19), ("loaded", 25)]
+    assert job.sales.retired_folders() == []
 
 
-def test_a_delivery_is_not_loaded_until_all_its_rows_are_in(spark, awkward_dir, warehouse, tmp_path):
-    archive, folder = Dataset(spark, awkward_dir).archive, str(tmp_path / "landing")
-    job = FileIngest(warehouse, SHOP_SCHEDULE)
-    announcement = archive.files.where("file_id = 7").withColumn("row_count", F.lit(60).cast("long"))
-    announcement.write.parquet(f"{folder}/{LOG_FOLDER}")
-    for expected in ([], [("loaded", 60)]):
-        write_csv(archive.rows.where("file_id = 7"), f"{folder}/{DELIVERIES_FOLDER}", "file_id")
-        job.catch_up(*landing_streams(spark, folder))
-        assert rows_of(job.result(), "status", "sale_count") == expected
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"stream_region_silences"}))
+def test_an_increment_never_opens_other_weeks_or_customers_and_adds_no_partitions(spark, warehouse, tmp_path, name):
+    customers = [person(1, registered="2023-09-01"), person(IDS_PER_BUCKET, registered="2024-01-01")]
+    data = Dataset(spark, write_tables(tmp_path, {"shop_customers": customers}))
+    job, feed = JOBS[name](warehouse, data), Feed(spark, str(tmp_path / "sales"), schemas.STORED_SALE)
+    registrations = Feed(spark, str(tmp_path / "customers"), schemas.CUSTOMER)
+    registrations.send(data.customers)
+    feeds = [registrations, feed] if name == "stream_signup_conversion" else [feed]
 
+    def partitions_after(*sales):
+        feed.send(sales_table(spark, *sales))
+        job.catch_up(*(source.stream() for source in feeds))
+        tables = [f"{warehouse.database}.{table.name}" for table in spark.catalog.listTables(warehouse.database)]
+        return [spark.sql(f"SHOW PARTITIONS {table}").count() for table in tables]
 
-def test_a_running_ingest_picks_up_the_first_rows_to_land(spark, awkward_dir, warehouse, tmp_path):
-    archive, folder = Dataset(spark, awkward_dir).archive, str(tmp_path / "landing")
-    job = FileIngest(warehouse, SHOP_SCHEDULE)
-    query = job.start(*landing_streams(spark, folder), every="100 milliseconds")
-    try:
-        archive.only(archive.files.where("file_id = 7")).deliver_to(folder)
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    assert rows_of(job.result(), "status", "sale_count") == [("loaded", 30)]
+    before = partitions_after(sale(1), sale(2, IDS_PER_BUCKET, time="2024-01-03"))
+    files = Path(warehouse.folder.removeprefix("file:")).rglob("*.parquet")
+    of_others = [file for file in files if file.parent.name in ("bucket=0", "run_date=2023-09-12")]
+    for file in of_others:
+        file.write_text("made up for the test: reading this would fail")
+    assert of_others and partitions_after(sale(3, IDS_PER_BUCKET, time="2024-01-04")) == before
 
 
 def test_a_late_sale_joins_two_visits(spark, warehouse, tmp_path):
@@ -100,12 +135,12 @@ def test_a_late_sale_joins_two_visits(spark, warehouse, tmp_path):
         assert [size for _, size in rows_of(job.result(), "visit_start", "sale_count")] == sizes
 
 
-def test_compaction_keeps_the_rows_and_bounds_the_partitions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(changelog, "COMPACT_AFTER_INCREMENTS", 2)
-    log = changelog.ChangeLog(warehouse, "letters", "key string, value int", ["key"])
-    increments = [[("a", 1, False), ("b", 1, False)], [("a", 1, True)], [("b", 2, False)], [("c", 1, False)]]
-    for number, changes in enumerate(increments):
-        log.record(inline_table(spark, changes, "key string, value int, is_removed boolean"), number)
-    assert rows_of(log.current()) == [("b", 2), ("c", 1)]
-    assert rows_of(log.before(3, log.current().select("key"))) == [("b", 2)]
-    assert log.table.partitions() == {"2", "3"}
+@pytest.mark.parametrize(("job_type", "counts"), [(CustomerVisits, [4]), (WeeklySales, [2, 2])])
+def test_a_stop_between_two_weeks_of_one_increment_doubles_nothing(spark, warehouse, job_type, counts):
+    around_midnight = sales_table(spark, sale(1, time="2023-09-10 23:50"), sale(2, time="2023-09-11 00:10"))
+    job, sales = job_type(warehouse), with_run_date(around_midnight)
+    job._store(sales, 0)
+    with stopping_at(spark, "run_date", "SET LOCATION", after=1):
+        job._store(sales, 1)
+    job._store(sales, 1)
+    assert values_of(job.result(), "sale_count") == counts
