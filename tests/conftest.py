@@ -27,6 +27,11 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def tiny_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
