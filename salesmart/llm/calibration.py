@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 NEWTON_STEPS = 50
 RIDGE = 0.1
+DOUBT = 0.1
 
 
 def calibrate(measures: np.ndarray, outcomes: np.ndarray, labels: DataFrame) -> np.ndarray:
@@ -15,7 +16,7 @@ def calibrate(measures: np.ndarray, outcomes: np.ndarray, labels: DataFrame) ->
     drawn per label, so the intercept is moved to the odds among all ``labels``.
     """
     positive, negative = np.sum(outcomes == 1), np.sum(outcomes == 0)
-    targets = np.where(outcomes == 1, 1 - 1 / (positive + 2), 1 / (negative + 2))
+    targets = np.where(outcomes == 1, 1 - DOUBT / (positive + 2 * DOUBT), DOUBT / (negative + 2 * DOUBT))
     features = np.column_stack([measures, np.ones(len(outcomes))])
     weights, ridge = np.zeros(features.shape[1]), np.append(np.full(measures.shape[1], RIDGE), 1e-9)
 
@@ -30,7 +31,7 @@ def calibrate(measures: np.ndarray, outcomes: np.ndarray, labels: DataFrame) ->
         weights = min((weights + step / 2**halvings for halvings in range(12)), key=loss)
     label = F.col("label").cast("int")
     all_negative, all_positive = labels.agg(F.count_if(label == 0), F.count_if(label == 1)).first()
-    weights[-1] += np.log((all_positive + 1) / (all_negative + 1) * (negative + 1) / (positive + 1))
+    weights[-1] += np.log((all_positive + 1) / (all_negative + 1) * (negative + DOUBT) / (positive + DOUBT))
     return weights
 
 

@@ -21,7 +21,7 @@ from salesmart.scratch import pin_large
 
 EXAMPLES_PER_LABEL = 4000
 DICTIONARY_BYTES = 32 << 10
-PASSAGE_BYTES = 1024
+PASSAGE_BYTES = 512
 LEVEL = 3
 
 _SIZES = "difference double, mean double"
