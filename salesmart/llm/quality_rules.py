@@ -31,6 +31,7 @@ class Rules:
 
     A word is repeated if it lies in a run of ``window`` words that occurs twice or more in its text. A band
     lies ``fence`` interquartile ranges of log perplexity from the median, and at least a factor ``least_ratio``.
+    A language with n texts gets ``slack / sqrt(n)`` nats more, since a model of little text is often surprised.
     """
 
     least_words: int = 20
@@ -38,6 +39,7 @@ class Rules:
     window: int = 8
     fence: float = 3.0
     least_ratio: float = 2.0
+    slack: float = 2.0
     order: int = kneser_ney.ORDER
     max_broadcast: int = kneser_ney.MAX_BROADCAST_GRAMS
 
@@ -81,6 +83,7 @@ def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
     histogram = scored.where(F.col("n_words") > 0).groupBy("language", step).count()
     low, median, high = (F.percentile("step", share, F.col("count")) / STEPS_PER_NAT for share in (0.25, 0.5, 0.75))
     width = F.greatest(rules.fence * (high - low), F.lit(math.log(rules.least_ratio)))
+    width += rules.slack / F.sqrt(F.sum("count"))
     bands = F.exp(median - width).alias("lower_band"), F.exp(median + width).alias("upper_band")
     return histogram.groupBy("language").agg(*bands)
 

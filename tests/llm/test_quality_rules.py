@@ -73,7 +73,8 @@ def test_each_band_rejects_and_prose_stays_unchanged(spark, without_broadcasts):
     bad = [document(1, prose(3).replace(" ", " | ")), document(301, foreign), document(302, "too short")]
     bad.append(document(303, " ".join(f"{'ha' * 30}{word}" for word in prose(4, 40).split())))
     good.append(document(304, foreign, lang="zz"))
-    assert rows_of(drop_rejected(table(spark, good + bad), Rules(least_ratio=1.5))) == rows_of(table(spark, good))
+    narrow = Rules(least_ratio=1.5, slack=0.0)
+    assert rows_of(drop_rejected(table(spark, good + bad), narrow)) == rows_of(table(spark, good))
 
 
 def test_labelled_junk_goes_and_good_documents_stay(spark, sample_dir):
