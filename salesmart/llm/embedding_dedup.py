@@ -181,24 +181,10 @@ def _build_shard(shard: pa.Table) -> Columns:
 def _search_shard(task: pa.Table, threshold: float) -> Columns:
     """Each linked vector with the first of its set in this task, and the number of vectors that it links to here."""
     task = task.sort_by([("shard", "ascending"), ("draw", "ascending")])
-    rows, units, copies = task["row"].to_numpy(), _units(task["embedding"]), task["copies"].to_numpy()
-    size = pc.sum(pc.equal(task["shard"], task["searched"])).as_py()
-    own_nodes = task["searched"][0] == task["searching"][0]
-    first_query = 0 if own_nodes else size
-    linked = np.zeros((len(rows) - first_query, size), bool)
-    if size:
-        points, least = units.astype(np.float32), threshold - SEARCH_SLACK
-        graph = _local_graph(task.slice(0, size))
-        found = proximity_graph.range_search(points[:size], graph, points[first_query:], least, own_nodes)
-        for queries, nodes in found:
-            linked[queries, nodes] = dot_products(units, queries + first_query, units, nodes) >= threshold
-    if own_nodes:
-        linked = np.tril(linked | linked.T, -1)
+    rows, copies = task["row"].to_numpy(), task["copies"].to_numpy()
     cells = pc.list_flatten(task["cells"]).to_numpy().reshape(len(rows), -1)
     roots, partners = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-    for block in _blocks(np.arange(len(linked)), size):
-        one, other = np.nonzero(linked[block])
-        one = block[one] + first_query
+    for one, other in _verified_pairs(task, threshold):
         shared = (cells[one, :, None] == cells[other, None, :]).any(axis=2)
         counts_here = ~(shared & (cells[one] < task["cell"][0].as_py())).any(axis=1)
         one, other = one[counts_here], other[counts_here]
@@ -208,6 +194,24 @@ def _search_shard(task: pa.Table, threshold: float) -> Columns:
     return [rows[partners > 0], rows[roots[partners > 0]], partners[partners > 0]]
 
 
+def _verified_pairs(task: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of linked vectors in a task whose searched shard comes first: each pair once, in bounded portions."""
+    size = pc.sum(pc.equal(task["shard"], task["searched"])).as_py()
+    if not size:
+        return
+    own_nodes = task["searched"][0] == task["searching"][0]
+    units, first_query = _units(task["embedding"]), 0 if own_nodes else size
+    points, graph, least = units.astype(np.float32), _local_graph(task.slice(0, size)), threshold - SEARCH_SLACK
+    linked = np.zeros((len(units) - first_query, size), bool)
+    for queries, nodes in proximity_graph.range_search(points[:size], graph, points[first_query:], least, own_nodes):
+        linked[queries, nodes] = dot_products(units, queries + first_query, units, nodes) >= threshold
+    if own_nodes:
+        linked = np.tril(linked | linked.T, -1)
+    for block in _blocks(np.arange(len(linked)), size):
+        queries, nodes = np.nonzero(linked[block])
+        yield block[queries] + first_query, nodes
+
+
 def _local_graph(shard: pa.Table) -> np.ndarray:
     """The united adjacency lists, as far as they stay within the shard."""
     targets = places_in(pc.list_flatten(shard["neighbours"]), shard["row"].combine_chunks())

@@ -12,8 +12,8 @@ import numpy as np
 
 from salesmart.llm.arrays import offsets_of, ranges, run_starts
 
-DEGREE = 16
-BEAM = 24
+DEGREE = 24
+BEAM = 32
 ALPHA = 1.2
 QUERIES_AT_ONCE = 256
 NUMBERS_AT_ONCE = 1 << 20
