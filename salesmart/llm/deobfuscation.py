@@ -12,7 +12,7 @@ where it may be dropped, if it lies between single characters or the model finds
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +60,7 @@ class Deobfuscator:
     @classmethod
     def fit(cls, docs: DataFrame) -> "Deobfuscator":
         """Count the spelling of every ``text``. At most ``SYMBOLS ** ORDER`` counts leave a task or are collected."""
-        partial_counts = map_tasks(docs.select(whole_text()), cls(np.empty(0))._count, "gram int, count long")
+        partial_counts = map_tasks(docs.select(whole_text()), _count, "gram int, count long")
         found = partial_counts.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
         counts = np.zeros(SYMBOLS**ORDER, np.float32)
         counts[found["gram"].to_numpy()] = found["count"].to_numpy()
@@ -79,22 +79,8 @@ class Deobfuscator:
         restored = self._decode_spans("\n".join([*encoded.dictionary.to_pylist(), ""])).split("\n")[:-1]
         return Words(pa.array(restored), encoded.indices.to_numpy(), pc.list_parent_indices(spans).to_numpy())
 
-    @cached_property
-    def _symbols(self) -> np.ndarray:
-        points = np.arange(sys.maxunicode + 1, dtype=np.int32)
-        symbols = np.where(np.char.isalpha(points.view("U1")), 27 + points % (SYMBOLS - 27), 0)
-        symbols[ord("a") : ord("z") + 1] = np.arange(1, 27)
-        return symbols.astype(np.uint8)
-
-    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(SYMBOLS**ORDER, np.int64)
-        for part in slices(batches, slice_bytes=SLICE_BYTES):
-            np.add.at(counts, _grams(self._symbols.take(_code_points(part["text"]))), 1)
-        seen = np.flatnonzero(counts[1:]) + 1
-        yield [seen, counts[seen]]
-
     def _may_vanish(self, points: np.ndarray, spaces: np.ndarray) -> np.ndarray:
-        symbols = self._symbols.take(points)
+        symbols = _symbols().take(points)
         around = np.pad(symbols, ORDER - 1).take(spaces + np.arange(2 * ORDER - 1)[:, None])
         apart, joined = (
             self.costs.take(_grams(window)[ORDER - 1 :]).sum(axis=0)
@@ -116,7 +102,7 @@ class Deobfuscator:
 
     def _lattice(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Four readings of each character (itself, nothing, two letters) and their costs, infinite if impossible."""
-        is_letter = self._symbols.take(points) > 0
+        is_letter = _symbols().take(points) > 0
         readings = np.full((4, len(points)), _NOTHING, np.int32)
         costs = np.full(readings.shape, np.inf, np.float32)
         is_symbol = ~is_letter & (points > _SPACE)
@@ -148,7 +134,7 @@ class Deobfuscator:
             lattice, context = lattice[source], context[source]
             place = starts[lattice] + step
             point = readings[reading, place]
-            symbol, is_read = self._symbols[point], point != _NOTHING
+            symbol, is_read = _symbols()[point], point != _NOTHING
             gram = context * SYMBOLS + symbol
             total = total[source] + costs[reading, place] + self.costs[gram] * is_read
             ends = lengths[lattice] == step + 1
@@ -176,6 +162,23 @@ def restore(rows: DataFrame, deobfuscator: Broadcast) -> DataFrame:
     return measure(texts, restored, "restored string", slice_bytes=SLICE_BYTES)
 
 
+@cache
+def _symbols() -> np.ndarray:
+    """The model's symbol for every code point."""
+    points = np.arange(sys.maxunicode + 1, dtype=np.int32)
+    symbols = np.where(np.char.isalpha(points.view("U1")), 27 + points % (SYMBOLS - 27), 0)
+    symbols[ord("a") : ord("z") + 1] = np.arange(1, 27)
+    return symbols.astype(np.uint8)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    counts = np.zeros(SYMBOLS**ORDER, np.int64)
+    for part in slices(batches, slice_bytes=SLICE_BYTES):
+        np.add.at(counts, _grams(_symbols().take(_code_points(part["text"]))), 1)
+    seen = np.flatnonzero(counts[1:]) + 1
+    yield [seen, counts[seen]]
+
+
 def _code_points(texts: pa.Array) -> np.ndarray:
     """All texts in lower case with single spaces between words, each followed by a tab."""
     words = split_words(texts)

@@ -114,7 +114,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(toxicity):
         totals = {}
         for path in itertools.product(*choices):
             points = [point for point, _ in path if point >= 0]
-            total = sum(cost for _, cost in path) + model.costs[deobfuscation._grams(model._symbols[points])].sum()
+            grams = deobfuscation._grams(deobfuscation._symbols()[points])
+            total = sum(cost for _, cost in path) + model.costs[grams].sum()
             text = "".join(map(chr, points[:-1]))
             totals[text] = min(total, totals.get(text, np.inf))
         assert totals[restored] == pytest.approx(min(totals.values()), abs=1e-3)
