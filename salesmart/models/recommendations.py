@@ -76,8 +76,9 @@ def taste_groups(purchases: DataFrame, buyers: DataFrame, groups: int, sweeps: i
         of_product = Window.partitionBy("product_id")
         expected = F.sum("votes").over(of_product) * F.col("share")
         excess = (F.col("votes") - expected) / F.sqrt(expected)
-        best = F.max_by("group", F.struct(excess, "group")).alias("group")
-        members = pin_large(votes.join(F.broadcast(shares), "group").groupBy("product_id").agg(best))
+        rated = votes.join(F.broadcast(shares), "group").withColumn("excess", excess)
+        best = F.max_by("group", F.struct("excess", "group")).alias("group")
+        members = pin_large(rated.groupBy("product_id").agg(best))
     return members
 
 
