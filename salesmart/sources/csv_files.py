@@ -47,17 +47,18 @@ def absent_columns(header: Header, wanted: Sequence[str]) -> list[str]:
 
 
 def read_columns(
-    spark: SparkSession, paths: list[str], header: Header, wanted: Sequence[str], **options: str | bool
+    spark: SparkSession, paths: list[str], header: Header, wanted: Sequence[str], *partitions: str, **options: str
 ) -> DataFrame:
     """Read files with one header as text, giving the wanted columns their names wherever they stand.
 
     Spark checks every file's own header against it, and fails rather than misplace a column of some folder's
-    later file. That is not possible if the header repeats a name or pads it.
+    later file. That is not possible if the header repeats a name or pads it. ``partitions`` declare, as DDL,
+    the columns that come from folder names.
     """
     names = _names(header)
     is_checked = list(header) == names and len({name.lower() for name in names if name.isidentifier()}) == len(names)
     columns = (name if is_checked or name in wanted else f"_unused_{place}" for place, name in enumerate(names))
-    schema = ", ".join(f"`{column}` string" for column in columns)
+    schema = ", ".join([*(f"`{column}` string" for column in columns), *partitions])
     return read_csv(spark, paths, schema, enforceSchema=not is_checked, **options)
 
 

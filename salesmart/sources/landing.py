@@ -22,7 +22,7 @@ from salesmart.operators.rows import among, gather_for_writing, union_all
 from salesmart.schedule import Schedule
 from salesmart.schemas import SALE_FIELDS
 from salesmart.scratch import MAX_SMALL_ROWS, inline_table, pin_small
-from salesmart.sources.csv_files import absent_columns, read_columns, read_headers, write_csv
+from salesmart.sources.csv_files import Header, absent_columns, read_columns, read_headers, write_csv
 from salesmart.sources.folders import absolute_path, ensure_folder, list_names, modification_times
 
 DELIVERIES_FOLDER = "deliveries"
@@ -87,17 +87,14 @@ class Landing:
     def _read(cls, folder: str, files: DataFrame, paths: Mapping[int, str]) -> "Landing":
         """Deliveries with equal headers share one scan."""
         spark = files.sparkSession
-        is_logged = Layout.of(spark, folder) is Layout.LOGGED
         absent, by_header = {}, defaultdict(list)
         for file_id, header in zip(paths, read_headers(spark, list(paths.values())), strict=True):
             if header and (lacking := absent_columns(header, SALE_FIELDS)):
                 absent[file_id] = lacking
             elif header:
                 by_header[header].append(paths[file_id])
-        options = {"basePath": f"{folder}/{DELIVERIES_FOLDER}"} if is_logged else {"recursiveFileLookup": True}
-        owner = F.col("file_id").cast("bigint") if is_logged else _entry_id(spark, folder)
-        scans = (read_columns(spark, alike, header, SALE_FIELDS, **options) for header, alike in by_header.items())
-        rows = [scan.select(*SALE_FIELDS, owner.alias("file_id")) for scan in scans]
+        scan = _scan_logged if Layout.of(spark, folder) is Layout.LOGGED else _scan_plain
+        rows = [scan(spark, folder, alike, header) for header, alike in by_header.items()]
         return cls(files, union_all(*rows) if rows else inline_table(spark, [], DELIVERED_ROW), absent)
 
     def only(self, deliveries: DataFrame) -> "Landing":
@@ -181,9 +178,16 @@ def _paths(spark: SparkSession, folder: str) -> dict[int, str]:
     return {file_id: f"{folder}/{name}" for file_id, name in entries.select(F.xxhash64("entry"), "entry").collect()}
 
 
-def _entry_id(spark: SparkSession, folder: str) -> Column:
-    """The ``file_id`` of the entry of a plain folder that a scanned row lies in."""
+def _scan_logged(spark: SparkSession, folder: str, paths: list[str], header: Header) -> DataFrame:
+    rows = read_columns(spark, paths, header, SALE_FIELDS, "file_id bigint", basePath=f"{folder}/{DELIVERIES_FOLDER}")
+    return rows.select(*SALE_FIELDS, "file_id")
+
+
+def _scan_plain(spark: SparkSession, folder: str, paths: list[str], header: Header) -> DataFrame:
+    """A row's ``file_id`` is that of the folder's entry that it lies in."""
+    rows = read_columns(spark, paths, header, SALE_FIELDS, recursiveFileLookup="true")
     depth = absolute_path(spark, folder).rstrip("/").count("/") + 2
     encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
     # Scans report percent-encoded paths, in which a plus sign stands for itself.
-    return F.xxhash64(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
+    entry = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return rows.select(*SALE_FIELDS, F.xxhash64(entry).alias("file_id"))
