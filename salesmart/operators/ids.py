@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from salesmart.scratch import inline_table, pin_large
 
-# Each day from 1970 to 2328 has a block of this many bits for its rows.
-BLOCK_BITS = 46
+# Each day from the year 1 to beyond 9999 has a block of this many bits, two trillion ids, for its rows.
+BLOCK_BITS = 41
 
 
 def row_in_task() -> Column:
@@ -25,7 +25,7 @@ def run_scoped_id(tasks: int) -> Column:
     """
     place = row_in_task() * tasks + F.spark_partition_id() + 1
     fits = (place < 2**BLOCK_BITS) & (F.spark_partition_id() < tasks)
-    block = F.unix_date("run_date").cast("bigint") * 2**BLOCK_BITS
+    block = F.datediff("run_date", F.lit("0001-01-01")).cast("bigint") * 2**BLOCK_BITS
     return F.when(fits, block + place).otherwise(F.raise_error("the rows do not fit their run date's block of ids"))
 
 
