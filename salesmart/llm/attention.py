@@ -113,7 +113,7 @@ class Network:
         weights, (stride, width) = self.views(vector), (self.shape.stride, self.shape.width)
         inputs = weights.embedding.take(windows.inputs, axis=0)
         current = inputs[:, -stride:].reshape(-1, width)
-        queries = (current @ weights.query_key).reshape(-1, stride, width)
+        queries = (weights.embedding @ weights.query_key).take(windows.inputs[:, -stride:], axis=0)
         attention = _exp(queries @ inputs.transpose(0, 2, 1))
         attention *= np.exp(weights.distance_bias[self.distances]) * (self.distances >= 0)
         opening = np.flatnonzero(windows.blanks)
@@ -147,33 +147,22 @@ class Network:
         """Log probabilities and the gradient for ``hidden``. Tokens are sorted so that a group is one product."""
         groups = self.group_of.take(targets)
         order = np.argsort(groups, kind="stable")
-        ends = offsets_of(np.bincount(groups, minlength=self.groups + 1))[:-1]
-        states, targets = hidden.take(order, axis=0), targets.take(order)
-        logs, d_states = np.zeros(len(states), states.dtype), None if slopes is None else np.zeros_like(states)
-        if slopes is not None:
-            slopes.group_output[:], slopes.group_bias[:] = 0, 0
-        for group, (tokens, classes) in enumerate(zip(pairwise(ends), pairwise(self.bounds), strict=True)):
+        ends = offsets_of(np.bincount(groups, minlength=self.groups + 1))[:-1].tolist()
+        real = order[: ends[-1]]
+        states, targets = hidden.take(real, axis=0), targets.take(real)
+        of_groups = slopes and (slopes.group_output, slopes.group_bias)
+        logs, d_states = _softmax_layer(weights.group_output, weights.group_bias, states, groups.take(real), of_groups)
+        for tokens, classes in zip(pairwise(ends), pairwise(self.bounds.tolist()), strict=True):
             tokens, classes = slice(*tokens), slice(*classes)
-            outputs = np.concatenate([weights.group_output, weights.class_output[classes]])
-            odds = outputs @ states[tokens].T
-            odds += np.concatenate([weights.group_bias, weights.class_bias[classes]])[:, None]
-            of_groups, of_classes = _exp(odds)[: self.groups], odds[self.groups :]
-            of_groups *= 1 / of_groups.sum(axis=0)
-            of_classes *= 1 / of_classes.sum(axis=0)
-            chosen = (targets[tokens] - classes.start) * odds.shape[1] + np.arange(odds.shape[1])
-            logs[tokens] = np.log(of_groups[group]) + np.log(of_classes.take(chosen))
-            if slopes is not None:
-                of_groups[group] -= 1
-                of_classes.ravel()[chosen] -= 1
-                np.matmul(odds.T, outputs, out=d_states[tokens])
-                d_outputs, d_biases = odds @ states[tokens], odds.sum(axis=1)
-                slopes.group_output[:] += d_outputs[: self.groups]
-                slopes.group_bias[:] += d_biases[: self.groups]
-                slopes.class_output[classes] = d_outputs[self.groups :]
-                slopes.class_bias[classes] = d_biases[self.groups :]
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return logs.take(back), None if slopes is None else d_states.take(back, axis=0)
+            layer = weights.class_output[classes], weights.class_bias[classes]
+            of_classes = slopes and (slopes.class_output[classes], slopes.class_bias[classes])
+            within, d_within = _softmax_layer(*layer, states[tokens], targets[tokens] - classes.start, of_classes)
+            logs[tokens] += within
+            if slopes:
+                d_states[tokens] += d_within
+        back = np.full(len(order), len(real))
+        back[real] = np.arange(len(real))
+        return np.append(logs, 0).take(back), slopes and np.pad(d_states, ((0, 1), (0, 0))).take(back, axis=0)
 
 
 class Adam:
@@ -191,6 +180,25 @@ class Adam:
         self.vector -= rate * self._mean / (np.sqrt(self._square) + 1e-2)
 
 
+def _softmax_layer(
+    outputs: np.ndarray, biases: np.ndarray, states: np.ndarray, targets: np.ndarray, slopes: tuple | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The targets' log probabilities. If ``slopes`` of outputs and biases are to be filled, also the states'.
+
+    Biases scale the small operands of the products, and only training normalises the large table of odds.
+    """
+    odds, priors = _exp(outputs @ states.T), np.exp(biases)
+    totals, chosen = priors @ odds, targets * np.intp(len(states)) + np.arange(len(states))
+    certain = totals / priors.take(targets)
+    logs = np.log(odds.take(chosen) / certain)
+    if not slopes:
+        return logs, None
+    odds.ravel()[chosen] -= certain
+    odds *= 1 / totals
+    slopes[0][:], slopes[1][:] = odds @ states * priors[:, None], odds.sum(axis=1) * priors
+    return logs, odds.T @ (outputs * priors[:, None])
+
+
 def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
 

@@ -25,18 +25,18 @@ from salesmart.llm.documents import pin_numbered, whole_text
 from salesmart.llm.subwords import SubwordEncoder
 from salesmart.llm.word_model import WordCounts, score_frequent
 
-SCORED_WINDOWS = 2048
+FEWEST_WINDOWS, MOST_WINDOWS = 64, 2048
+STEP_SHARE = 0.02
 
 
 class Phase(NamedTuple):
-    """A share of the texts, in percent, and the windows per step and learning rate with which it is learned."""
+    """A share of the texts, in percent, and the learning rate with which it is learned."""
 
     percent: int
-    windows: int
     rate: float
 
 
-SCHEDULE = (Phase(3, 32, 0.02), Phase(7, 256, 0.02), Phase(20, 1024, 0.02), Phase(70, 2048, 0.01))
+SCHEDULE = (Phase(3, 0.02), Phase(17, 0.02), Phase(80, 0.01))
 
 
 class _Vocabulary(NamedTuple):
@@ -106,31 +106,39 @@ def _vocabulary(stored: DataFrame, size: int, shape: Shape) -> _Vocabulary:
 
 
 def _train(training: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
-    weights, done = vocabulary.network.initial(), 0
+    weights, done, experience = vocabulary.network.initial(), 0, 0
     for phase in SCHEDULE:
         dealt = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(100)).between(done, done + phase.percent - 1))
-        descend = partial(_descend, vocabulary=vocabulary, start=weights, phase=phase)
+        descend = partial(_descend, vocabulary=vocabulary, start=weights, rate=phase.rate, experience=experience)
         learned = map_tasks(dealt.select("ids"), descend, "place int, weight float, windows long")
         mean = F.sum(F.col("weight") * F.col("windows")) / F.sum("windows")
-        averaged = learned.groupBy("place").agg(mean).toArrow()
-        weights, done = weights.copy(), done + phase.percent
-        weights[averaged[0].to_numpy()] = averaged[1].to_numpy()
+        averaged = learned.groupBy("place").agg(mean, F.max("windows")).toArrow()
+        places, means, windows = (column.to_numpy() for column in averaged.columns)
+        weights, done, experience = weights.copy(), done + phase.percent, experience + windows.max(initial=0)
+        weights[places] = means
     return weights
 
 
 def _descend(
-    batches: Iterator[pa.RecordBatch], vocabulary: _Vocabulary, start: np.ndarray, phase: Phase
+    batches: Iterator[pa.RecordBatch], vocabulary: _Vocabulary, start: np.ndarray, rate: float, experience: int
 ) -> Iterator[Columns]:
-    """One task's weights after it has learned its texts, with the number of windows that they had."""
-    optimiser, gradient, seen = Adam(start.copy(), phase.rate), np.empty_like(start), 0
+    """One task's weights after it has learned its texts, with the number of windows that they had.
+
+    A step takes a share of the windows that led to the weights so far. Small steps, which learn fast but cost
+    much per window, are thus few however large the corpus is.
+    """
+    # An unpickled array has a dtype object of its own, with which np.add.at takes a path thirty times slower.
+    optimiser, gradient, seen = Adam(start.astype(np.float32), rate), np.empty(len(start), np.float32), 0
     random = np.random.default_rng(0)
     for part in slices(batches, "ids"):
         *_, windows = vocabulary.read(part["ids"])
-        count = len(windows.rows)
-        for chosen in np.array_split(random.permutation(count), math.ceil(count / phase.windows)):
+        waiting = random.permutation(len(windows.rows))
+        while len(waiting):
+            size = int(np.clip(STEP_SHARE * (experience + seen), FEWEST_WINDOWS, MOST_WINDOWS))
+            chosen, waiting = waiting[:size], waiting[size:]
             vocabulary.network.log_chances(optimiser.vector, windows.take(chosen), gradient)
             optimiser.step(gradient)
-        seen += count
+            seen += len(chosen)
     if seen:
         yield [np.arange(len(start)), optimiser.vector, np.full(len(start), seen)]
 
@@ -138,7 +146,7 @@ def _descend(
 def _score(part: pa.RecordBatch, vocabulary: _Vocabulary, weights: np.ndarray) -> Columns:
     ids, offsets, windows = vocabulary.read(part["ids"])
     totals = np.add.reduceat(vocabulary.log_shares.take(ids), offsets[:-1])
-    for first in range(0, len(windows.rows), SCORED_WINDOWS):
-        batch = windows.take(slice(first, first + SCORED_WINDOWS))
+    for first in range(0, len(windows.rows), MOST_WINDOWS):
+        batch = windows.take(slice(first, first + MOST_WINDOWS))
         totals += np.bincount(batch.rows, vocabulary.network.log_chances(weights, batch).sum(axis=1), len(totals))
     return [totals / math.log(10), np.diff(offsets)]
