@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.lookup import broadcast_if_small
 from salesmart.scratch import pin_large
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,6 +37,17 @@ def wrapped(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key.alias("doc_id"), F.struct("*").alias("document"))
 
 
+def one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join ``wrapped`` documents to a stored table with one row per wanted key and its number of ``rows``.
+
+    Only keys with several rows are reduced to one, so the other texts are shuffled at most once.
+    """
+    single, repeated = (
+        documents.join(broadcast_if_small(wanted.where(condition)), "doc_id") for condition in ("rows = 1", "rows > 1")
+    )
+    return single.unionByName(repeated.dropDuplicates(["doc_id"]))
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """Up to ``per_label`` documents of each label, chosen by a hash of their id, as ``draw``, ``label`` and ``text``.
 

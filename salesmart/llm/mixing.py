@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.draws import Dice
-from salesmart.llm.documents import MARKUP_SYMBOLS, WORD, identity, pin_numbered, whole_text, wrapped
-from salesmart.operators.lookup import Lookup, broadcast_if_small
+from salesmart.llm.documents import MARKUP_SYMBOLS, WORD, identity, one_row_each, pin_numbered, whole_text, wrapped
+from salesmart.operators.lookup import Lookup
 from salesmart.operators.ordering import RunningTotal, nulls_last, with_row_number, with_running_totals
 from salesmart.scratch import pin_large
 
@@ -60,9 +60,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe, quality: Column | None = None) ->
 def mix(docs: DataFrame, recipe: Recipe, quality: Column | None = None) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as the mix takes it."""
     key = identity("text", "source")
-    plan = plan_mix(docs.withColumn("doc_id", key), recipe, quality).where(F.col("copies") > 0)
-    copies = pin_large(plan.groupBy("doc_id").agg(F.sum("copies").cast("int").alias("copies")))
-    taken = wrapped(docs, key).dropDuplicates(["doc_id"]).join(broadcast_if_small(copies), "doc_id")
+    plan = plan_mix(docs.withColumn("doc_id", key), recipe, quality)
+    copies = plan.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
+    taken = one_row_each(wrapped(docs, key), pin_large(copies.where(F.col("copies") > 0)))
     return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 

@@ -20,7 +20,7 @@ from salesmart.llm import bk_trees
 from salesmart.llm.arrays import merge_sets
 from salesmart.llm.batches import Columns, map_groups, map_tasks, measure
 from salesmart.llm.bk_trees import BITS, Forest
-from salesmart.llm.documents import identity, whole_text, wrapped
+from salesmart.llm.documents import identity, one_row_each, whole_text, wrapped
 from salesmart.operators.components import connected_components
 from salesmart.operators.lookup import Lookup, broadcast_if_small
 from salesmart.operators.rows import spread, union_all
@@ -74,9 +74,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """One row of ``docs``, unchanged, for each group of near duplicates: that with the smallest id, null first."""
     key = identity("text")
     groups = near_duplicate_groups(docs.withColumn("doc_id", key), shingle_words, radius)
-    surplus = pin_large(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    kept = wrapped(docs, key).join(broadcast_if_small(surplus), "doc_id", "anti")
-    return kept.dropDuplicates(["doc_id"]).select("document.*")
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count("*").alias("rows"))
+    return one_row_each(wrapped(docs, key), pin_large(firsts)).select("document.*")
 
 
 def spanning_links(distinct: DataFrame, radius: int, tree_size: int = TREE_SIZE) -> DataFrame:

@@ -36,8 +36,8 @@ def write_archives(
 ) -> None:
     """Write a request, a response and a metadata record for each row (``page_id``, ``url``, ``html``).
 
-    The archives are gzipped WARC 1.1 in a new ``folder``. Of pages with equal payloads of at least
-    ``revisit_from_bytes``, that with the largest id gets the response and the others a revisit of it.
+    The archives are gzipped WARC 1.1 under Spark's file names in a new ``folder``. Of pages with equal payloads
+    of at least ``revisit_from_bytes``, that with the largest id gets the response and the others a revisit of it.
     Null html is an empty payload, a null url is ``about:blank``, and a null id counts as the smallest.
     A repeated row repeats its records under the same record ids.
     """
