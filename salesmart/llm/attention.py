@@ -15,8 +15,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from salesmart.llm.arrays import offsets_of, ranges
 
-# Logits are clipped here instead of being shifted by their maximum, which would cost two more passes.
-MAX_LOGIT = 40.0
+# Limits on the length of embeddings and output rows, and on how far the two matrices stretch a vector.
+# They keep every logit within 40 of zero, so a softmax needs no shift and a long training cannot run away.
+MAX_ROW_LENGTH = 4.0
+MAX_QUERY_KEY_STRETCH = 2.5
+MAX_VALUE_OUTPUT_STRETCH = 1.5
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,16 @@ class Weights(NamedTuple):
     class_bias: np.ndarray
 
 
+class _Attended(NamedTuple):
+    """What the attention step computed, as its gradients need it. ``current`` and ``mixed`` have a row per target."""
+
+    inputs: np.ndarray
+    current: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    mixed: np.ndarray
+
+
 def cut_windows(classes: np.ndarray, offsets: np.ndarray, shape: Shape) -> Windows:
     """The windows of texts whose tokens' classes lie between ``offsets``. A text's first input is a start mark."""
     lengths, context = np.diff(offsets), shape.window - shape.stride
@@ -108,38 +121,57 @@ class Network:
         weights.class_bias[:] = np.log(self.frequencies / of_groups[self.group_of[:-1]])
         return vector
 
+    def constrain(self, vector: np.ndarray) -> None:
+        """Bring the weights back within their limits after a step."""
+        weights = self.views(vector)
+        for rows in (weights.embedding, weights.group_output, weights.class_output):
+            rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)) / MAX_ROW_LENGTH, 1)[:, None]
+        limited = (weights.query_key, MAX_QUERY_KEY_STRETCH), (weights.value_output, MAX_VALUE_OUTPUT_STRETCH)
+        for matrix, limit in limited:
+            left, stretches, right = np.linalg.svd(matrix)
+            matrix[:] = left * np.minimum(stretches, limit) @ right
+
     def log_chances(self, vector: np.ndarray, windows: Windows, gradient: np.ndarray | None = None) -> np.ndarray:
         """Each target's natural log probability, 0 for padding. Fills ``gradient`` with that of their negated sum."""
-        weights, (stride, width) = self.views(vector), (self.shape.stride, self.shape.width)
+        weights, slopes = self.views(vector), None if gradient is None else self.views(gradient)
+        attended = self._attend(weights, windows)
+        hidden = attended.mixed @ weights.value_output
+        hidden += attended.current
+        logs, d_hidden = self._output(weights, hidden, windows.targets.ravel(), slopes)
+        if slopes:
+            d_inputs = self._attention_slopes(weights, attended, d_hidden, slopes)
+            cells = np.arange(slopes.embedding.size).reshape(slopes.embedding.shape).take(windows.inputs, axis=0)
+            slopes.embedding[:] = 0
+            np.add.at(slopes.embedding.ravel(), cells.ravel(), d_inputs.ravel())
+        return logs.reshape(windows.targets.shape)
+
+    def _attend(self, weights: Weights, windows: Windows) -> _Attended:
+        """Masked attention of all windows at once: nothing sees a later position or one before its text."""
+        stride, width = self.shape.stride, self.shape.width
         inputs = weights.embedding.take(windows.inputs, axis=0)
-        current = inputs[:, -stride:].reshape(-1, width)
         queries = (weights.embedding @ weights.query_key).take(windows.inputs[:, -stride:], axis=0)
         attention = _exp(queries @ inputs.transpose(0, 2, 1))
         attention *= np.exp(weights.distance_bias[self.distances]) * (self.distances >= 0)
         opening = np.flatnonzero(windows.blanks)
         attention[opening] *= np.arange(self.shape.window) >= windows.blanks[opening, None, None]
         attention /= _row_sums(attention, self.shape.window)
-        mixed = (attention @ inputs).reshape(-1, width)
-        hidden = mixed @ weights.value_output
-        hidden += current
-        slopes = None if gradient is None else self.views(gradient)
-        logs, d_hidden = self._output(weights, hidden, windows.targets.ravel(), slopes)
-        if slopes is not None:
-            slopes.value_output[:] = mixed.T @ d_hidden
-            d_mixed = (d_hidden @ weights.value_output.T).reshape(queries.shape)
-            d_scores = d_mixed @ inputs.transpose(0, 2, 1)
-            d_scores -= _row_sums(d_mixed * mixed.reshape(queries.shape), self.shape.window)
-            d_scores *= attention
-            slopes.distance_bias[:] = np.bincount(np.abs(self.distances).ravel(), d_scores.sum(axis=0).ravel())
-            d_queries = (d_scores @ inputs).reshape(-1, width)
-            slopes.query_key[:] = current.T @ d_queries
-            d_inputs = np.hstack([attention, d_scores]).transpose(0, 2, 1) @ np.hstack([d_mixed, queries])
-            d_hidden += d_queries @ weights.query_key.T
-            d_inputs[:, -stride:] += d_hidden.reshape(queries.shape)
-            cells = np.arange(slopes.embedding.size).reshape(-1, width).take(windows.inputs, axis=0)
-            slopes.embedding[:] = 0
-            np.add.at(slopes.embedding.ravel(), cells.ravel(), d_inputs.ravel())
-        return logs.reshape(windows.targets.shape)
+        current, mixed = inputs[:, -stride:].reshape(-1, width), (attention @ inputs).reshape(-1, width)
+        return _Attended(inputs, current, queries, attention, mixed)
+
+    def _attention_slopes(self, weights: Weights, step: _Attended, d_hidden: np.ndarray, slopes: Weights) -> np.ndarray:
+        """Fill the slopes of the attention's own weights, and return those of its inputs."""
+        inputs, current, queries, attention, mixed = step
+        slopes.value_output[:] = mixed.T @ d_hidden
+        d_mixed = (d_hidden @ weights.value_output.T).reshape(queries.shape)
+        d_scores = d_mixed @ inputs.transpose(0, 2, 1)
+        d_scores -= _row_sums(d_mixed * mixed.reshape(queries.shape), self.shape.window)
+        d_scores *= attention
+        slopes.distance_bias[:] = np.bincount(np.abs(self.distances).ravel(), d_scores.sum(axis=0).ravel())
+        d_queries = (d_scores @ inputs).reshape(current.shape)
+        slopes.query_key[:] = current.T @ d_queries
+        d_inputs = np.hstack([attention, d_scores]).transpose(0, 2, 1) @ np.hstack([d_mixed, queries])
+        d_inputs[:, -self.shape.stride :] += (d_queries @ weights.query_key.T + d_hidden).reshape(queries.shape)
+        return d_inputs
 
     def _output(
         self, weights: Weights, hidden: np.ndarray, targets: np.ndarray, slopes: Weights | None
@@ -200,7 +232,7 @@ def _softmax_layer(
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _row_sums(values: np.ndarray, repeated: int) -> np.ndarray:

@@ -138,6 +138,7 @@ def _descend(
             chosen, waiting = waiting[:size], waiting[size:]
             vocabulary.network.log_chances(optimiser.vector, windows.take(chosen), gradient)
             optimiser.step(gradient)
+            vocabulary.network.constrain(optimiser.vector)
             seen += len(chosen)
     if seen:
         yield [np.arange(len(start)), optimiser.vector, np.full(len(start), seen)]

@@ -55,6 +55,17 @@ def test_gradients_equal_finite_differences(shape):
     np.testing.assert_allclose(gradient, np.sum(falls, axis=(1, 2)) / 2e-6, atol=1e-6)
 
 
+def test_constrained_weights_give_a_distribution_however_far_they_had_grown():
+    network, vector, classes, _ = random_model(SHAPES[0])
+    vector = vector.astype(np.float32)
+    for matrix in network.views(vector):
+        matrix *= 1000 if matrix.ndim == 2 else 1
+    network.constrain(vector)
+    endings = np.concatenate([[*classes[:9], last] for last in range(12)])
+    logs = network.log_chances(vector, cut_windows(endings, np.arange(0, 121, 10), SHAPES[0]))
+    assert np.isfinite(logs).all() and np.exp(logs[1::2, -1]).sum() == pytest.approx(1, abs=1e-4)
+
+
 @pytest.mark.parametrize(("held_out_from", "max_broadcast"), [(30, 20), (-1, 1000)])
 def test_word_scores_are_exact_whatever_is_broadcast(spark, without_broadcasts, held_out_from, max_broadcast):
     rows = [row for row in [*odd_documents(), document(5, "x" * 5000)] if held_out_from > 0 or row[0] is not None]
