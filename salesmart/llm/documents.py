@@ -40,11 +40,11 @@ def wrapped(docs: DataFrame, key: Column) -> DataFrame:
 def one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join ``wrapped`` documents to a stored table with one row per wanted key and its number of ``rows``.
 
-    Only keys with several rows are reduced to one, so the other texts are shuffled at most once.
+    That table grows with the corpus, so it is hashed partition by partition and never broadcast. Only keys with
+    several rows, usually none, are reduced to one. The other texts are shuffled once and not sorted.
     """
-    single, repeated = (
-        documents.join(broadcast_if_small(wanted.where(condition)), "doc_id") for condition in ("rows = 1", "rows > 1")
-    )
+    single = documents.join(wanted.where("rows = 1").hint("shuffle_hash"), "doc_id")
+    repeated = documents.join(broadcast_if_small(wanted.where("rows > 1")), "doc_id")
     return single.unionByName(repeated.dropDuplicates(["doc_id"]))
 
 

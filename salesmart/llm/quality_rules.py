@@ -18,7 +18,7 @@ from salesmart.llm.arrays import Words, factorize, split_words
 from salesmart.llm.batches import Columns, measure
 from salesmart.llm.documents import MARKUP_SYMBOLS, identity, pin_numbered, whole_text, wrapped
 from salesmart.llm.kneser_ney import KneserNey, language_key
-from salesmart.operators.lookup import Lookup, broadcast_if_small
+from salesmart.operators.lookup import Lookup
 from salesmart.scratch import pin_large
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -74,7 +74,8 @@ def drop_rejected(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, unchanged."""
     key = identity("text", "lang")
     rejected = pin_large(judge(docs.withColumn("doc_id", key), rules).where(~F.col("kept")).select("doc_id").distinct())
-    return wrapped(docs, key).join(broadcast_if_small(rejected), "doc_id", "anti").select("document.*")
+    # A steady share of any corpus is rejected, so the keys are never broadcast.
+    return wrapped(docs, key).join(rejected.hint("shuffle_hash"), "doc_id", "anti").select("document.*")
 
 
 def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
