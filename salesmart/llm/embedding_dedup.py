@@ -7,11 +7,16 @@
 5. Tasks return the number of links per vector and a spanning forest, never the pairs.
 
 A pair that shares several cells counts only in the lowest. ``audit_recall`` measures what the search misses.
+
+A large group of near copies gets a single centroid, since cells that divided it would cut its links. Vectors within
+half the linking angle of a centroid are its cell's core. The triangle inequality proves that they all link, so their
+links are counted rather than searched for, and only the fringe that could reach them searches their shards.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +44,10 @@ AUDITED_VECTORS = 1000
 # How far below the threshold a search still expands, so that it crosses the fringe of a group.
 SEARCH_SLACK = 0.005
 
+# The zones of a cell from its centroid outwards. Rounding may only move a vector into the fringe.
+_CORE, _FRINGE, _OUTER = range(3)
+_ROUNDING = 1e-9
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float, cell_size: int = CELL_SIZE, shard_size: int = SHARD_SIZE
@@ -56,7 +65,8 @@ def near_duplicate_vectors(
     usable = keyed.where(F.col("key").isNotNull())
     of_copies = F.count("*").alias("copies"), F.min("vec_id").alias("id")
     distinct = pin_numbered(usable.groupBy("key", "group", "embedding").agg(*of_copies))
-    found = pin_large(_search(_sharded(distinct, cell_size, shard_size), threshold))
+    members = _sharded(distinct, threshold, cell_size, shard_size)
+    found = pin_large(_search(members, threshold).union(_core_links(members)))
     roots = connected_components(found.select("row", "root")).withColumnRenamed("node", "row")
     partners = found.groupBy("row").agg(F.sum("partners").alias("partners"))
     linked = distinct.join(partners, "row", "left").join(roots, "row", "left")
@@ -129,8 +139,8 @@ def _nearest(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray
     return np.vstack([np.argpartition(-block @ centroids.T, count - 1, axis=1)[:, :count] for block in blocks])
 
 
-def _centroids(distinct: DataFrame, cell_size: int) -> np.ndarray:
-    """Spherical k-means, with enough centroids for the largest group."""
+def _centroids(distinct: DataFrame, threshold: float, cell_size: int) -> np.ndarray:
+    """Spherical k-means, with enough centroids for the largest group, of which no two are near duplicates."""
     groups = distinct.groupBy("group").agg(F.count("*").alias("size"), F.max(F.size("embedding")).alias("width"))
     largest, width = groups.agg(F.max("size"), F.max("width")).first()
     if (largest or 0) <= cell_size:
@@ -142,31 +152,75 @@ def _centroids(distinct: DataFrame, cell_size: int) -> np.ndarray:
     for _ in range(LLOYD_STEPS):
         np.add.at(centroids, _nearest(sample, centroids, 1)[:, 0], sample)
         centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
+        centroids = _without_near_duplicates(centroids, threshold)
     return centroids
 
 
-def _sharded(distinct: DataFrame, cell_size: int, shard_size: int) -> DataFrame:
-    """One row per vector and ``cell``, with its ``shard`` among the cell's ``shards``."""
-    shared = distinct.sparkSession.sparkContext.broadcast(_centroids(distinct, cell_size))
+def _without_near_duplicates(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    places = np.arange(len(centroids))
+    blocks = _blocks(places, len(centroids))
+    repeats = [((centroids[block] @ centroids.T >= threshold) & (places < block[:, None])).any(1) for block in blocks]
+    return centroids[~np.concatenate(repeats)]
+
+
+def _cells_and_zones(units: np.ndarray, centroids: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's cells and its zone in each. A vector in a core names that cell ``OVERLAP`` times."""
+    cells, angle = _nearest(units, centroids, OVERLAP), math.acos(np.clip(threshold, -1, 1))
+    cosines = np.einsum("ij,ikj->ik", units, centroids[cells])
+    zones = np.where(cosines >= math.cos(min(1.5 * angle, math.pi)) - _ROUNDING, _FRINGE, _OUTER)
+    central = np.flatnonzero(cosines.max(axis=1) >= math.cos(angle / 2) + _ROUNDING)
+    cells[central], zones[central] = cells[central, cosines[central].argmax(axis=1), None], _CORE
+    return cells, zones
+
+
+def _sharded(distinct: DataFrame, threshold: float, cell_size: int, shard_size: int) -> DataFrame:
+    """One row per vector and ``cell``, with its ``zone`` and ``shard``, and the size and first row of the cell's core.
+
+    A cell's shards are numbered zone by zone, and ``firsts`` holds where each zone starts and where the last ends.
+    """
+    shared = distinct.sparkSession.sparkContext.broadcast(_centroids(distinct, threshold, cell_size))
     vectors = distinct.select("row", "group", "copies", "embedding", F.col("key.one").alias("draw"))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            cells = _nearest(_units(batch["embedding"], shared.value.shape[1]), shared.value, OVERLAP)
-            yield [*batch.columns, cells.tolist()]
+            cells, zones = _cells_and_zones(_units(batch["embedding"], shared.value.shape[1]), shared.value, threshold)
+            yield [*batch.columns, cells.tolist(), zones.tolist()]
+
+    schema = vectors.withColumns(dict.fromkeys(["cells", "zones"], F.lit(None).cast("array<int>"))).schema
+    members = pin_large(map_tasks(vectors, assign, schema))
+    members = members.select("*", F.inline(F.array_distinct(F.arrays_zip("cells", "zones"))).alias("cell", "zone"))
+    zone = F.col("zone")
+    shards = (F.ceil(F.count_if(zone == number) / shard_size) for number in (_CORE, _FRINGE, _OUTER))
+    sizes = members.groupBy("group", "cell").agg(
+        F.array(F.lit(0), *accumulate(shards)).alias("firsts"),
+        F.sum(F.when(zone == _CORE, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(zone == _CORE, F.col("row"))).alias("core_row"),
+    )
+    first, end = F.get("firsts", zone), F.get("firsts", zone + 1)
+    placed = Lookup(pin_large(sizes), "group", "cell").attach(members.drop("zones"))
+    return placed.withColumn("shard", first + F.pmod("draw", end - first))
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """What a search within the cores would find: each of their vectors links to all others of its core."""
+    partners = (F.col("core_copies") - F.col("copies")).alias("partners")
+    return members.where(F.col("zone") == _CORE).select("row", F.col("core_row").alias("root"), partners)
+
 
-    schema = vectors.withColumn("cells", F.lit(None).cast("array<int>")).schema
-    members = pin_large(map_tasks(vectors, assign, schema)).withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy("group", "cell").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    return Lookup(pin_large(sizes), "group", "cell").attach(members).withColumn("shard", F.pmod("draw", "shards"))
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each member once for every shard that its own meets. The shards of a core meet only those of its fringe."""
+    zone = F.col("zone")
+    first = F.get("firsts", F.when(zone == _FRINGE, _CORE).otherwise(_FRINGE))
+    end = F.get("firsts", F.when(zone == _CORE, _FRINGE).otherwise(_OUTER) + 1)
+    paired = members.withColumn("other", F.explode(F.when(first < end, F.sequence(first, end - 1))))
+    return paired.withColumns({"searched": F.least("shard", "other"), "searching": F.greatest("shard", "other")})
 
 
 def _search(members: DataFrame, threshold: float) -> DataFrame:
-    """Each shard is searched by its own vectors, and in a task apiece by those of its cell's later shards."""
+    """Each shard is searched by the shards that it meets, from itself onwards, in a task apiece."""
     lists = map_groups(members, ["group", "cell", "shard"], _build_shard, "row long, neighbours array<long>")
     united = lists.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    paired = members.join(united, "row").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    tasks = paired.withColumns({"searched": F.least("shard", "other"), "searching": F.greatest("shard", "other")})
+    tasks = _meetings(members.join(united, "row"))
     search = partial(_search_shard, threshold=threshold)
     return map_groups(tasks, ["group", "cell", "searched", "searching"], search, "row long, root long, partners long")
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm import proximity_graph
+from salesmart.llm import embedding_dedup, proximity_graph
 from salesmart.llm.embedding_dedup import audit_recall, near_duplicate_vectors
 from tests.helpers import rows_of
 from tests.llm.corpus import in_order, smallest_reachable, table
@@ -36,6 +36,30 @@ def test_links_are_true_and_nearly_all_found_when_a_group_fills_several_shards(s
     assert audit_recall(vectors, vectors.withColumn("n_links", F.lit(0)), 0.98) == 0
 
 
+@pytest.mark.parametrize(("noise", "is_tight"), [(0.02, True), (0.08, False)])
+def test_near_copies_that_are_a_third_of_the_rows_keep_their_links(spark, monkeypatch, noise, is_tight):
+    points = clustered([800, *[2] * 100, *[1] * 1400], noise)
+    points = np.vstack([points, points[:30]])
+    close = points @ points.T >= 0.98
+    true_links = close.sum(axis=1) - 1
+    meetings, plan_meetings = [], embedding_dedup._meetings
+
+    def recorded(members):
+        meetings.append(plan_meetings(members))
+        return meetings[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_meetings", recorded)
+    vectors = table(spark, [(id, point, 0) for id, point in enumerate(points.tolist())], VECTOR)
+    result = near_duplicate_vectors(vectors, 0.98, cell_size=100, shard_size=200)
+    ids, links, components, _ = np.array(rows_of(result)).T
+    assert (links <= true_links).all() and links.sum() >= 0.995 * true_links.sum()
+    assert np.mean(components == smallest_reachable(list(ids), np.argwhere(np.tril(close)).tolist())) >= 0.99
+    if is_tight:
+        searched = np.array(meetings[0].select("embedding").toArrow()["embedding"].to_pylist())
+        assert (links == true_links)[true_links >= 799].all()
+        assert not (searched @ points[true_links.argmax()] >= 0.98).any()
+
+
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2, 10)]
