@@ -8,18 +8,21 @@ import gzip
 import io
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.batches import SLICE_BYTES, Columns, map_tasks
+from salesmart.llm.batches import SLICE_BYTES, Columns, map_tasks, slices
 from salesmart.llm.documents import pin_numbered
 from salesmart.operators.lookup import Lookup, broadcast_if_small
 from salesmart.scratch import pin_large
 
 CAPTURES_PER_FILE = 10_000
 CRLF = "\r\n"
+BLANK_LINE = CRLF * 2
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # The digits of base 32 as Spark's conv writes them, and as RFC 4648 does.
@@ -54,18 +57,22 @@ def write_archives(
     captures = rows.join(broadcast_if_small(pin_large(revisits)), "capture", "left")
     options = {"maxRecordsPerFile": captures_per_file, "zlib.compress.level": "BEST_SPEED"}
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    _as_records(captures, date).write.options(**options).text(folder, compression="gzip", lineSep=CRLF * 2)
+    _as_records(captures, date).write.options(**options).text(folder, compression="gzip", lineSep=BLANK_LINE)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the plain or gzipped archives in a folder, each file below 2 GB. A broken file raises.
+    """The records of the plain or gzipped archives in a folder. A broken file raises.
 
     Returns ``record_id``, ``record_type``, ``concurrent_to``, ``refers_to``, ``target_uri``, ``date``, ``file``,
     the ``warc_headers`` and ``http_headers`` as text, and the ``payload`` as stored, with ``payload_bytes`` and
-    the base 32 SHA-1 ``payload_digest`` computed from it.
+    the base 32 SHA-1 ``payload_digest`` computed from it. Files named ``*.gz`` are streamed and may have any size.
+    Spark would split the others within a record, so they are loaded whole and must stay below 2 GB.
     """
-    files = spark.read.format("binaryFile").load(folder).select("path", "content")
-    records = map_tasks(files, _split_files, "file string, warc_headers string, http_headers string, payload binary")
+    path = F.col("_metadata.file_path").alias("path")
+    streamed = spark.read.text(folder, lineSep=BLANK_LINE, pathGlobFilter="*.gz")
+    whole = spark.read.format("binaryFile").load(folder).where(~F.col("_metadata.file_name").endswith(".gz"))
+    parts = whole.select(path, "content").union(streamed.select(path, F.col("value").cast("binary")))
+    records = map_tasks(parts, _split_files, "file string, warc_headers string, http_headers string, payload binary")
     return records.withColumn("sha1", F.sha1("payload")).select(
         F.get(_header_values("WARC-Record-ID"), 0).alias("record_id"),
         F.lower(F.get(_header_values("WARC-Type"), 0)).alias("record_type"),
@@ -145,7 +152,7 @@ def _as_records(captures: DataFrame, date: str) -> DataFrame:
         fields = common | {"WARC-Target-URI": F.col("target"), **headers[part], "Content-Length": F.octet_length(part)}
         return F.concat(F.lit(f"WARC/1.1{CRLF}"), _fields(fields), F.lit(CRLF), F.col(part))
 
-    return captures.withColumns(blocks).select(F.concat_ws(CRLF * 2, *map(record, blocks)))
+    return captures.withColumns(blocks).select(F.concat_ws(BLANK_LINE, *map(record, blocks)))
 
 
 def _fields(values: dict[str, Column | str]) -> Column:
@@ -172,24 +179,46 @@ def _field_values(lines: Column, name: str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit("\n"), lines), F.lit(rf"\n(?i:\Q{name}\E):[ \t]*([^\r\n]*)"), 1)
 
 
+class _Rejoined(io.RawIOBase):
+    """The parts of one file as a stream, with the blank lines at which Spark cut them put back."""
+
+    def __init__(self, parts: Iterator[bytes]):
+        self._parts, self._unread, self._position = parts, memoryview(next(parts)), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self._unread and (part := next(self._parts, None)) is not None:
+            self._unread = memoryview(BLANK_LINE.encode() + part)
+        size = min(len(buffer), len(self._unread))
+        buffer[:size], self._unread = self._unread[:size], self._unread[size:]
+        self._position += size
+        return size
+
+
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """No file is split between tasks, so a task sees the parts of each of its files in a row and in order."""
+    rows = (row for part in slices(batches, "content") for row in zip(*part.to_pydict().values()))
     records, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            for record in _split_file(path, content.as_py()):
-                records.append(record)
-                size += sum(map(len, record))
-                if size > SLICE_BYTES:
-                    yield list(map(list, zip(*records)))
-                    records, size = [], 0
+    for path, of_file in groupby(rows, itemgetter(0)):
+        for record in _split_file(path, map(itemgetter(1), of_file)):
+            records.append(record)
+            size += sum(map(len, record))
+            if size > SLICE_BYTES:
+                yield list(map(list, zip(*records)))
+                records, size = [], 0
     if records:
         yield list(map(list, zip(*records)))
 
 
-def _split_file(path: str, content: bytes) -> Iterator[tuple[str, str, str, bytes]]:
+def _split_file(path: str, parts: Iterator[bytes]) -> Iterator[tuple[str, str, str, bytes]]:
     """Records are told apart by their stated length alone, as a payload may look like a record itself."""
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+    stream = io.BufferedReader(_Rejoined(parts), 1 << 16)
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
     for version in stream:
         if version.isspace():

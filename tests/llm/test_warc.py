@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from salesmart.llm import queries, warc
+from salesmart.session import setting
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, in_order, table
 
@@ -71,8 +73,29 @@ def test_links_in_either_direction_and_across_files_are_followed(spark, tmp_path
     ]
 
 
+def test_streamed_archives_keep_binary_payloads_full_of_line_breaks(spark, tmp_path):
+    rng, pieces = random.Random(0), [b"\r", b"\n", b"\r\n", b"\r\n\r\n", b"\xff", b"\x00", b"\xef\xbb\xbf"]
+    expected = []
+    for number, last in enumerate([b"x", b"", b"\r\n", b"\r\n\r\n", b"\r\n\r"]):
+        payloads = [*(b"".join(rng.choices(pieces, k=size)) for size in (*range(20), 100_000)), last]
+        records = [(f"{number}-{place}", payload) for place, payload in enumerate(payloads)]
+        layout = b"WARC/1.1\r\nWARC-Record-ID: %b\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+        members = (gzip.compress(layout % (id.encode(), len(payload), payload)) for id, payload in records)
+        (tmp_path / (f"{number}.warc.gz" if number else "unnamed")).write_bytes(b"".join(members))
+        expected += records
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+        assert rows_of(warc.read_records(spark, str(tmp_path)), "record_id", "payload") == sorted(expected)
+
+
+def test_records_leave_before_their_file_has_been_read():
+    parts = iter((record("response", "a") * 1000).split(b"\r\n\r\n"))
+    assert next(warc._split_file("long.warc.gz", parts))[-1] == b"\xff\x00"
+    assert len(list(parts)) > 1990
+
+
+@pytest.mark.parametrize(("name", "pack"), [("broken.warc", bytes), ("broken.warc.gz", gzip.compress)])
 @pytest.mark.parametrize("content", [record("response", "a")[:-5], b"not an archive"])
-def test_a_broken_archive_is_named(spark, tmp_path, content):
-    (tmp_path / "broken.warc").write_bytes(content)
-    with pytest.raises(PythonException, match="broken.warc"):
+def test_a_broken_archive_is_named(spark, tmp_path, content, name, pack):
+    (tmp_path / name).write_bytes(pack(content))
+    with pytest.raises(PythonException, match=name):
         warc.read_records(spark, str(tmp_path)).collect()
