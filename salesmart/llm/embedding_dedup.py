@@ -4,9 +4,12 @@
 2. Each joins the cells of its ``OVERLAP`` nearest centroids, and a crowded cell is dealt into several shards.
 3. Each shard builds a graph, and the adjacency lists that a vector got in its shards are united.
 4. Each vector searches the shards of its cells. What it finds is verified in double precision.
-5. Tasks return the number of links per vector and a spanning forest, never the pairs.
+5. Each vector also probes the other cells that it lies close to, for the links that share no cell.
+6. Tasks return the number of links per vector and a spanning forest, never the pairs.
 
-A pair that shares several cells counts only in the lowest. ``audit_recall`` measures what the search misses.
+A vector's home is the cell of its nearest centroid. Of two linked vectors with different homes, one lies within half
+the linking distance of the plane between those centroids. It probes the other's home, so no number of cells can
+hide a link. A pair that shares several cells counts only in the lowest. ``audit_recall`` measures what the graphs miss.
 
 A large group of near copies gets a single centroid, since cells that divided it would cut its links. Vectors within
 half the linking angle of a centroid are its cell's core. The triangle inequality proves that they all link, so their
@@ -14,7 +17,7 @@ links are counted rather than searched for, and only the fringe that could reach
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate
 
@@ -40,6 +43,7 @@ SAMPLED_NUMBERS = 4_000_000
 SAMPLED_PER_CENTROID = 64
 LLOYD_STEPS = 5
 AUDITED_VECTORS = 1000
+LEAST_RECALL = 0.9
 
 # How far below the threshold a search still expands, so that it crosses the fringe of a group.
 SEARCH_SLACK = 0.005
@@ -48,9 +52,25 @@ SEARCH_SLACK = 0.005
 _CORE, _FRINGE, _OUTER = range(3)
 _ROUNDING = 1e-9
 
+_Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
+
+def audited_near_duplicates(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``near_duplicate_vectors`` with its ``audited_recall``. Under ``LEAST_RECALL`` it is repeated exhaustively."""
+    for exhaustive in (False, True):
+        result = pin_large(near_duplicate_vectors(vectors, threshold, exhaustive=exhaustive))
+        recall = audit_recall(vectors, result, threshold)
+        if recall >= LEAST_RECALL:
+            break
+    return result.withColumn("audited_recall", F.lit(recall))
+
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float, cell_size: int = CELL_SIZE, shard_size: int = SHARD_SIZE
+    vectors: DataFrame,
+    threshold: float,
+    cell_size: int = CELL_SIZE,
+    shard_size: int = SHARD_SIZE,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """For each row (``vec_id``, ``embedding``, ``label``): its ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -60,13 +80,16 @@ def near_duplicate_vectors(
     each get their row. A null id names a component only if it has no other.
 
     Centroids are fitted on a sample of at most ``SAMPLED_NUMBERS`` numbers; every vector is indexed and searched.
+    An ``exhaustive`` search compares all vectors of a cell instead of following its graphs, and so misses no link.
     """
     keyed = pin_large(_keyed(vectors))
     usable = keyed.where(F.col("key").isNotNull())
     of_copies = F.count("*").alias("copies"), F.min("vec_id").alias("id")
     distinct = pin_numbered(usable.groupBy("key", "group", "embedding").agg(*of_copies))
-    members = _sharded(distinct, threshold, cell_size, shard_size)
-    found = pin_large(_search(members, threshold).union(_core_links(members)))
+    assigned = _assigned(distinct, threshold, cell_size)
+    members = _sharded(assigned, shard_size)
+    within_cells = _search(members, threshold, exhaustive).union(_core_links(members))
+    found = pin_large(within_cells.union(_probe(assigned, threshold, shard_size)))
     roots = connected_components(found.select("row", "root")).withColumnRenamed("node", "row")
     partners = found.groupBy("row").agg(F.sum("partners").alias("partners"))
     linked = distinct.join(partners, "row", "left").join(roots, "row", "left")
@@ -173,21 +196,44 @@ def _cells_and_zones(units: np.ndarray, centroids: np.ndarray, threshold: float)
     return cells, zones
 
 
-def _sharded(distinct: DataFrame, threshold: float, cell_size: int, shard_size: int) -> DataFrame:
-    """One row per vector and ``cell``, with its ``zone`` and ``shard``, and the size and first row of the cell's core.
+def _homes_and_probes(
+    units: np.ndarray, cells: np.ndarray, centroids: np.ndarray, threshold: float
+) -> tuple[np.ndarray, pa.Array]:
+    """Each vector's home, and the cells beyond its own whose border with that is within half the linking distance."""
+    cosines, every = units @ centroids.T, np.arange(len(units))
+    homes = cells[every, cosines[every[:, None], cells].argmax(axis=1)]
+    # The distance to a border is the difference of the two cosines over the distance between the two centroids.
+    margins = np.sqrt(np.maximum((1 - threshold) * (1 - centroids[homes] @ centroids.T), 0))
+    is_probed = cosines[every, homes, None] - cosines <= margins + _ROUNDING
+    is_probed[every[:, None], cells] = False
+    rows, probes = np.nonzero(is_probed)
+    return homes, lists_by_row(probes.astype(np.int32), rows, len(units))
 
-    A cell's shards are numbered zone by zone, and ``firsts`` holds where each zone starts and where the last ends.
-    """
+
+def _assigned(distinct: DataFrame, threshold: float, cell_size: int) -> DataFrame:
+    """Each vector with its ``cells``, its ``zones`` in them, its ``home`` and the further cells that it ``probes``."""
     shared = distinct.sparkSession.sparkContext.broadcast(_centroids(distinct, threshold, cell_size))
     vectors = distinct.select("row", "group", "copies", "embedding", F.col("key.one").alias("draw"))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            cells, zones = _cells_and_zones(_units(batch["embedding"], shared.value.shape[1]), shared.value, threshold)
-            yield [*batch.columns, cells.tolist(), zones.tolist()]
+        centroids = shared.value
+        step = max(1, NUMBERS_AT_ONCE // len(centroids))
+        for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            units = _units(part["embedding"], centroids.shape[1])
+            cells, zones = _cells_and_zones(units, centroids, threshold)
+            homes, probes = _homes_and_probes(units, cells, centroids, threshold)
+            yield [*part.columns, cells.tolist(), zones.tolist(), probes, homes]
 
-    schema = vectors.withColumns(dict.fromkeys(["cells", "zones"], F.lit(None).cast("array<int>"))).schema
-    members = pin_large(map_tasks(vectors, assign, schema))
+    lists = dict.fromkeys(["cells", "zones", "probes"], F.lit(None).cast("array<int>"))
+    return pin_large(map_tasks(vectors, assign, vectors.withColumns(lists | {"home": F.lit(None).cast("int")}).schema))
+
+
+def _sharded(assigned: DataFrame, shard_size: int) -> DataFrame:
+    """One row per vector and ``cell``, with its ``zone`` and ``shard``, and the size and first row of the cell's core.
+
+    A cell's shards are numbered zone by zone, and ``firsts`` holds where each zone starts and where the last ends.
+    """
+    members = assigned.drop("probes", "home")
     members = members.select("*", F.inline(F.array_distinct(F.arrays_zip("cells", "zones"))).alias("cell", "zone"))
     zone = F.col("zone")
     shards = (F.ceil(F.count_if(zone == number) / shard_size) for number in (_CORE, _FRINGE, _OUTER))
@@ -216,15 +262,46 @@ def _meetings(members: DataFrame) -> DataFrame:
     return paired.withColumns({"searched": F.least("shard", "other"), "searching": F.greatest("shard", "other")})
 
 
-def _search(members: DataFrame, threshold: float) -> DataFrame:
+def _search(members: DataFrame, threshold: float, exhaustive: bool) -> DataFrame:
     """Each shard is searched by the shards that it meets, from itself onwards, in a task apiece."""
     lists = map_groups(members, ["group", "cell", "shard"], _build_shard, "row long, neighbours array<long>")
     united = lists.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    tasks = _meetings(members.join(united, "row"))
-    search = partial(_search_shard, threshold=threshold)
+    tasks = _meetings(members if exhaustive else members.join(united, "row"))
+    search = partial(_search_shard, threshold=threshold, exhaustive=exhaustive)
     return map_groups(tasks, ["group", "cell", "searched", "searching"], search, "row long, root long, partners long")
 
 
+def _probe(assigned: DataFrame, threshold: float, shard_size: int) -> DataFrame:
+    """The links that share no cell. Each shard of a cell's probers meets each shard of the vectors at home there."""
+    probing = F.col("probing")
+    at_home = assigned.withColumns({"cell": F.col("home"), "probing": F.lit(False)})
+    probers = assigned.withColumn("cell", F.explode("probes")).withColumn("probing", F.lit(True)).drop("probes")
+    sides = at_home.unionByName(probers, allowMissingColumns=True).drop("zones")
+    shards = F.array(*(F.ceil(F.count_if(side) / shard_size) for side in (~probing, probing))).alias("shards")
+    placed = Lookup(pin_large(sides.groupBy("group", "cell").agg(shards)), "group", "cell").attach(sides)
+    own, others = F.pmod("draw", F.get("shards", probing.cast("int"))), F.get("shards", (~probing).cast("int"))
+    paired = placed.withColumn("other", F.explode(F.when(others > 0, F.sequence(F.lit(0), others - 1))))
+    searched, searching = (F.when(side, own).otherwise(F.col("other")) for side in (~probing, probing))
+    tasks = paired.withColumns({"searched": searched, "searching": searching}).drop("draw", "shards", "other")
+    probe = partial(_probe_shard, threshold=threshold)
+    return map_groups(tasks, ["group", "cell", "searched", "searching"], probe, "row long, root long, partners long")
+
+
+def _probe_shard(task: pa.Table, threshold: float) -> Columns:
+    """Two vectors that probe each other's homes count only in the lower of those cells."""
+    task = task.sort_by("probing")
+    size, homes = len(task) - pc.sum(task["probing"]).as_py(), task["home"].to_numpy()
+    cells = pc.list_flatten(task["cells"]).to_numpy().reshape(len(task), -1)
+    probes = task["probes"].combine_chunks()
+    probed = pc.list_parent_indices(probes).to_numpy() << 32 | pc.list_flatten(probes).to_numpy()
+
+    def counts_here(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        shared = (cells[one, :, None] == cells[other, None, :]).any(axis=(1, 2))
+        return ~shared & ~((homes[one] < homes[other]) & np.isin(other << 32 | homes[one], probed))
+
+    return _tally(task, _compared_pairs(_units(task["embedding"]), size, size, threshold), counts_here)
+
+
 def _build_shard(shard: pa.Table) -> Columns:
     shard = shard.sort_by("draw")
     graph = proximity_graph.build(_units(shard["embedding"]).astype(np.float32))
@@ -232,29 +309,48 @@ def _build_shard(shard: pa.Table) -> Columns:
     return [shard["row"], lists_by_row(neighbours, np.nonzero(graph >= 0)[0], len(graph))]
 
 
-def _search_shard(task: pa.Table, threshold: float) -> Columns:
-    """Each linked vector with the first of its set in this task, and the number of vectors that it links to here."""
+def _search_shard(task: pa.Table, threshold: float, exhaustive: bool) -> Columns:
     task = task.sort_by([("shard", "ascending"), ("draw", "ascending")])
+    cells = pc.list_flatten(task["cells"]).to_numpy().reshape(len(task), -1)
+
+    def counts_here(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        shared = (cells[one, :, None] == cells[other, None, :]).any(axis=2)
+        return ~(shared & (cells[one] < task["cell"][0].as_py())).any(axis=1)
+
+    return _tally(task, _verified_pairs(task, threshold, exhaustive), counts_here)
+
+
+def _tally(task: pa.Table, pairs: _Pairs, counts_here: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Columns:
+    """Each linked vector with the first of its set in this task, and the number of vectors that it links to here."""
     rows, copies = task["row"].to_numpy(), task["copies"].to_numpy()
-    cells = pc.list_flatten(task["cells"]).to_numpy().reshape(len(rows), -1)
     roots, partners = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-    for one, other in _verified_pairs(task, threshold):
-        shared = (cells[one, :, None] == cells[other, None, :]).any(axis=2)
-        counts_here = ~(shared & (cells[one] < task["cell"][0].as_py())).any(axis=1)
-        one, other = one[counts_here], other[counts_here]
+    for one, other in pairs:
+        counted = counts_here(one, other)
+        one, other = one[counted], other[counted]
         np.add.at(partners, one, copies[other])
         np.add.at(partners, other, copies[one])
         merge_sets(roots, one, other)
     return [rows[partners > 0], rows[roots[partners > 0]], partners[partners > 0]]
 
 
-def _verified_pairs(task: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _compared_pairs(units: np.ndarray, size: int, first_query: int, threshold: float) -> _Pairs:
+    """All links from the places that start at ``first_query`` to earlier ones below ``size``, in bounded portions."""
+    for block in _blocks(np.arange(first_query, len(units)), size):
+        queries, nodes = np.nonzero(units[block] @ units[:size].T >= threshold)
+        earlier = nodes < block[queries]
+        yield block[queries[earlier]], nodes[earlier]
+
+
+def _verified_pairs(task: pa.Table, threshold: float, exhaustive: bool) -> _Pairs:
     """Places of linked vectors in a task whose searched shard comes first: each pair once, in bounded portions."""
     size = pc.sum(pc.equal(task["shard"], task["searched"])).as_py()
     if not size:
         return
     own_nodes = task["searched"][0] == task["searching"][0]
     units, first_query = _units(task["embedding"]), 0 if own_nodes else size
+    if exhaustive:
+        yield from _compared_pairs(units, size, first_query, threshold)
+        return
     points, graph, least = units.astype(np.float32), _local_graph(task.slice(0, size)), threshold - SEARCH_SLACK
     linked = np.zeros((len(units) - first_query, size), bool)
     for queries, nodes in proximity_graph.range_search(points[:size], graph, points[first_query:], least, own_nodes):

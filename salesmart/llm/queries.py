@@ -63,9 +63,7 @@ def linked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group among the near duplicates of its label, with the audited recall of the search."""
-    vectors = read_table(spark, data_dir, "embeddings")
-    result = pin_large(embedding_dedup.near_duplicate_vectors(vectors, LEAST_COSINE))
-    return result.withColumn("audited_recall", F.lit(embedding_dedup.audit_recall(vectors, result, LEAST_COSINE)))
+    return embedding_dedup.audited_near_duplicates(read_table(spark, data_dir, "embeddings"), LEAST_COSINE)
 
 
 def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:

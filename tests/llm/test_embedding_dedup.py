@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import embedding_dedup, proximity_graph
 from salesmart.llm.embedding_dedup import audit_recall, near_duplicate_vectors
+from salesmart.llm.queries import embedding_duplicates
 from tests.helpers import rows_of
 from tests.llm.corpus import in_order, smallest_reachable, table
 
@@ -60,6 +61,44 @@ def test_near_copies_that_are_a_third_of_the_rows_keep_their_links(spark, monkey
         assert not (searched @ points[true_links.argmax()] >= 0.98).any()
 
 
+def test_lone_pairs_keep_their_links_among_many_cells(spark):
+    rng = np.random.default_rng(0)
+    points, offsets = rng.normal(2, 1, (1500, 64)), rng.normal(size=(1500, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    offsets -= points * np.sum(points * offsets, axis=1, keepdims=True)
+    offsets /= np.linalg.norm(offsets, axis=1, keepdims=True)
+    points = np.vstack([points, 0.981 * points + np.sqrt(1 - 0.981**2) * offsets])
+    vectors = table(spark, [(id, point, 0) for id, point in enumerate(points.tolist())], VECTOR)
+    result = rows_of(near_duplicate_vectors(vectors, 0.98, cell_size=40))
+    assert sum(links for _, links, *_ in result) == len(points)
+    assert result == [(id, 1, id % 1500, id < 1500) for id in range(len(points))]
+
+
+def test_an_exhaustive_search_counts_each_link_once_across_cells_and_shards(spark):
+    points = np.random.default_rng(0).normal(2.5, 1, (700, 6))
+    points = np.vstack([points, points[:40]])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    close = points @ points.T >= 0.98
+    vectors = table(spark, [(id, point, 0) for id, point in enumerate(points.tolist())], VECTOR)
+    result = near_duplicate_vectors(vectors, 0.98, cell_size=30, shard_size=15, exhaustive=True)
+    ids, links, components, _ = np.array(rows_of(result)).T
+    assert (links == close.sum(axis=1) - 1).all()
+    assert (components == smallest_reachable(list(ids), np.argwhere(close))).all()
+
+
+def test_a_search_that_fails_its_audit_is_repeated_exhaustively(spark, monkeypatch, tmp_path):
+    points, search = clustered([2] * 100), embedding_dedup._search
+
+    def with_blind_graphs(members, threshold, exhaustive):
+        return search(members, threshold, exhaustive).where(F.lit(exhaustive))
+
+    monkeypatch.setattr(embedding_dedup, "_search", with_blind_graphs)
+    vectors = table(spark, [(id, point, 0) for id, point in enumerate(points.tolist())], VECTOR)
+    vectors.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = rows_of(embedding_duplicates(spark, str(tmp_path)), "vec_id", "n_links", "audited_recall")
+    assert found == [(id, links - 1, 1) for id, links in enumerate((points @ points.T >= 0.98).sum(axis=1))]
+
+
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2, 10)]
