@@ -5,14 +5,14 @@ vocabulary for any script, and their n-grams repeat so much that each task's cou
 up the counts and estimates the model. No group in those steps exceeds the 256 bytes that can extend a gram.
 
 The model scores the corpus that it is counted on, so junk must not be able to teach it that it is ordinary.
-An n-gram seen only once gives its whole count to the shorter context. Markup symbols are out of the
-vocabulary: they are never counted as predictions, and each has the fixed chance ``MARKUP_CHANCE``.
+An n-gram seen only once gives its whole count to the shorter context, and ``fit`` can leave texts uncounted.
+A text is scored in ``SECTIONS`` even sections, which tells one odd passage from a text that is odd throughout.
 
 Frequent n-grams are broadcast as sorted hash arrays of bounded size. Those that do not fit stay in a
 table and are joined, so the counted texts get the same scores whatever the bound is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -26,21 +26,22 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import factorize, lists_by_row, offsets_of
 from salesmart.llm.batches import Columns, map_tasks, slices, summed
-from salesmart.llm.documents import MARKUP_SYMBOLS, whole_text
+from salesmart.llm.documents import whole_text
 from salesmart.llm.frequent import least_count
 from salesmart.operators.lookup import Lookup
 from salesmart.scratch import pin_large
 
 ORDER = 5
-MARKUP_CHANCE = 1e-8
+SECTIONS = 16
 MAX_BROADCAST_GRAMS = 2_000_000
 SLICE_BYTES = 2 << 20
-SCORE_COLUMNS = "symbols long, log_chance double, deferred array<struct<gram long, estimate double>>"
+SCORE_COLUMNS = "symbols long, sections array<double>, deferred array<struct<section int, gram long, estimate double>>"
 
 # Bytes that UTF-8 never uses mark the start and the end of a text.
 _START, _END = 0xFF, 0xFE
 _UNIFORM = 1 / 255
-_IS_COUNTED = ~np.isin(np.arange(256), [_START, *MARKUP_SYMBOLS.encode()])
+
+RowFilter = Callable[[pa.RecordBatch], np.ndarray]
 
 
 def language_key() -> Column:
@@ -74,58 +75,99 @@ class GramArrays(NamedTuple):
     def score(self, part: pa.RecordBatch) -> Columns:
         """``SCORE_COLUMNS`` of rows with ``language`` and ``text``, for ``KneserNey.settle`` to finish."""
         symbols = pc.binary_length(part["text"]).to_numpy().astype(np.int64) + 1
-        totals = np.zeros(part.num_rows)
-        deferred = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        totals = np.zeros((part.num_rows, SECTIONS))
+        deferred = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0))]
         for language, rows, grams in _grams_by_language(part, self.order):
             distinct, places = factorize(grams)
             chances, is_known = self.chances(language, distinct, self.order)
-            is_counted = _IS_COUNTED[distinct % 256]
-            logs = np.log(np.where(is_counted, chances, MARKUP_CHANCE)) * (distinct % 256 != _START)
-            starts = offsets_of(symbols[rows] + self.order - 1)[:-1]
-            totals[rows] = np.add.reduceat(logs.take(places), starts)
+            is_counted = distinct % 256 != _START
+            logs = np.log(chances) * is_counted
+            cuts = symbols[rows, None] * np.arange(SECTIONS + 1) // SECTIONS
+            starts = (offsets_of(symbols[rows] + self.order - 1)[:-1, None] + cuts[:, :-1]).ravel()
+            totals[rows] = np.add.reduceat(logs.take(places), starts).reshape(-1, SECTIONS) * (np.diff(cuts) > 0)
             if not self.is_whole:
                 rare = np.flatnonzero((is_counted & ~is_known).take(places))
-                deferred.append((rows[np.searchsorted(starts, rare, "right") - 1], grams[rare], logs[places[rare]]))
+                texts, sections = np.divmod(np.searchsorted(starts, rare, "right") - 1, SECTIONS)
+                deferred.append((rows[texts], sections.astype(np.int32), grams[rare], logs[places[rare]]))
         rows, *fields = map(np.concatenate, zip(*deferred))
-        entries = pa.StructArray.from_arrays(fields, ["gram", "estimate"]).take(np.argsort(rows, kind="stable"))
-        return [symbols, totals, lists_by_row(entries, rows, part.num_rows)]
+        entries = pa.StructArray.from_arrays(fields, ["section", "gram", "estimate"])
+        sections = lists_by_row(totals.ravel(), np.repeat(np.arange(part.num_rows), SECTIONS), part.num_rows)
+        return [symbols, sections, lists_by_row(entries.take(np.argsort(rows, kind="stable")), rows, part.num_rows)]
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A model as broadcast ``GramArrays``, and the log probabilities of the longest n-grams that are not in them."""
+    """A model as a table of all its n-grams, and the most frequent of them as broadcast ``GramArrays``."""
 
     arrays: Broadcast
-    rare: DataFrame | None
+    entries: DataFrame
+    max_broadcast: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = ORDER, max_broadcast: int = MAX_BROADCAST_GRAMS) -> "KneserNey":
-        """Count every ``text`` of ``docs`` in the model of its ``lang``.
+    def fit(
+        cls,
+        docs: DataFrame,
+        order: int = ORDER,
+        max_broadcast: int = MAX_BROADCAST_GRAMS,
+        admit: RowFilter | None = None,
+    ) -> "KneserNey":
+        """Count every ``text`` of ``docs``, or those that ``admit`` marks, in the model of its ``lang``.
 
         A gram is a number: its bytes, most recent last, behind a leading 1 that tells its length.
         """
         if not 1 <= order <= 7:
             raise ValueError("the order must be from 1 to 7")
-        texts = docs.select(language_key(), whole_text())
-        counted = map_tasks(texts, partial(_count, order=order), "language long, gram long, count long")
-        longest = counted.groupBy("language", "gram").agg(F.sum("count").alias("count"))
+        return cls._from_counts(_counted(docs, order, admit), order, max_broadcast)
+
+    def without(self, docs: DataFrame) -> "KneserNey":
+        """The model as if ``docs``, all of which it has counted, had been left out."""
+        order = self.arrays.value.order
+        counted = self.entries.where(F.col("length") == order).select("language", "gram", "count")
+        taken_back = _counted(docs, order, None).withColumn("count", -F.col("count"))
+        return self._from_counts(counted.union(taken_back), order, self.max_broadcast)
+
+    @classmethod
+    def _from_counts(cls, counted: DataFrame, order: int, max_broadcast: int) -> "KneserNey":
+        longest = counted.groupBy("language", "gram").agg(F.sum("count").alias("count")).where(F.col("count") > 0)
         entries = pin_large(_estimate(pin_large(_all_orders(longest, order))))
         least = least_count(entries, max_broadcast)
         frequent = entries.where(F.col("count") >= least)
         contexts = frequent.groupBy("language", F.shiftright("gram", 8)).agg(F.max("backoff"))
         tables = (*_sorted_by_hash(frequent.select("language", "gram", "share")), *_sorted_by_hash(contexts))
-        arrays = docs.sparkSession.sparkContext.broadcast(GramArrays(order, least == 0, *tables))
-        return cls(arrays, _interpolated(entries, order).where(F.col("count") < least) if least else None)
+        arrays = counted.sparkSession.sparkContext.broadcast(GramArrays(order, least == 0, *tables))
+        return cls(arrays, entries, max_broadcast)
 
     def settle(self, scored: DataFrame) -> DataFrame:
-        """Correct ``log_chance`` for the deferred n-grams, in stored rows with a unique ``row`` and a ``language``."""
-        if self.rare is None:
+        """Finish stored scores with a unique ``row`` and a ``language``.
+
+        Gives the ``log_chance`` of each text, and the standard ``error`` of its mean per symbol over the sections.
+        """
+        symbols, zero = F.col("symbols"), F.lit(0.0)
+
+        def squared_residual(total: Column, section: Column) -> Column:
+            size = F.floor(symbols * (section + 1) / SECTIONS) - F.floor(symbols * section / SECTIONS)
+            return (total - F.col("log_chance") * size / symbols) ** 2
+
+        totalled = self._corrected(scored).withColumn("log_chance", F.aggregate("sections", zero, _add))
+        squares = F.aggregate(F.transform("sections", squared_residual), zero, _add)
+        return totalled.withColumn("error", F.sqrt(squares * SECTIONS / (SECTIONS - 1)) / symbols).drop("sections")
+
+    def _corrected(self, scored: DataFrame) -> DataFrame:
+        """Correct the ``sections`` for the deferred n-grams."""
+        if self.arrays.value.is_whole:
             return scored.drop("deferred")
         uses = scored.select("row", "language", F.inline("deferred"))
-        found = Lookup(pin_large(self.rare), "language", "gram").attach_matching(uses)
-        corrections = found.groupBy("row").agg(F.sum(F.log("chance") - F.col("estimate")).alias("correction"))
-        settled = scored.drop("deferred").join(corrections, "row", "left")
-        return settled.withColumn("log_chance", F.col("log_chance") + F.zeroifnull("correction")).drop("correction")
+        chances = _interpolated(uses.select("language", "gram").distinct(), self.entries, self.arrays.value.order)
+        found = Lookup(pin_large(chances), "language", "gram").attach_matching(uses)
+        change = F.log("chance") - F.col("estimate")
+        changes = F.array(*(F.sum(F.when(F.col("section") == section, change)) for section in range(SECTIONS)))
+        settled = scored.drop("deferred").join(found.groupBy("row").agg(changes.alias("changes")), "row", "left")
+        sections = F.zip_with("sections", F.coalesce("changes", F.array(F.lit(0.0))), _add)
+        return settled.withColumn("sections", sections).drop("changes")
+
+
+def _add(total: Column, value: Column) -> Column:
+    return total + F.zeroifnull(value)
 
 
 def _grams_by_language(part: pa.RecordBatch, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -140,13 +182,18 @@ def _grams_by_language(part: pa.RecordBatch, order: int) -> Iterator[tuple[int,
         yield language, rows, grams.view(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
+def _counted(docs: DataFrame, order: int, admit: RowFilter | None) -> DataFrame:
+    texts = docs.select(language_key(), whole_text())
+    return map_tasks(texts, partial(_count, order=order, admit=admit), "language long, gram long, count long")
+
+
+def _count(batches: Iterator[pa.RecordBatch], order: int, admit: RowFilter | None) -> Iterator[Columns]:
     def tables() -> Iterator[pa.Table]:
         for part in slices(batches, slice_bytes=SLICE_BYTES):
-            for language, _, grams in _grams_by_language(part, order):
+            for language, _, grams in _grams_by_language(part.filter(admit(part)) if admit else part, order):
                 distinct, counts = pc.value_counts(grams).flatten()
                 table = pa.table({"language": np.full(len(distinct), language), "gram": distinct, "count": counts})
-                yield table.filter(_IS_COUNTED[distinct.to_numpy() % 256])
+                yield table.filter(distinct.to_numpy() % 256 != _START)
 
     return summed(tables(), keys=["language", "gram"])
 
@@ -188,15 +235,23 @@ def _estimate(grams: DataFrame) -> DataFrame:
     return Lookup(discounts, "language", "length").attach(grams).withColumns(estimates).drop("discounts", "adjusted")
 
 
-def _interpolated(entries: DataFrame, order: int) -> DataFrame:
-    """The longest grams with their final ``chance``, built up from the single bytes."""
-    share, backoff = F.col("share"), F.col("backoff")
-    level = entries.where(F.col("length") == 1).withColumn("chance", share + backoff * _UNIFORM)
-    for length in range(2, order + 1):
-        shorter = level.select("language", F.col("gram").alias("suffix"), "chance")
-        level = entries.where(F.col("length") == length).withColumn("suffix", _suffix(F.lit(length - 1)))
-        level = level.join(shorter, ["language", "suffix"]).withColumn("chance", share + backoff * F.col("chance"))
-    return level.select("language", "gram", "count", "chance")
+def _interpolated(grams: DataFrame, entries: DataFrame, order: int) -> DataFrame:
+    """Longest ``grams`` with their final ``chance``, built up from the single bytes. They need not be counted ones."""
+    wanted, level = pin_large(grams), None
+    for length in range(1, order + 1):
+        own = entries.where(F.col("length") == length).withColumn("context", F.shiftright("gram", 8))
+        backoffs = own.groupBy("language", "context").agg(F.max("backoff").alias("backoff"))
+        needed = wanted.select("language", _suffix(F.lit(length)).alias("gram")).distinct()
+        needed = needed.join(own.select("language", "gram", "share"), ["language", "gram"], "left")
+        needed = needed.withColumn("context", F.shiftright("gram", 8)).join(backoffs, ["language", "context"], "left")
+        if level is None:
+            needed = needed.withColumn("chance", F.lit(_UNIFORM))
+        else:
+            shorter = level.withColumnRenamed("gram", "suffix")
+            needed = needed.withColumn("suffix", _suffix(F.lit(length - 1))).join(shorter, ["language", "suffix"])
+        chance = F.zeroifnull("share") + F.coalesce("backoff", F.lit(1.0)) * F.col("chance")
+        level = needed.select("language", "gram", chance.alias("chance"))
+    return level
 
 
 def _hashes(languages: np.ndarray | int, grams: np.ndarray) -> np.ndarray:

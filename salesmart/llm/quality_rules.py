@@ -1,7 +1,9 @@
 """Rejecting documents that are too short, repeat themselves, or have an unusual perplexity for their language.
 
 Junk surprises a model of its language far more than prose does, and boilerplate far less. Both bands
-are drawn around the language's median, so no fixed share of documents is rejected.
+are drawn around the language's median, so no fixed share of documents is rejected. Texts that stray far from
+their language's alphabet are judged like all others, but shape neither the model nor the bands. Those that
+lie above their band in a first scoring are taken out of the model too, and all texts are scored again.
 """
 
 import math
@@ -14,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import kneser_ney
+from salesmart.llm.alphabets import Alphabets
 from salesmart.llm.arrays import Words, factorize, split_words
 from salesmart.llm.batches import Columns, measure
-from salesmart.llm.documents import MARKUP_SYMBOLS, identity, pin_numbered, whole_text, wrapped
+from salesmart.llm.documents import MARKUP_SYMBOLS, WORD, identity, pin_numbered, whole_text, wrapped
 from salesmart.llm.kneser_ney import KneserNey, language_key
 from salesmart.operators.lookup import Lookup
 from salesmart.scratch import pin_large
@@ -32,37 +35,41 @@ class Rules:
     A word is repeated if it lies in a run of ``window`` words that occurs twice or more in its text. A band
     lies ``fence`` interquartile ranges of log perplexity from the median, and at least a factor ``least_ratio``.
     A language with n texts gets ``slack / sqrt(n)`` nats more, since a model of little text is often surprised.
+
+    One odd passage, such as a key or a licence line, should not condemn a text. Its bands therefore lie at least
+    ``fence`` of its own standard errors from the median, as far as the factor ``uneven_ratio``. A text is left out
+    of the model if its share of unusual bytes passes the median by the fence and by ``least_unusual_percent``.
     """
 
     least_words: int = 20
     max_repeat_percent: int = 30
     window: int = 8
     fence: float = 3.0
-    least_ratio: float = 2.0
+    least_ratio: float = 1.1
     slack: float = 2.0
     order: int = kneser_ney.ORDER
     max_broadcast: int = kneser_ney.MAX_BROADCAST_GRAMS
+    uneven_ratio: float = 2.0
+    least_unusual_percent: int = 5
 
 
 def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``lang``, ``text``), its measures and whether it is ``kept``.
 
     Returns ``doc_id``, the ``MEASURES``, ``base_failed`` (too short or repetitive), ``kept``, the ``perplexity``
-    per byte, and its language's ``lower_band`` and ``upper_band``, on which a document is still kept. Model and
-    bands come from all rows. A null text is empty and so too short, null is a language of its own, and
-    repeated rows and null ids are counted and judged like any other.
+    per byte, and its ``lower_band`` and ``upper_band``, on which a document is still kept. A null text is empty
+    and so too short, null is a language of its own, and repeated rows and null ids are counted and judged like
+    any other.
     """
-    model = KneserNey.fit(docs, rules.order, rules.max_broadcast)
-    arrays = model.arrays
-
-    def measured(part: pa.RecordBatch) -> Columns:
-        return [*_measures(part["text"], rules.window), *arrays.value.score(part)]
-
-    schema = ", ".join([*(f"{name} long" for name in MEASURES), kneser_ney.SCORE_COLUMNS])
     texts = docs.select("doc_id", language_key(), whole_text())
-    scored = model.settle(pin_numbered(measure(texts, measured, schema, slice_bytes=kneser_ney.SLICE_BYTES)))
-    scored = pin_large(scored.withColumn("perplexity", F.exp(-F.col("log_chance") / F.col("symbols"))))
-    banded = Lookup(pin_large(_bands(scored, rules)), "language").attach(scored)
+    alphabets = Alphabets.fit(texts.drop("doc_id"), rules.fence, rules.least_unusual_percent)
+    model = KneserNey.fit(docs, rules.order, rules.max_broadcast, alphabets.admit)
+    content = F.xxhash64("language", "text").alias("content")
+    first = _scored(texts.select("language", "text", content), model, alphabets, rules, with_measures=False)
+    outliers = first.where(F.col("admitted") & (F.col("perplexity") > F.col("upper_band"))).select("content").distinct()
+    keyed = docs.select("lang", language_key(), whole_text()).select("lang", "text", content)
+    model = model.without(Lookup(pin_large(outliers), "content").attach_matching(keyed))
+    banded = _scored(texts, model, alphabets, rules, with_measures=True)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.least_words) | repetitive
     usual = F.col("perplexity").between(F.col("lower_band"), F.col("upper_band")).eqNullSafe(True)
@@ -78,15 +85,33 @@ def drop_rejected(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return wrapped(docs, key).join(rejected.hint("shuffle_hash"), "doc_id", "anti").select("document.*")
 
 
+def _scored(texts: DataFrame, model: KneserNey, alphabets: Alphabets, rules: Rules, with_measures: bool) -> DataFrame:
+    """Replace each ``text`` by its ``perplexity``, its bands and whether its alphabet ``admitted`` it."""
+    arrays = model.arrays
+
+    def measured(part: pa.RecordBatch) -> Columns:
+        measures = _measures(part["text"], rules.window) if with_measures else []
+        return [*measures, alphabets.admit(part), *arrays.value.score(part)]
+
+    names = MEASURES if with_measures else ()
+    schema = ", ".join([*(f"{name} long" for name in names), "admitted boolean", kneser_ney.SCORE_COLUMNS])
+    texts = texts.withColumn("has_words", F.col("text").rlike(WORD))
+    scored = model.settle(pin_numbered(measure(texts, measured, schema, slice_bytes=kneser_ney.SLICE_BYTES)))
+    scored = pin_large(scored.withColumn("perplexity", F.exp(-F.col("log_chance") / F.col("symbols"))))
+    banded = Lookup(pin_large(_bands(scored, rules)), "language").attach(scored)
+    own_width = F.least(rules.fence * F.col("error"), F.lit(math.log(rules.uneven_ratio)))
+    median, width = F.col("median"), F.greatest("width", own_width) + F.col("slack")
+    return banded.withColumns({"lower_band": F.exp(median - width), "upper_band": F.exp(median + width)})
+
+
 def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
-    """Quartiles are read from a histogram of all texts with words, so a language's group is small at any size."""
+    """Quartiles are read from a histogram of admitted texts with words, so a language's group is always small."""
     step = F.round(F.log("perplexity") * STEPS_PER_NAT).alias("step")
-    histogram = scored.where(F.col("n_words") > 0).groupBy("language", step).count()
+    histogram = scored.where(F.col("admitted") & F.col("has_words")).groupBy("language", step).count()
     low, median, high = (F.percentile("step", share, F.col("count")) / STEPS_PER_NAT for share in (0.25, 0.5, 0.75))
     width = F.greatest(rules.fence * (high - low), F.lit(math.log(rules.least_ratio)))
-    width += rules.slack / F.sqrt(F.sum("count"))
-    bands = F.exp(median - width).alias("lower_band"), F.exp(median + width).alias("upper_band")
-    return histogram.groupBy("language").agg(*bands)
+    slack = rules.slack / F.sqrt(F.sum("count"))
+    return histogram.groupBy("language").agg(median.alias("median"), width.alias("width"), slack.alias("slack"))
 
 
 def _measures(texts: pa.Array, window: int) -> Columns:

@@ -1,14 +1,15 @@
 """Quality rules against plain counting and a Kneser-Ney model in dictionaries. The junk is made up for the tests."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 
 from salesmart.llm import queries
 from salesmart.llm.documents import MARKUP_SYMBOLS
-from salesmart.llm.kneser_ney import MARKUP_CHANCE
 from salesmart.llm.quality_rules import MEASURES, Rules, drop_rejected, judge
 from tests.helpers import rows_of
 from tests.llm.corpus import document, in_order, odd_documents, prose, table, words_of
@@ -24,10 +25,18 @@ def counted(text):
     return *measures, repeated, len(words) < 20 or 100 * repeated > 30 * len(words)
 
 
-def perplexities(texts, order):
+def strays(texts):
+    filled = [text.encode() for text in texts if words_of(text)]
+    users = Counter(byte for text in filled for byte in set(text))
+    shares = [1000 * sum(2 * users[byte] < len(filled) for byte in text) // len(text) for text in filled]
+    low, median, high = np.percentile(shares, [25, 50, 75])
+    return {text.decode() for text, share in zip(filled, shares) if share > median + max(3 * (high - low), 50)}
+
+
+def surprises(texts, order, left_out):
     padded = [b"\xff" * (order - 1) + (text or "").encode() + b"\xfe" for text in texts]
     grams = [[text[start : start + order] for start in range(len(text) - order + 1)] for text in padded]
-    counts = Counter(gram for own in grams for gram in own if chr(gram[-1]) not in MARKUP_SYMBOLS)
+    counts = Counter(gram for text, own in zip(texts, grams) if text not in left_out for gram in own)
     occurrences = Counter(gram[start:] for gram in counts.elements() for start in range(order))
     following, discounts = defaultdict(dict), {}
     for length in range(order, 0, -1):
@@ -42,8 +51,6 @@ def perplexities(texts, order):
 
     @cache
     def chance(gram):
-        if chr(gram[-1]) in MARKUP_SYMBOLS:
-            return MARKUP_CHANCE
         shorter = chance(gram[1:]) if len(gram) > 1 else 1 / 255
         options = following[gram[:-1]]
         taken = {other: discounts[len(gram), min(count, 3)] for other, count in options.items()}
@@ -51,7 +58,22 @@ def perplexities(texts, order):
         own = options.get(gram, 0) - taken.get(gram, 0)
         return (own + sum(taken.values()) * shorter) / sum(options.values()) if options else shorter
 
-    return [math.exp(-sum(math.log(chance(gram)) for gram in own) / len(own)) for own in grams]
+    return [np.array([-math.log(chance(gram)) for gram in own]) for own in grams]
+
+
+def perplexities_and_bands(texts, order):
+    left_out = strays(texts)
+    shaping = np.array([bool(words_of(text)) and text not in left_out for text in texts])
+    for _ in range(2):
+        scored, found = surprises(texts, order, left_out), []
+        low, median, high = np.percentile(np.round([own.mean() for own in scored], 3)[shaping], [25, 50, 75])
+        for own in scored:
+            sections = np.split(own - own.mean(), len(own) * np.arange(1, 16) // 16)
+            error = math.sqrt(sum(section.sum() ** 2 for section in sections) * 16 / 15) / len(own)
+            width = max(3 * (high - low), math.log(1.1), min(3 * error, math.log(2))) + 2 / math.sqrt(shaping.sum())
+            found.append(np.exp([own.mean(), median - width, median + width]).tolist())
+        left_out |= {text for text, (perplexity, _, upper) in zip(texts, found) if perplexity > upper}
+    return found
 
 
 @pytest.mark.parametrize("rules", [Rules(), Rules(order=3, max_broadcast=300)])
@@ -61,10 +83,11 @@ def test_measures_and_perplexities_are_exact_whatever_is_broadcast(spark, rules)
     expected = []
     for language in {row[2] for row in rows}:
         ids, texts = zip(*(row[:2] for row in rows if row[2] == language), strict=True)
-        scored = zip(ids, texts, perplexities(texts, rules.order), strict=True)
-        expected += [(id, *counted(text), perplexity) for id, text, perplexity in scored]
-    found = rows_of(judge(table(spark, rows), rules), "doc_id", *MEASURES, "base_failed", "perplexity")
-    assert found == [(*row[:-1], pytest.approx(row[-1], rel=1e-9)) for row in in_order(expected)]
+        scored = zip(ids, texts, perplexities_and_bands(texts, rules.order), strict=True)
+        expected += [(id, *counted(text), *values) for id, text, values in scored]
+    judged = judge(table(spark, rows), rules)
+    found = rows_of(judged, "doc_id", *MEASURES, "base_failed", "perplexity", "lower_band", "upper_band")
+    assert found == [(*row[:-3], *(pytest.approx(value, rel=1e-9) for value in row[-3:])) for row in in_order(expected)]
 
 
 def test_each_band_rejects_and_prose_stays_unchanged(spark, without_broadcasts):
@@ -77,6 +100,16 @@ def test_each_band_rejects_and_prose_stays_unchanged(spark, without_broadcasts):
     assert rows_of(drop_rejected(table(spark, good + bad), narrow)) == rows_of(table(spark, good))
 
 
+def test_default_rules_reject_word_salad_and_any_common_symbol_junk(spark):
+    texts = [" ".join(f"{prose(100 * n + m, 8).capitalize()}." for m in range(30)) for n in range(463)]
+    # The key, the shuffled words and the symbol junk are made up for the test.
+    good = [*texts[:399], f"{texts[399][:300]} KEY_0X9Z7Q5W3J1 {texts[399][300:400]}"]
+    salad = [" ".join(random.Random(0).sample(text.split(), 240)) for text in texts[400:403]]
+    symbols = [text.replace(" ", (" ~ ", "^^^ ")[n % 2]) for n, text in enumerate(texts[403:])]
+    docs = table(spark, [document(n, text) for n, text in enumerate(good + salad + symbols)])
+    assert rows_of(judge(docs, Rules()), "doc_id", "kept") == [(n, n < len(good)) for n in range(len(texts))]
+
+
 def test_labelled_junk_goes_and_good_documents_stay(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
     judged = queries.perplexity_rules(spark, sample_dir).join(labels, "doc_id").where("NOT base_failed").toPandas()
