@@ -6,7 +6,8 @@ single head, the query and key matrices merge into one, and so do the value and
 bias per distance stands for positions. The output is a softmax over groups, then over a group's classes.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,14 +25,21 @@ MAX_VALUE_OUTPUT_STRETCH = 1.5
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of a model. The ``classes - 1`` most frequent subwords have their own class, and the rest share one."""
+    """The size of a model. The ``classes - 1`` most frequent subwords have their own class, and the rest share one.
+
+    Without a number of ``classes``, every subword of the training texts gets its own.
+    """
 
     width: int = 16
     window: int = 16
     stride: int = 12
-    classes: int = 1024
+    classes: int | None = None
     groups: int = 16
 
+    def fitted(self, needed: int) -> "Shape":
+        """This shape for a corpus with ``needed`` classes. The groups grow too, so that each softmax stays small."""
+        return self if self.classes else replace(self, classes=needed, groups=max(self.groups, math.isqrt(needed) // 2))
+
 
 class Windows(NamedTuple):
     """``inputs`` has a row of ``window`` classes per window, ``targets`` one of ``stride``, padded with -1.
@@ -76,7 +84,7 @@ def cut_windows(classes: np.ndarray, offsets: np.ndarray, shape: Shape) -> Windo
     lengths, context = np.diff(offsets), shape.window - shape.stride
     counts = -(-lengths // shape.stride)
     firsts = offsets_of(counts)
-    stream = np.full(context + 1 + firsts[-1] * shape.stride, -1, np.int16)
+    stream = np.full(context + 1 + firsts[-1] * shape.stride, -1, np.int32)
     stream[ranges(context + 1 + firsts[:-1] * shape.stride, lengths)] = classes
     inputs = sliding_window_view(stream[:-1], shape.window)[:: shape.stride].copy()
     places = ranges(np.zeros_like(counts), counts) * shape.stride - context
@@ -89,8 +97,8 @@ class Network:
     """The computations of a model whose classes have the given ``frequencies``, in falling order."""
 
     def __init__(self, shape: Shape, frequencies: np.ndarray):
-        if not 0 < shape.stride <= shape.window or not 0 < shape.classes < 2**15:
-            raise ValueError("the stride must fit into the window, and classes into 15 bits")
+        if not 0 < shape.stride <= shape.window or not shape.classes:
+            raise ValueError("the stride must fit into the window, and there must be classes")
         self.shape, self.frequencies = shape, frequencies
         # Groups of equal summed root frequency make the expected size of the second softmax smallest.
         mass = offsets_of(np.ceil(np.sqrt(frequencies)).astype(np.int64))

@@ -99,7 +99,8 @@ def _vocabulary(stored: DataFrame, size: int, shape: Shape) -> _Vocabulary:
     found = map_tasks(stored, count, "id int, count long").groupBy("id").sum("count").toArrow()
     smoothed = np.full(size, 0.01)
     smoothed[found[0].to_numpy()] += found[1].to_numpy()
-    classes = np.empty(size, np.int16)
+    shape = shape.fitted(min(found.num_rows + 1, size))
+    classes = np.empty(size, np.int32)
     classes[np.argsort(-smoothed, kind="stable")] = np.minimum(np.arange(size), shape.classes - 1)
     frequencies = np.bincount(classes, smoothed)
     return _Vocabulary(classes, np.log(smoothed / frequencies[classes]), Network(shape, frequencies))

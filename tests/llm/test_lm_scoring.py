@@ -4,11 +4,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm.attention import Network, Shape, cut_windows
-from salesmart.llm.lm_scoring import score_documents
+from salesmart.llm.lm_scoring import _vocabulary, score_documents
 from salesmart.llm.subwords import SubwordEncoder
 from tests.helpers import rows_of
 from tests.llm.corpus import ascii_lower, document, in_order, odd_documents, table, words_of
@@ -91,5 +92,14 @@ def test_the_model_learns_order_from_its_training_texts(spark):
     assert base == pytest.approx(same_base) and scrambled < base < usual
 
 
+def test_every_counted_subword_has_its_own_class(spark):
+    stored = np.arange(40_000, dtype=np.uint16).tobytes()
+    vocabulary = _vocabulary(table(spark, [(stored,)], "ids binary"), 50_258, Shape())
+    *_, windows = vocabulary.read(pa.array([stored]))
+    assert windows.targets[windows.targets >= 0].tolist() == list(range(40_000))
+    logs = vocabulary.network.log_chances(vocabulary.network.initial(), windows)
+    np.testing.assert_allclose(logs[windows.targets >= 0], -math.log(40_000), atol=0.01)
+
+
 def test_an_empty_corpus_has_no_scores(spark):
     assert score_documents(table(spark, []), F.lit(False), SubwordEncoder()).isEmpty()
