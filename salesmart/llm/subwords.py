@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -24,12 +25,13 @@ _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class SubwordEncoder:
-    """Gives the ids that ``tokenizers`` gives without special tokens, whose strings count as ordinary text.
+    """Gives the ids that ``tokenizers`` gives when it puts no special tokens around a text.
 
     No subword reaches across the space before a word, so each distinct word of a slice is encoded only once.
     Words go through ``tiktoken`` with the file's own vocabulary, which is several times faster; very long
-    ones, which can exhaust its pattern matcher, go through ``tokenizers``. ``path`` is read where the
-    encoder is made, and defaults to ``DEFAULT_FILE`` in the folder that ``TOKENIZER_DIR`` names.
+    ones, which can exhaust its pattern matcher, go through ``tokenizers``, as do whole texts that hold the
+    string of an added token. ``path`` is read where the encoder is made, and defaults to ``DEFAULT_FILE`` in
+    the folder that ``TOKENIZER_DIR`` names.
     """
 
     def __init__(self, path: str | None = None):
@@ -39,9 +41,23 @@ class SubwordEncoder:
         if parts["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
             raise ValueError("expected byte-level BPE without a normalizer or an added space")
         self.size = max([*parts["model"]["vocab"].values(), *(token["id"] for token in parts["added_tokens"])]) + 1
+        self._added = [token["content"] for token in parts["added_tokens"]]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts in them."""
+        holds_added = np.zeros(len(texts), bool)
+        for token in self._added:
+            holds_added |= pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
+        if not holds_added.any():
+            return self._encode_ordinary(texts)
+        ids, offsets = self._encode_ordinary(pc.if_else(holds_added, "", texts))
+        own = [self._general.encode(text.as_py(), add_special_tokens=False).ids for text in texts.filter(holds_added)]
+        lengths = np.diff(offsets)
+        lengths[holds_added] = list(map(len, own))
+        places = np.repeat(offsets[:-1][holds_added], lengths[holds_added])
+        return np.insert(ids, places, np.concatenate(own)), offsets_of(lengths)
+
+    def _encode_ordinary(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[: max(len(data) - 1, 0)] = _opens_word(data[:-1], data[1:])
@@ -93,9 +109,7 @@ class SubwordEncoder:
 
     @cached_property
     def _general(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        return Tokenizer.from_str(self._definition)
 
 
 def _opens_word(byte: np.ndarray, next_byte: np.ndarray) -> np.ndarray:

@@ -32,7 +32,6 @@ def encoder():
 @pytest.fixture(scope="module")
 def ids_of():
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -52,6 +51,11 @@ def test_ids_equal_those_of_the_tokenizers_library(encoder, ids_of, texts):
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == list(map(ids_of, texts))
 
 
+def test_the_string_of_an_added_token_gets_that_token(encoder):
+    ids, offsets = encoder.encode(pa.array(["a", "a <|endoftext|> b", "<|endoftext|>", "", " b"]))
+    assert ids.tolist() == [64, 64, 220, 50256, 275, 50256, 275] and offsets.tolist() == [0, 1, 5, 6, 6, 7]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         SubwordEncoder(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
