@@ -1,9 +1,9 @@
 """Finding and masking secrets, including credentials that come in several parts.
 
 Strong patterns are reported wherever they occur. A weak one, such as a user name, a short password or
-a host, means little alone, and is reported only if a complementary part lies close by in the same
+a host, means little alone, and is reported only if a complementary part lies in the same
 scope. A scope is a block of lines without a blank one. Texts are scanned once, and only the positions
-of candidates enter the interval join that links them.
+of candidates enter the join that links them.
 """
 
 import re
@@ -21,7 +21,6 @@ from salesmart.llm.batches import Columns, measure
 from salesmart.llm.documents import pin_numbered, whole_text
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
-REACH = 200
 MASK = "[REDACTED]"
 
 
@@ -71,18 +70,19 @@ class _Span(NamedTuple):
     scope: int
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """For each row of ``docs``, its ``doc_id`` and the ``spans`` of its secrets, ordered by start and rule.
 
     A span has a ``kind``, a ``role``, whether it is ``strong``, and ``start``, ``value_start`` and ``end``
-    in code points, the end exclusive. Parts link if at most ``reach`` characters lie between them.
+    in code points, the end exclusive. Parts link across their whole scope, also if one lies within the other, but
+    a value is never its own partner. A ``reach`` allows at most that many characters between them.
     Null and empty texts have no spans, and repeated rows and null ids each get their own row.
     """
     scanned = pin_numbered(_scanned(docs.select("doc_id", whole_text())))
     return _linked(scanned, reach).select("doc_id", "spans")
 
 
-def mask_secrets(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> DataFrame:
+def mask_secrets(docs: DataFrame, reach: int | None = None, mask: str = MASK) -> DataFrame:
     """All rows and columns of ``docs``, with each reported value in ``text`` replaced by ``mask``.
 
     Overlapping values share one mask and a null text stays null. Only rows with candidates are stored and
@@ -130,28 +130,34 @@ def _candidates(text: str, rule_numbers: list[int]) -> Iterator[_Span]:
                 yield _Span(start, number, end, match.start(1), rule.kind, rule.role, strong, scope)
 
 
-def _linked(scanned: DataFrame, reach: int) -> DataFrame:
+def _linked(scanned: DataFrame, reach: int | None) -> DataFrame:
     """Add ``spans``: the strong candidates, and the weak ones that the interval join finds a partner for.
 
-    The join is on stretches of text, which hold few candidates each, so its work is linear even in a text
-    full of keys. A secret complements identifiers and endpoints; a strong identifier also an endpoint.
+    The join is on stretches of text, which offer few partners each, so its work is linear even in a text
+    full of keys. Without a reach, a scope is one stretch that offers the first and last part of each role.
+    A secret complements identifiers and endpoints; a strong identifier also an endpoint.
     """
     parts = scanned.select("row", F.explode("candidates").alias("part"))
     part, partner = F.col("part"), F.col("partner")
-    near = _stretches(reach, part.start - reach, part.start, part.end, part.end + reach)
-    weak = parts.where(~part.strong).select("row", "part.scope", near, "part")
-    partners = parts.select("row", "part.scope", _stretches(reach, part.start, part.end), part.alias("partner"))
-    gap = F.greatest(partner.start - part.end, part.start - partner.end)
+    weak = parts.where(~part.strong).select("row", "part.scope", "part")
+    if reach is None:
+        roles = parts.groupBy("row", "part.scope", "part.role", "part.strong")
+        outermost = roles.agg(F.array(F.min("part"), F.max("part")).alias("parts"))
+        pairs = weak.join(outermost.select("row", "scope", F.explode("parts").alias("partner")), ["row", "scope"])
+    else:
+        near = weak.select("*", _stretches(reach, part.start - reach, part.end + reach))
+        partners = parts.select("row", "part.scope", _stretches(reach, part.start, part.end), part.alias("partner"))
+        gap = F.greatest(partner.start - part.end, part.start - partner.end)
+        pairs = near.join(partners, ["row", "scope", "stretch"]).where(gap <= reach)
     complements = (part.role != partner.role) & ((part.role == SECRET) | (partner.role == SECRET) | partner.strong)
-    links = weak.join(partners, ["row", "scope", "stretch"]).where(gap.between(0, reach) & complements)
+    links = pairs.where(complements & ((part.start != partner.start) | (part.end != partner.end)))
     confirmed = links.groupBy("row").agg(F.collect_set("part").alias("confirmed"))
     spans = F.concat(F.filter("candidates", lambda span: span.strong), F.coalesce("confirmed", F.array()))
     return scanned.join(confirmed, "row", "left").withColumn("spans", F.sort_array(spans))
 
 
-def _stretches(reach: int, *positions: Column) -> Column:
-    numbers = (F.floor(position / (reach + 1)) for position in positions)
-    return F.explode(F.array_distinct(F.array(*numbers))).alias("stretch")
+def _stretches(reach: int, start: Column, end: Column) -> Column:
+    return F.explode(F.sequence(F.floor(start / (reach + 1)), F.floor(end / (reach + 1)))).alias("stretch")
 
 
 def _masked_parts(text: str, spans: list[dict], mask: str) -> Iterator[str]:

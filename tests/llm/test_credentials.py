@@ -43,30 +43,34 @@ def test_strong_findings_equal_a_plain_scan(spark, tmp_path):
 
 
 def test_weak_parts_are_masked_only_beside_a_complementary_one(spark):
+    settings = "retries: 3\n" * 500
     changed = {
         f"😀 {ACCESS_ID} and {OPAQUE}": "😀 [REDACTED] and [REDACTED]",
         "user: amy\npwd: hunter2": "user: [REDACTED]\npwd: [REDACTED]",
         "host=db.example.test password=tiger": "host=[REDACTED] password=[REDACTED]",
-        "see pg://amy:hunter2@db.example.test": "see pg://[REDACTED]:[REDACTED]@db.example.test",
+        "see pg://amy:hunter2@db.example.test": "see [REDACTED]",
         f'token = "{"0f" * 20}" alone': 'token = "[REDACTED]" alone',
         f"{ACCESS_ID}{' ' * 200}{OPAQUE}": f"[REDACTED]{' ' * 200}[REDACTED]",
-        f"{ACCESS_ID}{' ' * 201}{OPAQUE}": f"[REDACTED]{' ' * 201}{OPAQUE}",
+        f"{ACCESS_ID}{' ' * 201}{OPAQUE}": f"[REDACTED]{' ' * 201}[REDACTED]",
+        f"user: amy\n{settings}pwd: hunter2": f"user: [REDACTED]\n{settings}pwd: [REDACTED]",
+        f"https://a.test/{OPAQUE}": "[REDACTED]",
     }
-    harmless = [OPAQUE, "user: amy\n\npwd: hunter2", "user=amy at https://a.test", f"https://a.test/{OPAQUE}"]
+    harmless = [OPAQUE, "user: amy\n\npwd: hunter2", "user=amy at https://a.test", f"login={'madeUp00' * 4}"]
     expected = changed | {text: text for text in harmless}
     docs = table(spark, itertools.starmap(document, enumerate(expected)))
     assert rows_of(mask_secrets(docs), "doc_id", "text") == list(enumerate(expected.values()))
 
 
-@pytest.mark.parametrize("reach", [0, 17])
+@pytest.mark.parametrize("reach", [0, 17, None])
 def test_the_interval_join_equals_a_comparison_of_all_parts(spark, reach):
     texts = scrambled_texts(60, [f"{OPAQUE},", "user=amy;", "pwd=tiger;", " 192.0.2.1:80 ", ACCESS_ID, "\n\n", " " * 9])
+    texts.append(f"https://a.test/{'x.' * 40}?key={OPAQUE}&{'y.' * 40}")
     expected = []
     for id, text in enumerate(texts):
         parts = sorted(credentials._candidates(text, range(len(credentials.RULES))))
         for part in parts:
             in_scope = (p for p in parts if p.scope == part.scope)
-            near = (p for p in in_scope if 0 <= max(p.start - part.end, part.start - p.end) <= reach)
+            near = (p for p in in_scope if reach is None or max(p.start - part.end, part.start - p.end) <= reach)
             if part.strong or any(p.role != part.role and (p.strong or "secret" in (p.role, part.role)) for p in near):
                 expected.append((id, *part))
     found = find_secrets(table(spark, itertools.starmap(document, enumerate(texts))), reach)
